@@ -1,0 +1,18 @@
+"""Python constants as Spark SQL literals."""
+
+from collections.abc import Iterable, Mapping
+
+
+def quote(text: str) -> str:
+    """A string literal that holds exactly `text`."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def quote_all(texts: Iterable[str]) -> str:
+    """Comma-separated string literals, as in an IN list."""
+    return ", ".join(map(quote, texts))
+
+
+def quote_map(pairs: Mapping[str, str]) -> str:
+    """A map literal."""
+    return f"map({quote_all(text for pair in pairs.items() for text in pair)})"
