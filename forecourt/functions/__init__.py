@@ -1,6 +1,5 @@
-"""Column expressions for registry values; all of them run in the JVM.
+"""Column functions for registry values; all of them run in the JVM.
 
-Each function takes a column name, or any SQL expression, and returns a Column. They are written as
-SQL text because a cleaning plan holds hundreds of operations, and every operation of the Column API
-is a separate call from Python into the JVM.
+Each takes a column name, or any SQL expression, and gives a Column. They are defined as SQL text because
+a cleaning plan holds hundreds of operations, and each operation of the Column API is a call into the JVM.
 """

@@ -2,10 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase, digits
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from forecourt.functions.literals import quote, quote_all, quote_map
+from forecourt.functions.sql_text import ColumnFunction, quote, quote_all, quote_map
 from forecourt.functions.text import WHITE_SPACE
 from forecourt.vocabulary import REGION_OF_STATE, STATE_CODES, STATE_OF_NAME
 
@@ -19,65 +16,75 @@ def _digits(text: str) -> str:
     return f"regexp_replace({text}, '[^0-9]+', '')"
 
 
-def clean_cnpj(text: str) -> Column:
+@ColumnFunction
+def clean_cnpj(text: str) -> str:
     """The 14 digits of a company id; null without digits, with too many, or with 14 equal ones."""
     padded = f"lpad({_digits(text)}, 14, '0')"
     is_clean = quote(r"\A(?!(.)\1{13})[0-9]{14}\z")
-    return F.expr(f"""
+    return f"""
         CASE WHEN {text} RLIKE {is_clean} THEN {text}
              WHEN length({_digits(text)}) <= 14 AND {padded} NOT IN ({quote_all(_PLACEHOLDER_CNPJS)})
              THEN {padded}
-        END""")
+        END"""
 
 
-def has_valid_check_digits(cnpj: str) -> Column:
+@ColumnFunction
+def has_valid_check_digits(cnpj: str) -> str:
     """Whether the last two digits of a clean company id are its check digits; false for null."""
 
     def matches(weights: tuple[int, ...]) -> str:
         weighted = " + ".join(f"{weight} * int(substr({cnpj}, {at}, 1))" for at, weight in enumerate(weights, 1))
         return f"pmod(-({weighted}), 11) % 10 = int(substr({cnpj}, {len(weights) + 1}, 1))"
 
-    return F.expr(f"coalesce({matches(_FIRST_CHECK_WEIGHTS)} AND {matches(_SECOND_CHECK_WEIGHTS)}, false)")
+    return f"coalesce({matches(_FIRST_CHECK_WEIGHTS)} AND {matches(_SECOND_CHECK_WEIGHTS)}, false)"
 
 
-def is_scientific(text: str) -> Column:
+@ColumnFunction
+def is_scientific(text: str) -> str:
     """Whether a spreadsheet turned the id into something like 4.35e+13, losing its last digits."""
-    return F.expr(f"{text} RLIKE '[eE][+-]?[0-9]'")
+    return f"{text} RLIKE '[eE][+-]?[0-9]'"
 
 
-def formatted_cnpj(cnpj: str) -> Column:
+@ColumnFunction
+def formatted_cnpj(cnpj: str) -> str:
     """XX.XXX.XXX/XXXX-XX; a text that is not 14 characters long stays as it is."""
     parts = quote(r"\A(.{2})(.{3})(.{3})(.{4})(.{2})\z")
-    return F.expr(f"regexp_replace({cnpj}, {parts}, '$1.$2.$3/$4-$5')")
+    return f"regexp_replace({cnpj}, {parts}, '$1.$2.$3/$4-$5')"
 
 
-def cnpj_root(cnpj: str) -> Column:
+@ColumnFunction
+def cnpj_root(cnpj: str) -> str:
     """The eight digits that all branches of a company group share."""
-    return F.expr(f"substr({cnpj}, 1, 8)")
+    return f"substr({cnpj}, 1, 8)"
 
 
-def padded_cep(text: str) -> Column:
+@ColumnFunction
+def padded_cep(text: str) -> str:
     """The postcode with its leading zeros restored; punctuation stays and nothing is cut."""
-    return F.expr(f"IF(length({text}) < 8, lpad({text}, 8, '0'), {text})")
+    return f"IF(length({text}) < 8, lpad({text}, 8, '0'), {text})"
 
 
-def clean_cep(text: str) -> Column:
+@ColumnFunction
+def clean_cep(text: str) -> str:
     """The digits of the postcode, padded to eight; null without a digit."""
-    return padded_cep(f"nullif({_digits(text)}, '')")
+    return padded_cep.sql(f"nullif({_digits(text)}, '')")
 
 
-def state_code(text: str) -> Column:
+@ColumnFunction
+def state_code(text: str) -> str:
     """One of the 27 state codes, whatever its case and padding; null for any other text."""
     capitals = f"translate(btrim({text}, {quote(WHITE_SPACE)}), '{ascii_lowercase}', '{ascii_uppercase}')"
     codes = quote_all(STATE_CODES)
-    return F.expr(f"CASE WHEN {text} IN ({codes}) THEN {text} WHEN {capitals} IN ({codes}) THEN {capitals} END")
+    return f"CASE WHEN {text} IN ({codes}) THEN {text} WHEN {capitals} IN ({codes}) THEN {capitals} END"
 
 
-def state_named(folded_name: str) -> Column:
+@ColumnFunction
+def state_named(folded_name: str) -> str:
     """The code of the state with this folded name, else null."""
-    return F.expr(f"try_element_at({quote_map(STATE_OF_NAME)}, {folded_name})")
+    return f"try_element_at({quote_map(STATE_OF_NAME)}, {folded_name})"
 
 
-def region_of(uf: str) -> Column:
+@ColumnFunction
+def region_of(uf: str) -> str:
     """The macro-region of a state code, else null."""
-    return F.expr(f"try_element_at({quote_map(REGION_OF_STATE)}, {uf})")
+    return f"try_element_at({quote_map(REGION_OF_STATE)}, {uf})"

@@ -2,11 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from forecourt.errors import SettingsError
-from forecourt.functions.literals import quote
+from forecourt.functions.sql_text import ColumnFunction, quote
 from forecourt.functions.text import WHITE_SPACE
 
 ISO = "yyyy-MM-dd"
@@ -20,52 +17,55 @@ _DIGITS = quote(r"\A\d++\z")
 _DMS = quote(rf"\A{_PADDING}([+-]?)(\d{{1,3}}):([0-5]?\d):([0-5]?\d(?:[.,]\d+)?){_PADDING}\z")
 
 
-def iso_date(text: str) -> Column:
+@ColumnFunction
+def iso_date(text: str) -> str:
     """A real day written exactly as yyyy-MM-dd."""
-    return F.expr(f"IF({text} RLIKE {_ISO_DATE}, try_cast({text} AS date), NULL)")
+    return f"IF({text} RLIKE {_ISO_DATE}, try_cast({text} AS date), NULL)"
 
 
-def day_first_date(text: str) -> Column:
+@ColumnFunction
+def day_first_date(text: str) -> str:
     """A real day written exactly as d/M/yyyy, with one or two digits for day and month."""
     year_first = f"regexp_replace({text}, {_DAY_FIRST_DATE}, '$3-$2-$1')"
-    return F.expr(f"IF({text} RLIKE {_DAY_FIRST_DATE}, try_cast({year_first} AS date), NULL)")
+    return f"IF({text} RLIKE {_DAY_FIRST_DATE}, try_cast({year_first} AS date), NULL)"
 
 
-def date_in_formats(text: str, formats: Sequence[str]) -> Column:
+@ColumnFunction
+def date_in_formats(text: str, formats: Sequence[str]) -> str:
     """The date under the first of the Spark datetime patterns that can read the text."""
     if isinstance(formats, str) or not formats:
         raise SettingsError(f"Date formats must be a non-empty list of patterns, not {formats!r}.")
-    strict = {ISO: iso_date, DAY_FIRST: day_first_date}
-    return F.coalesce(
-        *(
-            strict[pattern](text) if pattern in strict else F.expr(f"try_to_date({text}, {quote(pattern)})")
-            for pattern in formats
-        )
-    )
+    strict = {ISO: iso_date.sql(text), DAY_FIRST: day_first_date.sql(text)}
+    attempts = (strict.get(pattern, f"try_to_date({text}, {quote(pattern)})") for pattern in formats)
+    return f"coalesce({', '.join(attempts)})"
 
 
-def number(text: str) -> Column:
+@ColumnFunction
+def number(text: str) -> str:
     """A finite double in plain or exponent notation; commas, units and 'inf' are unreadable."""
     value = f"try_cast(regexp_extract({text}, {_NUMBER}, 1) AS double)"
     # Adding 0 * value turns an overflow to infinity into NaN, and -0.0 into 0.0.
-    return F.expr(f"nanvl({value} + 0 * {value}, NULL)")
+    return f"nanvl({value} + 0 * {value}, NULL)"
 
 
-def coordinate(text: str) -> Column:
+@ColumnFunction
+def coordinate(text: str) -> str:
     """Decimal degrees, with a point or a comma as the decimal mark."""
-    return number(f"replace({text}, ',', '.')")
+    return number.sql(f"replace({text}, ',', '.')")
 
 
-def dms_coordinate(text: str) -> Column:
+@ColumnFunction
+def dms_coordinate(text: str) -> str:
     """Decimal degrees from degrees, minutes and seconds written as -09:49:12,368."""
     sign, degrees, minutes, seconds = (f"regexp_extract({text}, {_DMS}, {group})" for group in range(1, 5))
-    return F.expr(f"""
+    return f"""
         IF({sign} = '-', -1, 1) * (try_cast({degrees} AS double)
                                    + try_cast({minutes} AS double) / 60
-                                   + try_cast(replace({seconds}, ',', '.') AS double) / 3600)""")
+                                   + try_cast(replace({seconds}, ',', '.') AS double) / 3600)"""
 
 
-def whole_number(text: str) -> Column:
+@ColumnFunction
+def whole_number(text: str) -> str:
     """A bigint written with digits only: no sign, separators or footnote marks."""
     bare = f"btrim({text}, {quote(WHITE_SPACE)})"
-    return F.expr(f"IF({bare} RLIKE {_DIGITS}, try_cast({bare} AS bigint), NULL)")
+    return f"IF({bare} RLIKE {_DIGITS}, try_cast({bare} AS bigint), NULL)"

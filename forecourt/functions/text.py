@@ -5,10 +5,7 @@ import unicodedata
 from collections.abc import Iterable
 from itertools import chain
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from forecourt.functions.literals import quote, quote_all
+from forecourt.functions.sql_text import ColumnFunction, quote, quote_all
 from forecourt.vocabulary import MISSING_TOKENS
 
 # Every character with the Unicode White_Space property; Spark's trim knows only the plain space.
@@ -22,6 +19,7 @@ _SIGNS = {"º": "O", "ª": "A", "–": "-", "‘": "'", "’": "'", "“": '"',
 # Letters that fold to two, and the other forms of these letters.
 _LIGATURES = {"ß": "SS", "Æ": "AE", "Œ": "OE"}
 _LIGATURE_FORMS = {"ẞ": "ß", "æ": "Æ", "Ǣ": "Æ", "ǣ": "Æ", "Ǽ": "Æ", "ǽ": "Æ", "œ": "Œ"}
+_LONGEST_TOKEN = max(map(len, MISSING_TOKENS))
 _COMBINING_ACCENTS = "".join(map(chr, range(0x300, 0x370)))
 # ASCII without small letters and without padding: most values, and nothing to do for them.
 _ALREADY_FOLDED = r"\A(?! )[ -`]*+(?<! )\z"
@@ -43,17 +41,22 @@ _FOLD_FROM = "".join(_REPLACEMENTS) + _COMBINING_ACCENTS
 _FOLD_TO = "".join(_REPLACEMENTS.values())
 
 
-def missing_as_null(text: str) -> Column:
+@ColumnFunction
+def missing_as_null(text: str) -> str:
     """Null for a missing-value token such as 'N/A'; a padded token is ordinary text."""
-    return F.expr(f"IF({text} IN ({quote_all(MISSING_TOKENS)}), NULL, {text})")
+    return f"IF(octet_length({text}) <= {_LONGEST_TOKEN} AND {text} IN ({quote_all(MISSING_TOKENS)}), NULL, {text})"
 
 
-def trimmed(text: str) -> Column:
+@ColumnFunction
+def trimmed(text: str) -> str:
     """The text without leading and trailing Unicode white space."""
-    return F.expr(f"btrim({text}, {quote(WHITE_SPACE)})")
+    # Trimming by a set of characters is slow, so look at the two ends first.
+    padded = " OR ".join(f"contains({quote(WHITE_SPACE)}, substr({text}, {end}, 1))" for end in (1, -1))
+    return f"IF({padded}, btrim({text}, {quote(WHITE_SPACE)}), {text})"
 
 
-def folded(text: str) -> Column:
+@ColumnFunction
+def folded(text: str) -> str:
     """The form in which names are compared: no accents, upper case, trimmed.
 
     Inner spaces stay, and so do characters of scripts other than Latin.
@@ -61,9 +64,10 @@ def folded(text: str) -> Column:
     plain = f"translate({text}, {quote(_FOLD_FROM)}, {quote(_FOLD_TO)})"
     for ligature, letters in _LIGATURES.items():
         plain = f"replace({plain}, '{ligature}', '{letters}')"
-    return F.expr(f"IF({text} RLIKE {quote(_ALREADY_FOLDED)}, {text}, btrim({plain}, {quote(WHITE_SPACE)}))")
+    return f"IF({text} RLIKE {quote(_ALREADY_FOLDED)}, {text}, btrim({plain}, {quote(WHITE_SPACE)}))"
 
 
-def is_one_of(text: str, values: Iterable[str]) -> Column:
+@ColumnFunction
+def is_one_of(text: str, values: Iterable[str]) -> str:
     """Whether the text is among `values`; false, not null, for a null text."""
-    return F.expr(f"coalesce({text} IN ({quote_all(values)}), false)")
+    return f"coalesce({text} IN ({quote_all(values)}), false)"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt import schema
 from forecourt.functions.identifiers import clean_cep
-from forecourt.functions.literals import quote, quote_map
+from forecourt.functions.sql_text import quote, quote_map
 from forecourt.functions.sphere import to_degrees
 from forecourt.functions.text import folded
 from forecourt.geo.positions import TOWN, centres, positions

@@ -12,7 +12,7 @@ from forecourt.storage.lake import Lake
 
 def invalid_rows(extraction: Extraction, raw: DataFrame) -> DataFrame:
     """The whole raw rows that fail a check, with the first failed one as `reason`."""
-    return extraction.prepare(raw).select(*raw.columns, extraction.reason().alias("reason")).dropna(subset=["reason"])
+    return extraction.with_reason(extraction.prepare(raw)).where("reason IS NOT NULL").select(*raw.columns, "reason")
 
 
 def rejected_rows(spark: SparkSession, folder: str, output: str | None = None, mode: str = TABLES) -> DataFrame:

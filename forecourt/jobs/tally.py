@@ -5,20 +5,17 @@ from collections.abc import Mapping
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 log = logging.getLogger("forecourt.jobs")
 
 
 class Tally:
-    """Named aggregates over a frame. Build on `rows`, run an action, then ask for `figures()`."""
+    """Named SQL aggregates over a frame. Build on `rows`, run an action, then ask for `figures()`."""
 
-    def __init__(self, rows: DataFrame, aggregates: Mapping[str, Column | str]):
-        self._aggregates = [
-            F.expr(f"{value} AS {name}") if isinstance(value, str) else value.alias(name)
-            for name, value in aggregates.items()
-        ]
+    def __init__(self, rows: DataFrame, aggregates: Mapping[str, str]):
+        self._aggregates = [F.expr(f"{value} AS {name}") for name, value in aggregates.items()]
         self._unobserved = rows
         self._observation = Observation()
         self.rows = rows.observe(self._observation, *self._aggregates)

@@ -40,7 +40,7 @@ def _fit(training: DataFrame) -> DataFrame:
     )
     context = ["depth", *CONTEXT]
     return (
-        first_per_key(curves, context, [F.desc("tanks"), "label"], CURVES_PER_CONTEXT)
+        first_per_key(curves, context, ["tanks DESC", "label"], CURVES_PER_CONTEXT)
         .groupBy(*context)
         .agg(F.expr("sort_array(collect_list(struct(label, tanks, mean, variance))) AS curves"), F.sum("tanks").alias("n"))
         .where(f"n >= {MIN_CONTEXT_TANKS} OR depth = 0")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schema
-from forecourt.functions.literals import quote_all
+from forecourt.functions.sql_text import quote_all
 from forecourt.functions.text import folded
 from forecourt.models.holdout import DECIMALS, held_out, training_rows
 from forecourt.operators.lookup import lookup

@@ -6,13 +6,14 @@ at most one row per key, so a hot key or a mass of copies never gathers in one t
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
-    """The first `count` rows of each key under `order`. Null keys are equal."""
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
+    """The first `count` rows of each key, ordered as in "size DESC". Null keys are equal, and nulls sort last."""
+    ordering = ", ".join(f"{term} NULLS LAST" for term in order)
+    position = F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {ordering})")
     return rows.withColumn("_position", position).where(f"_position <= {count}").drop("_position")
 
 
@@ -23,7 +24,7 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], *dates: str) -> DataFra
     never matters. Nulls lose everywhere.
     """
     others = [name for name in rows.columns if name not in (*keys, *dates)]
-    return first_per_key(rows, keys, [*map(F.desc_nulls_last, dates), *map(F.asc_nulls_last, others)])
+    return first_per_key(rows, keys, [*(f"{date} DESC" for date in dates), *others])
 
 
 def newest_row(columns: Sequence[str], date: str) -> Column:

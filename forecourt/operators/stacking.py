@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from forecourt.functions.literals import quote
+from forecourt.functions.sql_text import quote
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -1,15 +1,16 @@
 """From raw registry rows to typed, validated and deduplicated entities."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import schema
 from forecourt.functions.identifiers import clean_cep, clean_cnpj, padded_cep, region_of, state_code, state_named
 from forecourt.functions.parsing import ISO, coordinate, date_in_formats, day_first_date, number, whole_number
+from forecourt.functions.sql_text import ColumnFunction
 from forecourt.functions.text import folded, trimmed
 from forecourt.operators.best_row import first_per_key, newest_per_key
 from forecourt.schema import TANK_KEY, Table
@@ -21,67 +22,55 @@ SNAPSHOT_DATE_FORMATS = (ISO,)
 # What a snapshot row says about its tank, apart from the day.
 TANK_DETAILS = tuple(name for name in catalog.TANK_SNAPSHOTS.columns if name != "data_ref")
 
-_FAULTS: dict[str, Callable[[], Column]] = {
-    "date": lambda: F.isnull("data"),
-    "cnpj": lambda: F.isnull(clean_cnpj("cnpj")),
-    "uf": lambda: F.isnotnull("uf") & F.isnull(state_code("uf")),
+FAULTS = {
+    "date": "data IS NULL",
+    "cnpj": f"{clean_cnpj.sql('cnpj')} IS NULL",
+    "uf": f"uf IS NOT NULL AND {state_code.sql('uf')} IS NULL",
 }
 
 
-def _company_and_town() -> dict[str, Column]:
-    return {
-        "cnpj": clean_cnpj("cnpj"),
-        "uf": state_code("uf"),
-        "municipio": trimmed("municipio"),
-        "municipio_norm": folded("municipio"),
-    }
+def _each(rule: ColumnFunction, *names: str) -> dict[str, str]:
+    return {name: rule.sql(name) for name in names}
 
 
-def _each(rule: Callable[[str], Column], *names: str) -> dict[str, Column]:
-    return {name: rule(name) for name in names}
+def _folded_copies(*names: str) -> dict[str, str]:
+    return {f"{name}_norm": folded.sql(name) for name in names}
 
 
-def clean_stations(rows: DataFrame) -> DataFrame:
-    """Type the rows of the station registry. Its postcodes keep their punctuation."""
-    return rows.withColumns(
-        _company_and_town()
-        | _each(day_first_date, "data_publicacao", "data_vinculacao")
-        | {"codigo_isimp": trimmed("codigo_isimp"), "cep": padded_cep("cep")}
-    )
-
-
-def clean_distributors(rows: DataFrame) -> DataFrame:
-    """Type the rows of the distributor registry and add the folded name that stations link to."""
-    return rows.withColumns(
-        _company_and_town()
-        | _each(day_first_date, "inicio_situacao", "data_publicacao")
-        | {"cep": clean_cep("cep"), "nome_reduzido_norm": folded("nome_reduzido"), "situacao": folded("situacao")}
-    )
-
-
-def clean_tanks(rows: DataFrame) -> DataFrame:
-    """Type snapshot rows and fold their categories."""
-    return rows.withColumns(
-        _company_and_town()
-        | _each(folded, "segmento", "detalhe_instalacao", "tipo_unidade", "grupo_produtos")
-        | {"tancagem_m3": number("tancagem_m3")}
-    )
-
-
-def clean_products(rows: DataFrame) -> DataFrame:
-    """Type the rows of the product sheet and add folded supplier and product names."""
-    return rows.withColumns(
-        _company_and_town()
-        | _each(day_first_date, "data_publicacao", "data_vinculacao_distribuidor")
-        | _each(number, "tancagem_m3", "qtde_bico")
-        | _each(coordinate, "latitude", "longitude")
-        | {
-            "codigo_isimp": trimmed("codigo_isimp"),
-            "cep": clean_cep("cep"),
-            "vinculacao_distribuidor_norm": folded("vinculacao_distribuidor"),
-            "produto_norm": folded("produto"),
-        }
-    )
+# How each cleaned column is computed from the raw ones. Columns without a rule pass unchanged.
+_COMMON_RULES = {
+    **_each(clean_cnpj, "cnpj"),
+    **_each(state_code, "uf"),
+    **_each(trimmed, "municipio"),
+    **_folded_copies("municipio"),
+}
+_STATION_RULES = {
+    **_COMMON_RULES,
+    **_each(trimmed, "codigo_isimp"),
+    **_each(padded_cep, "cep"),
+    **_each(day_first_date, "data_publicacao", "data_vinculacao"),
+}
+_DISTRIBUTOR_RULES = {
+    **_COMMON_RULES,
+    **_each(clean_cep, "cep"),
+    **_each(folded, "situacao"),
+    **_each(day_first_date, "inicio_situacao", "data_publicacao"),
+    **_folded_copies("nome_reduzido"),
+}
+_TANK_RULES = {
+    **_COMMON_RULES,
+    **_each(folded, "segmento", "detalhe_instalacao", "tipo_unidade", "grupo_produtos"),
+    **_each(number, "tancagem_m3"),
+}
+_PRODUCT_RULES = {
+    **_COMMON_RULES,
+    **_each(trimmed, "codigo_isimp"),
+    **_each(clean_cep, "cep"),
+    **_each(day_first_date, "data_publicacao", "data_vinculacao_distribuidor"),
+    **_each(number, "tancagem_m3", "qtde_bico"),
+    **_each(coordinate, "latitude", "longitude"),
+    **_folded_copies("vinculacao_distribuidor", "produto"),
+}
 
 
 def dated_snapshots(raw: DataFrame, date_formats: Sequence[str] = SNAPSHOT_DATE_FORMATS) -> DataFrame:
@@ -109,50 +98,56 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 
 
 def _single_copies(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("copies", F.lit(1))
+    return rows.selectExpr("*", "1 AS copies")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Extraction:
     """How one registry becomes an entity.
 
     Raw rows get what the checks need (`prepare`), may be merged (`condense`), and are dropped at the first
-    of the `checks` that they fail. The rest are typed (`clean`) and lose their repeats (`deduplicate`).
+    of the `checks` that they fail. The rest are typed by the `rules` and lose their repeats (`deduplicate`).
     """
 
     source: Source
     table: Table
     checks: tuple[str, ...]
-    clean: Callable[[DataFrame], DataFrame]
+    rules: Mapping[str, str]
     deduplicate: Callable[[DataFrame], DataFrame] = _unchanged
     prepare: Callable[[DataFrame], DataFrame] = _unchanged
     condense: Callable[[DataFrame], DataFrame] = _single_copies
 
-    def reason(self) -> Column:
-        """The first check that a prepared row fails; null for a valid row."""
-        return F.coalesce(*(F.when(_FAULTS[check](), check) for check in self.checks))
+    def with_reason(self, prepared: DataFrame) -> DataFrame:
+        """Add `reason`, the first check that a row fails; null for a valid row."""
+        cases = " ".join(f"WHEN {FAULTS[check]} THEN '{check}'" for check in self.checks)
+        return prepared.selectExpr("*", f"CASE {cases} END AS reason")
 
     def screen(self, raw: DataFrame) -> DataFrame:
         """Condensed raw rows with their number of `copies` and their `reason`."""
-        return self.condense(self.prepare(raw)).withColumn("reason", self.reason())
+        return self.with_reason(self.condense(self.prepare(raw)))
+
+    def clean(self, prepared: DataFrame, *extra: str) -> DataFrame:
+        """The entity's columns, then `extra` ones, for valid and invalid rows alike."""
+        columns = (f"{self.rules[name]} AS {name}" if name in self.rules else name for name in self.table.columns)
+        return prepared.selectExpr(*columns, *extra)
 
     def valid(self, screened: DataFrame, *extra: str) -> DataFrame:
-        """The rows without a reason, cleaned: the entity's columns, then `extra` ones."""
-        return self.clean(screened.where("reason IS NULL")).select(*self.table.columns, *extra)
+        """The rows without a reason, cleaned."""
+        return self.clean(screened.where("reason IS NULL"), *extra)
 
     def entity(self, raw: DataFrame) -> DataFrame:
+        """The finished entity."""
         return self.deduplicate(self.valid(self.screen(raw)))
 
-    def drop_counts(self) -> dict[str, Column]:
-        """Aggregates over screened rows: all raw rows, and those with each kind of fault.
+    def drop_counts(self) -> dict[str, str]:
+        """SQL aggregates over screened rows: all raw rows, and those with each kind of fault.
 
         Where an invalid company id is no reason to drop a row, it is counted all the same.
         """
-        faults = {"raw_rows": F.lit(True)} | {f"bad_{check}": F.expr(f"reason = '{check}'") for check in _FAULTS}
+        counted = {"raw_rows": "true"} | {f"bad_{check}": f"reason = '{check}'" for check in FAULTS}
         if "cnpj" not in self.checks:
-            faults["bad_cnpj"] = _FAULTS["cnpj"]()
-        copies, none = F.col("copies"), F.lit(0)
-        return {name: F.coalesce(F.sum(F.when(fault, copies)), none) for name, fault in faults.items()}
+            counted["bad_cnpj"] = FAULTS["cnpj"]
+        return {name: f"coalesce(sum(IF({condition}, copies, 0)), 0)" for name, condition in counted.items()}
 
 
 def tank_extraction(date_formats: Sequence[str] = SNAPSHOT_DATE_FORMATS) -> Extraction:
@@ -161,7 +156,7 @@ def tank_extraction(date_formats: Sequence[str] = SNAPSHOT_DATE_FORMATS) -> Extr
         catalog.TANK_SNAPSHOTS,
         schema.TANKS,
         checks=("date", "cnpj", "uf"),
-        clean=clean_tanks,
+        rules=_TANK_RULES,
         deduplicate=lambda rows: newest_per_key(rows, TANK_KEY, "data"),
         prepare=partial(dated_snapshots, date_formats=date_formats),
         condense=condense_snapshots,
@@ -172,18 +167,18 @@ STATIONS = Extraction(
     catalog.STATION_REGISTRY,
     schema.STATIONS,
     checks=("cnpj", "uf"),
-    clean=clean_stations,
+    rules=_STATION_RULES,
     deduplicate=lambda rows: newest_per_key(rows, ["cnpj"], "data_publicacao"),
 )
 DISTRIBUTORS = Extraction(
     catalog.DISTRIBUTOR_REGISTRY,
     schema.DISTRIBUTORS,
     checks=("cnpj", "uf"),
-    clean=clean_distributors,
+    rules=_DISTRIBUTOR_RULES,
     deduplicate=lambda rows: rows.distinct(),
 )
 TANKS = tank_extraction()
-PRODUCTS = Extraction(catalog.STATION_PRODUCTS, schema.PRODUCTS, checks=("uf",), clean=clean_products)
+PRODUCTS = Extraction(catalog.STATION_PRODUCTS, schema.PRODUCTS, checks=("uf",), rules=_PRODUCT_RULES)
 
 EXTRACTIONS = (STATIONS, DISTRIBUTORS, TANKS, PRODUCTS)
 

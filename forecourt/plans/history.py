@@ -16,10 +16,10 @@ def month_number(day: str) -> Column:
     return F.expr(f"12 * year({day}) + month({day})")
 
 
-def valid_snapshots(raw: DataFrame, *extra: str) -> DataFrame:
-    """Every valid snapshot row, cleaned, with `extra` raw columns and its month."""
-    screened = cleaning.TANKS.prepare(raw).withColumn("reason", cleaning.TANKS.reason())
-    return cleaning.TANKS.valid(screened, *extra).withColumn(MONTH, F.trunc("data", "month"))
+def valid_snapshots(raw: DataFrame) -> DataFrame:
+    """Every valid snapshot row, cleaned, with its month."""
+    screened = cleaning.TANKS.with_reason(cleaning.dated_snapshots(raw))
+    return cleaning.TANKS.valid(screened, f"trunc(data, 'month') AS {MONTH}")
 
 
 def monthly_records(snapshots: DataFrame) -> DataFrame:

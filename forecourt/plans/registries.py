@@ -65,4 +65,5 @@ class Registries:
             return read_source(self._spark, self._folder, item)
         if self._is_lake:
             return Lake(self._spark, self._folder).read(item)
-        return item.conform(self.unrounded(item))
+        rows = self.unrounded(item)
+        return item.conform(rows) if item in schema.TRANSFORMED else rows

@@ -16,7 +16,7 @@ from forecourt.plans.registries import Registries
 def row_account(extraction: Extraction, raw: DataFrame) -> DataFrame:
     """One row that splits the raw rows into invalid ones by reason, repeats and kept rows."""
     drop_counts = extraction.drop_counts()
-    screened = extraction.screen(raw).agg(*(count.alias(name) for name, count in drop_counts.items()))
+    screened = extraction.screen(raw).selectExpr(*(f"{count} AS {name}" for name, count in drop_counts.items()))
     kept = extraction.entity(raw).selectExpr("count(*) AS final_rows")
     counts = stack([screened, kept]).selectExpr(*(f"sum({name}) AS {name}" for name in [*drop_counts, "final_rows"]))
     invalid = " + ".join(f"bad_{check}" for check in extraction.checks)

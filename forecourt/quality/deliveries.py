@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.literals import quote_all
+from forecourt.functions.sql_text import quote_all
 from forecourt.operators.best_row import newest_per_key
 from forecourt.operators.lookup import lookup
 from forecourt.operators.stacking import stack
@@ -39,9 +39,8 @@ def header_findings(headers: DataFrame, source: Source) -> DataFrame:
 
 def _listings(raw: DataFrame) -> DataFrame:
     """File, tank and day of every raw row; an invalid row has no day."""
-    dated = cleaning.TANKS.prepare(raw)
-    valid_day = F.when(F.isnull(cleaning.TANKS.reason()), F.col("data"))
-    return cleaning.clean_tanks(dated.withColumn("data", valid_day)).select("arquivo", *TANK_KEY, "data")
+    rows = cleaning.TANKS.clean(cleaning.TANKS.with_reason(cleaning.dated_snapshots(raw)), "arquivo", "reason")
+    return rows.selectExpr("arquivo", *TANK_KEY, "IF(reason IS NULL, data, NULL) AS data")
 
 
 def _overtaken_days(listings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.decimals import total
 from forecourt.functions.identifiers import clean_cnpj, formatted_cnpj, has_valid_check_digits, is_scientific
-from forecourt.functions.literals import quote_all
+from forecourt.functions.sql_text import quote_all
 from forecourt.functions.parsing import coordinate, day_first_date, iso_date, number
 from forecourt.operators.best_row import commonest
 from forecourt.operators.stacking import stack_labelled

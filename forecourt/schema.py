@@ -56,7 +56,7 @@ class Table:
 
         Decimals are rounded with halves away from zero and become null if they are too large.
         """
-        typed = (f"try_cast({field.name} AS {field.type}) AS {field.name}" for field in self.fields)
+        typed = (f.name if f.type == "string" else f"try_cast({f.name} AS {f.type}) AS {f.name}" for f in self.fields)
         return rows.selectExpr(*typed, *extra)
 
 

@@ -8,7 +8,7 @@ and any number of layouts is read in one scan.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.functions.literals import quote
+from forecourt.functions.sql_text import quote
 from forecourt.sources.catalog import WINDOWS_1252, FileLayout
 
 _BYTE_ORDER_MARK = "X'EFBBBF'"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.errors import LayoutError, MissingInputError
-from forecourt.functions.literals import quote, quote_all
+from forecourt.functions.sql_text import quote, quote_all
 from forecourt.functions.text import missing_as_null
 from forecourt.sources import catalog, delimited
 from forecourt.sources.catalog import FileLayout, Source
@@ -76,7 +76,7 @@ class Landing:
             .where(f"position >= {int(layout.has_header)}")
             .withColumn("fields", delimited.fields("record", layout))
             .selectExpr("caminho", "position", *values)
-            .withColumns({name: missing_as_null(name) for name in source.columns})
+            .selectExpr("caminho", "position", *(f"{missing_as_null.sql(name)} AS {name}" for name in source.columns))
         )
 
     def _check(self, headers: DataFrame, layout: FileLayout) -> None:

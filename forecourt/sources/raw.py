@@ -38,7 +38,8 @@ def table_path(spark: SparkSession, folder: str, source: Source) -> str:
 
 def without_tokens(rows: DataFrame, source: Source) -> DataFrame:
     """Turn the missing-value tokens in the source's text columns into nulls."""
-    return rows.withColumns({name: missing_as_null(name) for name in source.columns})
+    texts = [f"{missing_as_null.sql(name)} AS {name}" for name in source.columns]
+    return rows.selectExpr(*texts, *([source.origin[0]] if source.origin else []))
 
 
 def _read_files(landing: Landing, source: Source) -> DataFrame:

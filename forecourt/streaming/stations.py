@@ -32,9 +32,9 @@ def listed_brands(stations: DataFrame) -> DataFrame:
 
 def daily_counts(raw_updates: DataFrame, listed: DataFrame) -> DataFrame:
     """Per day of receipt and state: all rows, and the invalid, unlisted and rebranded ones."""
-    rows = cleaning.clean_stations(cleaning.STATIONS.screen(raw_updates)).withColumn("brand", folded("bandeira"))
+    rows = cleaning.STATIONS.clean(cleaning.STATIONS.with_reason(raw_updates), "reason", "recebido_em")
     return (
-        lookup(rows, listed, ["cnpj"])
+        lookup(rows.withColumn("brand", folded("bandeira")), listed, ["cnpj"])
         .groupBy(F.to_date("recebido_em").alias("received_on"), "uf")
         .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in _COUNTED.items()))
     )
