@@ -11,22 +11,29 @@ from forecourt.plans import history
 from forecourt.plans.history import MONTH
 from forecourt.sources.catalog import TANK_SNAPSHOTS
 from forecourt.sources.raw import TABLES, read_source
+from forecourt.storage import files
 from forecourt.storage.lake import Lake
+from forecourt.storage.scratch import materialize
+
+
+def _write(rows: DataFrame, path: str, replaced: str) -> None:
+    # Rebalancing gathers each month into few files, yet splits a large month over several tasks.
+    writer = rows.hint("rebalance", MONTH).write.partitionBy(MONTH)
+    writer.mode("overwrite").option("partitionOverwriteMode", replaced).parquet(path)
 
 
 def store_history(lake: Lake, raw: DataFrame, months: Collection[date] | None = None) -> DataFrame:
-    """Replace the whole history, or only those of the chosen `months` that the snapshots have rows for."""
-    if months is not None:
-        raw = raw.where(F.substring("data_ref", 1, 7).isin([month.isoformat()[:7] for month in months]))
-    (
-        history.tank_history(raw)
-        # Gathers each month into few files, yet splits a large month over several tasks.
-        .hint("rebalance", MONTH)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if months is None else "dynamic")
-        .partitionBy(MONTH)
-        .parquet(lake.path(schema.TANK_HISTORY.folder))
-    )
+    """Replace the whole history, or only the chosen `months`, each given by any of its days."""
+    path = lake.path(schema.TANK_HISTORY.folder)
+    if months is None:
+        _write(history.tank_history(raw), path, "static")
+    else:
+        chosen = {day.replace(day=1) for day in months}
+        rows = materialize(history.tank_history(raw).where(F.col(MONTH).isin(list(chosen))))
+        _write(rows, path, "dynamic" if files.exists(lake.spark, path) else "static")
+        # A dynamic overwrite leaves alone the months for which it has no rows.
+        for month in chosen - {month for (month,) in rows.select(MONTH).distinct().collect()}:
+            rows.drop(MONTH).limit(0).write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")
     return lake.read(schema.TANK_HISTORY)
 
 

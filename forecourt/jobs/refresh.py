@@ -46,21 +46,22 @@ class Refresh:
         for layer in LAYERS[start : _position(until) + 1]:
             self.run_layer(layer)
 
-    def run_layer(self, layer: str) -> None:
-        """Run one layer, whatever ran before. It and the later ones count as unfinished from its start."""
+    def run_layer(self, layer: str) -> DataFrame:
+        """Run one layer and return its row counts. It and the later ones count as unfinished from its start."""
         position = _position(layer)
         finished_before = min(self._finished(), position)
         self._note(finished_before)
         log.info("Starting the %s layer of %s.", layer, self.output)
         if layer == "extract":
-            run_extract(self.spark, self.folder, self.output, self.mode, self.date_formats)
+            counts = run_extract(self.spark, self.folder, self.output, self.mode, self.date_formats)
         elif layer == "transform":
-            transform_lake(self.spark, self.output)
+            counts = transform_lake(self.spark, self.output)
         else:
             self._pass_gate()
-            load_lake(self.spark, self.output, self.strict)
+            counts = load_lake(self.spark, self.output, self.strict)
         if finished_before == position:
             self._note(position + 1)
+        return counts
 
     def stored_counts(self) -> DataFrame:
         """layer, entity and row_count of everything that the three layers have stored."""

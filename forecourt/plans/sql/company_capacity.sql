@@ -1,6 +1,6 @@
 -- The company aggregate before its numbers are fitted to their types. The mean is rounded in whole numbers.
-SELECT *, sign(total) * ((abs(total * 1000000000000)::HUGEINT + known * 5000000000) // (known * 10000000000))
-          * 0.01 AS mean
+SELECT *, replace(abs(total)::VARCHAR, '.', '')::HUGEINT AS trillionths,
+       sign(total) * ((trillionths + known * 5000000000) // (known * 10000000000)) * 0.01 AS mean
 FROM (
     SELECT f.cnpj, f.segmento, f.grupo_produtos, f.is_distribuicao, count(f.tag)::INT AS qtd_tanques,
            any_value(f.nome_empresarial ORDER BY f.data DESC, f.cod_instalacao, f.tag) AS nome_empresarial,

@@ -5,6 +5,7 @@ but a single file must fit in a task's memory.
 """
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from forecourt.errors import LayoutError, MissingInputError
 from forecourt.functions.sql_text import quote, quote_all
 from forecourt.functions.text import missing_as_null
+from forecourt.operators.stacking import stack
 from forecourt.sources import catalog, delimited
 from forecourt.sources.catalog import FileLayout, Source
 from forecourt.storage import files
@@ -40,21 +42,27 @@ class Landing:
     spark: SparkSession
     root: str
 
-    def csv_files(self, layout: FileLayout) -> DataFrame:
-        """caminho and conteudo of every .csv file at any depth below the layout's folder."""
+    def csv_files(self, layout: FileLayout, with_empty: bool = False) -> DataFrame:
+        """caminho and conteudo of every .csv file at any depth below the layout's folder.
+
+        Spark lists files of no bytes but does not scan them; `with_empty` adds them from the listing.
+        """
         folder = f"{self.root}/{layout.folder}"
         if files.exists(self.spark, folder):
             found = self.spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+            if with_empty:
+                listed = self.spark.createDataFrame([(unquote(path),) for path in found.inputFiles()], "path string")
+                found = stack([found, listed.join(found, "path", "anti").selectExpr("path", "X'' AS content")])
             start = len(files.qualified(self.spark, folder)) - len(layout.folder) + 1
             return found.selectExpr(f"substr(path, {start}) AS caminho", "content AS conteudo")
         archives = [path for path in [f"{self.root}/{ARCHIVE}"] if files.exists(self.spark, path)]
         packed = self.spark.read.schema("caminho string, conteudo binary").parquet(*archives)
         return packed.where(f"startswith(caminho, {quote(layout.folder + '/')}) AND endswith(caminho, '.csv')")
 
-    def headers(self, layout: FileLayout) -> DataFrame:
+    def headers(self, layout: FileLayout, with_empty: bool = False) -> DataFrame:
         """Per file: caminho, its decoded `body`, and the names in its `header`, none for an empty file."""
         return (
-            self.csv_files(layout)
+            self.csv_files(layout, with_empty)
             .withColumn("body", delimited.body("conteudo", layout))
             .withColumn("header", delimited.first_record("body", layout))
             .select("caminho", "body", F.coalesce(delimited.fields("header", layout), F.array()).alias("header"))
