@@ -1,3 +1 @@
 """Fuel-infrastructure registries on Spark: cleaning, a star schema, audits and analyses."""
-
-__version__ = "0.1.0"

@@ -5,24 +5,26 @@ is settled from its summary and never opened, and only cells with few points are
 So however many points crowd together, they are never paired with each other one by one.
 """
 
+import math
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sphere import EARTH_RADIUS_KM
-from forecourt.operators.lookup import lookup
-from forecourt.operators.stacking import stack
+from forecourt.operators.lookup import lookup, with_group_totals
 from forecourt.storage.scratch import materialize
 
+Judge = Callable[[DataFrame], DataFrame]
+
 AXES = ("x", "y", "z")
 # A cell with more points than this is split into SPLIT parts along each axis.
-LEAF_POINTS = 64
+LEAF_POINTS = 128
 SPLIT = 4
-# Distinct positions are closer than this only at the poles, where splitting would not end.
-SMALLEST_CELL_KM = 1e-6
-# A level is broadcast if it was counted to have at most this many rows, and shuffled otherwise.
-BROADCAST_ROWS = 200_000
+# Six decimals leave room for few distinct positions in half a metre, so splitting ends there.
+SMALLEST_CELL_KM = 0.0005
+# The tree is broadcast if it was counted to have at most this many points, and shuffled otherwise.
+BROADCAST_POINTS = 500_000
 
 
 def _index(coordinate: str, side_km: float) -> str:
@@ -34,6 +36,18 @@ def cell_at(side_km: float, scope: str = "NULL") -> Column:
     return F.expr(f"concat_ws(':', {', '.join(_index(axis, side_km) for axis in AXES)}, {scope})")
 
 
+def _path(side_km: float, splits: int) -> Column:
+    """The name of a point's smallest cell: its top cell, a slash, and one character for each split.
+
+    So any cell's parent has the same name less the last character.
+    """
+    steps = []
+    for split in range(1, splits + 1):
+        places = (f"{_index(axis, side_km / SPLIT**split)} % {SPLIT} * {SPLIT**at}" for at, axis in enumerate(AXES))
+        steps.append(f"chr({ord('0')} + {' + '.join(places)})")
+    return F.concat(cell_at(side_km, "scope"), F.expr(" || ".join(["'/'", *steps])))
+
+
 def _length(per_axis: str) -> Column:
     squares = (f"pow({per_axis.format(axis)}, 2)" for axis in AXES)
     return F.expr(f"sqrt({' + '.join(squares)})")
@@ -44,69 +58,95 @@ def distance_to(point: str) -> Column:
     return _length(f"{{0}} - {point}.{{0}}")
 
 
+def node_distances() -> dict[str, Column]:
+    """Columns `near` and `far`: bounds on the distance from the row's x, y and z to the points of its `node`."""
+    return {
+        "near": _length("greatest(node.{0}_min - {0}, {0} - node.{0}_max, 0D)"),
+        "far": _length("greatest({0} - node.{0}_min, node.{0}_max - {0})"),
+    }
+
+
 class CellTree:
     """An index of materialized `points`, which have x, y, z and a `scope`, with few rows at any one position.
 
-    `summary` names further columns, each with the SQL aggregate that combines it over a cell.
+    `summary` names further columns, each with the SQL aggregate that combines it over a cell. The attribute
+    `leaves` has the points with the `cell` in which splitting ended for them.
     """
 
     def __init__(self, points: DataFrame, side_km: float, summary: Mapping[str, str], leaf_points: int = LEAF_POINTS):
         self._side_km = side_km
-        self._levels: list[DataFrame] = []
+        self._splits = max(0, math.ceil(math.log(side_km / SMALLEST_CELL_KM, SPLIT)))
         self._folds = {f"{axis}_{end}": (end, axis) for axis in AXES for end in ("min", "max")}
         self._folds |= {name: (aggregate, name) for name, aggregate in summary.items()}
 
-        top = cell_at(side_km, "scope")
-        pending = points.withColumns({"cell": top, "parent": top})
-        leaves, all_points = [], 0
-        while True:
-            cells = materialize(self._summarize(pending))
-            count, held, fullest = cells.selectExpr("count(*)", "sum(points)", "max(points)").first()
-            all_points = max(all_points, held or 0)
-            self._add_level(cells, count)
-            if not count or fullest <= leaf_points or side_km < SMALLEST_CELL_KM:
-                break
-            crowded = _hinted(cells.where(f"points > {leaf_points}").select("cell"), held // leaf_points)
-            leaves.append(lookup(pending, crowded, ["cell"], "anti"))
-            side_km /= SPLIT
-            child = ", ".join(f"{_index(axis, side_km)} % {SPLIT}" for axis in AXES)
-            pending = lookup(pending, crowded, ["cell"], "semi")
-            pending = pending.withColumns({"parent": F.col("cell"), "cell": F.expr(f"concat(cell, '/', {child})")})
-
-        own_values = (f"{column} AS {name}" for name, (_, column) in self._folds.items())
-        self._add_level(stack([*leaves, pending]).selectExpr("cell AS parent", "cell", *own_values), all_points)
-
-    def search(self, queries: DataFrame, reach_km: float, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Walk down from the top cells within `reach_km` of each query's x, y, z and `scope`.
-
-        At each level, `judge` gets one row per query and `node`, a struct with the summary of a cell or, at
-        the end, of a single point; `near` and `far` bound the distance to the node's points. It drops the
-        rows of no interest and adds `open`, whether to look inside. What remains at the end is returned.
+        routed = points.withColumn("path", _path(side_km, self._splits))
+        sizes = materialize(self._cell_sizes(routed, leaf_points))
+        size, depth = sizes.selectExpr("sum(IF(depth = 0, count, 0))", "max(IF(crowded, depth + 1, 0))").first()
+        self._size, self._depth = size or 0, depth or 0
+
+        placed = self._placed(routed, sizes.where("crowded").select("cell", "crowded"))
+        self.leaves = placed.where("crowded IS NULL").select(*points.columns, "cell")
+        folded = ", ".join(f"{aggregate}({column}) AS {name}" for name, (aggregate, column) in self._folds.items())
+        cells = placed.groupBy("cell", "parent", "depth").agg(F.expr(f"struct(cell, {folded}) AS child"))
+        self._cells = materialize(cells) if self._depth else cells
+
+    def search_cells(self, queries: DataFrame, reach: str, judge: Judge) -> DataFrame:
+        """Walk down from the top cells within `reach` (SQL, in km) of each query's x, y, z and `scope`.
+
+        At each level, `judge` gets one row per query and `node`, a struct with the summary of a cell, and the
+        `node_distances`. It drops the rows of no interest and adds `open`, whether to look inside the cell.
+        What remains at the end is returned: closed cells and leaves.
         """
         visits = queries
         for axis in AXES:
-            first = _index(f"greatest({axis} - {reach_km!r}D, -{EARTH_RADIUS_KM})", self._side_km)
-            last = _index(f"least({axis} + {reach_km!r}D, {EARTH_RADIUS_KM})", self._side_km)
-            visits = visits.withColumn(f"_{axis}", F.expr(f"explode(sequence({first}, {last}))"))
+            first = _index(f"greatest({axis} - ({reach}), -{EARTH_RADIUS_KM})", self._side_km)
+            last = _index(f"least({axis} + ({reach}), {EARTH_RADIUS_KM})", self._side_km)
+            visits = visits.selectExpr("*", f"explode(sequence({first}, {last})) AS _{axis}")
         visits = visits.selectExpr(*queries.columns, "concat_ws(':', _x, _y, _z, scope) AS parent")
-
-        near = _length("greatest(node.{0}_min - {0}, {0} - node.{0}_max, 0D)")
-        far = _length("greatest({0} - node.{0}_min, node.{0}_max - {0})")
-        # A closed cell gets a name that has no children, and so passes the remaining joins unchanged.
-        parent = F.expr("IF(open, node.cell, concat(node.cell, '.'))")
-        for depth, level in enumerate(self._levels):
-            stepped = lookup(visits, level, ["parent"], "left" if depth else "inner")
-            stepped = stepped.withColumn("node", F.expr("coalesce(child, node)" if depth else "child")).drop("child")
-            visits = judge(stepped.withColumns({"near": near, "far": far})).withColumn("parent", parent)
+        visits = lookup(visits, self._level(0), ["parent"], "inner").withColumnRenamed("child", "node")
+        visits = judge(visits.withColumns(node_distances()))
+        for depth in range(1, self._depth + 1):
+            visits = _step(visits, self._level(depth), judge)
         return visits
 
-    def _summarize(self, points: DataFrame) -> DataFrame:
-        folded = (F.expr(f"{aggregate}({column}) AS {name}") for name, (aggregate, column) in self._folds.items())
-        return points.groupBy("cell", "parent").agg(F.expr("count(*) AS points"), *folded)
-
-    def _add_level(self, nodes: DataFrame, count: int) -> None:
-        self._levels.append(_hinted(nodes.selectExpr("parent", f"struct(cell, {', '.join(self._folds)}) AS child"), count))
-
-
-def _hinted(rows: DataFrame, most_rows: int) -> DataFrame:
-    return F.broadcast(rows) if most_rows <= BROADCAST_ROWS else rows
+    def search_points(self, queries: DataFrame, reach: str, judge: Judge) -> DataFrame:
+        """Like `search_cells`, but the open leaves are entered too, with each of their points as a node."""
+        own = ", ".join(f"{column} AS {name}" for name, (_, column) in self._folds.items())
+        points = self._hinted(self.leaves.selectExpr("cell AS parent", f"struct(cell, {own}) AS child"))
+        return _step(self.search_cells(queries, reach, judge), points, judge)
+
+    def _nested(self, routed: DataFrame, deepest: str) -> DataFrame:
+        return (
+            routed.selectExpr("*", f"explode(sequence(0, {deepest})) AS depth")
+            .selectExpr("*", f"left(path, length(path) - {self._splits} + depth) AS cell")
+            .selectExpr("*", "left(cell, length(cell) - 1) AS parent")
+        )
+
+    def _cell_sizes(self, routed: DataFrame, leaf_points: int) -> DataFrame:
+        """The `count` of points in all top cells and in the `crowded` cells below them."""
+        tops = routed.selectExpr("path", f"left(path, length(path) - {self._splits}) AS top")
+        tops = with_group_totals(tops, ["top"], F.expr("count(*) AS in_top"))
+        counted = self._nested(tops, f"IF(in_top > {leaf_points}, {self._splits}, 0)").groupBy("cell", "depth").count()
+        flagged = counted.selectExpr("*", f"count > {leaf_points} AND depth < {self._splits} AS crowded")
+        return flagged.where("depth = 0 OR crowded")
+
+    def _placed(self, routed: DataFrame, crowded: DataFrame) -> DataFrame:
+        """Each point once for every cell on its way down, with `crowded` null for the last."""
+        nested = self._nested(routed, str(self._depth))
+        if not self._depth:
+            return nested.selectExpr("*", "boolean(NULL) AS crowded")
+        reached = lookup(nested, self._hinted(crowded.toDF("parent", "split")), ["parent"]).where("depth = 0 OR split")
+        return materialize(lookup(reached, self._hinted(crowded), ["cell"]))
+
+    def _level(self, depth: int) -> DataFrame:
+        return self._hinted(self._cells.where(f"depth = {depth}").select("parent", "child"))
+
+    def _hinted(self, rows: DataFrame) -> DataFrame:
+        return F.broadcast(rows) if self._size <= BROADCAST_POINTS else rows
+
+
+def _step(visits: DataFrame, level: DataFrame, judge: Judge) -> DataFrame:
+    # A closed cell gets a name that has no children, and so passes the join unchanged, as a leaf does.
+    asking = visits.withColumn("parent", F.expr("IF(open, node.cell, concat(node.cell, '.'))"))
+    stepped = lookup(asking, level, ["parent"]).selectExpr("* EXCEPT (child, node)", "coalesce(child, node) AS node")
+    return judge(stepped.withColumns(node_distances()))

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.sphere import EARTH_RADIUS_KM, cartesian, chord_km, distance_km
 from forecourt.operators.best_row import first_per_key
-from forecourt.operators.cell_tree import LEAF_POINTS, SPLIT, CellTree, cell_at, distance_to
+from forecourt.operators.cell_tree import AXES, LEAF_POINTS, SPLIT, CellTree, cell_at, distance_to, node_distances
 from forecourt.operators.components import with_component
+from forecourt.operators.lookup import lookup
+from forecourt.operators.spreading import spread
 from forecourt.storage.scratch import materialize
 
+BLOCK_POINTS = 512
 ANY_DISTANCE_KM = math.pi * EARTH_RADIUS_KM
 # Far above the arithmetic error of a distance, far below the gap between two positions.
 _SLACK_KM = 1e-8
@@ -21,22 +24,51 @@ def _placed(points: DataFrame) -> DataFrame:
     return placed if "scope" in points.columns else placed.withColumn("scope", F.expr("string(NULL)"))
 
 
-def count_within(points: DataFrame, km: float, leaf_points: int = LEAF_POINTS) -> DataFrame:
-    """Per distinct `scope`, `lat` and `lon`: `within`, the points of that scope at most `km` away, itself included."""
-    reach = chord_km(km)
-    spots = materialize(_placed(points.groupBy("scope", "lat", "lon").count()))
+def _blocks(leaves: DataFrame) -> DataFrame:
+    """One row per leaf: its points as `members`, and a ball around them with centre x, y, z and a `radius`."""
+    extent = " + ".join(f"pow(max({axis}) - min({axis}), 2)" for axis in AXES)
+    return leaves.groupBy(F.col("cell").alias("block"), "scope").agg(
+        F.expr("collect_list(struct(x, y, z, spot, count)) AS members"),
+        F.expr(f"sqrt({extent}) / 2 + {_SLACK_KM} AS radius"),
+        *(F.expr(f"(min({axis}) + max({axis})) / 2 AS {axis}") for axis in AXES),
+    )
 
-    def judge(visits: DataFrame) -> DataFrame:
-        return visits.where(f"near <= {reach!r}D").withColumn("open", F.expr(f"far > {reach!r}D"))
 
-    found = CellTree(spots, 2 * reach, {"count": "sum"}, leaf_points).search(spots, reach, judge)
-    return found.groupBy("scope", "lat", "lon").agg(F.sum("node.count").alias("within"))
+def count_within(points: DataFrame, km: float, leaf_points: int = BLOCK_POINTS) -> DataFrame:
+    """Per distinct `scope`, `lat` and `lon`: `within`, the points of that scope at most `km` away, itself included.
+
+    A circle cuts through many cells of a crowd, so the points of a leaf walk the tree together, as one block.
+    They are unpacked only after the last join, and then meet only the points of the leaves on their circle.
+    """
+    reach = f"{chord_km(km)!r}D"
+    spots = points.groupBy("scope", "lat", "lon").count().withColumn("spot", F.monotonically_increasing_id())
+    spots = materialize(_placed(spots))
+    tree = CellTree(spots, 2 * chord_km(km), {"count": "sum"}, leaf_points)
+    blocks = materialize(_blocks(tree.leaves))
+
+    def judge(visits: DataFrame) -> DataFrame:
+        return visits.where(f"near - radius <= {reach}").withColumn("open", F.expr(f"far + radius > {reach}"))
+
+    met = tree.search_cells(blocks.drop("members"), f"{reach} + radius", judge)
+    met = spread(materialize(met.selectExpr("block", "node", "node.cell AS leaf")))
+    met = lookup(met, blocks.selectExpr("block AS leaf", "members AS others"), ["leaf"])
+    counted = (
+        lookup(met, blocks.select("block", "members"), ["block"], "inner")
+        .selectExpr("node", "others", "inline(members)")
+        .withColumns(node_distances())
+        .where(f"near <= {reach}")
+        .selectExpr("spot", *AXES, "node.count", f"explode_outer(IF(far > {reach}, others, NULL)) AS other")
+        .where(F.isnull("other") | (distance_to("other") <= F.expr(reach)))
+        .groupBy("spot")
+        .agg(F.expr("sum(coalesce(other.count, count)) AS within"))
+    )
+    return spots.join(counted, "spot").select("scope", "lat", "lon", "within")
 
 
 def nearest(
     queries: DataFrame, targets: DataFrame, km: float = ANY_DISTANCE_KM, leaf_points: int = LEAF_POINTS
 ) -> DataFrame:
-    """Per query `id`: the closest `target` within `km`, and its `distance_km`.
+    """Per `id` of the materialized `queries`: the closest `target` within `km`, and its `distance_km`.
 
     If both sides have an `owner`, only targets of other owners count. Equal distances go to the smallest
     target. A query without any target gives no row.
@@ -62,7 +94,7 @@ def nearest(
 
     tree = CellTree(spots, 2 * reach, {"low": "min", "high": "max"}, leaf_points)
     return (
-        tree.search(_placed(queries).withColumn("bound", F.lit(reach)), reach, judge)
+        tree.search_points(_placed(spread(queries, "id")).withColumn("bound", F.lit(reach)), "bound", judge)
         .withColumn("distance_km", distance_km("lat", "lon", "node.low.lat", "node.low.lon"))
         .where(f"distance_km <= {km!r}D")
         .groupBy("id")
@@ -92,5 +124,5 @@ def with_chain_component(points: DataFrame, km: float, leaf_points: int = LEAF_P
     tree = CellTree(
         spots.withColumns({"low": witness, "high": witness}), side * SPLIT, {"low": "min", "high": "max"}, leaf_points
     )
-    edges = tree.search(spots, reach, judge).selectExpr("cube AS a", "node.high.cube AS b")
+    edges = tree.search_points(spread(spots), f"{reach!r}D", judge).selectExpr("cube AS a", "node.high.cube AS b")
     return with_component(placed, "cube", edges).select(*points.columns, "component")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.decimals import total
 from forecourt.functions.sql_text import quote_all
 from forecourt.operators.best_row import newest_per_key
-from forecourt.operators.lookup import lookup
 from forecourt.operators.stacking import stack
 from forecourt.plans import cleaning
 from forecourt.plans.registries import Registries
@@ -13,7 +13,6 @@ from forecourt.schema import TANK_KEY
 from forecourt.sources import catalog
 from forecourt.sources.catalog import Source
 from forecourt.sources.landing import Landing
-from forecourt.storage.scratch import materialize
 
 
 def header_findings(headers: DataFrame, source: Source) -> DataFrame:
@@ -38,40 +37,28 @@ def header_findings(headers: DataFrame, source: Source) -> DataFrame:
 
 
 def _listings(raw: DataFrame) -> DataFrame:
-    """File, tank and day of every raw row; an invalid row has no day."""
+    """The `count` of raw rows per tank, day and file, and whether they came late. An invalid row has no day."""
     rows = cleaning.TANKS.clean(cleaning.TANKS.with_reason(cleaning.dated_snapshots(raw)), "arquivo", "reason")
-    return rows.selectExpr("arquivo", *TANK_KEY, "IF(reason IS NULL, data, NULL) AS data")
-
-
-def _overtaken_days(listings: DataFrame) -> DataFrame:
-    """The days of a tank with late rows, each with the first file that listed a later day (`overtaken_by`)."""
-    days = listings.groupBy(*TANK_KEY, "data").agg(F.min("arquivo").alias("first"), F.max("arquivo").alias("last"))
-    # One row per day, so even a tank that fills a third of the table is bounded by the calendar here.
-    later_days = Window.partitionBy(*TANK_KEY).orderBy(F.desc("data")).rowsBetween(Window.unboundedPreceding, -1)
-    overtaken = days.withColumn("overtaken_by", F.min("first").over(later_days))
-    return overtaken.where("data IS NOT NULL AND overtaken_by < last").drop("first", "last")
+    counted = rows.groupBy(*TANK_KEY, F.expr("IF(reason IS NULL, data, NULL) AS data"), "arquivo").count()
+    # One row per day and file, so even a tank that fills a third of the table makes a small window.
+    newest_first = Window.partitionBy(*TANK_KEY).orderBy(F.unix_date("data").desc())
+    first_with_later_day = F.min("arquivo").over(newest_first.rangeBetween(Window.unboundedPreceding, -1))
+    return counted.withColumn("is_late", F.isnotnull("data") & (first_with_later_day < F.col("arquivo")))
 
 
 def file_contributions(raw: DataFrame) -> DataFrame:
     """Per snapshot file: its raw, valid and late rows, its span of days, and the current tanks it supplied."""
-    listings = materialize(_listings(raw))
-    judged = lookup(listings, _overtaken_days(listings), [*TANK_KEY, "data"], nulls_match=True)
     current = newest_per_key(cleaning.TANKS.valid(cleaning.TANKS.screen(raw), "arquivo"), TANK_KEY, "data")
     return (
-        stack(
-            [
-                judged.selectExpr("arquivo", "data", "overtaken_by < arquivo AS is_late", "false AS is_current"),
-                current.selectExpr("arquivo", "true AS is_current"),
-            ]
-        )
+        stack([_listings(raw), current.selectExpr("arquivo", "true AS is_current")])
         .groupBy("arquivo")
         .agg(
-            F.expr("count_if(NOT is_current) AS raw_rows"),
-            F.expr("count(data) AS valid_rows"),
-            F.expr("min(data) AS first_date"),
-            F.expr("max(data) AS last_date"),
-            F.expr("count_if(is_late) AS late_rows"),
-            F.expr("count_if(is_current) AS current_tanks"),
+            total("count").alias("raw_rows"),
+            total("count", where="data IS NOT NULL").alias("valid_rows"),
+            F.min("data").alias("first_date"),
+            F.max("data").alias("last_date"),
+            total("count", where="is_late").alias("late_rows"),
+            F.count("is_current").alias("current_tanks"),
         )
     )
 

@@ -10,6 +10,7 @@ from forecourt.functions.text import is_one_of
 from forecourt.operators.best_row import commonest
 from forecourt.operators.edit_distance import close_texts
 from forecourt.operators.lookup import lookup
+from forecourt.operators.spreading import spread
 from forecourt.operators.stacking import stack
 from forecourt.plans.cleaning import EXTRACTIONS
 from forecourt.plans.registries import Registries
@@ -35,7 +36,7 @@ def brand_counts(stations: DataFrame, distributors: DataFrame) -> DataFrame:
 
 def spelling_suggestions(brands: DataFrame) -> DataFrame:
     """For each supplier name of `brand_counts` without a distributor, the closest name within two edits."""
-    brands = materialize(brands)
+    brands = spread(materialize(brands))
     unmatched = brands.where("distributors = 0").where(~is_one_of("brand", UNBRANDED)).select("brand", "stations")
     known = brands.where("distributors > 0").selectExpr("brand AS target")
     suggestions = (

@@ -62,22 +62,23 @@ def _update_current_tanks(draft: Draft, raw: DataFrame) -> None:
 
 def _update_months(draft: Draft, snapshots: DataFrame) -> DataFrame:
     """Merge snapshots into the stored months that they touch, and return those months' records."""
+    # A second, narrow pass over the batch costs less than storing its cleaned rows in between.
     months = [month for (month,) in snapshots.selectExpr(f"string({MONTH})").distinct().collect()]
     candidates = draft.read(MONTHLY_RECORDS, months, like=snapshots).unionByName(snapshots)
     return draft.replace_parts(MONTHLY_RECORDS, history.monthly_records(candidates), MONTH)
 
 
 def _update_monthly_capacity(draft: Draft, raw: DataFrame) -> None:
-    records = _update_months(draft, materialize(history.valid_snapshots(raw)))
-    totals = monthly_totals(history.monthly_facts(records))
+    records = _update_months(draft, history.valid_snapshots(raw))
+    totals = materialize(monthly_totals(history.monthly_facts(records)))
     untouched = lookup(draft.read(MONTHLY_CAPACITY, like=totals), totals.select(MONTH).distinct(), [MONTH], "anti")
     draft.replace(MONTHLY_CAPACITY, untouched.unionByName(totals))
 
 
 def _update_alerts(draft: Draft, raw: DataFrame) -> None:
-    snapshots = materialize(history.valid_snapshots(raw))
+    snapshots = history.valid_snapshots(raw)
     _update_months(draft, snapshots)
-    touched = snapshots.select(*TANK_KEY).distinct()
+    touched = materialize(snapshots.select(*TANK_KEY).distinct())
     records = lookup(draft.read(MONTHLY_RECORDS), touched, TANK_KEY, "semi", nulls_match=True)
     alerts = capacity_jumps(history.monthly_facts(records))
     untouched = lookup(draft.read(ALERTS, like=alerts), touched, TANK_KEY, "anti", nulls_match=True)
