@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.analysis.retail import code_holders
-from forecourt.functions.decimals import exact_sum, ratio
+from forecourt.functions.decimals import ratio, total
 from forecourt.functions.identifiers import region_of
 from forecourt.functions.text import folded, trimmed
 from forecourt.operators.lookup import lookup
@@ -30,17 +30,17 @@ def market_shares(sales: DataFrame, stations: DataFrame) -> DataFrame:
             folded("produto").alias("produto_norm"),
             F.trunc("data", "month").alias("month"),
             F.coalesce("vinculacao_distribuidor_norm", F.lit(NOT_REPORTED)).alias("distribuidora"),
-        ).agg(exact_sum("volume_m3").alias("volume_m3"))
+        ).agg(total("volume_m3").alias("volume_m3"))
     )
     # One row per month in each series, so the calendar bounds these windows.
     usual = F.avg("demand_m3").over(Window.partitionBy("regiao", "produto_norm"))
     seasonal = F.avg("demand_m3").over(Window.partitionBy("regiao", "produto_norm", F.month("month")))
-    demand = volumes.groupBy(*market).agg(F.expr("double(sum(volume_m3)) AS demand_m3"))
+    demand = volumes.groupBy(*market).agg(F.sum("volume_m3").alias("demand_m3"))
     demand = demand.withColumn("seasonal_index", F.try_divide(seasonal, usual))
     return lookup(volumes, demand, market, nulls_match=True).select(
         *market,
         "distribuidora",
-        F.expr("double(volume_m3) AS volume_m3"),
+        "volume_m3",
         ratio("volume_m3", "demand_m3").alias("market_share"),
         "seasonal_index",
     )

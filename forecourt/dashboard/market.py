@@ -4,7 +4,7 @@ Stations name their supplier, and many branches share that name, so joining stat
 row by row would multiply them. Each side is therefore reduced to one row per key before it is joined.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schema
@@ -17,9 +17,21 @@ from forecourt.storage.scratch import materialize
 # A distributor is shown only with more linked stations than this.
 MIN_LINKED_STATIONS = 10
 
+# Column headings of the table on the dashboard.
+HEADINGS = {
+    "distribuidora": "Distribuidora",
+    "regiao": "Região",
+    "postos_vinculados": "Postos",
+    "capacidade_m3": "Capacidade (m³)",
+}
+
 _SHOWN = ("distribuidora", "regiao", "postos_vinculados")
 
 
+def _by_presence() -> list[Column]:
+    return [F.desc("postos_vinculados"), F.asc_nulls_last("distribuidora"), F.asc_nulls_last("regiao")]
+
+
 def _active_branches(distributors: DataFrame) -> DataFrame:
     return distributors.where("is_ativa").selectExpr(
         "cnpj", "nome_reduzido AS distribuidora", "regiao", "nome_reduzido_norm AS brand"
@@ -61,7 +73,7 @@ def presence_and_capacity(distributors: DataFrame, stations: DataFrame, companie
 
 def rank_presence(groups: DataFrame, limit: int = 15) -> DataFrame:
     """The pairs of distributor and region with the most linked stations."""
-    return top(groups, [F.desc("postos_vinculados"), *map(F.asc_nulls_last, ("distribuidora", "regiao"))], limit)
+    return top(groups, _by_presence(), limit)
 
 
 def regional_presence(groups: DataFrame) -> DataFrame:
@@ -86,6 +98,12 @@ def infra_market_corrected(spark: SparkSession, folder: str) -> DataFrame:
     return presence_and_capacity(data[schema.DIM_DISTRIBUTORS], data[schema.DIM_STATIONS], data[schema.TANK_AGG])
 
 
+def distributor_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The active distributors with their true capacity, under display headings, most stations first."""
+    ordered = infra_market_corrected(spark, folder).orderBy(*_by_presence())
+    return ordered.select(*HEADINGS).withColumnsRenamed(HEADINGS)
+
+
 def top_distributors(spark: SparkSession, folder: str) -> DataFrame:
     """The fifteen pairs of distributor and region with the most linked stations."""
     data = Registries(spark, folder)

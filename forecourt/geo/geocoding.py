@@ -33,7 +33,9 @@ STREET_KINDS = {
 
 # A folded address is a street, then either a comma or, at the very end, a house number or "S/N" (no number).
 _NUMBER_SIGN = r"(?:N[O°]?\.? *)?"
-_ADDRESS = quote(rf"\A([^,;]*?) *(?:[,;] *{_NUMBER_SIGN}(\d{{1,5}}\b)?| {_NUMBER_SIGN}(?:(\d{{1,5}})|S/N)(?:;| - |\z)|\z)")
+_AFTER_COMMA = rf"[,;] *{_NUMBER_SIGN}(\d{{1,5}}\b)?"
+_AT_END = rf" {_NUMBER_SIGN}(?:(\d{{1,5}})|S/N)(?:;| - |\z)"
+_ADDRESS = quote(rf"\A([^,;]*?) *(?:{_AFTER_COMMA}|{_AT_END}|\z)")
 
 
 def with_address_parts(stations: DataFrame) -> DataFrame:

@@ -27,7 +27,11 @@ def nearest_storage(stations: DataFrame, tanks: DataFrame) -> DataFrame:
     )
     found = nearest(located.selectExpr("cnpj AS id", "lat", "lon"), towns)
     return located.join(found, F.expr("cnpj = id"), "left").selectExpr(
-        "cnpj", "target.uf AS supply_uf", "target.municipio_norm AS supply_town", "distance_km", "target.m3 AS supply_m3"
+        "cnpj",
+        "target.uf AS supply_uf",
+        "target.municipio_norm AS supply_town",
+        "distance_km",
+        "target.m3 AS supply_m3",
     )
 
 

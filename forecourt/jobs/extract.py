@@ -24,6 +24,7 @@ _FIGURES = {
     schema.DISTRIBUTORS: {"authorized": "count_if(situacao = 'AUTORIZADA')"},
     schema.TANKS: {"capacity_m3": "round(sum(tancagem_m3), 2)"},
     schema.PRODUCTS: {"with_coordinates_pct": "round(100 * avg(int(isnotnull(latitude + longitude))), 1)"},
+    schema.POPULATION: {"states": "count(*)", "population": "try_sum(populacao_estimada)"},
 }
 
 
@@ -42,7 +43,7 @@ def store_entity(lake: Lake, extraction: Extraction, raw: DataFrame) -> DataFram
 
 def store_population(lake: Lake, sheet: DataFrame) -> DataFrame:
     """Replace the population per state, with a warning if the sheet does not give all 27."""
-    states = Tally(cleaning.state_population(sheet), {"states": "count(*)", "population": "try_sum(populacao_estimada)"})
+    states = Tally(cleaning.state_population(sheet), _FIGURES[schema.POPULATION])
     stored = lake.write(schema.POPULATION, states.rows)
     figures = states.figures()
     report(schema.POPULATION.entity, figures)

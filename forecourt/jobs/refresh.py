@@ -73,7 +73,8 @@ class Refresh:
         if self.gate:
             lake = Lake(self.spark, self.output)
             raw = {source: read_source(self.spark, self.folder, source, self.mode) for source in REGISTRIES}
-            require_release(release_checks(raw, lake.read(schema.DIM_STATIONS), lake.read(schema.POPULATION), self.gate))
+            stations, population = lake.read(schema.DIM_STATIONS), lake.read(schema.POPULATION)
+            require_release(release_checks(raw, stations, population, self.gate))
 
     @property
     def _sources(self) -> dict[str, object]:

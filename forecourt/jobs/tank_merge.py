@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from forecourt import schema
 from forecourt.jobs.tally import log
 from forecourt.operators.best_row import newest_per_key
-from forecourt.operators.lookup import lookup
+from forecourt.operators.lookup import broadcast_if_small, lookup
 from forecourt.plans import cleaning, star
 from forecourt.session import concurrently
 from forecourt.sources.catalog import TANK_SNAPSHOTS
 from forecourt.sources.raw import TABLES, read_source
+from forecourt.storage.scratch import materialize
 from forecourt.storage.versioned import VersionedStore
 
 # The winning records before defaults and rounding; later deliveries compete with these.
@@ -27,17 +28,19 @@ def merge_snapshots(store: VersionedStore, raw: DataFrame) -> bool:
     """
     draft = store.draft()
     merged_files = draft.read(MERGED_FILES, like=raw.select("arquivo"))
-    unseen = lookup(raw, merged_files, ["arquivo"], "anti")
-    if RECORDS in draft.tables and unseen.isEmpty():
+    new_files = materialize(lookup(raw.select("arquivo").distinct(), merged_files, ["arquivo"], "anti"))
+    file_count = new_files.count()
+    if not file_count and RECORDS in draft.tables:
         return False
 
+    unseen = lookup(raw, broadcast_if_small(new_files, file_count), ["arquivo"], "semi")
     offered = cleaning.TANKS.valid(cleaning.TANKS.screen(unseen), "arquivo")
     candidates = draft.read(RECORDS, like=offered).unionByName(offered)
     records = draft.replace(RECORDS, newest_per_key(candidates, schema.TANK_KEY, "data"))
     derived = {
         schema.TANK_FACT.name: schema.TANK_FACT.conform(star.classified_tanks(records), "arquivo"),
         schema.TANK_AGG.name: schema.TANK_AGG.conform(star.company_capacity(records)),
-        MERGED_FILES: merged_files.unionByName(unseen.select("arquivo")).distinct(),
+        MERGED_FILES: merged_files.unionByName(new_files),
     }
     concurrently(store.spark, lambda name: draft.replace(name, derived[name]), derived)
     store.commit(draft)

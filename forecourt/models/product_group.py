@@ -42,8 +42,11 @@ def _fit(training: DataFrame) -> DataFrame:
     return (
         first_per_key(curves, context, ["tanks DESC", "label"], CURVES_PER_CONTEXT)
         .groupBy(*context)
-        .agg(F.expr("sort_array(collect_list(struct(label, tanks, mean, variance))) AS curves"), F.sum("tanks").alias("n"))
-        .where(f"n >= {MIN_CONTEXT_TANKS} OR depth = 0")
+        .agg(
+            F.expr("sort_array(collect_list(struct(label, tanks, mean, variance))) AS curves"),
+            F.expr("sum(tanks) AS context_tanks"),
+        )
+        .where(f"context_tanks >= {MIN_CONTEXT_TANKS} OR depth = 0")
     )
 
 
@@ -62,7 +65,8 @@ def predicted_groups(tanks: DataFrame) -> DataFrame:
     scored = examples.withColumn("curves", model.where("depth = 0").select("curves").scalar())
     for depth in range(1, len(CONTEXT) + 1):
         finer = model.where(f"depth = {depth}").selectExpr(*CONTEXT[:depth], "curves AS finer")
-        scored = lookup(scored, finer, CONTEXT[:depth]).withColumn("curves", F.coalesce("finer", "curves")).drop("finer")
+        scored = lookup(scored, finer, CONTEXT[:depth])
+        scored = scored.withColumn("curves", F.coalesce("finer", "curves")).drop("finer")
 
     # Without a size on either side, a group's odds are just its number of tanks.
     bell = f"pow(1 + pow(size - c.mean, 2) / c.variance / {TAIL_DEGREES}, -{(TAIL_DEGREES + 1) / 2}) / sqrt(c.variance)"

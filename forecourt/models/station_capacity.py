@@ -60,7 +60,8 @@ def estimated_capacities(products: DataFrame) -> DataFrame:
 
     hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(FEATURES), outputCol="features")
     examples = hasher.transform(examples).withColumn("log_label", F.ln("label"))
-    model = LinearRegression(labelCol="log_label", regParam=REGULARIZATION, solver="normal").fit(training_rows(examples))
+    regression = LinearRegression(labelCol="log_label", regParam=REGULARIZATION, solver="normal")
+    model = regression.fit(training_rows(examples))
     predicted = F.least(F.greatest(F.round(F.exp("prediction"), DECIMALS), F.lit(least)), F.lit(most))
     return model.transform(examples).select("linha", "label", "held_out", predicted.alias("predicted_m3"))
 

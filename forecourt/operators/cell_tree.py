@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sphere import EARTH_RADIUS_KM
-from forecourt.operators.lookup import lookup, with_group_totals
+from forecourt.operators.lookup import broadcast_if_small, lookup, with_group_totals
 from forecourt.storage.scratch import materialize
 
 Judge = Callable[[DataFrame], DataFrame]
@@ -23,8 +23,6 @@ LEAF_POINTS = 128
 SPLIT = 4
 # Six decimals leave room for few distinct positions in half a metre, so splitting ends there.
 SMALLEST_CELL_KM = 0.0005
-# The tree is broadcast if it was counted to have at most this many points, and shuffled otherwise.
-BROADCAST_POINTS = 500_000
 
 
 def _index(coordinate: str, side_km: float) -> str:
@@ -142,7 +140,8 @@ class CellTree:
         return self._hinted(self._cells.where(f"depth = {depth}").select("parent", "child"))
 
     def _hinted(self, rows: DataFrame) -> DataFrame:
-        return F.broadcast(rows) if self._size <= BROADCAST_POINTS else rows
+        """No level of the tree has more rows than there are points."""
+        return broadcast_if_small(rows, self._size)
 
 
 def _step(visits: DataFrame, level: DataFrame, judge: Judge) -> DataFrame:

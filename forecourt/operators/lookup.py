@@ -5,6 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Some tens of megabytes for the narrow tables that are offered for a broadcast.
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(table: DataFrame, most_rows: int | None = None) -> DataFrame:
+    """Ask for a broadcast of a materialized table, whose size Spark does not know, if it has few rows.
+
+    The rows are counted unless a bound on them is given. A larger table is left to be shuffled.
+    """
+    size = table.count() if most_rows is None else most_rows
+    return F.broadcast(table) if size <= BROADCAST_ROWS else table
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", nulls_match: bool = False

@@ -86,7 +86,8 @@ def nearest(
     # to that target bounds the answer.
     foreign = {end: F.expr(f"node.{end}.owner IS DISTINCT FROM owner") for end in ("low", "high")}
     proven = F.least(*(F.when(is_foreign, distance_to(f"node.{end}")) for end, is_foreign in foreign.items()))
-    narrowed = {"bound": F.least("bound", F.min(proven).over(Window.partitionBy("id")) + _SLACK_KM), "open": F.lit(True)}
+    best_proven = F.min(proven).over(Window.partitionBy("id"))
+    narrowed = {"bound": F.least("bound", best_proven + _SLACK_KM), "open": F.lit(True)}
     promising = F.expr("near <= bound") & (foreign["low"] | foreign["high"])
 
     def judge(visits: DataFrame) -> DataFrame:

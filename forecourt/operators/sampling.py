@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.errors import SettingsError
 from forecourt.operators.lookup import lookup
 
-BUCKET_BITS = 16
+BUCKET_BITS = 12
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], key: str, one_in: int, seed: int) -> DataFrame:

@@ -8,7 +8,7 @@ from forecourt.schema import Table
 from forecourt.session import concurrently
 from forecourt.sources import catalog
 from forecourt.sources.catalog import Source
-from forecourt.sources.raw import read_source
+from forecourt.sources.raw import detected_mode, read_source
 from forecourt.storage import files
 from forecourt.storage.lake import Lake
 from forecourt.storage.scratch import materialize
@@ -29,8 +29,8 @@ LINEAGE = {
 class Registries:
     """The data in a folder, by source or table: `Registries(spark, folder)[DIM_STATIONS]`.
 
-    If the folder is a lake that a refresh has filled, tables are read as stored. If it holds raw sources,
-    they are lazy plans over those, and Spark computes only what a report asks for.
+    If the folder is a lake that a refresh has filled, tables are read as stored. If it holds raw tables
+    or landed files, they are lazy plans over those, and Spark computes only what a report asks for.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -62,7 +62,7 @@ class Registries:
 
     def _open(self, item: Source | Table) -> DataFrame:
         if isinstance(item, Source):
-            return read_source(self._spark, self._folder, item)
+            return read_source(self._spark, self._folder, item, detected_mode(self._spark, self._folder, item))
         if self._is_lake:
             return Lake(self._spark, self._folder).read(item)
         rows = self.unrounded(item)

@@ -20,11 +20,12 @@ def header_findings(headers: DataFrame, source: Source) -> DataFrame:
     layout = source.layout
     if layout.headers:
         expected = f"array({quote_all(layout.headers)})"
+        missing, extra = f"array_except({expected}, header)", f"array_except(header, {expected})"
         findings = (
-            f"array_join(sort_array(array_except({expected}, header)), '|') AS missing_columns",
-            f"array_join(sort_array(filter(header, name -> NOT array_contains({expected}, name))), '|') AS extra_columns",
+            f"array_join(sort_array({missing}), '|') AS missing_columns",
+            f"array_join(sort_array({extra}), '|') AS extra_columns",
             f"array_intersect(header, {expected}) != array_intersect({expected}, header) AS reordered",
-            f"size(array_except({expected}, header)) = 0 AS conforms",
+            f"size({missing}) = 0 AS conforms",
         )
     else:
         findings = (

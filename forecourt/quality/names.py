@@ -54,10 +54,10 @@ def spelling_suggestions(brands: DataFrame) -> DataFrame:
 def town_list(entities: Sequence[DataFrame]) -> DataFrame:
     """One row per town of the entities, under its commonest spelling."""
     town = ("uf", "municipio_norm")
-    mentions = stack(rows.selectExpr(*town, "municipio", f"{1 << at} AS source_bit") for at, rows in enumerate(entities))
+    mentions = stack(rows.selectExpr(*town, "municipio", f"{1 << at} AS source") for at, rows in enumerate(entities))
     return (
         mentions.groupBy(*town, "municipio")
-        .agg(F.expr("count(*) AS mentions"), F.expr("bit_or(source_bit) AS source_bits"))
+        .agg(F.expr("count(*) AS mentions"), F.expr("bit_or(source) AS source_bits"))
         .dropna(subset=list(town))
         .groupBy(*town)
         .agg(

@@ -25,6 +25,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # Jobs share their cleaning stages; keep the compiled code of all of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Inferred null checks would repeat the costly cleaning of a join key in a filter below it.
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+CSV = ".csv"
+XLSX = ".xlsx"
 UTF_8 = "UTF-8"
 WINDOWS_1252 = "Windows-1252"
 
@@ -12,6 +14,7 @@ class FileLayout:
 
     `headers` holds the header name of each of the source's columns; without them, columns are taken by
     position. `report_lines` precede the header. Unless `columns_optional`, a file must have every header.
+    A layout by position may also be delivered as workbooks.
     """
 
     folder: str
@@ -21,6 +24,7 @@ class FileLayout:
     report_lines: int = 0
     has_header: bool = True
     columns_optional: bool = False
+    suffixes: tuple[str, ...] = (CSV,)
 
 
 @dataclass(frozen=True)
@@ -143,7 +147,7 @@ STATION_PRODUCTS = Source(
         "data_obtencao",
         "origem",
     ),
-    FileLayout("simp", ","),
+    FileLayout("simp", ",", suffixes=(CSV, XLSX)),
     SHEET_ROW,
 )
 
@@ -151,7 +155,7 @@ STATION_PRODUCTS = Source(
 POPULATION_SHEET = Source(
     "population_sheet",
     ("nome_estado", "populacao_estimada", "nota"),
-    FileLayout("populacao", ",", has_header=False),
+    FileLayout("populacao", ",", has_header=False, suffixes=(CSV, XLSX)),
     SHEET_ROW,
 )
 

@@ -57,4 +57,5 @@ def fields(record: str, layout: FileLayout) -> Column:
     written = f"regexp_extract_all({separator} || {record}, {quote(f'{layout.separator}({_field(layout)})')}, 1)"
     enclosed = quote(rf'\A"({_QUOTED_TEXT})"')
     unquoted = f"""IF(startswith(f, '"'), replace(regexp_replace(f, {enclosed}, '$1'), '""', '"'), f)"""
-    return F.expr(f"""IF(contains({record}, '"'), transform({written}, f -> {unquoted}), split({record}, {separator}))""")
+    with_quotes, plain = f"transform({written}, f -> {unquoted})", f"split({record}, {separator})"
+    return F.expr(f"""IF(contains({record}, '"'), {with_quotes}, {plain})""")

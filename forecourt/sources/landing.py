@@ -4,6 +4,7 @@ Files are spread over the tasks and each is read whole, so deliveries may grow i
 but a single file must fit in a task's memory.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -15,7 +16,8 @@ from forecourt.functions.sql_text import quote, quote_all
 from forecourt.functions.text import missing_as_null
 from forecourt.operators.stacking import stack
 from forecourt.sources import catalog, delimited
-from forecourt.sources.catalog import FileLayout, Source
+from forecourt.sources.catalog import CSV, XLSX, FileLayout, Source
+from forecourt.sources.workbook import sheet_records
 from forecourt.storage import files
 
 ARCHIVE = "landed_files.parquet"
@@ -42,57 +44,65 @@ class Landing:
     spark: SparkSession
     root: str
 
-    def csv_files(self, layout: FileLayout, with_empty: bool = False) -> DataFrame:
-        """caminho and conteudo of every .csv file at any depth below the layout's folder.
+    def delivered(self, layout: FileLayout, suffix: str = CSV, with_empty: bool = False) -> DataFrame:
+        """caminho and conteudo of every file with the suffix, at any depth below the layout's folder.
 
         Spark lists files of no bytes but does not scan them; `with_empty` adds them from the listing.
         """
-        folder = f"{self.root}/{layout.folder}"
+        folder, archive = f"{self.root}/{layout.folder}", f"{self.root}/{ARCHIVE}"
         if files.exists(self.spark, folder):
-            found = self.spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+            found = self.spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
             if with_empty:
-                listed = self.spark.createDataFrame([(unquote(path),) for path in found.inputFiles()], "path string")
+                paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in found.inputFiles()]
+                listed = self.spark.createDataFrame(paths, "path string")
                 found = stack([found, listed.join(found, "path", "anti").selectExpr("path", "X'' AS content")])
             start = len(files.qualified(self.spark, folder)) - len(layout.folder) + 1
             return found.selectExpr(f"substr(path, {start}) AS caminho", "content AS conteudo")
-        archives = [path for path in [f"{self.root}/{ARCHIVE}"] if files.exists(self.spark, path)]
-        packed = self.spark.read.schema("caminho string, conteudo binary").parquet(*archives)
-        return packed.where(f"startswith(caminho, {quote(layout.folder + '/')}) AND endswith(caminho, '.csv')")
+        if files.exists(self.spark, archive):
+            packed = self.spark.read.schema("caminho string, conteudo binary").parquet(archive)
+            return packed.where(f"startswith(caminho, '{layout.folder}/') AND endswith(caminho, '{suffix}')")
+        return self.spark.sql("SELECT '' AS caminho, X'' AS conteudo LIMIT 0")
 
     def headers(self, layout: FileLayout, with_empty: bool = False) -> DataFrame:
-        """Per file: caminho, its decoded `body`, and the names in its `header`, none for an empty file."""
+        """Per CSV file: caminho, its decoded `body`, and the names in its `header`, none if it has no records."""
         return (
-            self.csv_files(layout, with_empty)
+            self.delivered(layout, CSV, with_empty)
             .withColumn("body", delimited.body("conteudo", layout))
             .withColumn("header", delimited.first_record("body", layout))
-            .select("caminho", "body", F.coalesce(delimited.fields("header", layout), F.array()).alias("header"))
+            .withColumn("header", F.coalesce(delimited.fields("header", layout), F.array()))
         )
 
-    def records(self, source: Source) -> DataFrame:
-        """One row per data record: caminho, its `position` in the file, and the source's columns as text."""
+    def records(self, source: Source, suffixes: Sequence[str] = (CSV,)) -> DataFrame:
+        """One row per data record: caminho, its `position` in the file, and the source's columns as text.
+
+        Fails before any work is done if there is no file, or if a header lacks a needed column.
+        """
         layout = source.layout
+        readers = {CSV: self._csv_records, XLSX: self._workbook_records}
+        found = [readers[suffix](layout) for suffix in suffixes if not self.delivered(layout, suffix).isEmpty()]
+        if not found:
+            raise MissingInputError(f"There is no {' or '.join(suffixes)} file in {self.root}/{layout.folder}.")
+        place = "places[{}]" if layout.headers else "{}"
+        values = [f"get(fields, {place.format(at)}) AS {name}" for at, name in enumerate(source.columns)]
+        present = [f"{missing_as_null.sql(name)} AS {name}" for name in source.columns]
+        data = stack(found).where(f"position >= {int(layout.has_header)}")
+        return data.selectExpr("caminho", "position", *values).selectExpr("caminho", "position", *present)
+
+    def _csv_records(self, layout: FileLayout) -> DataFrame:
         headers = self.headers(layout)
-        self._check(headers, layout)
-        if layout.headers:
-            places = [f"int(array_position(header, {quote(name)})) - 1" for name in layout.headers]
-        else:
-            places = list(map(str, range(len(source.columns))))
-        values = [f"get(fields, places[{at}]) AS {name}" for at, name in enumerate(source.columns)]
+        if layout.headers and not layout.columns_optional:
+            self._require_columns(headers, layout)
+        places = ", ".join(f"int(array_position(header, {quote(name)})) - 1" for name in layout.headers or ())
         return (
-            headers.selectExpr("caminho", "body", f"array({', '.join(places)}) AS places")
+            headers.selectExpr("caminho", "body", f"array({places}) AS places")
             .select("caminho", "places", F.posexplode(delimited.records("body", layout)).alias("position", "record"))
-            .where(f"position >= {int(layout.has_header)}")
             .withColumn("fields", delimited.fields("record", layout))
-            .selectExpr("caminho", "position", *values)
-            .selectExpr("caminho", "position", *(f"{missing_as_null.sql(name)} AS {name}" for name in source.columns))
         )
 
-    def _check(self, headers: DataFrame, layout: FileLayout) -> None:
-        """Fail before any work is done if there is no file, or if a header lacks a needed column."""
-        if headers.isEmpty():
-            raise MissingInputError(f"No .csv file has been delivered to {self.root}/{layout.folder}.")
-        if not layout.headers or layout.columns_optional:
-            return
+    def _workbook_records(self, layout: FileLayout) -> DataFrame:
+        return sheet_records(self.delivered(layout, XLSX))
+
+    def _require_columns(self, headers: DataFrame, layout: FileLayout) -> None:
         lacking = f"IF(size(header) = 0, array(), array_except(array({quote_all(layout.headers)}), header))"
         faults = headers.selectExpr("caminho", f"explode({lacking}) AS name").groupBy("name").agg(F.min("caminho"))
         described = [f"{name!r} (first in {path})" for name, path in sorted(faults.collect())]

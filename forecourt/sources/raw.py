@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from forecourt.errors import MissingInputError, SettingsError
 from forecourt.functions.text import missing_as_null
-from forecourt.operators.lookup import lookup
+from forecourt.operators.lookup import broadcast_if_small, lookup
 from forecourt.operators.ranking import numbered
+from forecourt.operators.stacking import stack
 from forecourt.sources.catalog import SHEET_ROW, SOURCE_FILE, Source
 from forecourt.sources.landing import Landing
 from forecourt.storage import files
@@ -19,7 +20,7 @@ MODES = (TABLES, FILES)
 def read_source(spark: SparkSession, folder: str, source: Source, mode: str = TABLES) -> DataFrame:
     """The raw rows of a source, with missing-value tokens as null.
 
-    Mode 'tables' reads <folder>/<source>.parquet; mode 'files' reads the CSV files landed in `folder`.
+    Mode 'tables' reads <folder>/<source>.parquet; mode 'files' reads the files landed in `folder`.
     """
     if mode == TABLES:
         return without_tokens(spark.read.schema(source.ddl).parquet(table_path(spark, folder, source)), source)
@@ -42,15 +43,21 @@ def without_tokens(rows: DataFrame, source: Source) -> DataFrame:
     return rows.selectExpr(*texts, *([source.origin[0]] if source.origin else []))
 
 
+def detected_mode(spark: SparkSession, folder: str, source: Source) -> str:
+    """'files' if the source has a subfolder of landed files in `folder`, else 'tables'."""
+    return FILES if source.layout and files.exists(spark, f"{folder}/{source.layout.folder}") else TABLES
+
+
 def _read_files(landing: Landing, source: Source) -> DataFrame:
-    if source.layout is None:
+    layout = source.layout
+    if layout is None:
         raise SettingsError(f"The source {source.name} is not delivered as files; use mode {TABLES!r}.")
-    rows = landing.records(source)
+    rows = landing.records(source, layout.suffixes)
     if source.origin == SOURCE_FILE:
-        rows = rows.withColumn("arquivo", F.expr(f"substr(caminho, {len(source.layout.folder) + 2})"))
+        rows = rows.withColumn("arquivo", F.expr(f"substr(caminho, {len(layout.folder) + 2})"))
     elif source.origin == SHEET_ROW:
         # A sheet in several files continues in path order; row numbers may have gaps.
-        file_order = numbered(landing.csv_files(source.layout).select("caminho"), ["caminho"])
-        rows = lookup(rows, file_order, ["caminho"])
+        paths = stack(landing.delivered(layout, suffix).select("caminho") for suffix in layout.suffixes)
+        rows = lookup(rows, broadcast_if_small(numbered(paths, ["caminho"])), ["caminho"])
         rows = rows.withColumn("linha", F.expr("shiftleft(place - 1, 32) + position + 1")).drop("place")
     return rows.drop("caminho", "position")

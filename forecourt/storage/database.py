@@ -74,7 +74,8 @@ class Dialect:
         columns += [f"{name} int NOT NULL" for name in derived]
         values = [f"CAST({f.name} AS {self.column_type(f)})" for f in table.fields] + list(derived.values())
         keys = [f"PRIMARY KEY ({', '.join([*table.primary_key, *derived])})"]
-        keys += [f"FOREIGN KEY ({k.column}) REFERENCES {k.parent.name} ({k.parent_column})" for k in table.enforced_keys]
+        for key in table.enforced_keys:
+            keys.append(f"FOREIGN KEY ({key.column}) REFERENCES {key.parent.name} ({key.parent_column})")
         return [
             f"CREATE TABLE {table.name} ({', '.join(columns)})",
             f"INSERT INTO {table.name} SELECT DISTINCT {', '.join(values)} FROM {staging}",

@@ -52,5 +52,6 @@ def assert_matches_statement(result: DataFrame, folder: str, name: str) -> None:
     with connect(folder) as connection:
         expected = connection.sql(crosscheck.statement(name))
         types = [SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types)), f"{result.dtypes} against {expected.columns} {types}"
+        declared = list(zip(expected.columns, types))
+        assert result.dtypes == declared, f"{result.dtypes} against {declared}"
         assert_same_rows(result.collect(), expected.fetchall())

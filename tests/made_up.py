@@ -74,7 +74,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def company(count: int) -> dict:
         number = chance.randrange(count)
         clean = cnpj(number // 3 + 1, number % 3 + 1)
-        towns = ["São Bento", "SAO BENTO", "São Bento\xa0", "Olho d’Água", "Straße", "Æsir – 1º"]
+        towns = ["São Bento", "SAO BENTO", "Sa\u0303o Bento\xa0", "Olho d’Água", "Straße", "Æsir – 1º"]
         return {
             "cnpj": pick([clean], clean.lstrip("0"), f"{clean[:8]}/{clean[8:]}", "4.35e+13", "7" * 14, "0" + clean),
             "codigo_isimp": pick([str(100 + number)], f" {100 + number}\t", "100", "101", " ", "9" * 21),

@@ -107,7 +107,8 @@ def test_geocoding_uses_the_closest_kind_of_evidence(spark, sources):
 def test_geocoding_finds_hidden_stations_again(spark, medium):
     stations = Registries(spark, medium)[schema.DIM_STATIONS]
     hidden = stations.withColumn("latitude", F.when(~held_out("codigo_isimp"), F.col("latitude")))
-    truth = {row["cnpj"]: (float(row["lat"]) * 1e6, float(row["lon"]) * 1e6) for row in stated(medium, "located_stations")}
+    located = stated(medium, "located_stations")
+    truth = {row["cnpj"]: (float(row["lat"]) * 1e6, float(row["lon"]) * 1e6) for row in located}
     asked = [row for row in geocoded(hidden).collect() if row.cnpj in truth]
     errors = [distance_km(truth[row.cnpj], (row.latitude * 1e6, row.longitude * 1e6)) for row in asked if row.donors]
     assert len(errors) > len(asked) / 2
@@ -209,6 +210,6 @@ def test_two_rows_are_enough_to_learn_from_unless_held_out(spark, sources, model
             product(one, status_pmqc="CONFORME"),
             product(other, status_pmqc="NÃO CONFORME", tancagem_m3="20"),
         ],
-        tank_snapshots=[tank("A", "2024-01-01", None, cod_instalacao=str(code), grupo_produtos="GAS") for code in codes],
+        tank_snapshots=[tank("A", "2024-01-01", None, cod_instalacao=str(n), grupo_produtos="GAS") for n in codes],
     )
     assert [row[MODELS[model]] is not None for row in model(spark, folder).collect()] == [learns, learns]

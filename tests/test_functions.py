@@ -14,14 +14,14 @@ from forecourt.vocabulary import MISSING_TOKENS
 
 CASES = {
     text.missing_as_null: {**dict.fromkeys(MISSING_TOKENS), " NA": " NA", "na": "na", "-": "-", " ": " "},
-    text.trimmed: {"\t a  b\xa0\n": "a  b", " ": "", "": "", "à": "à", "a​": "a​"},
+    text.trimmed: {"\t a  b\xa0\n": "a  b", "\u2003": "", "": "", "à": "à", "a\u200b": "a\u200b"},
     text.folded: {
         "\t São  João \xa0": "SAO  JOAO",
-        "São João": "SAO JOAO",
+        "Sa\u0303o Joa\u0303o": "SAO JOAO",
         "Straße Æsir œil": "STRASSE AESIR OEIL",
         "1º\xa0d’Água – “2ª”": "1O D'AGUA - \"2A\"",
         "Łódź ørn Việt": "LODZ ORN VIET",
-        "A ́": "A",
+        "A \u0301": "A",
         "PLAIN ": "PLAIN",
         "A\tB\n": "A\tB",
         " ": "",

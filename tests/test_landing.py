@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import zipfile
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from forecourt.quality.deliveries import header_drift
 from forecourt.schema import DISTRIBUTORS, POPULATION, PRODUCTS, STATIONS, TANKS
 from forecourt.sources import catalog, landing
 from forecourt.sources.catalog import FileLayout, Source
+from forecourt.sources.raw import read_source
 from forecourt.storage.lake import Lake
 from forecourt.vocabulary import MISSING_TOKENS
 from tests.comparing import assert_matches_statement, assert_same_rows, stated
@@ -48,7 +50,7 @@ def parse(files: dict[str, bytes], layout: FileLayout) -> dict[str, list[list[st
     parsed = {}
     for path, content in files.items():
         if path.startswith(f"{layout.folder}/") and path.endswith(".csv"):
-            lines = io.StringIO(content.decode(layout.encoding).removeprefix("﻿"), newline="").readlines()
+            lines = io.StringIO(content.decode(layout.encoding).removeprefix("\ufeff"), newline="").readlines()
             parsed[path] = list(filter(None, csv.reader(lines[layout.report_lines :], delimiter=layout.separator)))
     return parsed
 
@@ -80,7 +82,8 @@ def tricky_files(source: Source) -> dict[str, bytes]:
         content = encode(layout, records, quoting=quoting, lineterminator=chance.choice(["\n", "\r\n"]))
         mark = b"\xef\xbb\xbf" if at % 3 == 0 and layout.encoding == catalog.UTF_8 else b""
         files[f"{layout.folder}/20{at % 2}/nested é%/part {at}.csv"] = mark + content
-    return files | {f"{layout.folder}/void.csv": b"", f"{layout.folder}/old.csv.bak": b"x", f"{layout.folder}/a.txt": b"x"}
+    without_rows = {"void.csv": b"", "old.csv.bak": b"x\nx", "notes.txt": b"x\nx"}
+    return files | {f"{layout.folder}/{name}": content for name, content in without_rows.items()}
 
 
 @pytest.mark.parametrize("reader", READERS)
@@ -106,7 +109,7 @@ def test_stray_quotes_long_fields_and_absent_tank_columns(spark, tmp_path):
 
 def test_a_missing_column_is_named_with_its_file(spark, tmp_path):
     layout = catalog.STATION_REGISTRY.layout
-    files = {"postos/good.csv": encode(layout, [layout.headers]), "postos/bad.csv": encode(layout, [layout.headers[1:]])}
+    files = {"postos/ok.csv": encode(layout, [layout.headers]), "postos/bad.csv": encode(layout, [layout.headers[1:]])}
     with pytest.raises(LayoutError, match=r"'CODIGOISIMP' \(first in postos/bad.csv\)"):
         landing.read_station_files(spark, land(tmp_path, files))
 
@@ -117,6 +120,32 @@ def test_no_file_is_an_error(spark, tmp_path, reader):
         reader(spark, land(tmp_path, {"tancagem/notes.txt": b"x"}))
 
 
+def test_a_sheet_continues_from_a_workbook_into_a_csv_file(spark, tmp_path):
+    members = {
+        "workbook.xml": '<workbook xmlns:r="r"><sheets><sheet r:id="b"/><sheet r:id="a"/></sheets></workbook>',
+        "_rels/workbook.xml.rels": '<R><Relationship Id="a" Target="x"/><Relationship Id="b" Target="s/2.xml"/></R>',
+        "sharedStrings.xml": '<sst xmlns="m"><si><t>Nº</t></si>'
+        "<si><r><t>GÁS </t></r><r><t>&amp; CIA</t></r></si></sst>",
+        "s/2.xml": """<worksheet xmlns="m"><sheetData>
+            <row><c r="A1" t="s"><v>0</v></c></row>
+            <row><c r="C2"><v>1007</v></c><c t="s"><v>1</v></c><c r="W2"><v>-23.5</v></c>
+                 <c r="AA2" t="inlineStr"><is><t>COLETA</t></is></c></row>
+            <row><c r="A3"/></row>
+            <row><c r="C4" t="str"><v>N/A</v></c></row></sheetData></worksheet>""",
+    }
+    workbook = io.BytesIO()
+    with zipfile.ZipFile(workbook, "w") as archive:
+        for name, text in members.items():
+            archive.writestr(f"xl/{name}", text)
+    folder = land(tmp_path, {"simp/a.xlsx": workbook.getvalue(), "simp/b.csv": b"header\n,,1008\n"})
+    rows = read_source(spark, folder, catalog.STATION_PRODUCTS, "files").orderBy("linha")
+    assert rows.select("codigo_isimp", "razao_social", "latitude", "origem").collect() == [
+        ("1007", "GÁS & CIA", "-23.5", "COLETA"),
+        (None, None, None, None),
+        ("1008", None, None, None),
+    ]
+
+
 def test_header_drift(spark, medium, tmp_path):
     files = archived(medium) | {"postos/blank.csv": b"\n", "postos/void.csv": b"", "simp/short.csv": b"a,b\n"}
     files |= {"distribuidores/cut.csv": b"only\ntwo lines\n", "other/a.csv": b"a\n"}

@@ -88,7 +88,8 @@ def test_layers_report_their_figures(spark, flawed, tmp_path, caplog):
         "fct_tancagem_tanques": {"distribution_tanks": 1, "distribution_pct": 50},
         "fct_simp_postos": {"unknown_station": 1},
     }
-    assert {subject: {name: reported[subject][name] for name in names} for subject, names in expected.items()} == expected
+    for subject, figures in expected.items():
+        assert {name: reported[subject][name] for name in figures} == figures, subject
     assert "gives 1 states instead of 27" in caplog.text
 
 

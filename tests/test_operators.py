@@ -53,7 +53,7 @@ def test_a_hot_key_is_split_when_joined_to_its_own_totals(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         }
     )
-    rows = spark.range(0, 60_000, 1, 8).selectExpr("id", "IF(id % 4 > 0, 'hot', string(id)) AS k", "sha1(string(id)) AS s")
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 4 > 0, 'hot', string(id)) AS k", "sha1(string(id)) AS s")
     totals = with_group_totals(rows, ["k"], F.count("*").alias("size")).groupBy("k", "size").agg(F.max("s"))
     assert Counter(row.size for row in totals.collect()) == {45_000: 1, 1: 15_000}
     assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
@@ -75,14 +75,16 @@ def test_medians_are_exact(spark):
         "copies": [5] * 500 + [10**8] * 499,
         "hot": [chance.randrange(-200_000, 200_000) for _ in range(3000)],
     }
-    rows = frame(spark, [(None, 1), *((key, value) for key, own in values.items() for value in own)], "k string, v bigint")
+    keyed = [(key, value) for key, own in values.items() for value in own]
+    rows = frame(spark, [*keyed, (None, 1)], "k string, v bigint")
     expected = {(key, len(own), statistics.median(own)) for key, own in values.items()}
     assert set(map(tuple, exact_medians(rows, ["k"], ["v"]).collect())) == expected
 
 
 def test_sample_has_exact_sizes_and_depends_only_on_the_seed(spark):
     sizes = {"hot": 3001, "ten": 10, "eleven": 11, None: 1}
-    rows = frame(spark, [(key, f"{key}-{at}") for key, size in sizes.items() for at in range(size)], "k string, id string")
+    keyed = [(key, f"{key}-{at}") for key, size in sizes.items() for at in range(size)]
+    rows = frame(spark, keyed, "k string, id string")
 
     def draw(source, seed):
         return set(stratified_sample(source, ["k"], "id", 10, seed).collect())

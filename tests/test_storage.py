@@ -29,7 +29,8 @@ def test_a_draft_is_invisible_until_committed(spark, tmp_path):
 
     store.commit(draft, batch=4)
     after = VersionedStore(spark, store.root)
-    assert (ids(after.current.read("a")), ids(after.current.read("b")), after.notes) == ([0, 1], [0, 1, 2], {"batch": 4})
+    assert (ids(after.current.read("a")), ids(after.current.read("b"))) == ([0, 1], [0, 1, 2])
+    assert after.notes == {"batch": 4}
     assert ids(before.read("a")) == [0]
 
 
