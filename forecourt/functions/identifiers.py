@@ -61,7 +61,7 @@ def cnpj_root(cnpj: str) -> str:
 @ColumnFunction
 def padded_cep(text: str) -> str:
     """The postcode with its leading zeros restored; punctuation stays and nothing is cut."""
-    return f"IF(length({text}) < 8, lpad({text}, 8, '0'), {text})"
+    return f"lpad({text}, greatest(length({text}), 8), '0')"
 
 
 @ColumnFunction

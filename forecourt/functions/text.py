@@ -19,7 +19,6 @@ _SIGNS = {"º": "O", "ª": "A", "–": "-", "‘": "'", "’": "'", "“": '"',
 # Letters that fold to two, and the other forms of these letters.
 _LIGATURES = {"ß": "SS", "Æ": "AE", "Œ": "OE"}
 _LIGATURE_FORMS = {"ẞ": "ß", "æ": "Æ", "Ǣ": "Æ", "ǣ": "Æ", "Ǽ": "Æ", "ǽ": "Æ", "œ": "Œ"}
-_LONGEST_TOKEN = max(map(len, MISSING_TOKENS))
 _COMBINING_ACCENTS = "".join(map(chr, range(0x300, 0x370)))
 # ASCII without small letters and without padding: most values, and nothing to do for them.
 _ALREADY_FOLDED = r"\A(?! )[ -`]*+(?<! )\z"
@@ -44,7 +43,7 @@ _FOLD_TO = "".join(_REPLACEMENTS.values())
 @ColumnFunction
 def missing_as_null(text: str) -> str:
     """Null for a missing-value token such as 'N/A'; a padded token is ordinary text."""
-    return f"IF(octet_length({text}) <= {_LONGEST_TOKEN} AND {text} IN ({quote_all(MISSING_TOKENS)}), NULL, {text})"
+    return f"IF({text} IN ({quote_all(MISSING_TOKENS)}), NULL, {text})"
 
 
 @ColumnFunction

@@ -37,7 +37,7 @@ def dashboard_refresh(spark: SparkSession, folder: str, output: str | None = Non
     The star schema is frozen first, so all results show the same state of the data. Its six tables stay
     queryable by name in the session.
     """
-    tables = Registries(spark, folder).pin(schema.TANKS, schema.PRODUCTS, schema.STATIONS).warehouse()
+    tables = Registries(spark, folder).pin(schema.TANKS, schema.STATIONS).warehouse()
     frozen = dict(zip(tables, concurrently(spark, materialize, tables.values())))
     for table, rows in frozen.items():
         rows.createOrReplaceTempView(table.name)

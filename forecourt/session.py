@@ -26,6 +26,8 @@ RECOMMENDED_SETTINGS = {
     # Jobs share their cleaning stages; keep the compiled code of all of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # The JVM never compiles a longer method, so a stage that needs one runs faster in separate pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Inferred null checks would repeat the costly cleaning of a join key in a filter below it.
     "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",

@@ -4,11 +4,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.errors import MissingInputError
-from forecourt.operators.stacking import stack_labelled
+from forecourt.operators.stacking import stack
 from forecourt.schema import Table
 from forecourt.storage import files
 from forecourt.storage.scratch import scratch_folder
@@ -49,5 +48,4 @@ class Lake:
 
 def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """One row per table: its name under `label`, and row_count."""
-    counted = F.count("*").alias("row_count")
-    return stack_labelled({name: rows.agg(counted) for name, rows in tables.items()}, label)
+    return stack(rows.selectExpr(f"'{name}' AS {label}", "count(*) AS row_count") for name, rows in tables.items())

@@ -15,8 +15,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Tests are thousands of tiny jobs, which the JVM's quick compiler serves best.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Thousands of tiny jobs make much generated code and much short-lived garbage.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
