@@ -24,13 +24,16 @@ def market_shares(sales: DataFrame, stations: DataFrame) -> DataFrame:
     """
     market = ["regiao", "produto_norm", "month"]
     sold = lookup(sales.withColumn("codigo_isimp", trimmed("codigo_isimp")), code_holders(stations), ["codigo_isimp"])
+    # Summed before the names are folded, so that folding does not run once per sale.
+    month = F.trunc("data", "month").alias("month")
+    summed = sold.groupBy("uf", "produto", month, "vinculacao_distribuidor_norm").agg(total("volume_m3").alias("m3"))
     volumes = materialize(
-        sold.groupBy(
+        summed.groupBy(
             region_of("uf").alias("regiao"),
             folded("produto").alias("produto_norm"),
-            F.trunc("data", "month").alias("month"),
+            "month",
             F.coalesce("vinculacao_distribuidor_norm", F.lit(NOT_REPORTED)).alias("distribuidora"),
-        ).agg(total("volume_m3").alias("volume_m3"))
+        ).agg(F.sum("m3").alias("volume_m3"))
     )
     # One row per month in each series, so the calendar bounds these windows.
     usual = F.avg("demand_m3").over(Window.partitionBy("regiao", "produto_norm"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from forecourt import schema
 from forecourt.jobs.tally import log
-from forecourt.operators.best_row import newest_per_key
 from forecourt.operators.lookup import broadcast_if_small, lookup
 from forecourt.plans import cleaning, star
 from forecourt.session import concurrently
@@ -36,7 +35,7 @@ def merge_snapshots(store: VersionedStore, raw: DataFrame) -> bool:
     unseen = lookup(raw, broadcast_if_small(new_files, file_count), ["arquivo"], "semi")
     offered = cleaning.TANKS.valid(cleaning.TANKS.screen(unseen), "arquivo")
     candidates = draft.read(RECORDS, like=offered).unionByName(offered)
-    records = draft.replace(RECORDS, newest_per_key(candidates, schema.TANK_KEY, "data"))
+    records = draft.replace(RECORDS, cleaning.TANKS.deduplicate(candidates))
     derived = {
         schema.TANK_FACT.name: schema.TANK_FACT.conform(star.classified_tanks(records), "arquivo"),
         schema.TANK_AGG.name: schema.TANK_AGG.conform(star.company_capacity(records)),

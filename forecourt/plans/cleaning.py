@@ -19,8 +19,20 @@ from forecourt.sources.catalog import Source
 
 SNAPSHOT_DATE_FORMATS = (ISO,)
 
-# What a snapshot row says about its tank, apart from the day.
-TANK_DETAILS = tuple(name for name in catalog.TANK_SNAPSHOTS.columns if name != "data_ref")
+# What a snapshot row says about its tank, apart from the day. The most telling come first, which speeds up sorts.
+TANK_DETAILS = (
+    "cod_instalacao",
+    "tag",
+    "tancagem_m3",
+    "cnpj",
+    "nome_empresarial",
+    "uf",
+    "municipio",
+    "segmento",
+    "detalhe_instalacao",
+    "tipo_unidade",
+    "grupo_produtos",
+)
 
 FAULTS = {
     "date": "data IS NULL",
@@ -106,14 +118,16 @@ class Extraction:
     """How one registry becomes an entity.
 
     Raw rows get what the checks need (`prepare`), may be merged (`condense`), and are dropped at the first
-    of the `checks` that they fail. The rest are typed by the `rules` and lose their repeats (`deduplicate`).
+    of the `checks` that they fail. The rest are typed by the `rules`. Rows with the same `key` are repeats,
+    of which the one with the latest `dated_by` stays; without a key, every row stays.
     """
 
     source: Source
     table: Table
     checks: tuple[str, ...]
     rules: Mapping[str, str]
-    deduplicate: Callable[[DataFrame], DataFrame] = _unchanged
+    key: tuple[str, ...] = ()
+    dated_by: str | None = None
     prepare: Callable[[DataFrame], DataFrame] = _unchanged
     condense: Callable[[DataFrame], DataFrame] = _single_copies
 
@@ -135,6 +149,12 @@ class Extraction:
         """The rows without a reason, cleaned."""
         return self.clean(screened.where("reason IS NULL"), *extra)
 
+    def deduplicate(self, rows: DataFrame) -> DataFrame:
+        """One cleaned row per key. Columns after the entity's own break the last ties."""
+        if self.dated_by:
+            return newest_per_key(rows, self.key, self.dated_by)
+        return rows.dropDuplicates(list(self.key)) if self.key else rows
+
     def entity(self, raw: DataFrame) -> DataFrame:
         """The finished entity."""
         return self.deduplicate(self.valid(self.screen(raw)))
@@ -157,7 +177,8 @@ def tank_extraction(date_formats: Sequence[str] = SNAPSHOT_DATE_FORMATS) -> Extr
         schema.TANKS,
         checks=("date", "cnpj", "uf"),
         rules=_TANK_RULES,
-        deduplicate=lambda rows: newest_per_key(rows, TANK_KEY, "data"),
+        key=TANK_KEY,
+        dated_by="data",
         prepare=partial(dated_snapshots, date_formats=date_formats),
         condense=condense_snapshots,
     )
@@ -168,14 +189,15 @@ STATIONS = Extraction(
     schema.STATIONS,
     checks=("cnpj", "uf"),
     rules=_STATION_RULES,
-    deduplicate=lambda rows: newest_per_key(rows, ["cnpj"], "data_publicacao"),
+    key=("cnpj",),
+    dated_by="data_publicacao",
 )
 DISTRIBUTORS = Extraction(
     catalog.DISTRIBUTOR_REGISTRY,
     schema.DISTRIBUTORS,
     checks=("cnpj", "uf"),
     rules=_DISTRIBUTOR_RULES,
-    deduplicate=lambda rows: rows.distinct(),
+    key=tuple(schema.DISTRIBUTORS.columns),
 )
 TANKS = tank_extraction()
 PRODUCTS = Extraction(catalog.STATION_PRODUCTS, schema.PRODUCTS, checks=("uf",), rules=_PRODUCT_RULES)

@@ -14,13 +14,18 @@ from forecourt.plans.registries import Registries
 
 
 def row_account(extraction: Extraction, raw: DataFrame) -> DataFrame:
-    """One row that splits the raw rows into invalid ones by reason, repeats and kept rows."""
-    drop_counts = extraction.drop_counts()
-    screened = extraction.screen(raw).selectExpr(*(f"{count} AS {name}" for name, count in drop_counts.items()))
-    kept = extraction.entity(raw).selectExpr("count(*) AS final_rows")
-    counts = stack([screened, kept]).selectExpr(*(f"sum({name}) AS {name}" for name in [*drop_counts, "final_rows"]))
-    invalid = " + ".join(f"bad_{check}" for check in extraction.checks)
-    return counts.selectExpr(*drop_counts, f"raw_rows - ({invalid}) - final_rows AS repeats", "final_rows")
+    """One row that splits the raw rows into invalid ones by reason, repeats and kept rows.
+
+    As many rows are kept as there are valid keys, so no winner is chosen and only the key is cleaned.
+    """
+    rows = extraction.clean(extraction.with_reason(extraction.prepare(raw)), "reason", "1 AS copies")
+    if extraction.key:
+        rows = rows.groupBy(*extraction.key, "reason").agg(F.count("*").alias("copies"))
+    return rows.selectExpr(
+        *(f"{count} AS {name}" for name, count in extraction.drop_counts().items()),
+        "coalesce(sum(copies - 1) FILTER (WHERE reason IS NULL), 0) AS repeats",
+        "count_if(reason IS NULL) AS final_rows",
+    )
 
 
 def _metrics(rows: DataFrame, amounts: Mapping[str, str], shares: Mapping[str, str]) -> DataFrame:

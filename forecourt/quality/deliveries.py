@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.decimals import total
 from forecourt.functions.sql_text import quote_all
-from forecourt.operators.best_row import newest_per_key
 from forecourt.operators.stacking import stack
 from forecourt.plans import cleaning
 from forecourt.plans.registries import Registries
@@ -49,7 +48,7 @@ def _listings(raw: DataFrame) -> DataFrame:
 
 def file_contributions(raw: DataFrame) -> DataFrame:
     """Per snapshot file: its raw, valid and late rows, its span of days, and the current tanks it supplied."""
-    current = newest_per_key(cleaning.TANKS.valid(cleaning.TANKS.screen(raw), "arquivo"), TANK_KEY, "data")
+    current = cleaning.TANKS.deduplicate(cleaning.TANKS.valid(cleaning.TANKS.screen(raw), "arquivo"))
     return (
         stack([_listings(raw), current.selectExpr("arquivo", "true AS is_current")])
         .groupBy("arquivo")

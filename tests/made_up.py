@@ -13,6 +13,20 @@ from forecourt.sources.catalog import Source
 SOURCES = (*catalog.REGISTRIES, catalog.STATION_UPDATES, catalog.POPULATION_SHEET)
 ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
 
+# Values at the edges of their types, sprinkled over the awkward tables.
+EXTREMES = {
+    "data_publicacao": ["01/01/0001", "10/10/1582", "31/12/9999"],
+    "data_vinculacao": ["01/01/0001", "31/12/9999"],
+    "data_ref": ["0001-01-01", "1582-10-10"],
+    "tancagem_m3": ["999999999999.995", "-999999999999.99", "0.005", "0.004999", "1e-12", "1e20", "-1e20"],
+    "qtde_bico": ["0.5", "-0.5", "99999999.5"],
+    "latitude": ["90", "-90", "89.9999995", "9999.9999995", "-0.0000005"],
+    "longitude": ["180", "-180", "179.999999"],
+    "tag": ["${x}", "a'b", "\\", "\x00", " "],
+    "bandeira": ["\U0001f6e2", "\uffff"],
+    "arquivo": ["/x.csv", "", "2024"],
+}
+
 
 def write_rows(path: Path, source: Source, rows: list[dict]) -> None:
     """One Parquet file of a source. Columns that a row lacks are null; sheet rows are numbered in order."""
@@ -146,6 +160,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     def several(make, count: int) -> list[dict]:
         rows = [make() for _ in range(count)]
+        for row in rows:
+            row |= {name: chance.choice(own) for name, own in EXTREMES.items() if chance.random() < 0.03}
         return rows + chance.sample(rows, count // 10)
 
     population = [("Brasil", "99"), (" são paulo\xa0", " 4000 "), ("SÃO PAULO", "5"), ("Rio de Janeiro", "0")]
