@@ -35,7 +35,7 @@ def _latin_capitals() -> dict[str, str]:
 
 
 _REPLACEMENTS = _latin_capitals() | _SIGNS | _LIGATURE_FORMS
-# translate() deletes the characters that have no counterpart, here the combining accents.
+# One translate() drops accents and raises the case. It deletes what has no counterpart: the combining accents.
 _FOLD_FROM = "".join(_REPLACEMENTS) + _COMBINING_ACCENTS
 _FOLD_TO = "".join(_REPLACEMENTS.values())
 

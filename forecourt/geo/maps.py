@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schema
-from forecourt.functions.sphere import MICRODEGREES
+from forecourt.functions.decimals import ratio
 from forecourt.functions.text import folded
 from forecourt.geo.positions import positions, with_position
 from forecourt.operators.best_row import commonest
@@ -27,12 +27,12 @@ def grid_cells(stations: DataFrame, zoom_levels: Sequence[int] = CELLS_PER_DEGRE
         .withColumn("cell_y", F.expr("int(floor(latitude * cells_per_degree))"))
         .withColumn("cell_x", F.expr("int(floor(longitude * cells_per_degree))"))
         .groupBy(*cell, "brand")
-        .agg(F.expr("count(*) AS size"), F.expr("sum(lat) AS lat"), F.expr("sum(lon) AS lon"))
+        .agg(F.expr("count(*) AS size"), F.expr("sum(latitude) AS lat"), F.expr("sum(longitude) AS lon"))
         .groupBy(*cell)
         .agg(
             F.expr("sum(size) AS stations"),
-            F.expr(f"sum(lat) / sum(size) / {MICRODEGREES} AS latitude"),
-            F.expr(f"sum(lon) / sum(size) / {MICRODEGREES} AS longitude"),
+            ratio("sum(lat)", "sum(size)").alias("latitude"),
+            ratio("sum(lon)", "sum(size)").alias("longitude"),
             commonest("brand", "size").alias("top_brand"),
         )
     )

@@ -15,7 +15,7 @@ from forecourt.functions.sphere import EARTH_RADIUS_KM
 from forecourt.operators.lookup import broadcast_if_small, lookup, with_group_totals
 from forecourt.storage.scratch import materialize
 
-Judge = Callable[[DataFrame], DataFrame]
+Pruning = Callable[[DataFrame], DataFrame]
 
 AXES = ("x", "y", "z")
 # A cell with more points than this is split into SPLIT parts along each axis.
@@ -88,10 +88,10 @@ class CellTree:
         cells = placed.groupBy("cell", "parent", "depth").agg(F.expr(f"struct(cell, {folded}) AS child"))
         self._cells = materialize(cells) if self._depth else cells
 
-    def search_cells(self, queries: DataFrame, reach: str, judge: Judge) -> DataFrame:
+    def search_cells(self, queries: DataFrame, reach: str, prune: Pruning) -> DataFrame:
         """Walk down from the top cells within `reach` (SQL, in km) of each query's x, y, z and `scope`.
 
-        At each level, `judge` gets one row per query and `node`, a struct with the summary of a cell, and the
+        At each level, `prune` gets one row per query and `node`, a struct with the summary of a cell, and the
         `node_distances`. It drops the rows of no interest and adds `open`, whether to look inside the cell.
         What remains at the end is returned: closed cells and leaves.
         """
@@ -102,16 +102,16 @@ class CellTree:
             visits = visits.selectExpr("*", f"explode(sequence({first}, {last})) AS _{axis}")
         visits = visits.selectExpr(*queries.columns, "concat_ws(':', _x, _y, _z, scope) AS parent")
         visits = lookup(visits, self._level(0), ["parent"], "inner").withColumnRenamed("child", "node")
-        visits = judge(visits.withColumns(node_distances()))
+        visits = prune(visits.withColumns(node_distances()))
         for depth in range(1, self._depth + 1):
-            visits = _step(visits, self._level(depth), judge)
+            visits = _step(visits, self._level(depth), prune)
         return visits
 
-    def search_points(self, queries: DataFrame, reach: str, judge: Judge) -> DataFrame:
+    def search_points(self, queries: DataFrame, reach: str, prune: Pruning) -> DataFrame:
         """Like `search_cells`, but the open leaves are entered too, with each of their points as a node."""
         own = ", ".join(f"{column} AS {name}" for name, (_, column) in self._folds.items())
         points = self._hinted(self.leaves.selectExpr("cell AS parent", f"struct(cell, {own}) AS child"))
-        return _step(self.search_cells(queries, reach, judge), points, judge)
+        return _step(self.search_cells(queries, reach, prune), points, prune)
 
     def _nested(self, routed: DataFrame, deepest: str) -> DataFrame:
         return (
@@ -144,8 +144,8 @@ class CellTree:
         return broadcast_if_small(rows, self._size)
 
 
-def _step(visits: DataFrame, level: DataFrame, judge: Judge) -> DataFrame:
+def _step(visits: DataFrame, level: DataFrame, prune: Pruning) -> DataFrame:
     # A closed cell gets a name that has no children, and so passes the join unchanged, as a leaf does.
     asking = visits.withColumn("parent", F.expr("IF(open, node.cell, concat(node.cell, '.'))"))
     stepped = lookup(asking, level, ["parent"]).selectExpr("* EXCEPT (child, node)", "coalesce(child, node) AS node")
-    return judge(stepped.withColumns(node_distances()))
+    return prune(stepped.withColumns(node_distances()))

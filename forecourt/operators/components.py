@@ -29,7 +29,7 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
     return offers.groupBy("node").agg(F.expr(f"min_by(leader, struct(xxhash64({step}, leader), leader)) AS leader"))
 
 
-def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merged(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         led = lookup(edges, leaders.withColumnRenamed("node", end), [end], "inner")
         edges = led.drop(end).withColumnRenamed("leader", end)
@@ -64,7 +64,7 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
     steps: list[DataFrame] = []
     while edges.count() > finishing_edges:
         steps.append(materialize(_leaders(edges, len(steps))))
-        edges = _distinct_edges(_contracted(edges, steps[-1]))
+        edges = _distinct_edges(_merged(edges, steps[-1]))
     components = materialize(_finished(edges))
     for leaders in reversed(steps):
         led = lookup(leaders, components.withColumnRenamed("node", "leader"), ["leader"])

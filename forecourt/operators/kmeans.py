@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from forecourt.functions.sphere import MICRODEGREES
@@ -50,13 +50,23 @@ def _seed_trial(cells: np.ndarray, weights: np.ndarray, k: int, random: np.rando
     return float(weights @ costs(centres).min(axis=1)), centres.tolist()
 
 
+def _position_sums() -> list[Column]:
+    # Decimals, because the coordinates of many billion points overflow a bigint.
+    sums = [F.expr(f"sum(cast({axis} AS decimal(18))) AS {axis}") for axis in ("lat", "lon")]
+    return [F.expr("count(*) AS size"), *sums]
+
+
+def _mean(sums: Row) -> Centre:
+    return int(sums.lat) / (sums.size * MICRODEGREES), int(sums.lon) / (sums.size * MICRODEGREES)
+
+
 def _seeds(points: DataFrame, k: int, seed: int) -> list[Centre]:
     cell = (F.floor(F.col(axis) / SEED_CELL) for axis in ("lat", "lon"))
-    sums = sorted(points.groupBy(*cell).agg(F.count("*"), F.sum("lat"), F.sum("lon")).collect())
-    if not sums:
+    grid = sorted(points.groupBy(*cell).agg(*_position_sums()).collect())
+    if not grid:
         return []
-    weights, totals = np.array(sums, dtype=float)[:, 2], np.array(sums, dtype=float)[:, 3:]
-    cells, random = totals / weights[:, None] / MICRODEGREES, np.random.default_rng(seed)
+    cells, weights = np.array([_mean(sums) for sums in grid]), np.array([sums.size for sums in grid], dtype=float)
+    random = np.random.default_rng(seed)
     _, best = min(_seed_trial(cells, weights, k, random) for _ in range(SEED_TRIALS))
     return [tuple(centre) for centre in best]
 
@@ -72,15 +82,13 @@ def settled_centres(points: DataFrame, k: int, seed: int) -> list[Centre]:
             points.withColumn("centre", closest_centre(centres))
             .groupBy("centre.number")
             .agg(
-                F.expr("count(*) AS size"),
-                F.expr("sum(lat) AS lat"),
-                F.expr("sum(lon) AS lon"),
+                *_position_sums(),
                 F.expr("sum(centre.cost) AS cost"),
                 F.expr("max(struct(centre.cost, lat, lon)) AS farthest"),
             )
             .collect()
         )
-        means = [(each.lat / (each.size * MICRODEGREES), each.lon / (each.size * MICRODEGREES)) for each in clusters]
+        means = [_mean(each) for each in clusters]
         saving = sum(each.size * math.dist(mean, centres[each.number - 1]) ** 2 for each, mean in zip(clusters, means))
         # The worst-served points take the place of centres that are missing or have lost all their points.
         strays = sorted((each.farthest for each in clusters if each.farthest.cost > 0), reverse=True)

@@ -13,6 +13,7 @@ from forecourt.operators.lookup import lookup
 from forecourt.operators.spreading import spread
 from forecourt.storage.scratch import materialize
 
+# Leaves that are compared as packed blocks can be larger than those that are entered row by row.
 BLOCK_POINTS = 512
 ANY_DISTANCE_KM = math.pi * EARTH_RADIUS_KM
 # Far above the arithmetic error of a distance, far below the gap between two positions.
@@ -46,10 +47,10 @@ def count_within(points: DataFrame, km: float, leaf_points: int = BLOCK_POINTS)
     tree = CellTree(spots, 2 * chord_km(km), {"count": "sum"}, leaf_points)
     blocks = materialize(_blocks(tree.leaves))
 
-    def judge(visits: DataFrame) -> DataFrame:
+    def prune(visits: DataFrame) -> DataFrame:
         return visits.where(f"near - radius <= {reach}").withColumn("open", F.expr(f"far + radius > {reach}"))
 
-    met = tree.search_cells(blocks.drop("members"), f"{reach} + radius", judge)
+    met = tree.search_cells(blocks.drop("members"), f"{reach} + radius", prune)
     met = spread(materialize(met.selectExpr("block", "node", "node.cell AS leaf")))
     met = lookup(met, blocks.selectExpr("block AS leaf", "members AS others"), ["leaf"])
     counted = (
@@ -90,12 +91,12 @@ def nearest(
     narrowed = {"bound": F.least("bound", best_proven + _SLACK_KM), "open": F.lit(True)}
     promising = F.expr("near <= bound") & (foreign["low"] | foreign["high"])
 
-    def judge(visits: DataFrame) -> DataFrame:
+    def prune(visits: DataFrame) -> DataFrame:
         return visits.where(promising).withColumns(narrowed).where("near <= bound")
 
     tree = CellTree(spots, 2 * reach, {"low": "min", "high": "max"}, leaf_points)
     return (
-        tree.search_points(_placed(spread(queries, "id")).withColumn("bound", F.lit(reach)), "bound", judge)
+        tree.search_points(_placed(spread(queries, "id")).withColumn("bound", F.lit(reach)), "bound", prune)
         .withColumn("distance_km", distance_km("lat", "lon", "node.low.lat", "node.low.lon"))
         .where(f"distance_km <= {km!r}D")
         .groupBy("id")
@@ -115,15 +116,16 @@ def with_chain_component(points: DataFrame, km: float, leaf_points: int = LEAF_P
     placed = materialize(_placed(points).withColumn("cube", cell_at(side)))
     spots = materialize(placed.select("x", "y", "z", "scope", "cube").distinct())
     witness = F.expr("struct(cube, x, y, z)")
-    undecided = F.expr("node.low.cube != node.high.cube") | (
-        F.least(distance_to("node.low"), distance_to("node.high")) > reach
-    )
+    # A cell is settled once it lies in a single cube and one of its two witnesses is within reach.
+    closest_witness = F.least(distance_to("node.low"), distance_to("node.high"))
+    undecided = F.expr("node.low.cube != node.high.cube") | (closest_witness > reach)
 
-    def judge(visits: DataFrame) -> DataFrame:
+    def prune(visits: DataFrame) -> DataFrame:
+        # An edge needs to be found only from its lower cube.
         return visits.where(f"near <= {reach!r}D AND node.high.cube > cube").withColumn("open", undecided)
 
     tree = CellTree(
         spots.withColumns({"low": witness, "high": witness}), side * SPLIT, {"low": "min", "high": "max"}, leaf_points
     )
-    edges = tree.search_points(spread(spots), f"{reach!r}D", judge).selectExpr("cube AS a", "node.high.cube AS b")
+    edges = tree.search_points(spread(spots), f"{reach!r}D", prune).selectExpr("cube AS a", "node.high.cube AS b")
     return with_component(placed, "cube", edges).select(*points.columns, "component")

@@ -14,22 +14,33 @@ def as_original(stations: DataFrame) -> DataFrame:
     return stations.selectExpr("*", "cast(NULL AS timestamp_ntz) AS recebido_em", "'kept' AS outcome")
 
 
+def _valid_updates(raw_updates: DataFrame) -> DataFrame:
+    return cleaning.STATIONS.valid(cleaning.STATIONS.screen(raw_updates), "recebido_em")
+
+
+def _winners(table: DataFrame, updates: DataFrame) -> DataFrame:
+    return newest_per_key(table.drop("outcome").unionByName(updates), ["cnpj"], "data_publicacao", "recebido_em")
+
+
 def winning_records(table: DataFrame, raw_updates: DataFrame) -> DataFrame:
     """Per company id, the record published last, then received last, among stored rows and valid updates."""
-    updates = cleaning.STATIONS.valid(cleaning.STATIONS.screen(raw_updates), "recebido_em")
-    return newest_per_key(table.drop("outcome").unionByName(updates), ["cnpj"], "data_publicacao", "recebido_em")
+    return _winners(table, _valid_updates(raw_updates))
 
 
 def merged_stations(table: DataFrame, raw_updates: DataFrame) -> DataFrame:
     """The table after a delivery. Merging again, or in another order or split, gives the same rows.
 
     `outcome` compares with the original table: 'inserted' for a new company id, 'updated' if an update
-    has beaten the original row, else 'kept'.
+    has beaten the original row, else 'kept'. Only the rows that the delivery contests are sorted, so a
+    small delivery lets the rest of the table pass without a shuffle.
     """
-    originals = table.where("outcome != 'inserted'").selectExpr("cnpj", "true AS original")
+    updates = _valid_updates(raw_updates)
+    delivered = updates.select("cnpj").distinct()
+    contested = lookup(table, delivered, ["cnpj"], "semi")
+    originals = contested.where("outcome != 'inserted'").selectExpr("cnpj", "true AS original")
     outcome = "CASE WHEN original IS NULL THEN 'inserted' WHEN recebido_em IS NULL THEN 'kept' ELSE 'updated' END"
-    winners = lookup(winning_records(table, raw_updates), originals, ["cnpj"])
-    return winners.withColumn("outcome", F.expr(outcome)).drop("original")
+    decided = lookup(_winners(contested, updates), originals, ["cnpj"]).withColumn("outcome", F.expr(outcome))
+    return lookup(table, delivered, ["cnpj"], "anti").unionByName(decided.drop("original"))
 
 
 def field_changes(stations: DataFrame, merged: DataFrame) -> DataFrame:

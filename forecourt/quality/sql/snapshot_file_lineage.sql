@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH timed AS (
     SELECT arquivo, data, EXISTS (
         SELECT 1 FROM valid_snapshots e
         WHERE e.cnpj = v.cnpj AND e.cod_instalacao IS NOT DISTINCT FROM v.cod_instalacao
@@ -9,5 +9,5 @@ SELECT arquivo, raw_rows, count(data) AS valid_rows, min(data) AS first_date, ma
        count(*) FILTER (late) AS late_rows, coalesce(kept, 0) AS current_tanks
 FROM (SELECT arquivo, count(*) AS raw_rows FROM raw_snapshots GROUP BY ALL)
 LEFT JOIN (SELECT arquivo, count(*) AS kept FROM tank_incremental_merge GROUP BY ALL) USING (arquivo)
-LEFT JOIN judged USING (arquivo)
+LEFT JOIN timed USING (arquivo)
 GROUP BY ALL

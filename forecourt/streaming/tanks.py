@@ -86,7 +86,10 @@ def _update_alerts(draft: Draft, raw: DataFrame) -> None:
 
 
 def follow_current_tanks(snapshots: DataFrame, store: VersionedStore, every: str | None = None) -> StreamingQuery:
-    """Keep the latest record of every tank, and the day it was first seen, in the store."""
+    """Keep the latest record of every tank, and the day it was first seen, in the store.
+
+    A snapshot lists nearly all tanks, so each batch rewrites the table rather than patching it.
+    """
     return follow(snapshots, store, _update_current_tanks, every)
 
 
