@@ -21,6 +21,7 @@ class Tally:
         self.rows = rows.observe(self._observation, *self._aggregates)
 
     def figures(self) -> dict[str, Any]:
+        """The value of each aggregate; waits until an action on `rows` has ended."""
         try:
             observed = self._observation.get
         except Py4JJavaError:

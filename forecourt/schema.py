@@ -37,6 +37,7 @@ class Table:
 
     @property
     def entity(self) -> str:
+        """The name of the table's own folder."""
         return self.folder.rpartition("/")[2]
 
     @property
@@ -45,6 +46,7 @@ class Table:
 
     @property
     def ddl(self) -> str:
+        """The columns and types as a Spark schema string."""
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
     @property

@@ -51,9 +51,11 @@ class Dialect:
     """Standard SQL, as PostgreSQL reads it."""
 
     def column_type(self, column: Field) -> str:
+        """The column's type in a published table."""
         return f"varchar({column.width})" if column.width else column.type
 
     def staging_type(self, column: Field) -> str:
+        """The column's type in a staging table."""
         return self.column_type(column)
 
     def derived_key_columns(self, table: Table) -> dict[str, str]:
@@ -65,6 +67,7 @@ class Dialect:
         return name.lower()
 
     def create_staging(self, table: Table, name: str) -> str:
+        """The statement that creates a staging table, which has no keys."""
         return f"CREATE TABLE {name} ({', '.join(f'{f.name} {self.staging_type(f)}' for f in table.fields)})"
 
     def recreate(self, table: Table, staging: str) -> list[str]:
@@ -124,6 +127,7 @@ class Database:
                 runner.execute(statement)
 
     def query(self, sql: str) -> DataFrame:
+        """The result of a SELECT that the database runs."""
         return self._spark.read.format("jdbc").options(query=sql, **self._settings.options).load()
 
     def replace(self, tables: Mapping[Table, DataFrame]) -> None:

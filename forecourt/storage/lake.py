@@ -26,6 +26,7 @@ class Lake:
         return cls(spark, root or scratch_folder(spark, "lake"))
 
     def path(self, folder: str) -> str:
+        """The full path of a folder in the lake."""
         return f"{self.root}/{folder}"
 
     def read_folder(self, folder: str, schema: StructType | str) -> DataFrame:
@@ -40,9 +41,11 @@ class Lake:
         return self.read_folder(folder, rows.schema)
 
     def read(self, table: Table) -> DataFrame:
+        """A stored table with its declared columns."""
         return self.read_folder(table.folder, table.ddl).selectExpr(*table.columns)
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace a table with `rows`, fitted to its declaration, and return it as stored."""
         return self.write_folder(table.folder, table.conform(rows))
 
 

@@ -17,7 +17,8 @@ REPLAY_BATCHES = 3
 
 def read_stream(spark: SparkSession, inbox: str, source: Source, files_per_batch: int | None = None) -> DataFrame:
     """The raw rows of the Parquet files that arrive in `inbox`, with missing-value tokens as null."""
-    reader = spark.readStream.schema(source.ddl)
+    # By default Spark ignores a file that is dated a week before the newest one, as a late copy may well be.
+    reader = spark.readStream.schema(source.ddl).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return without_tokens(reader.parquet(inbox), source)

@@ -1,5 +1,6 @@
 """Merges and streams give the batch result in any order and split, and survive being stopped."""
 
+import os
 import random
 from datetime import date
 from decimal import Decimal
@@ -19,6 +20,8 @@ from forecourt.streaming.runner import read_stream
 from tests.comparing import assert_matches_statement
 from tests.made_up import awkward_tables, tank, write_rows
 
+LONG_AGO = 1_000_000_000
+
 
 class StopsBeforeCommit(VersionedStore):
     def commit(self, draft, **notes):
@@ -102,6 +105,7 @@ def test_a_shuffled_stream_survives_stops_on_both_sides_of_a_commit(spark, awkwa
         with pytest.raises(StreamingQueryException, match="stopped"):
             run(stopping(spark, root))
     write_rows(inbox / "2.parquet", source, rows[2::3] + rows[:50])
+    os.utime(inbox / "2.parquet", (LONG_AGO, LONG_AGO))
     store = run(VersionedStore(spark, root))
     assert store.notes == {"batch": 2}
     assert_matches_statement(store.current.read(table), awkward, result)
