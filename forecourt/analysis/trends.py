@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt import schema
 from forecourt.functions.decimals import total
-from forecourt.plans.history import MONTH, month_number
+from forecourt.plans.history import MONTH, month_number, months_of_tank
 from forecourt.plans.registries import Registries
 from forecourt.schema import TANK_KEY
 
@@ -22,7 +22,7 @@ QUANTILE_ACCURACY = 1000
 
 def version_periods(history: DataFrame) -> DataFrame:
     """One row per run of months in which a tank kept its segment, product group and capacity."""
-    months = Window.partitionBy(*TANK_KEY).orderBy(MONTH)
+    months = months_of_tank()
     state = F.struct(*VERSIONED)
     marked = history.withColumns(
         {
@@ -63,7 +63,7 @@ def monthly_bridge(history: DataFrame) -> DataFrame:
     Tanks are summed by their month and the month in which they were seen before. What the previous month
     had and this one does not continue was removed, so no join of two months is needed.
     """
-    sightings = Window.partitionBy(*TANK_KEY).orderBy(MONTH)
+    sightings = months_of_tank()
     # One row per pair of months at most, which makes the unpartitioned windows below safe.
     flows = (
         history.withColumn("m3", F.expr("coalesce(tancagem_m3, 0)"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schema
 from forecourt.jobs.tally import Tally, log, report
+from forecourt.operators.spreading import spread
 from forecourt.plans import cleaning
 from forecourt.plans.cleaning import Extraction
 from forecourt.session import concurrently
@@ -30,6 +31,9 @@ _FIGURES = {
 
 def store_entity(lake: Lake, extraction: Extraction, raw: DataFrame) -> DataFrame:
     """Replace an entity with the cleaned `raw` rows and report what was dropped, all in one pass."""
+    if not extraction.key:
+        # Nothing shuffles such an entity, so a single file would be cleaned and written by a single task.
+        raw = spread(raw)
     screened = Tally(extraction.screen(raw), extraction.drop_counts())
     entity = extraction.deduplicate(extraction.valid(screened.rows))
     kept = Tally(entity, {"final_rows": "count(*)", **_FIGURES.get(extraction.table, {})})

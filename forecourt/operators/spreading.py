@@ -1,12 +1,17 @@
 """Using all cores for work that is small in bytes but heavy per row."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Repartition a scanned or materialized frame if it has fewer partitions than there are cores.
+    """Repartition a scanned or materialized frame that would leave half of the cores idle.
 
     Spark sizes partitions by bytes alone. A large frame has enough of them and is left as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
+    busy = rows.rdd.getNumPartitions()
+    if cores / 2 < busy <= cores:
+        # The splits of a small file can be empty, because a Parquet row group is never divided.
+        busy = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(cores, *keys) if busy <= cores / 2 else rows

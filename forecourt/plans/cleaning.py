@@ -13,27 +13,16 @@ from forecourt.functions.parsing import ISO, coordinate, date_in_formats, day_fi
 from forecourt.functions.sql_text import ColumnFunction
 from forecourt.functions.text import folded, trimmed
 from forecourt.operators.best_row import first_per_key, newest_per_key
-from forecourt.schema import TANK_KEY, Table
+from forecourt.schema import TANK_SORT_KEY, Table
 from forecourt.sources import catalog
 from forecourt.sources.catalog import Source
 
 SNAPSHOT_DATE_FORMATS = (ISO,)
 
-# What a snapshot row says about its tank, apart from the day. The most telling come first, which speeds up sorts.
-TANK_DETAILS = (
-    "cod_instalacao",
-    "tag",
-    "tancagem_m3",
-    "cnpj",
-    "nome_empresarial",
-    "uf",
-    "municipio",
-    "segmento",
-    "detalhe_instalacao",
-    "tipo_unidade",
-    "grupo_produtos",
-)
+# What a snapshot row says about its tank, apart from the day.
+TANK_DETAILS = tuple(name for name in catalog.TANK_SNAPSHOTS.columns if name not in (*TANK_SORT_KEY, "data_ref"))
 
+# The checks that can drop a raw row, each as the condition under which it fails.
 FAULTS = {
     "date": "data IS NULL",
     "cnpj": f"{clean_cnpj.sql('cnpj')} IS NULL",
@@ -97,7 +86,7 @@ def condense_snapshots(dated: DataFrame) -> DataFrame:
     newest record then see a small part of the rows. A merged row keeps its newest day (`data`), the first
     file that gave that day (`arquivo`), its oldest day (`first_seen`) and its number of `copies`.
     """
-    return dated.groupBy(*TANK_DETAILS, F.isnull("data").alias("undated")).agg(
+    return dated.groupBy(*TANK_SORT_KEY, *TANK_DETAILS, F.isnull("data").alias("undated")).agg(
         F.expr("max(data) AS data"),
         F.expr("min_by(arquivo, struct(-unix_date(data), arquivo)) AS arquivo"),
         F.expr("min(data) AS first_seen"),
@@ -177,7 +166,7 @@ def tank_extraction(date_formats: Sequence[str] = SNAPSHOT_DATE_FORMATS) -> Extr
         schema.TANKS,
         checks=("date", "cnpj", "uf"),
         rules=_TANK_RULES,
-        key=TANK_KEY,
+        key=TANK_SORT_KEY,
         dated_by="data",
         prepare=partial(dated_snapshots, date_formats=date_formats),
         condense=condense_snapshots,

@@ -1,12 +1,13 @@
 """The month-by-month record of every tank."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt import schema
 from forecourt.operators.best_row import newest_per_key
+from forecourt.operators.spreading import spread
 from forecourt.plans import cleaning, star
-from forecourt.schema import TANK_KEY
+from forecourt.schema import TANK_SORT_KEY
 
 MONTH = "snapshot_month"
 
@@ -16,6 +17,11 @@ def month_number(day: str) -> Column:
     return F.expr(f"12 * year({day}) + month({day})")
 
 
+def months_of_tank() -> WindowSpec:
+    """A tank's history rows in order. With one row per month, the calendar bounds this window."""
+    return Window.partitionBy(*TANK_SORT_KEY).orderBy(MONTH)
+
+
 def valid_snapshots(raw: DataFrame) -> DataFrame:
     """Every valid snapshot row, cleaned, with its month."""
     screened = cleaning.TANKS.with_reason(cleaning.dated_snapshots(raw))
@@ -24,7 +30,7 @@ def valid_snapshots(raw: DataFrame) -> DataFrame:
 
 def monthly_records(snapshots: DataFrame) -> DataFrame:
     """The record that stands for each tank in each month: the newest, then the smallest."""
-    return newest_per_key(snapshots, [*TANK_KEY, MONTH], "data")
+    return newest_per_key(snapshots, [*TANK_SORT_KEY, MONTH], "data")
 
 
 def monthly_facts(records: DataFrame) -> DataFrame:
@@ -35,4 +41,4 @@ def monthly_facts(records: DataFrame) -> DataFrame:
 
 def tank_history(raw: DataFrame) -> DataFrame:
     """One fact row per tank and month in which it was listed. Gaps are not filled."""
-    return monthly_facts(monthly_records(valid_snapshots(raw)))
+    return monthly_facts(monthly_records(valid_snapshots(spread(raw))))

@@ -8,7 +8,7 @@ from forecourt.functions.sql_text import quote_all
 from forecourt.operators.stacking import stack
 from forecourt.plans import cleaning
 from forecourt.plans.registries import Registries
-from forecourt.schema import TANK_KEY
+from forecourt.schema import TANK_SORT_KEY
 from forecourt.sources import catalog
 from forecourt.sources.catalog import Source
 from forecourt.sources.landing import Landing
@@ -39,9 +39,9 @@ def header_findings(headers: DataFrame, source: Source) -> DataFrame:
 def _listings(raw: DataFrame) -> DataFrame:
     """The `count` of raw rows per tank, day and file, and whether they came late. An invalid row has no day."""
     rows = cleaning.TANKS.clean(cleaning.TANKS.with_reason(cleaning.dated_snapshots(raw)), "arquivo", "reason")
-    counted = rows.groupBy(*TANK_KEY, F.expr("IF(reason IS NULL, data, NULL) AS data"), "arquivo").count()
+    counted = rows.groupBy(*TANK_SORT_KEY, F.expr("IF(reason IS NULL, data, NULL) AS data"), "arquivo").count()
     # One row per day and file, so even a tank that fills a third of the table makes a small window.
-    newest_first = Window.partitionBy(*TANK_KEY).orderBy(F.unix_date("data").desc())
+    newest_first = Window.partitionBy(*TANK_SORT_KEY).orderBy(F.unix_date("data").desc())
     first_with_later_day = F.min("arquivo").over(newest_first.rangeBetween(Window.unboundedPreceding, -1))
     return counted.withColumn("is_late", F.isnotnull("data") & (first_with_later_day < F.col("arquivo")))
 

@@ -25,31 +25,28 @@ class Thresholds:
     states: int = len(STATE_CODES)
 
 
-def _checks(rows: DataFrame, **checks: tuple[str, float]) -> DataFrame:
-    """One row per named pair of an aggregate over `rows` and its threshold."""
-    observed = rows.selectExpr(*(f"double({aggregate}) AS {name}" for name, (aggregate, _) in checks.items()))
-    listed = ", ".join(f"'{name}', {name}, double({least!r})" for name, (_, least) in checks.items())
-    return observed.selectExpr(f"stack({len(checks)}, {listed}) AS (check_name, observed, threshold)")
+def _check(name: str, rows: DataFrame, observed: str, threshold: float) -> DataFrame:
+    return rows.selectExpr(f"'{name}' AS check_name", f"double({observed}) AS observed", f"{threshold!r}D AS threshold")
+
+
+def _share_check(name: str, rows: DataFrame, counted: str, threshold: float) -> DataFrame:
+    return _check(name, rows, f"try_divide(count({counted}), count(*))", threshold)
 
 
 def release_checks(
     raw: Mapping[Source, DataFrame], stations: DataFrame, population: DataFrame, thresholds: Thresholds
 ) -> DataFrame:
     """check_name, observed, threshold and passed of every check. A share of no rows is null and fails."""
-    valid_ids = [
-        _checks(
-            raw[extraction.source].withColumn("cnpj", clean_cnpj("cnpj")),
-            **{f"cnpj_{extraction.table.entity}": ("try_divide(count(cnpj), count(*))", thresholds.valid_cnpj)},
-        )
-        for extraction in EXTRACTIONS
+    checks = [
+        _share_check(f"cnpj_{each.table.entity}", raw[each.source], clean_cnpj.sql("cnpj"), thresholds.valid_cnpj)
+        for each in EXTRACTIONS
+    ]
+    checks += [
+        _share_check("coordinates", stations, "latitude, longitude", thresholds.coordinates),
+        _share_check("station_codes", stations, "DISTINCT codigo_isimp", thresholds.station_codes),
+        _check("states", population, "count(*)", thresholds.states),
     ]
-    station_checks = _checks(
-        stations,
-        coordinates=("try_divide(count(latitude, longitude), count(*))", thresholds.coordinates),
-        station_codes=("try_divide(count(DISTINCT codigo_isimp), count(*))", thresholds.station_codes),
-    )
-    states = _checks(population, states=("count(*)", thresholds.states))
-    return stack([*valid_ids, station_checks, states]).selectExpr("*", "(observed >= threshold) IS TRUE AS passed")
+    return stack(checks).selectExpr("*", "(observed >= threshold) IS TRUE AS passed")
 
 
 def failed_checks(checks: DataFrame) -> list[str]:

@@ -192,6 +192,8 @@ DIM_STATIONS = Table(
 )
 
 TANK_KEY = ("cnpj", "cod_instalacao", "tag")
+# The same key for windows. Spark sorts fastest by the first eight bytes, and those tell sites apart best.
+TANK_SORT_KEY = ("cod_instalacao", "tag", "cnpj")
 
 TANK_FACT = Table(
     "fct_tancagem_tanques",

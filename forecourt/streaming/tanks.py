@@ -6,7 +6,7 @@ they are split into batches.
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,7 +39,7 @@ def monthly_totals(facts: DataFrame) -> DataFrame:
 
 def capacity_jumps(facts: DataFrame) -> DataFrame:
     """The months in which a tank's positive capacity differs too much from the positive one before."""
-    months = Window.partitionBy(*TANK_KEY).orderBy(MONTH)
+    months = history.months_of_tank()
     earlier = {"previous_month": F.lag(MONTH).over(months), "previous_m3": F.lag("tancagem_m3").over(months)}
     return (
         facts.where("tancagem_m3 > 0")
@@ -54,7 +54,7 @@ def _update_current_tanks(draft: Draft, raw: DataFrame) -> None:
     tanks = (
         draft.read(CURRENT_TANKS, like=offered)
         .unionByName(offered)
-        .groupBy(*TANK_KEY)
+        .groupBy(*schema.TANK_SORT_KEY)
         .agg(newest_row(schema.TANKS.columns, "data").alias("record"), F.min("first_seen").alias("first_seen"))
     )
     draft.replace(CURRENT_TANKS, tanks.select("record.*", "first_seen"))

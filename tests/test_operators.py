@@ -18,6 +18,7 @@ from forecourt.operators.medians import BUCKET_WIDTH, exact_medians
 from forecourt.operators.partners import partner_counts
 from forecourt.operators.ranking import numbered
 from forecourt.operators.sampling import stratified_sample
+from forecourt.operators.spreading import spread
 from tests import brute_force
 from tests.brute_force import frame
 
@@ -66,6 +67,13 @@ def test_numbering_runs_through_all_ranges(spark, settings):
     assert {row.id + row.place for row in rows.collect()} == {1000}
 
 
+def test_only_frames_that_leave_cores_idle_are_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 100 * cores, 1, cores)
+    assert spread(wide) is wide
+    assert spread(wide.where("id < 100")).select(F.spark_partition_id()).distinct().count() == min(cores, 100)
+
+
 def test_medians_are_exact(spark):
     chance = random.Random(1)
     values = {
