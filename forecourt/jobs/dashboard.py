@@ -10,7 +10,6 @@ from forecourt.plans.registries import Registries
 from forecourt.schema import Table
 from forecourt.session import concurrently
 from forecourt.storage.lake import row_counts
-from forecourt.storage.scratch import materialize
 from forecourt.storage.versioned import VersionedStore
 
 
@@ -37,8 +36,8 @@ def dashboard_refresh(spark: SparkSession, folder: str, output: str | None = Non
     The star schema is frozen first, so all results show the same state of the data. Its six tables stay
     queryable by name in the session.
     """
-    tables = Registries(spark, folder).pin(schema.TANKS, schema.STATIONS).warehouse()
-    frozen = dict(zip(tables, concurrently(spark, materialize, tables.values())))
+    data = Registries(spark, folder).pin(schema.TANKS, schema.STATIONS, schema.POPULATION, schema.DIM_DISTRIBUTORS)
+    frozen = data.pin(schema.DIM_STATIONS, schema.TANK_AGG, schema.PRODUCT_FACT).warehouse()
     for table, rows in frozen.items():
         rows.createOrReplaceTempView(table.name)
 

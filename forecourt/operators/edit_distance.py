@@ -42,5 +42,7 @@ def close_texts(probes: DataFrame, targets: DataFrame) -> DataFrame:
         .withColumn("growth", F.expr("explode(sequence(shift - 1, shift + 1))"))
     )
     originals = targets.selectExpr("target", "0 AS shift", "0 AS growth")
-    candidates = _keyed(variants, "probe").join(_keyed(originals, "target"), "key").drop("key").distinct()
+    # Spark's size estimates do not see that one text gives hundreds of keys; the hint rules out a broadcast.
+    keyed_targets = _keyed(originals, "target").hint("merge")
+    candidates = _keyed(variants, "probe").join(keyed_targets, "key").drop("key").distinct()
     return candidates.withColumn("edits", F.levenshtein("probe", "target", MAX_EDITS)).where("edits >= 0")

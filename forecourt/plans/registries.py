@@ -1,6 +1,9 @@
 """One handle on all tables of the data model, for reports to pick from."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt import schema
 from forecourt.plans import cleaning, history, star
@@ -13,16 +16,19 @@ from forecourt.storage import files
 from forecourt.storage.lake import Lake
 from forecourt.storage.scratch import materialize
 
-# How each table is built, and from which sources or tables.
-LINEAGE = {
-    **{extraction.table: (extraction.entity, [extraction.source]) for extraction in cleaning.EXTRACTIONS},
-    schema.POPULATION: (cleaning.state_population, [catalog.POPULATION_SHEET]),
-    schema.DIM_STATIONS: (star.station_dimension, [schema.STATIONS, schema.PRODUCTS]),
-    schema.DIM_DISTRIBUTORS: (star.distributor_dimension, [schema.DISTRIBUTORS]),
-    schema.TANK_FACT: (star.classified_tanks, [schema.TANKS]),
-    schema.TANK_AGG: (star.company_capacity, [schema.TANKS]),
-    schema.PRODUCT_FACT: (star.station_product_totals, [schema.PRODUCTS, schema.STATIONS]),
-    schema.TANK_HISTORY: (history.tank_history, [catalog.TANK_SNAPSHOTS]),
+# How each table is built from the sources or from other tables.
+LINEAGE: dict[Table, Callable[["Registries"], DataFrame]] = {
+    schema.STATIONS: lambda data: cleaning.STATIONS.entity(data[catalog.STATION_REGISTRY]),
+    schema.DISTRIBUTORS: lambda data: cleaning.DISTRIBUTORS.entity(data[catalog.DISTRIBUTOR_REGISTRY]),
+    schema.TANKS: lambda data: cleaning.TANKS.entity(data[catalog.TANK_SNAPSHOTS]),
+    schema.PRODUCTS: lambda data: cleaning.PRODUCTS.entity(data[catalog.STATION_PRODUCTS]),
+    schema.POPULATION: lambda data: cleaning.state_population(data[catalog.POPULATION_SHEET]),
+    schema.DIM_STATIONS: lambda data: star.with_sheet_fields(data[schema.STATIONS], data.first_sheet_rows()),
+    schema.DIM_DISTRIBUTORS: lambda data: star.distributor_dimension(data[schema.DISTRIBUTORS]),
+    schema.TANK_FACT: lambda data: star.classified_tanks(data[schema.TANKS]),
+    schema.TANK_AGG: lambda data: star.company_capacity(data[schema.TANKS]),
+    schema.PRODUCT_FACT: lambda data: star.station_product_totals(data[schema.PRODUCTS], data[schema.STATIONS]),
+    schema.TANK_HISTORY: lambda data: history.tank_history(data[catalog.TANK_SNAPSHOTS]),
 }
 
 
@@ -45,7 +51,7 @@ class Registries:
         return self._frames[item]
 
     def pin(self, *tables: Table) -> "Registries":
-        """Compute tables once, for a report that is going to read them several times."""
+        """Compute tables once, for repeated reading. Those of a lake are fixed to their files already."""
         if not self._is_lake:
             computed = concurrently(self._spark, materialize, [self[table] for table in tables])
             self._frames.update(zip(tables, computed))
@@ -53,8 +59,16 @@ class Registries:
 
     def unrounded(self, table: Table) -> DataFrame:
         """A table as built from its inputs, before its numbers are fitted to the declared types."""
-        build, inputs = LINEAGE[table]
-        return build(*(self[item] for item in inputs))
+        return LINEAGE[table](self)
+
+    def first_sheet_rows(self) -> DataFrame:
+        """The topmost product row of each station code."""
+        if self._is_lake:
+            return star.first_sheet_rows(self[schema.PRODUCTS])
+        # Only the code and the position decide which row is first, so the others need not be cleaned.
+        valid = cleaning.PRODUCTS.screen(self[catalog.STATION_PRODUCTS]).where("reason IS NULL")
+        coded = valid.withColumn("codigo_isimp", F.expr(cleaning.PRODUCTS.rules["codigo_isimp"]))
+        return cleaning.PRODUCTS.clean(star.first_sheet_rows(coded))
 
     def warehouse(self) -> dict[Table, DataFrame]:
         """The six tables of the star schema, before any load rejects."""

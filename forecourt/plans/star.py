@@ -28,9 +28,14 @@ def first_sheet_rows(products: DataFrame) -> DataFrame:
     return first_per_key(products, ["codigo_isimp"], ["linha"])
 
 
+def with_sheet_fields(stations: DataFrame, first_rows: DataFrame) -> DataFrame:
+    """Add to every station what its row among the `first_sheet_rows` says; nulls if it has none."""
+    return lookup(stations, first_rows.select("codigo_isimp", *SHEET_FIELDS), ["codigo_isimp"])
+
+
 def station_dimension(stations: DataFrame, products: DataFrame) -> DataFrame:
     """Every station, with the coordinates, supplier and quality status of its first product row."""
-    return lookup(stations, first_sheet_rows(products).select("codigo_isimp", *SHEET_FIELDS), ["codigo_isimp"])
+    return with_sheet_fields(stations, first_sheet_rows(products))
 
 
 def distributor_dimension(distributors: DataFrame) -> DataFrame:

@@ -30,9 +30,9 @@ def unknown_codes(products: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def disagreements(stations: DataFrame, products: DataFrame) -> DataFrame:
+def disagreements(stations: DataFrame, first_rows: DataFrame) -> DataFrame:
     """One row per station and field that its first sheet row states differently, or one for having no row."""
-    sheet = star.first_sheet_rows(products).withColumnRenamed("vinculacao_distribuidor_norm", "brand")
+    sheet = first_rows.withColumnRenamed("vinculacao_distribuidor_norm", "brand")
     sheet = sheet.select("codigo_isimp", F.struct(*SHARED_FIELDS).alias("sheet"))
     findings = [f"'{name}', {name}, sheet.{name}, {name} != sheet.{name}" for name in SHARED_FIELDS]
     findings.append("'no_sheet_row', NULL, NULL, sheet IS NULL")
@@ -81,7 +81,7 @@ def product_orphans(spark: SparkSession, folder: str) -> DataFrame:
 def registry_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Where the station registry and the product sheet disagree about the same station."""
     data = Registries(spark, folder)
-    return disagreements(data[schema.STATIONS], data[schema.PRODUCTS])
+    return disagreements(data[schema.STATIONS], data.first_sheet_rows())
 
 
 def product_sheet_conflicts(spark: SparkSession, folder: str) -> DataFrame:

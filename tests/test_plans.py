@@ -10,6 +10,8 @@ from forecourt.dashboard.overview import density_per_capita
 from forecourt.dashboard.station_map import map_points_filtered
 from forecourt.jobs.tally import Tally
 from forecourt.jobs.transform import dim_stations
+from forecourt.operators.edit_distance import close_texts
+from forecourt.operators.lookup import BROADCAST_ROWS, broadcast_if_small, lookup
 from forecourt.plans.cleaning import EXTRACTIONS
 from forecourt.plans.registries import Registries
 from forecourt.sources.landing import read_tank_files
@@ -50,6 +52,17 @@ def test_filters_reach_the_scan(spark, small, explain, tmp_path):
     assert "StringStartsWith(caminho,tancagem/)" in explain(read_tank_files(spark, small))
 
 
+def test_a_broadcast_is_asked_for_only_up_to_its_bound(spark, explain, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables = (broadcast_if_small(spark.range(size)) for size in (BROADCAST_ROWS, BROADCAST_ROWS + 1))
+    assert ["Broadcast" in explain(lookup(spark.range(9), table, ["id"])) for table in tables] == [True, False]
+
+
+def test_the_many_keys_of_a_few_names_are_not_broadcast(spark, explain):
+    names = spark.range(9).selectExpr("string(id) AS probe")
+    assert "Broadcast" not in explain(close_texts(names, names.toDF("target")))
+
+
 def test_cleaning_code_stays_small_enough_to_be_compiled(spark, small, explain, settings):
     settings({"spark.sql.adaptive.enabled": "false"})
     data = Registries(spark, small)
