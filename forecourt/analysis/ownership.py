@@ -30,8 +30,8 @@ def consolidated_groups(stations: DataFrame, distributors: DataFrame, tanks: Dat
         stack_labelled(holdings, "kind")
         .groupBy(cnpj_root("cnpj").alias("cnpj_root"))
         .agg(
-            F.expr("count(DISTINCT cnpj) AS branches"),
-            F.expr("count(DISTINCT uf) AS states"),
+            F.countDistinct("cnpj").alias("branches"),
+            F.countDistinct("uf").alias("states"),
             *(F.expr(f"count_if(kind = '{kind}') AS {kind}") for kind in holdings),
             total("tancagem_m3").cast("double").alias("capacity_m3"),
         )
@@ -49,9 +49,9 @@ def physical_sites(raw_sources: Iterable[DataFrame]) -> DataFrame:
     links = materialize(claimed.distinct()).where("cnpj IS NOT NULL AND code != ''")
     linked = with_component(links, "cnpj", edges_through(links, "cnpj", "code"))
     sites = linked.groupBy("component").agg(
-        F.expr("min(cnpj) AS site_id"),
-        F.expr("count(DISTINCT cnpj) AS site_cnpjs"),
-        F.expr("count(DISTINCT code) AS site_codes"),
+        F.min("cnpj").alias("site_id"),
+        F.countDistinct("cnpj").alias("site_cnpjs"),
+        F.countDistinct("code").alias("site_codes"),
     )
     return lookup(linked.select("cnpj", "component").distinct(), sites, ["component"], "inner").drop("component")
 
@@ -64,9 +64,9 @@ def sharing_networks(tanks: DataFrame) -> DataFrame:
     networks = with_group_totals(
         with_component(companies, "cnpj", edges_through(tenancies, "cnpj", "cod_instalacao")),
         ["component"],
-        F.expr("min(cnpj) AS network_id"),
-        F.expr("count(*) AS network_companies"),
-        F.expr("double(sum(m3)) AS network_m3"),
+        F.min("cnpj").alias("network_id"),
+        F.count("*").alias("network_companies"),
+        F.sum("m3").cast("double").alias("network_m3"),
     )
     return networks.join(partner_counts(tenancies, "cnpj", "cod_instalacao"), "cnpj", "left").selectExpr(
         "cnpj", "coalesce(partners, 0) AS partners", "network_id", "network_companies", "network_m3"

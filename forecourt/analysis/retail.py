@@ -28,13 +28,13 @@ def supplier_capacity(product_fact: DataFrame, stations: DataFrame) -> DataFrame
         lookup(product_fact, code_holders(stations), ["codigo_isimp"], "inner")
         .groupBy("vinculacao_distribuidor_norm", *market)
         .agg(
-            F.expr("count(DISTINCT codigo_isimp) AS postos"),
+            F.countDistinct("codigo_isimp").alias("postos"),
             total("tancagem_m3").alias("tancagem_m3"),
             total("qtde_bico").cast("bigint").alias("qtde_bico"),
         )
     )
     return (
-        with_group_totals(materialize(groups), market, F.expr("sum(tancagem_m3) AS market_m3"))
+        with_group_totals(materialize(groups), market, F.sum("tancagem_m3").alias("market_m3"))
         .withColumns({"tancagem_m3": F.expr("double(tancagem_m3)"), "state_share": ratio("tancagem_m3", "market_m3")})
         .drop("market_m3")
     )
@@ -56,7 +56,7 @@ def market_concentration(stations: DataFrame) -> DataFrame:
         .agg(
             total("count").alias("stations"),
             total("count", where="brand IS NULL").alias("unbranded"),
-            F.expr("count(brand) AS brands"),
+            F.count("brand").alias("brands"),
             commonest("brand", "count").alias("leader"),
             F.expr("max(count) FILTER (WHERE brand IS NOT NULL) / sum(count) AS leader_share"),
             F.expr("10000 * sum(IF(brand IS NULL, count, pow(count, 2))) / pow(sum(count), 2) AS hhi"),

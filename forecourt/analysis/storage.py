@@ -22,8 +22,8 @@ def capacity_by_area(tanks: DataFrame, population: DataFrame) -> DataFrame:
         .rollup("regiao", "uf", "municipio_norm")
         .agg(
             F.expr("array('town', 'state', 'region', 'country')[bit_count(grouping_id())] AS grain"),
-            F.expr("count(*) AS tanks"),
-            F.expr("count(DISTINCT cnpj) AS companies"),
+            F.count("*").alias("tanks"),
+            F.countDistinct("cnpj").alias("companies"),
             total("tancagem_m3").cast("double").alias("capacity_m3"),
             total("tancagem_m3", where="is_distribuicao").cast("double").alias("distribution_m3"),
         )

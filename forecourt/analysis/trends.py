@@ -70,9 +70,9 @@ def monthly_bridge(history: DataFrame) -> DataFrame:
         .withColumns({"seen_before": F.lag(MONTH).over(sightings), "m3_before": F.lag("m3").over(sightings)})
         .groupBy(MONTH, "seen_before")
         .agg(
-            F.expr("count(*) AS tanks"),
-            F.expr("sum(m3) AS m3"),
-            F.expr("sum(m3_before) AS m3_before"),
+            F.count("*").alias("tanks"),
+            F.sum("m3").alias("m3"),
+            F.sum("m3_before").alias("m3_before"),
             F.expr("count_if(m3 != m3_before) AS resized"),
         )
     )

@@ -4,13 +4,14 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.entry_points import entry_points
 from forecourt.errors import ForecourtError, SettingsError
 from forecourt.jobs.database import publish_warehouse
+from forecourt.jobs.extract import run_extract
 from forecourt.jobs.load import load_lake, open_warehouse
 from forecourt.jobs.refresh import LAYERS, Refresh
 from forecourt.jobs.transform import transform_lake
@@ -33,6 +34,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return refresh.stored_counts()
 
 
+def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return run_extract(spark, args.sources, args.lake, args.mode, args.date_format or SNAPSHOT_DATE_FORMATS)
+
+
 def _transform(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return transform_lake(spark, args.lake)
 
@@ -68,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name all jobs and reports")
 
-    def command(name: str, action, summary: str, *positional: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, summary: str, *positional: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(action=action)
         for argument in positional:
@@ -77,10 +82,12 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     refresh = command("refresh", _refresh, "extract, transform and load; continues a stopped run", "sources", "lake")
-    refresh.add_argument("--mode", choices=MODES, default=TABLES, help="raw Parquet tables, or landed files")
     refresh.add_argument("--layer", choices=LAYERS, help="run this layer only")
-    refresh.add_argument("--date-format", action="append", help="pattern of snapshot days; repeat to try several")
     refresh.add_argument("--gate", action="store_true", help="stop before the load if a release check fails")
+    extract = command("extract", _extract, "clean the sources into a lake's interim folders", "sources", "lake")
+    for sub in (refresh, extract):
+        sub.add_argument("--mode", choices=MODES, default=TABLES, help="raw Parquet tables, or landed files")
+        sub.add_argument("--date-format", action="append", help="pattern of snapshot days; repeat to try several")
     command("transform", _transform, "build dimensions and facts from a lake's interim folders", "lake")
     load = command("load", _load, "load the warehouse from a lake's processed folders", "lake")
     for sub in (refresh, load):

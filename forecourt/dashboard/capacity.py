@@ -12,9 +12,9 @@ from forecourt.vocabulary import NOT_REPORTED
 
 def _capacity_per(companies: DataFrame, key: str) -> DataFrame:
     return companies.groupBy(key).agg(
-        F.expr("sum(tancagem_total_m3) AS capacidade_m3"),
-        F.expr("sum(qtd_tanques) AS qtd_tanques"),
-        F.expr("max(uf) AS uf"),
+        F.sum("tancagem_total_m3").alias("capacidade_m3"),
+        F.sum("qtd_tanques").alias("qtd_tanques"),
+        F.max("uf").alias("uf"),
     )
 
 
@@ -55,9 +55,9 @@ def rank_products(product_fact: DataFrame, limit: int = 16) -> DataFrame:
         product_fact.dropna(subset=["produto"])
         .groupBy("produto")
         .agg(
-            F.expr("count(*) AS postos"),
-            F.expr("double(sum(tancagem_m3)) AS tancagem_total_m3"),
-            F.expr("bigint(sum(qtde_bico)) AS total_bicos"),
+            F.count("*").alias("postos"),
+            F.sum("tancagem_m3").cast("double").alias("tancagem_total_m3"),
+            F.sum("qtde_bico").cast("bigint").alias("total_bicos"),
         )
     )
     return top(products, [F.desc("postos"), F.asc("produto")], limit)

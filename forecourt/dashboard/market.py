@@ -40,7 +40,7 @@ def _active_branches(distributors: DataFrame) -> DataFrame:
 
 def _with_linked_stations(groups: DataFrame, stations: DataFrame) -> DataFrame:
     linked = stations.groupBy(F.col("vinculacao_distribuidor_norm").alias("brand")).agg(
-        F.expr("count(DISTINCT codigo_isimp) AS postos_vinculados"), F.expr("count(*) AS station_rows")
+        F.countDistinct("codigo_isimp").alias("postos_vinculados"), F.count("*").alias("station_rows")
     )
     return lookup(groups, linked.where(f"postos_vinculados > {MIN_LINKED_STATIONS}"), ["brand"], "inner")
 

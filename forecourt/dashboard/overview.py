@@ -21,10 +21,10 @@ def headline_figures(stations: DataFrame, distributors: DataFrame, companies: Da
             companies.select("is_distribuicao", "tancagem_total_m3"),
         ]
     ).agg(
-        F.expr("count(station) AS total_postos"),
-        F.expr("count_if(is_ativa) AS dist_ativas"),
+        F.count("station").alias("total_postos"),
+        F.count_if("is_ativa").alias("dist_ativas"),
         total("tancagem_total_m3", where="is_distribuicao").alias("capacidade_m3"),
-        F.expr("count(latitude) AS postos_com_coord"),
+        F.count("latitude").alias("postos_com_coord"),
     )
     return counted.withColumns(
         {

@@ -48,7 +48,7 @@ def coverage_by_area(stations: DataFrame, population: DataFrame) -> DataFrame:
     # 27 states and the stations without one: read twice below, computed once.
     by_state = materialize(
         stations.groupBy("uf").agg(
-            F.expr("count(*) AS total_postos"),
+            F.count("*").alias("total_postos"),
             F.expr(f"count_if({_HAS_COORDINATES}) AS com_coordenadas"),
             F.expr(f"sum(latitude) FILTER (WHERE {_HAS_COORDINATES}) AS latitudes"),
             F.expr(f"sum(longitude) FILTER (WHERE {_HAS_COORDINATES}) AS longitudes"),

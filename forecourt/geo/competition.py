@@ -43,9 +43,9 @@ def local_markets(stations: DataFrame, km: float = ADJACENT_KM) -> DataFrame:
     return with_group_totals(
         with_chain_component(located, km),
         ["component"],
-        F.expr("min(cnpj) AS cluster_id"),
-        F.expr("count(*) AS cluster_size"),
-        F.expr("count(DISTINCT brand) AS cluster_brands"),
+        F.min("cnpj").alias("cluster_id"),
+        F.count("*").alias("cluster_size"),
+        F.countDistinct("brand").alias("cluster_brands"),
     ).select("cnpj", "cluster_id", "cluster_size", "cluster_brands")
 
 

@@ -27,10 +27,10 @@ def grid_cells(stations: DataFrame, zoom_levels: Sequence[int] = CELLS_PER_DEGRE
         .withColumn("cell_y", F.expr("int(floor(latitude * cells_per_degree))"))
         .withColumn("cell_x", F.expr("int(floor(longitude * cells_per_degree))"))
         .groupBy(*cell, "brand")
-        .agg(F.expr("count(*) AS size"), F.expr("sum(latitude) AS lat"), F.expr("sum(longitude) AS lon"))
+        .agg(F.count("*").alias("size"), F.sum("latitude").alias("lat"), F.sum("longitude").alias("lon"))
         .groupBy(*cell)
         .agg(
-            F.expr("sum(size) AS stations"),
+            F.sum("size").alias("stations"),
             ratio("sum(lat)", "sum(size)").alias("latitude"),
             ratio("sum(lon)", "sum(size)").alias("longitude"),
             commonest("brand", "size").alias("top_brand"),

@@ -18,16 +18,16 @@ def trend_forecast(history: DataFrame, months_ahead: int = MONTHS_AHEAD) -> Data
 
     A month without any capacity is no point of the series; series with too few points are left out.
     """
-    sums = materialize(history.groupBy(*SERIES, MONTH).agg(F.expr("double(sum(tancagem_m3)) AS m3")))
+    sums = materialize(history.groupBy(*SERIES, MONTH).agg(F.sum("tancagem_m3").cast("double").alias("m3")))
     return (
         sums.withColumn("newest", sums.agg(F.max(MONTH)).scalar())
         .dropna(subset=["uf", "m3"])
         .withColumn("offset", F.months_between(MONTH, "newest"))
         .groupBy(*SERIES, "newest")
         .agg(
-            F.expr("count(*) AS points"),
-            F.expr("regr_slope(m3, offset) AS slope"),
-            F.expr("regr_intercept(m3, offset) AS level"),
+            F.count("*").alias("points"),
+            F.regr_slope("m3", "offset").alias("slope"),
+            F.regr_intercept("m3", "offset").alias("level"),
         )
         .where(f"points >= {MIN_POINTS}")
         .withColumn("ahead", F.explode(F.lit(list(range(1, months_ahead + 1)))))

@@ -34,7 +34,7 @@ def _fit(training: DataFrame) -> DataFrame:
         [["label", *CONTEXT[:depth]] for depth in range(len(CONTEXT) + 1)], "label", *CONTEXT
     ).agg(
         F.expr(f"{len(CONTEXT)} - bit_count(grouping_id()) AS depth"),
-        F.expr("count(*) AS tanks"),
+        F.count("*").alias("tanks"),
         F.expr(f"round(avg(size), {DECIMALS}) AS mean"),
         F.expr(f"round(({spread}) / (count(size) + {PRIOR_TANKS}), {DECIMALS}) AS variance"),
     )
@@ -44,7 +44,7 @@ def _fit(training: DataFrame) -> DataFrame:
         .groupBy(*context)
         .agg(
             F.expr("sort_array(collect_list(struct(label, tanks, mean, variance))) AS curves"),
-            F.expr("sum(tanks) AS context_tanks"),
+            F.sum("tanks").alias("context_tanks"),
         )
         .where(f"context_tanks >= {MIN_CONTEXT_TANKS} OR depth = 0")
     )

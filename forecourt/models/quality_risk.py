@@ -30,9 +30,9 @@ REGULARIZATION = 0.01
 
 def _examples(stations: DataFrame, product_fact: DataFrame) -> DataFrame:
     equipment = product_fact.groupBy("codigo_isimp").agg(
-        F.expr("count(produto) AS products"),
-        F.expr("sum(tancagem_m3) AS capacity_m3"),
-        F.expr("sum(qtde_bico) AS nozzles"),
+        F.count("produto").alias("products"),
+        F.sum("tancagem_m3").alias("capacity_m3"),
+        F.sum("qtde_bico").alias("nozzles"),
     )
     described = lookup(stations, equipment, ["codigo_isimp"]).withColumns(
         {"brand": folded("bandeira"), "status": folded("status_pmqc"), "held_out": held_out("codigo_isimp")}

@@ -38,7 +38,7 @@ def _examples(products: DataFrame) -> DataFrame:
         }
     )
     stations = rows.groupBy("codigo_isimp").agg(
-        F.expr("avg(log_nozzles) AS station_log_nozzles"), F.expr("count(*) AS station_rows")
+        F.avg("log_nozzles").alias("station_log_nozzles"), F.count("*").alias("station_rows")
     )
     return lookup(rows, stations, ["codigo_isimp"]).selectExpr(
         "linha",

@@ -123,7 +123,7 @@ class CellTree:
     def _cell_sizes(self, routed: DataFrame, leaf_points: int) -> DataFrame:
         """The `count` of points in all top cells and in the `crowded` cells below them."""
         tops = routed.selectExpr("path", f"left(path, length(path) - {self._splits}) AS top")
-        tops = with_group_totals(tops, ["top"], F.expr("count(*) AS in_top"))
+        tops = with_group_totals(tops, ["top"], F.count("*").alias("in_top"))
         counted = self._nested(tops, f"IF(in_top > {leaf_points}, {self._splits}, 0)").groupBy("cell", "depth").count()
         flagged = counted.selectExpr("*", f"count > {leaf_points} AND depth < {self._splits} AS crowded")
         return flagged.where("depth = 0 OR crowded")

@@ -53,7 +53,7 @@ def _seed_trial(cells: np.ndarray, weights: np.ndarray, k: int, random: np.rando
 def _position_sums() -> list[Column]:
     # Decimals, because the coordinates of many billion points overflow a bigint.
     sums = [F.expr(f"sum(cast({axis} AS decimal(18))) AS {axis}") for axis in ("lat", "lon")]
-    return [F.expr("count(*) AS size"), *sums]
+    return [F.count("*").alias("size"), *sums]
 
 
 def _mean(sums: Row) -> Centre:

@@ -20,34 +20,40 @@ def _meetings(guests: DataFrame, hosts: DataFrame, member: str) -> DataFrame:
     return guests.select(member, "grp").join(others, "grp").where(f"{member} != other").drop("grp").distinct()
 
 
-def _count(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy("member").agg(F.count("*").alias("partners"))
-
-
-def _with_large_groups(meetings: DataFrame, large: DataFrame) -> DataFrame:
-    # A 128-bit digest of the set of groups stands for a class, so that no member's groups are collected.
-    digest = "concat_ws(':', bit_xor(xxhash64(1, grp)), bit_xor(xxhash64(2, grp))) AS class"
-    classes = materialize(large.groupBy("member").agg(F.expr(digest)))
-    seats = materialize(lookup(large, classes, ["member"], "inner").groupBy("class", "grp", "size").count())
-    profiles = seats.groupBy("class").agg(F.expr("max(struct(size, grp)) AS home"), F.expr("max(count) AS weight"))
-
-    def away_from_home(pairs: DataFrame) -> DataFrame:
-        homed = lookup(pairs, profiles.selectExpr("class", "home.grp AS grp"), ["class"])
-        return lookup(homed, seats.selectExpr("class AS other", "grp"), ["other", "grp"], "anti").drop("grp")
-
-    visits = lookup(seats, profiles, ["class"], "inner").where("grp != home.grp")
-    met_away = materialize(away_from_home(_meetings(visits, seats, "class")))
-    met_at_home = profiles.selectExpr("class", "home.size - 1 AS partners")
-    weighed = lookup(met_away, profiles.selectExpr("class AS other", "weight AS partners"), ["other"], "inner")
-    reach = met_at_home.unionByName(weighed.drop("other")).groupBy("class").agg(F.sum("partners").alias("partners"))
-
-    # A pair from a small group counts only if no large group has counted it.
-    sides = lookup(meetings.withColumnRenamed("other", "met"), classes, ["member"])
-    sides = lookup(sides, classes.selectExpr("member AS met", "class AS other"), ["met"])
-    only_in_small = lookup(away_from_home(sides), met_away, ["class", "other"], "anti")
-
-    counts = lookup(classes, reach, ["class"], "inner").drop("class").unionByName(_count(only_in_small))
-    return counts.groupBy("member").agg(F.sum("partners").alias("partners"))
+class _LargeGroups:
+    """Who meets whom in the large groups, worked out per class of members with the same such groups."""
+
+    def __init__(self, memberships: DataFrame):
+        # A 128-bit digest of the set of groups names a class, so that no member's groups are collected.
+        digest = "concat_ws(':', bit_xor(xxhash64(1, grp)), bit_xor(xxhash64(2, grp))) AS class"
+        self._class_of = materialize(memberships.groupBy("member").agg(F.expr(digest)))
+        classed = lookup(memberships, self._class_of, ["member"], "inner")
+        self._seats = materialize(classed.groupBy("class", "grp", "size").count())
+        # A class is at home in its largest group. Only in its other groups is it paired with other classes.
+        self._classes = self._seats.groupBy("class").agg(
+            F.max(F.struct("size", "grp")).alias("home"), F.max("count").alias("members")
+        )
+        away = lookup(self._seats, self._classes, ["class"], "inner").where("grp != home.grp")
+        self._met_only_away = materialize(self._not_met_at_home(_meetings(away, self._seats, "class")))
+
+    def partners(self) -> DataFrame:
+        """`member` and the number of its `partners` in large groups."""
+        at_home = self._classes.selectExpr("class", "home.size - 1 AS partners")
+        others = self._classes.selectExpr("class AS other", "members AS partners")
+        away = lookup(self._met_only_away, others, ["other"], "inner").drop("other")
+        per_class = at_home.unionByName(away).groupBy("class").agg(F.sum("partners").alias("partners"))
+        return lookup(self._class_of, per_class, ["class"], "inner").drop("class")
+
+    def strangers_among(self, pairs: DataFrame) -> DataFrame:
+        """`member`, once for each of its pairs with an `other` with whom it shares no large group."""
+        classed = lookup(pairs.withColumnRenamed("other", "met"), self._class_of, ["member"])
+        classed = lookup(classed, self._class_of.selectExpr("member AS met", "class AS other"), ["met"])
+        return lookup(self._not_met_at_home(classed), self._met_only_away, ["class", "other"], "anti").select("member")
+
+    def _not_met_at_home(self, pairs: DataFrame) -> DataFrame:
+        """The pairs in which the `other` class has no seat in the home of the `class`."""
+        homed = lookup(pairs, self._classes.selectExpr("class", "home.grp AS grp"), ["class"])
+        return lookup(homed, self._seats.selectExpr("class AS other", "grp"), ["other", "grp"], "anti").drop("grp")
 
 
 def partner_counts(memberships: DataFrame, member: str, group: str, small_group: int = SMALL_GROUP) -> DataFrame:
@@ -55,6 +61,8 @@ def partner_counts(memberships: DataFrame, member: str, group: str, small_group:
     pairs = memberships.selectExpr(f"{member} AS member", f"{group} AS grp")
     shared = materialize(with_group_totals(pairs, ["grp"], F.count("*").alias("size")).where("size > 1"))
     small, large = shared.where(f"size <= {small_group}"), shared.where(f"size > {small_group}")
-    meetings = _meetings(small, small, "member")
-    counts = _count(meetings) if large.isEmpty() else _with_large_groups(meetings, large)
-    return counts.withColumnRenamed("member", member)
+    met = _meetings(small, small, "member").withColumn("partners", F.lit(1))
+    if not large.isEmpty():
+        large_groups = _LargeGroups(large)
+        met = large_groups.strangers_among(met).withColumn("partners", F.lit(1)).unionByName(large_groups.partners())
+    return met.groupBy(F.col("member").alias(member)).agg(F.sum("partners").alias("partners"))

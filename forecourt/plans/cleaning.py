@@ -87,10 +87,10 @@ def condense_snapshots(dated: DataFrame) -> DataFrame:
     file that gave that day (`arquivo`), its oldest day (`first_seen`) and its number of `copies`.
     """
     return dated.groupBy(*TANK_SORT_KEY, *TANK_DETAILS, F.isnull("data").alias("undated")).agg(
-        F.expr("max(data) AS data"),
+        F.max("data").alias("data"),
         F.expr("min_by(arquivo, struct(-unix_date(data), arquivo)) AS arquivo"),
-        F.expr("min(data) AS first_seen"),
-        F.expr("count(*) AS copies"),
+        F.min("data").alias("first_seen"),
+        F.count("*").alias("copies"),
     )
 
 

@@ -59,7 +59,7 @@ class Registries:
 
     def unrounded(self, table: Table) -> DataFrame:
         """A table as built from its inputs, before its numbers are fitted to the declared types."""
-        return LINEAGE[table](self)
+        return LINEAGE[table](self) if table in schema.TRANSFORMED else self[table]
 
     def first_sheet_rows(self) -> DataFrame:
         """The topmost product row of each station code."""
@@ -79,5 +79,5 @@ class Registries:
             return read_source(self._spark, self._folder, item, detected_mode(self._spark, self._folder, item))
         if self._is_lake:
             return Lake(self._spark, self._folder).read(item)
-        rows = self.unrounded(item)
+        rows = LINEAGE[item](self)
         return item.conform(rows) if item in schema.TRANSFORMED else rows

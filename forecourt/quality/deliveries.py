@@ -66,6 +66,7 @@ def file_contributions(raw: DataFrame) -> DataFrame:
 def header_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the header of every landed file with the columns that its reader expects."""
     landing = Landing(spark, folder)
+    landing.require_any([each.layout for each in catalog.REGISTRIES])
     return stack(header_findings(landing.headers(each.layout, with_empty=True), each) for each in catalog.REGISTRIES)
 
 

@@ -27,8 +27,8 @@ def brand_counts(stations: DataFrame, distributors: DataFrame) -> DataFrame:
         .groupBy("brand")
         .agg(
             F.expr("count_if(is_ativa IS NULL) AS stations"),
-            F.expr("count(is_ativa) AS distributors"),
-            F.expr("count_if(is_ativa) AS active_distributors"),
+            F.count("is_ativa").alias("distributors"),
+            F.count_if("is_ativa").alias("active_distributors"),
         )
         .dropna(subset=["brand"])
     )
@@ -44,8 +44,8 @@ def spelling_suggestions(brands: DataFrame) -> DataFrame:
         .groupBy(F.col("probe").alias("brand"))
         .agg(
             F.expr("min_by(target, struct(edits, target)) AS suggestion"),
-            F.expr("min(edits) AS edits"),
-            F.expr("count(*) AS candidates"),
+            F.min("edits").alias("edits"),
+            F.count("*").alias("candidates"),
         )
     )
     return lookup(unmatched, suggestions, ["brand"]).fillna({"candidates": 0})
@@ -57,14 +57,14 @@ def town_list(entities: Sequence[DataFrame]) -> DataFrame:
     mentions = stack(rows.selectExpr(*town, "municipio", f"{1 << at} AS source") for at, rows in enumerate(entities))
     return (
         mentions.groupBy(*town, "municipio")
-        .agg(F.expr("count(*) AS mentions"), F.expr("bit_or(source) AS source_bits"))
+        .agg(F.count("*").alias("mentions"), F.bit_or("source").alias("source_bits"))
         .dropna(subset=list(town))
         .groupBy(*town)
         .agg(
             commonest("municipio", "mentions").alias("municipio"),
-            F.expr("count(*) AS spellings"),
+            F.count("*").alias("spellings"),
             F.expr("bit_count(bit_or(source_bits)) AS sources"),
-            F.expr("sum(mentions) AS row_count"),
+            F.sum("mentions").alias("row_count"),
         )
     )
 

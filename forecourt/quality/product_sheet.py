@@ -21,11 +21,11 @@ def unknown_codes(products: DataFrame, stations: DataFrame) -> DataFrame:
         star.unregistered(products, stations)
         .groupBy("codigo_isimp")
         .agg(
-            F.expr("count(*) AS sheet_rows"),
-            F.expr("count(DISTINCT produto_norm) AS products"),
-            F.expr("min(linha) AS first_linha"),
-            F.expr("min_by(cnpj, linha) AS cnpj"),
-            F.expr("min_by(uf, linha) AS uf"),
+            F.count("*").alias("sheet_rows"),
+            F.countDistinct("produto_norm").alias("products"),
+            F.min("linha").alias("first_linha"),
+            F.min_by("cnpj", "linha").alias("cnpj"),
+            F.min_by("uf", "linha").alias("uf"),
         )
     )
 
@@ -54,17 +54,17 @@ def contradictions(products: DataFrame) -> DataFrame:
     versions = (
         products.dropna(subset=["codigo_isimp"])
         .groupBy("codigo_isimp", *REPEATED_FIELDS)
-        .agg(F.expr("count(*) AS copies"), F.expr("min(linha) AS linha"))
+        .agg(F.count("*").alias("copies"), F.min("linha").alias("linha"))
     )
     fields = ", ".join(f"'{name}', string({name})" for name in REPEATED_FIELDS)
     return (
         versions.selectExpr("*", f"stack({len(REPEATED_FIELDS)}, {fields}) AS (field_name, value)")
         .groupBy("codigo_isimp", "field_name", "value")
-        .agg(F.expr("sum(copies) AS copies"), F.expr("min(linha) AS linha"))
+        .agg(F.sum("copies").alias("copies"), F.min("linha").alias("linha"))
         .groupBy("codigo_isimp", "field_name")
         .agg(
-            F.expr("count(*) AS variants"),
-            F.expr("sum(copies) AS sheet_rows"),
+            F.count("*").alias("variants"),
+            F.sum("copies").alias("sheet_rows"),
             F.expr("sum(copies) - min_by(copies, linha) AS differing_rows"),
             F.expr("min_by(isnull(value), linha) AS first_is_null"),
         )

@@ -44,6 +44,12 @@ class Landing:
     spark: SparkSession
     root: str
 
+    def require_any(self, layouts: Sequence[FileLayout]) -> None:
+        """Fail unless there is an archive, or a subfolder for one of the layouts."""
+        expected = [*(layout.folder for layout in layouts), ARCHIVE]
+        if set(expected).isdisjoint(files.names_in(self.spark, self.root)):
+            raise MissingInputError(f"{self.root} is no landing folder: it has none of {', '.join(expected)}.")
+
     def delivered(self, layout: FileLayout, suffix: str = CSV, with_empty: bool = False) -> DataFrame:
         """caminho and conteudo of every file with the suffix, at any depth below the layout's folder.
 

@@ -47,7 +47,7 @@ def replay(store: VersionedStore, folder: str, source: Source, batches: int = RE
 def follow(
     stream: DataFrame, store: VersionedStore, apply: Callable[[Draft, DataFrame], None], every: str | None = None
 ) -> StreamingQuery:
-    """Start a query that lets `apply` draft each batch's changes, and commits them with the batch number.
+    """Let `apply` draft the changes of each batch of a stateless stream, and commit them with the batch number.
 
     After a stop Spark offers the unfinished batch again, and the number tells whether it is already in.
     The query looks for new files `every` so often, such as '1 hour'; without that, it stops when none are left.
@@ -55,8 +55,6 @@ def follow(
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         if number <= store.notes.get("batch", -1):
-            # Stateful operators upstream still have to see every row, or their state would miss the batch.
-            batch.write.format("noop").mode("overwrite").save()
             return
         draft = store.draft()
         apply(draft, batch)

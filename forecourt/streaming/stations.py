@@ -15,6 +15,8 @@ from forecourt.storage.versioned import Draft, VersionedStore
 from forecourt.streaming.runner import follow, replay
 
 DAILY_COUNTS = "daily_counts"
+SEEN_ROWS = "seen_rows"
+DAY = "received_on"
 
 # What an incoming row counts towards.
 _COUNTED = {
@@ -35,23 +37,34 @@ def daily_counts(raw_updates: DataFrame, listed: DataFrame) -> DataFrame:
     rows = cleaning.STATIONS.clean(cleaning.STATIONS.with_reason(raw_updates), "reason", "recebido_em")
     return (
         lookup(rows.withColumn("brand", folded("bandeira")), listed, ["cnpj"])
-        .groupBy(F.to_date("recebido_em").alias("received_on"), "uf")
+        .groupBy(F.to_date("recebido_em").alias(DAY), "uf")
         .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in _COUNTED.items()))
     )
 
 
+def _first_arrivals(draft: Draft, raw: DataFrame) -> DataFrame:
+    """The distinct rows of a batch that no earlier batch had; they are added to the rows seen.
+
+    Unlike a streaming dropDuplicates, this merges copies before it shuffles them. A resent row keeps its
+    time of receipt, so Parquet statistics can skip what was seen before the batch's earliest time.
+    """
+    earliest = raw.agg(F.min("recebido_em").cast("string")).first()[0]
+    seen = draft.read(SEEN_ROWS, like=raw).where(F.col("recebido_em") >= F.lit(earliest).cast("timestamp_ntz"))
+    return draft.append(SEEN_ROWS, lookup(raw.distinct(), seen, raw.columns, "anti", nulls_match=True))
+
+
 def follow_station_updates(
     updates: DataFrame, stations: DataFrame, store: VersionedStore, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the daily counts in the store. Spark's state store remembers the rows, so a resent one counts once."""
+    """Keep the daily counts in the store. A row that is sent again counts once."""
     listed = materialize(listed_brands(stations))
 
-    def add_counts(draft: Draft, new_rows: DataFrame) -> None:
-        added = daily_counts(new_rows, listed)
-        both = draft.read(DAILY_COUNTS, like=added).unionByName(added).groupBy("received_on", "uf")
+    def add_counts(draft: Draft, raw: DataFrame) -> None:
+        added = daily_counts(_first_arrivals(draft, raw), listed)
+        both = draft.read(DAILY_COUNTS, like=added).unionByName(added).groupBy(DAY, "uf")
         draft.replace(DAILY_COUNTS, both.agg(*(F.sum(name).alias(name) for name in _COUNTED)))
 
-    return follow(updates.dropDuplicates(), store, add_counts, every)
+    return follow(updates, store, add_counts, every)
 
 
 def stream_station_updates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -62,9 +62,8 @@ def _update_current_tanks(draft: Draft, raw: DataFrame) -> None:
 
 def _update_months(draft: Draft, snapshots: DataFrame) -> DataFrame:
     """Merge snapshots into the stored months that they touch, and return those months' records."""
-    # A second, narrow pass over the batch costs less than storing its cleaned rows in between.
-    months = [month for (month,) in snapshots.selectExpr(f"string({MONTH})").distinct().collect()]
-    candidates = draft.read(MONTHLY_RECORDS, months, like=snapshots).unionByName(snapshots)
+    # Finding the months takes a second, narrow pass, which costs less than storing the cleaned batch.
+    candidates = draft.read_parts_of(MONTHLY_RECORDS, snapshots, MONTH).unionByName(snapshots)
     return draft.replace_parts(MONTHLY_RECORDS, history.monthly_records(candidates), MONTH)
 
 

@@ -146,6 +146,11 @@ def test_a_sheet_continues_from_a_workbook_into_a_csv_file(spark, tmp_path):
     ]
 
 
+def test_a_wrong_folder_is_not_reported_as_free_of_drift(spark, tmp_path):
+    with pytest.raises(MissingInputError, match="no landing folder"):
+        header_drift(spark, str(tmp_path))
+
+
 def test_header_drift(spark, medium, tmp_path):
     files = archived(medium) | {"postos/blank.csv": b"\n", "postos/void.csv": b"", "simp/short.csv": b"a,b\n"}
     files |= {"distribuidores/cut.csv": b"only\ntwo lines\n", "other/a.csv": b"a\n"}

@@ -13,6 +13,7 @@ from forecourt.jobs import extract, load, refresh, transform
 from forecourt.jobs.dashboard import dashboard_refresh
 from forecourt.jobs.quarantine import rejected_rows
 from forecourt.jobs.refresh import Refresh
+from forecourt.quality.audits import audit_width
 from forecourt.quality.gate import Thresholds, failed_checks, quality_gate
 from forecourt.sources.catalog import STATION_REGISTRY
 from forecourt.storage.lake import Lake
@@ -100,6 +101,13 @@ def test_a_missing_source_fails_before_anything_is_written(spark, tmp_path):
     assert not (tmp_path / "lake").exists()
 
 
+def test_layers_run_on_their_own_from_the_command_line(spark, sound, tmp_path):
+    assert main(["extract", sound, str(tmp_path)]) == 0
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["interim", "reference"]
+    assert main(["transform", str(tmp_path)]) == 0
+    assert len(list(tmp_path.glob("processed/*/_SUCCESS"))) == 5
+
+
 def test_an_unsupported_mode_is_refused(spark, sound):
     with pytest.raises(SettingsError, match="'download' is not supported"):
         extract.extract_stations(spark, sound, mode="download")
@@ -138,8 +146,9 @@ def test_warehouse_files_have_the_declared_types(spark, flawed_lake):
         assert stored.dtypes == [(field.name, field.type) for field in table.fields]
 
 
-def test_reports_read_a_lake_as_they_read_sources(spark, flawed, flawed_lake):
-    assert_matches_statement(kpis(spark, flawed_lake.root), flawed, "kpis")
+@pytest.mark.parametrize("report", [kpis, audit_width])
+def test_reports_read_a_lake_as_they_read_sources(spark, flawed, flawed_lake, report):
+    assert_matches_statement(report(spark, flawed_lake.root), flawed, report.__name__)
 
 
 def test_command_line(spark, flawed_lake, tmp_path, capsys):
