@@ -23,10 +23,14 @@ def market_shares(sales: DataFrame, stations: DataFrame) -> DataFrame:
     demand. Sales of unknown stations are kept, under a null region and an unreported supplier.
     """
     market = ["regiao", "produto_norm", "month"]
-    sold = lookup(sales.withColumn("codigo_isimp", trimmed("codigo_isimp")), code_holders(stations), ["codigo_isimp"])
-    # Summed before the names are folded, so that folding does not run once per sale.
-    month = F.trunc("data", "month").alias("month")
-    summed = sold.groupBy("uf", "produto", month, "vinculacao_distribuidor_norm").agg(total("volume_m3").alias("m3"))
+    station, month = trimmed("codigo_isimp").alias("codigo_isimp"), F.trunc("data", "month").alias("month")
+    monthly = sales.groupBy(station, "produto", month).agg(total("volume_m3").alias("m3"))
+    # Summed once more before the names are folded, so that folding does not run for every station.
+    summed = (
+        lookup(monthly, code_holders(stations), ["codigo_isimp"])
+        .groupBy("uf", "produto", "month", "vinculacao_distribuidor_norm")
+        .agg(F.sum("m3").alias("m3"))
+    )
     volumes = materialize(
         summed.groupBy(
             region_of("uf").alias("regiao"),

@@ -12,6 +12,25 @@ from forecourt.plans import star
 from forecourt.plans.cleaning import EXTRACTIONS, Extraction
 from forecourt.plans.registries import Registries
 
+# The model's metrics: plain aggregates, and conditions whose rows are also given as a percentage.
+AMOUNTS = {
+    schema.DIM_STATIONS: {"stations": "count(*)"},
+    schema.DIM_DISTRIBUTORS: {"distributors": "count(*)"},
+    schema.TANK_FACT: {"tanks": "count(*)"},
+    schema.TANK_AGG: {"capacity_m3": "sum(tancagem_total_m3)"},
+    schema.PRODUCT_FACT: {
+        "fact_stations": "count(DISTINCT codigo_isimp)",
+        "fact_products": "count(DISTINCT produto_norm)",
+    },
+    schema.POPULATION: {"states": "count(*)", "population": "sum(cast(populacao_estimada AS decimal(19, 0)))"},
+}
+SHARES = {
+    schema.DIM_STATIONS: {"no_latitude": "latitude IS NULL", "no_supplier": "vinculacao_distribuidor IS NULL"},
+    schema.DIM_DISTRIBUTORS: {"active": "is_ativa"},
+    schema.DISTRIBUTORS: {"autorizada": "situacao = 'AUTORIZADA'"},
+    schema.TANK_FACT: {"distribution_tanks": "is_distribuicao"},
+}
+
 
 def row_account(extraction: Extraction, raw: DataFrame) -> DataFrame:
     """One row that splits the raw rows into invalid ones by reason, repeats and kept rows.
@@ -28,48 +47,31 @@ def row_account(extraction: Extraction, raw: DataFrame) -> DataFrame:
     )
 
 
-def _metrics(rows: DataFrame, amounts: Mapping[str, str], shares: Mapping[str, str]) -> DataFrame:
-    """One row per aggregate in `amounts`, and one with a percentage per condition in `shares`."""
-    aggregates = {**amounts, **{name: f"count_if({condition})" for name, condition in shares.items()}}
+def _metrics(rows: DataFrame, amounts: Mapping[str, str], shares: Mapping[str, str], weight: str = "1") -> DataFrame:
+    """One row per aggregate in `amounts`, and one with a percentage per condition in `shares`.
+
+    For the shares, each row stands for `weight` rows.
+    """
+    aggregates = {**amounts, **{name: f"sum(IF({condition}, {weight}, 0))" for name, condition in shares.items()}}
     measured = rows.selectExpr(
-        "count(*) AS all_rows", *(f"double(coalesce({value}, 0)) AS {name}" for name, value in aggregates.items())
+        f"sum({weight}) AS all_rows", *(f"double(coalesce({sql}, 0)) AS {name}" for name, sql in aggregates.items())
     )
     listed = [f"'{name}', {name}, double(NULL)" for name in amounts]
     listed += [f"'{name}', {name}, try_divide(100 * {name}, all_rows)" for name in shares]
     return measured.selectExpr(f"stack({len(listed)}, {', '.join(listed)}) AS (metric, amount, pct)")
 
 
+def _sheet_metrics(products: DataFrame, stations: DataFrame) -> DataFrame:
+    counted = products.groupBy("codigo_isimp", F.isnotnull("latitude").alias("has_latitude")).count()
+    registered = star.station_codes(stations).withColumn("registered", F.lit(True))
+    shares = {"sheet_with_latitude": "has_latitude", "sheet_orphans": "registered IS NULL"}
+    return _metrics(lookup(counted, registered, ["codigo_isimp"]), {}, shares, weight="count")
+
+
 def model_metrics(data: Registries) -> DataFrame:
     """metric, amount and, for counts of rows that meet a condition, their percentage of the table."""
-    registered = star.station_codes(data[schema.STATIONS]).withColumn("registered", F.lit(True))
-    return stack(
-        [
-            _metrics(
-                data[schema.DIM_STATIONS],
-                {"stations": "count(*)"},
-                {"no_latitude": "latitude IS NULL", "no_supplier": "vinculacao_distribuidor IS NULL"},
-            ),
-            _metrics(data[schema.DIM_DISTRIBUTORS], {"distributors": "count(*)"}, {"active": "is_ativa"}),
-            _metrics(data[schema.DISTRIBUTORS], {}, {"autorizada": "situacao = 'AUTORIZADA'"}),
-            _metrics(data[schema.TANK_FACT], {"tanks": "count(*)"}, {"distribution_tanks": "is_distribuicao"}),
-            _metrics(data[schema.TANK_AGG], {"capacity_m3": "sum(tancagem_total_m3)"}, {}),
-            _metrics(
-                lookup(data[schema.PRODUCTS], registered, ["codigo_isimp"]),
-                {},
-                {"sheet_with_latitude": "latitude IS NOT NULL", "sheet_orphans": "registered IS NULL"},
-            ),
-            _metrics(
-                data[schema.PRODUCT_FACT],
-                {"fact_stations": "count(DISTINCT codigo_isimp)", "fact_products": "count(DISTINCT produto_norm)"},
-                {},
-            ),
-            _metrics(
-                data[schema.POPULATION],
-                {"states": "count(*)", "population": "sum(cast(populacao_estimada AS decimal(19, 0)))"},
-                {},
-            ),
-        ]
-    )
+    per_table = (_metrics(data[table], AMOUNTS.get(table, {}), SHARES.get(table, {})) for table in AMOUNTS | SHARES)
+    return stack([*per_table, _sheet_metrics(data[schema.PRODUCTS], data[schema.STATIONS])])
 
 
 def extract_quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,6 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.sources.catalog import Source
@@ -36,10 +35,10 @@ def replay(store: VersionedStore, folder: str, source: Source, batches: int = RE
     if len(table.inputFiles()) < batches:
         inbox = f"{store.root}/inbox"
         if not files.exists(spark, f"{inbox}/_SUCCESS"):
-            # The hash lets a delivery that holds most of the rows spread over several files.
-            order = (source.origin[0], F.xxhash64(*source.columns))
+            # The row's position lets a huge delivery, even one of identical rows, spread over several files.
             parts = batches * spark.sparkContext.defaultParallelism
-            table.repartitionByRange(parts, *order).write.mode("overwrite").parquet(inbox)
+            ranged = table.select("*", "_metadata.row_index").repartitionByRange(parts, source.origin[0], "row_index")
+            ranged.drop("row_index").write.mode("overwrite").parquet(inbox)
         table = spark.read.schema(source.ddl).parquet(inbox)
     return read_stream(spark, inbox, source, math.ceil(len(table.inputFiles()) / batches))
 
