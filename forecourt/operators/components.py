@@ -2,31 +2,28 @@
 
 In each step every node takes the name of the lowest-hashing node among itself and its neighbours. The
 graph shrinks by a constant factor on average, whatever its shape, so a chain of any length takes a
-logarithmic number of steps, and the edges never grow in number.
+logarithmic number of steps, and the edges never grow in number. The first step goes by the names
+themselves, which settles at once every group that is linked through its smallest member.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.lookup import lookup
+from forecourt.operators.lookup import broadcast_if_small, lookup, with_group_totals
 from forecourt.storage.scratch import materialize
 
-# Once contraction has left no more edges than this, one task joins them faster than further shuffles would.
-FINISHING_EDGES = 200_000
-
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    lower = f"IF(xxhash64({step}, a) <= xxhash64({step}, b), a, b)"
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS leader")
-    return offers.groupBy("node").agg(F.expr(f"min_by(leader, struct(xxhash64({step}, leader), leader)) AS leader"))
+    def rank(node: str) -> str:
+        return f"xxhash64({step}, {node})" if step else "0"
+
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"IF({rank('a')} <= {rank('b')}, a, b) AS leader")
+    leaders = offers.groupBy("node").agg(F.expr(f"min_by(leader, struct({rank('leader')}, leader)) AS leader"))
+    return broadcast_if_small(materialize(leaders))
 
 
 def _merged(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -36,39 +33,21 @@ def _merged(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return edges
 
 
-def _finished(edges: DataFrame) -> DataFrame:
-    # Nested, so that it is shipped by value and executors need not have this package.
-    def join_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends = [batch[["a", "b"]].to_numpy() for batch in batches]
-        if not ends:
-            return
-        codes, nodes = pd.factorize(np.concatenate(ends).ravel(), sort=True)
-        pairs, root = codes.reshape(-1, 2), np.arange(len(nodes))
-        while len(pairs):
-            np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
-            while (root != root[root]).any():
-                root = root[root]
-            pairs = root[pairs]
-            pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-        yield pd.DataFrame({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInPandas(join_roots, "node string, component string")
-
-
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
-    """`node` and `component` for each node that an edge (`a`, `b`) links to another. Nodes are texts.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """`node` and `component` for each node that an edge (`a`, `b`) links to another.
 
-    A component is named after one of its nodes, so a node without edges can keep its own name.
+    Nodes may be of any type with an order. A component is named after one of its nodes, so a node without
+    edges can keep its own name.
     """
     edges = _distinct_edges(edges)
     steps: list[DataFrame] = []
-    while edges.count() > finishing_edges:
-        steps.append(materialize(_leaders(edges, len(steps))))
+    while edges.count():
+        steps.append(_leaders(edges, len(steps)))
         edges = _distinct_edges(_merged(edges, steps[-1]))
-    components = materialize(_finished(edges))
+    components = (steps.pop() if steps else edges).toDF("node", "component")
     for leaders in reversed(steps):
         led = lookup(leaders, components.withColumnRenamed("node", "leader"), ["leader"])
-        components = materialize(led.selectExpr("node", "coalesce(component, leader) AS component"))
+        components = broadcast_if_small(materialize(led.selectExpr("node", "coalesce(component, leader) AS component")))
     return components
 
 
@@ -80,5 +59,7 @@ def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 def edges_through(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """Edges that connect the members of each group: one per member, to the group's smallest."""
-    hubs = memberships.groupBy(group).agg(F.min(member).alias("b"), F.count("*").alias("size")).where("size > 1")
-    return lookup(memberships, hubs, [group], "inner").selectExpr(f"{member} AS a", "b")
+    totals = F.min(member).alias("b"), F.count("*").alias("size")
+    grouped = memberships.dropna(subset=group)
+    linked = with_group_totals(grouped, [group], *totals, spread_by=[member], having="size > 1")
+    return linked.selectExpr(f"{member} AS a", "b")

@@ -5,17 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Some tens of megabytes for the narrow tables that are offered for a broadcast.
+# The bound for narrow tables whose number of rows is known beforehand: some tens of megabytes.
 BROADCAST_ROWS = 200_000
+# The bound for tables that are measured, counting ROW_BYTES for each row's place in the hash table.
+BROADCAST_BYTES = 32 << 20
+ROW_BYTES = 32
+
+SALTS = 64
 
 
 def broadcast_if_small(table: DataFrame, most_rows: int | None = None) -> DataFrame:
-    """Ask for a broadcast of a materialized table, whose size Spark does not know, if it has few rows.
+    """Ask for a broadcast of a materialized table, whose size Spark does not know, if it is small.
 
-    The rows are counted unless a bound on them is given. A larger table is left to be shuffled.
+    Its bytes are measured, unless it is narrow and a bound on its rows is given. A larger table is left
+    to be shuffled.
     """
-    size = table.count() if most_rows is None else most_rows
-    return F.broadcast(table) if size <= BROADCAST_ROWS else table
+    if most_rows is not None:
+        return F.broadcast(table) if most_rows <= BROADCAST_ROWS else table
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    size = table.agg(F.sum(sum(texts, F.lit(ROW_BYTES + 8 * len(table.columns))))).first()[0]
+    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
 
 
 def lookup(
@@ -35,6 +44,41 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Add the aggregates of each row's group, as a window would, without moving a group to one task."""
-    return lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys, nulls_match=True)
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+
+
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    nulls_match: bool = False,
+) -> DataFrame:
+    """`lookup` for a table with few keys: each key's rows are split SALTS ways by the `spread_by` columns."""
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return lookup(_salted(rows, spread_by), copies, [*on, "_salt"], how, nulls_match).drop("_salt")
+
+
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    *aggregates: Column,
+    spread_by: Sequence[str] = (),
+    having: str | None = None,
+) -> DataFrame:
+    """Add the aggregates of each row's group, as a window would, without moving a group to one task.
+
+    With `spread_by`, a group is also split by these columns, and its totals are copied once for each part
+    that has rows. With `having`, only the groups whose totals meet that condition stay.
+    """
+    how = "inner" if having else "left"
+    if not spread_by:
+        totals = rows.groupBy(*keys).agg(*aggregates).where(having or "true")
+        return lookup(rows, totals, keys, how, nulls_match=True)
+    rows = _salted(rows, spread_by)
+    totals = rows.groupBy(*keys).agg(*aggregates, F.expr("bit_or(shiftleft(1L, _salt)) AS _salt"))
+    in_use = F.expr(f"explode(filter(sequence(0, {SALTS - 1}), bit -> getbit(_salt, bit) = 1))")
+    copies = totals.where(having or "true").withColumn("_salt", in_use)
+    return lookup(rows, copies, [*keys, "_salt"], how, nulls_match=True).drop("_salt")

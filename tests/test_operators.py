@@ -103,14 +103,15 @@ def test_sample_has_exact_sizes_and_depends_only_on_the_seed(spark):
     assert draw(rows.orderBy(F.desc("id")), 1) == drawn != draw(rows, 2)
 
 
-@pytest.mark.parametrize("finishing_edges", [0, 100, 10_000])
-def test_components_of_a_long_chain_a_star_and_a_tangle(spark, finishing_edges):
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10_000, 1 << 20])
+def test_components_of_a_long_chain_a_star_and_a_tangle(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("forecourt.operators.lookup.BROADCAST_BYTES", broadcast_bytes)
     chance = random.Random(2)
     edges = [(f"c{at:04d}", f"c{at + 1:04d}") for at in range(600)]
     edges += [("hub", f"s{at}") for at in range(400)] * 2
     edges += [tuple(f"t{node}" for node in chance.sample(range(300), 2)) for _ in range(160)]
     rows = frame(spark, [*edges, ("loop", "loop"), ("half", None)], "a string, b string")
-    found = connected_components(rows, finishing_edges).collect()
+    found = connected_components(rows).collect()
     assert len(found) == len(dict(found))
     assert brute_force.groups(found) == brute_force.components(edges)
     assert all(dict(found)[component] == component for _, component in found)

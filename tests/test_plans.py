@@ -54,8 +54,10 @@ def test_filters_reach_the_scan(spark, small, explain, tmp_path):
 
 def test_a_broadcast_is_asked_for_only_up_to_its_bound(spark, explain, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    tables = (broadcast_if_small(spark.range(size)) for size in (BROADCAST_ROWS, BROADCAST_ROWS + 1))
-    assert ["Broadcast" in explain(lookup(spark.range(9), table, ["id"])) for table in tables] == [True, False]
+    bounded = [broadcast_if_small(spark.range(size), size) for size in (BROADCAST_ROWS, BROADCAST_ROWS + 1)]
+    wide = (spark.range(10_000).selectExpr("id", f"repeat('x', {width}) AS text") for width in (40, 4_000))
+    tables = [*bounded, *map(broadcast_if_small, wide)]
+    assert ["Broadcast" in explain(lookup(spark.range(9), table, ["id"])) for table in tables] == [True, False] * 2
 
 
 def test_the_many_keys_of_a_few_names_are_not_broadcast(spark, explain):
