@@ -98,8 +98,8 @@ class CopyLedger:
 
         arrivals = self._stream(f"{self._ledger}/fingerprints", fingerprints.schema)
         # The batch's time comes first, so that no later row takes the place of an anchor.
-        first_seen = F.min(F.struct(F.current_timestamp().alias("seen"), "doc_id", *LOCATOR))
-        anchors = arrivals.groupBy("digest").agg(first_seen.alias("anchor"))
+        first_seen = F.min(F.struct("seen", "doc_id", *LOCATOR)).alias("anchor")
+        anchors = arrivals.withColumn("seen", F.current_timestamp()).groupBy("digest").agg(first_seen)
         writer = self._writer(arrivals.unionByName(anchors, allowMissingColumns=True), "verdicts")
         with _state_on_disk(self._spark):
             stream = writer.outputMode("update").foreachBatch(self._verify).start()

@@ -12,6 +12,7 @@ A toxic document is mostly ordinary words, which asks for two departures from co
 """
 
 import heapq
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -36,6 +37,8 @@ CALIBRATION_FOLDS = 4
 EVIDENCE_LEVELS = (6, 8, 11, 16)
 THRESHOLDS = (0, 2, 6)
 
+# Stands at both ends of a dictionary, where zstandard finds no matches.
+_FILLER = bytes(range(1, 17))
 _SETTINGS = {
     "strategy": zstandard.STRATEGY_GREEDY,
     "min_match": 6,
@@ -91,7 +94,7 @@ class _Trainer:
             offered = own & typical[self._word]
             chosen = _cover(self._text[offered], self._word[offered], len(self._labels))
             # The most useful words come last, where they are cheapest to refer to.
-            contents.append(self._codes[chosen[::-1]].tobytes() + bytes(8 * PADDING_WORDS))
+            contents.append(_FILLER + self._codes[chosen[::-1]].tobytes() + _FILLER)
         return contents[0], contents[1]
 
 
@@ -138,7 +141,7 @@ def _without_near_copies(sample: Sample) -> tuple[list[np.ndarray], np.ndarray,
 class ToxicityModel:
     """The contents of the ordinary and the toxic dictionary, with their calibration."""
 
-    dictionaries: tuple[bytes, bytes] = (bytes(8 * PADDING_WORDS),) * 2
+    dictionaries: tuple[bytes, bytes] = (_FILLER, _FILLER)
     threshold: int = 0
     # Before any label is seen: most texts are not toxic, and an excess speaks for toxicity.
     coefficients: tuple[float, ...] = (-2.0, 1.0, 0.0)
@@ -162,7 +165,7 @@ class ToxicityModel:
         fold = np.arange(len(texts)) * CALIBRATION_FOLDS // len(texts)
         for evidence in EVIDENCE_LEVELS:
             measured = [
-                window_margins([texts[at] for at in np.flatnonzero(left_out)], trainer.dictionaries(~left_out, evidence))
+                window_margins(list(itertools.compress(texts, left_out)), trainer.dictionaries(~left_out, evidence))
                 for left_out in fold == np.unique(fold)[:, None]
             ]
             for threshold in THRESHOLDS:
