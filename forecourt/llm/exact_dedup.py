@@ -12,14 +12,14 @@ Only built-in functions run on the executors.
 """
 
 import re
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.operators.lookup import SALTS, broadcast_if_small, lookup, with_group_totals
+from forecourt.session import session_settings
 from forecourt.storage import files
 from forecourt.storage.scratch import materialize, scratch_folder
 
@@ -58,22 +58,6 @@ def _located(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(where["file_path"].alias("file"), where["row_index"].alias("row"), *columns)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A stream copies its session's settings when it starts, so the caller's own can be put back at once."""
-    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
-    try:
-        for name, value in STATE_SETTINGS.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class CopyLedger:
     """What is known about the copies among the documents in `source`, a Parquet file or a folder of them.
 
@@ -101,7 +85,8 @@ class CopyLedger:
         first_seen = F.min(F.struct("seen", "doc_id", *LOCATOR)).alias("anchor")
         anchors = arrivals.withColumn("seen", F.current_timestamp()).groupBy("digest").agg(first_seen)
         writer = self._writer(arrivals.unionByName(anchors, allowMissingColumns=True), "verdicts")
-        with _state_on_disk(self._spark):
+        # A stream copies the settings of its session when it starts.
+        with session_settings(self._spark, STATE_SETTINGS):
             stream = writer.outputMode("update").foreachBatch(self._verify).start()
         stream.awaitTermination()
         return self
