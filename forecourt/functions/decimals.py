@@ -9,18 +9,30 @@ TOO_LARGE = 10**15
 
 
 def _decimal_sum(value: str) -> str:
-    return f"try_sum(try_cast({value} AS decimal(38, 18)))"
+    """The sum as a decimal, null only if it is too large for one.
+
+    From 1e16 on a double is a whole number. Such addends are summed apart, without decimals, and those beyond
+    any decimal as doubles, so that huge values which cancel leave the small ones intact.
+    """
+    small = f"try_sum(try_cast(IF(abs({value}) < 1e16, {value}, 0) AS decimal(38, 18)))"
+    large = f"try_sum(IF(abs({value}) BETWEEN 1e16 AND 1e34, try_cast({value} AS decimal(38, 0)), 0))"
+    huge = f"sum(IF(abs({value}) > 1e34, {value}, 0))"
+    return f"try_add({small}, try_cast(try_add({large}, try_cast({huge} AS decimal(38, 0))) AS decimal(20, 0)))"
+
+
+def _in_range(result: str) -> str:
+    return f"IF(abs({result}) < {TOO_LARGE}, {result}, {TOO_LARGE})"
 
 
 def exact_sum(value: str) -> Column:
     """Aggregate: the sum of doubles taken at their written decimal values; 0 without values."""
-    return F.expr(f"IF(abs(sum({value})) >= {TOO_LARGE}, {TOO_LARGE}, coalesce({_decimal_sum(value)}, 0))")
+    return F.expr(f"IF(count({value}) = 0, 0, {_in_range(_decimal_sum(value))})")
 
 
 def exact_mean(value: str) -> Column:
     """Aggregate: the mean of doubles taken at their written decimal values; null without values."""
-    mean = f"try_divide(coalesce({_decimal_sum(value)}, 0), count({value}))"
-    return F.expr(f"IF(abs(avg({value})) >= {TOO_LARGE}, {TOO_LARGE}, {mean})")
+    mean = f"try_divide({_decimal_sum(value)}, count({value}))"
+    return F.expr(f"IF(count({value}) = 0, NULL, {_in_range(mean)})")
 
 
 def total(value: str, where: str = "true") -> Column:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt import schema
 from forecourt.models.holdout import DECIMALS, held_out, training_rows
-from forecourt.operators.best_row import first_per_key
-from forecourt.operators.lookup import lookup
+from forecourt.operators.lookup import broadcast_if_small, lookup, salted_lookup
 from forecourt.plans.registries import Registries
 from forecourt.schema import TANK_KEY
 from forecourt.storage.scratch import materialize
@@ -19,8 +18,6 @@ from forecourt.vocabulary import NOT_REPORTED
 CONTEXT = ("segmento", "tipo_unidade")
 # A context with fewer training tanks defers to its segment, and that to all tanks.
 MIN_CONTEXT_TANKS = 5
-# The model's size: a context gets a curve for this many of its commonest groups.
-CURVES_PER_CONTEXT = 64
 # Each curve starts as if it had seen this many tanks with this variance, which steadies rare groups.
 PRIOR_TANKS, PRIOR_VARIANCE = 3, 0.5
 # Degrees of freedom of the Student curves; the fewer, the less a mistyped capacity matters.
@@ -28,9 +25,9 @@ TAIL_DEGREES = 8
 
 
 def _fit(training: DataFrame) -> DataFrame:
-    """Per context, of which `depth` columns are set: the `curves` of its product groups."""
+    """One curve per product group and context, of which `depth` columns are set."""
     spread = f"coalesce(count(size) * var_pop(size), 0) + {PRIOR_TANKS * PRIOR_VARIANCE}"
-    curves = training.groupingSets(
+    return training.groupingSets(
         [["label", *CONTEXT[:depth]] for depth in range(len(CONTEXT) + 1)], "label", *CONTEXT
     ).agg(
         F.expr(f"{len(CONTEXT)} - bit_count(grouping_id()) AS depth"),
@@ -38,15 +35,31 @@ def _fit(training: DataFrame) -> DataFrame:
         F.expr(f"round(avg(size), {DECIMALS}) AS mean"),
         F.expr(f"round(({spread}) / (count(size) + {PRIOR_TANKS}), {DECIMALS}) AS variance"),
     )
-    context = ["depth", *CONTEXT]
+
+
+def _with_depth(cases: DataFrame, curves: DataFrame) -> DataFrame:
+    """Add the `depth` of the finest context of each case that has enough training tanks."""
+    contexts = curves.groupBy("depth", *CONTEXT).agg(F.sum("tanks").alias("tanks"))
+    cases = cases.withColumn("depth", F.lit(0))
+    for depth in range(1, len(CONTEXT) + 1):
+        known = contexts.where(f"depth = {depth} AND tanks >= {MIN_CONTEXT_TANKS}")
+        cases = salted_lookup(cases, known.selectExpr(*CONTEXT[:depth], "depth AS finer"), CONTEXT[:depth], ["size"])
+        cases = cases.withColumn("depth", F.coalesce("finer", "depth")).drop("finer")
+    return cases
+
+
+def _verdicts(cases: DataFrame, curves: DataFrame) -> DataFrame:
+    """For each distinct context and size, the likeliest of all groups that have a curve there, and its chance."""
+    used = (f"IF(depth > {at}, {name}, NULL) AS {name}" for at, name in enumerate(CONTEXT))
+    asking = _with_depth(cases, curves).selectExpr(f"struct({', '.join(CONTEXT)}) AS own", "size", "depth", *used)
+    options = salted_lookup(asking, curves, ["depth", *CONTEXT], ["size"], "inner", nulls_match=True)
+    # Without a size on either side, a group's odds are just its number of tanks.
+    bell = f"pow(1 + pow(size - mean, 2) / variance / {TAIL_DEGREES}, -{(TAIL_DEGREES + 1) / 2}) / sqrt(variance)"
     return (
-        first_per_key(curves, context, ["tanks DESC", "label"], CURVES_PER_CONTEXT)
-        .groupBy(*context)
-        .agg(
-            F.expr("sort_array(collect_list(struct(label, tanks, mean, variance))) AS curves"),
-            F.sum("tanks").alias("context_tanks"),
-        )
-        .where(f"context_tanks >= {MIN_CONTEXT_TANKS} OR depth = 0")
+        options.withColumn("odds", F.expr(f"tanks * coalesce({bell}, 1)"))
+        .groupBy("own", "size")
+        .agg(F.expr("max(struct(odds, label)).label AS predicted"), F.expr("max(odds) / sum(odds) AS confidence"))
+        .selectExpr("own.*", "size", "predicted", f"round(confidence, {DECIMALS}) AS confidence")
     )
 
 
@@ -61,23 +74,9 @@ def predicted_groups(tanks: DataFrame) -> DataFrame:
             F.expr("ln(tancagem_m3) AS size"),
         )
     )
-    model = materialize(_fit(training_rows(examples)))
-    scored = examples.withColumn("curves", model.where("depth = 0").select("curves").scalar())
-    for depth in range(1, len(CONTEXT) + 1):
-        finer = model.where(f"depth = {depth}").selectExpr(*CONTEXT[:depth], "curves AS finer")
-        scored = lookup(scored, finer, CONTEXT[:depth])
-        scored = scored.withColumn("curves", F.coalesce("finer", "curves")).drop("finer")
-
-    # Without a size on either side, a group's odds are just its number of tanks.
-    bell = f"pow(1 + pow(size - c.mean, 2) / c.variance / {TAIL_DEGREES}, -{(TAIL_DEGREES + 1) / 2}) / sqrt(c.variance)"
-    odds = f"transform(curves, c -> struct(c.tanks * coalesce({bell}, 1) AS odds, c.label))"
-    return scored.withColumn("options", F.expr(odds)).selectExpr(
-        *TANK_KEY,
-        "label",
-        "held_out",
-        "array_max(options).label AS predicted",
-        f"round(array_max(options).odds / aggregate(options, 0D, (sum, o) -> sum + o.odds), {DECIMALS}) AS confidence",
-    )
+    case = [*CONTEXT, "size"]
+    verdicts = materialize(_verdicts(examples.select(case).distinct(), materialize(_fit(training_rows(examples)))))
+    return lookup(examples, broadcast_if_small(verdicts), case, nulls_match=True).drop(*case)
 
 
 def product_group_model(spark: SparkSession, folder: str) -> DataFrame:

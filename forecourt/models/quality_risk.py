@@ -14,7 +14,7 @@ from forecourt.plans.registries import Registries
 from forecourt.storage.scratch import materialize
 from forecourt.vocabulary import UNBRANDED
 
-# Sizes are capped, in the feature only, so that a mistyped figure cannot steer the fit.
+# Sizes enter as logarithms, so that a mistyped figure cannot steer the fit.
 FEATURES = {
     "unbranded": f"brand IN ({quote_all(UNBRANDED)})",
     "no_supplier": f"vinculacao_distribuidor_norm IN ({quote_all(UNBRANDED)})",
@@ -22,8 +22,8 @@ FEATURES = {
     "licence_year": "year(data_publicacao)",
     "brand_year": "year(data_vinculacao)",
     "range": "ln(products)",
-    "capacity": "ln(IF(capacity_m3 > 2000, 2000, capacity_m3))",
-    "pumps": "ln(IF(nozzles > 200, 200, nozzles))",
+    "capacity": "ln(capacity_m3)",
+    "pumps": "ln(nozzles)",
 }
 REGULARIZATION = 0.01
 

@@ -1,7 +1,8 @@
 """A station's capacity for a product, where the sheet gives no usable figure.
 
 Capacity grows with the nozzles for the product and with the size of the station, so the model is a linear
-regression between logarithms. It is solved by normal equations, in one pass over the rows.
+regression between logarithms. It is solved by normal equations, a few times over, each time with less weight for
+the rows that it missed by far. So a mistyped figure cannot steer it, and no value has to be cut off.
 """
 
 from pyspark.ml.feature import FeatureHasher
@@ -15,8 +16,6 @@ from forecourt.operators.lookup import lookup
 from forecourt.plans.registries import Registries
 from forecourt.storage.scratch import materialize
 
-# More nozzles than this for one product is a typing error and counts as missing.
-MAX_NOZZLES = 200
 FEATURES = {
     "nozzles": "coalesce(log_nozzles, 0D)",
     "station_nozzles": "coalesce(station_log_nozzles, 0D)",
@@ -28,15 +27,11 @@ FEATURES = {
 # Hashing the features fixes the model's size, however many product names there are.
 HASHED_FEATURES = 512
 REGULARIZATION = 1e-4
+REWEIGHTINGS = 2
 
 
 def _examples(products: DataFrame) -> DataFrame:
-    rows = products.withColumns(
-        {
-            "log_nozzles": F.expr(f"ln(IF(qtde_bico BETWEEN 1 AND {MAX_NOZZLES}, qtde_bico, NULL))"),
-            "held_out": held_out("codigo_isimp"),
-        }
-    )
+    rows = products.withColumns({"log_nozzles": F.ln("qtde_bico"), "held_out": held_out("codigo_isimp")})
     stations = rows.groupBy("codigo_isimp").agg(
         F.avg("log_nozzles").alias("station_log_nozzles"), F.count("*").alias("station_rows")
     )
@@ -60,8 +55,12 @@ def estimated_capacities(products: DataFrame) -> DataFrame:
 
     hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(FEATURES), outputCol="features")
     examples = hasher.transform(examples).withColumn("log_label", F.ln("label"))
-    regression = LinearRegression(labelCol="log_label", regParam=REGULARIZATION, solver="normal")
-    model = regression.fit(training_rows(examples))
+    regression = LinearRegression(labelCol="log_label", regParam=REGULARIZATION, solver="normal", weightCol="weight")
+    training = materialize(training_rows(examples).select("features", "log_label"))
+    model = regression.fit(training.withColumn("weight", F.lit(1.0)))
+    for _ in range(REWEIGHTINGS):
+        weighted = model.transform(training).withColumn("weight", F.expr("1 / (1 + pow(log_label - prediction, 2))"))
+        model = regression.fit(weighted.drop("prediction"))
     predicted = F.least(F.greatest(F.round(F.exp("prediction"), DECIMALS), F.lit(least)), F.lit(most))
     return model.transform(examples).select("linha", "label", "held_out", predicted.alias("predicted_m3"))
 
