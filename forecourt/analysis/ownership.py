@@ -67,6 +67,7 @@ def sharing_networks(tanks: DataFrame) -> DataFrame:
         F.min("cnpj").alias("network_id"),
         F.count("*").alias("network_companies"),
         F.sum("m3").cast("double").alias("network_m3"),
+        spread_by=["cnpj"],
     )
     return networks.join(partner_counts(tenancies, "cnpj", "cod_instalacao"), "cnpj", "left").selectExpr(
         "cnpj", "coalesce(partners, 0) AS partners", "network_id", "network_companies", "network_m3"

@@ -46,7 +46,7 @@ def _with_linked_stations(groups: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def _with_capacity(distributors: DataFrame, stations: DataFrame, companies: DataFrame) -> DataFrame:
-    owned = companies.groupBy("cnpj").agg(total("tancagem_total_m3", where="is_distribuicao").alias("m3"))
+    owned = companies.where("is_distribuicao").groupBy("cnpj").agg(total("tancagem_total_m3").alias("m3"))
     branches = lookup(_active_branches(distributors), owned, ["cnpj"])
     groups = branches.groupBy("distribuidora", "regiao", "brand").agg(total("m3").alias("own_m3"))
     return _with_linked_stations(groups, stations)

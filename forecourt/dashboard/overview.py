@@ -18,12 +18,12 @@ def headline_figures(stations: DataFrame, distributors: DataFrame, companies: Da
         [
             stations.selectExpr("true AS station", "latitude"),
             distributors.select("is_ativa"),
-            companies.select("is_distribuicao", "tancagem_total_m3"),
+            companies.where("is_distribuicao").select("tancagem_total_m3"),
         ]
     ).agg(
         F.count("station").alias("total_postos"),
         F.count_if("is_ativa").alias("dist_ativas"),
-        total("tancagem_total_m3", where="is_distribuicao").alias("capacidade_m3"),
+        total("tancagem_total_m3").alias("capacidade_m3"),
         F.count("latitude").alias("postos_com_coord"),
     )
     return counted.withColumns(

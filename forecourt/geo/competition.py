@@ -14,6 +14,7 @@ from forecourt.operators.lookup import lookup, with_group_totals
 from forecourt.operators.proximity import count_within, nearest, with_chain_component
 from forecourt.plans.registries import Registries
 from forecourt.session import concurrently
+from forecourt.storage.scratch import materialize
 
 NEIGHBOUR_KM = 1.0
 ADJACENT_KM = 0.3
@@ -22,8 +23,11 @@ ADJACENT_KM = 0.3
 def neighbourhoods(stations: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
     """Per located station: the others within `km`, those of other company groups, and the nearest of those."""
     located = positions(stations.withColumn("owner", cnpj_root("cnpj")), "cnpj", "owner").where("located")
-    # Each station is counted twice, among all and within its group; its rivals are the difference.
-    scoped = located.withColumn("scope", F.expr("explode(array('all', owner))"))
+    # A station's rivals are all its neighbours less those of its own group, which only a chain has to count.
+    chains = with_group_totals(located, ["owner"], F.count("*").alias("size"), spread_by=["cnpj"], having="size > 1")
+    own = materialize(chains.drop("size")).withColumn("scope", F.col("owner"))
+    scoped = located.withColumn("scope", F.lit("all")).unionByName(own)
+    others = "max(within) - 1 AS neighbours", "max(within) - IF(count(*) > 1, min(within), 1) AS rivals"
     searches = (
         partial(count_within, scoped, km),
         partial(nearest, located.withColumnRenamed("cnpj", "id"), located.withColumnRenamed("cnpj", "target"), km),
@@ -32,7 +36,7 @@ def neighbourhoods(stations: DataFrame, km: float = NEIGHBOUR_KM) -> DataFrame:
     return (
         lookup(scoped, counts, ["scope", "lat", "lon"], "inner")
         .groupBy("cnpj")
-        .agg(F.expr("max(within) - 1 AS neighbours"), F.expr("max(within) - min(within) AS rivals"))
+        .agg(*map(F.expr, others))
         .join(rivals.toDF("cnpj", "nearest_rival", "nearest_km"), "cnpj", "left")
     )
 
@@ -46,6 +50,7 @@ def local_markets(stations: DataFrame, km: float = ADJACENT_KM) -> DataFrame:
         F.min("cnpj").alias("cluster_id"),
         F.count("*").alias("cluster_size"),
         F.countDistinct("brand").alias("cluster_brands"),
+        spread_by=["cnpj"],
     ).select("cnpj", "cluster_id", "cluster_size", "cluster_brands")
 
 

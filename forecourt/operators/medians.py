@@ -5,25 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.lookup import lookup
+from forecourt.operators.lookup import with_group_totals
 
 # Close to the square root of the 360 million values that a coordinate can take.
 BUCKET_WIDTH = 1 << 14
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per group with non-null keys: `members` and the median of each of the integer `columns`.
+def exact_medians(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], width: float = BUCKET_WIDTH, nulls_match: bool = False
+) -> DataFrame:
+    """Per group: `members` and the median of each of the `columns`. Null keys form groups only if `nulls_match`.
 
     Spark's own median keeps every distinct value of a group in one task. Here a first pass over coarse
     buckets finds the two that hold the middle values. Clamping all values to those buckets leaves the
-    median as it is, and leaves the second pass two buckets of distinct values at most.
+    median as it is, and leaves the second pass two buckets of distinct values at most. Their `width`
+    must be a power of two, so that their borders are exact.
     """
     bounds, medians = [], []
     for name in columns:
-        middle = f"percentile_disc(0.5) WITHIN GROUP (ORDER BY floor({name} / {BUCKET_WIDTH}) {{}})"
-        bounds.append(F.expr(f"bigint({middle.format('ASC')}) * {BUCKET_WIDTH} AS _{name}_from"))
-        bounds.append(F.expr(f"bigint({middle.format('DESC')} + 1) * {BUCKET_WIDTH} AS _{name}_to"))
+        middle = f"percentile_disc(0.5) WITHIN GROUP (ORDER BY floor({name} / {width!r}D) {{}})"
+        bounds.append(F.expr(f"bigint({middle.format('ASC')}) * {width!r}D AS _{name}_from"))
+        bounds.append(F.expr(f"bigint({middle.format('DESC')} + 1) * {width!r}D AS _{name}_to"))
         clamped = f"least(greatest({name}, _{name}_from), _{name}_to)"
         medians.append(F.expr(f"median({clamped}) FILTER (WHERE {name} IS NOT NULL) AS {name}"))
-    bracketed = lookup(rows, rows.groupBy(*keys).agg(*bounds), keys, "inner")
+    grouped = rows if nulls_match else rows.dropna(subset=list(keys))
+    bracketed = with_group_totals(grouped, keys, *bounds, spread_by=columns)
     return bracketed.groupBy(*keys).agg(F.count("*").alias("members"), *medians)

@@ -1,68 +1,54 @@
-"""How many others each member meets in its groups, counted exactly without pairing up a large group.
+"""How many others each member meets in its groups, counted exactly without pairing up the members of a group.
 
-Only small groups are expanded into pairs. Members that sit in exactly the same large groups are
-interchangeable there, so they are counted as one class; and the largest group of a class is not expanded
-at all, because its size is known.
+A member goes through its groups from the largest down and counts, in each, those whom it has not met before. In
+its largest group, its home, that is everybody. Members that reach a group by the same groups are of one kind there
+and are counted together. Kinds from the same home have met already, so only kinds from different homes are
+compared. Large groups that many members have in common therefore cost one count, whatever else tells them apart.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.lookup import lookup, with_group_totals
 from forecourt.storage.scratch import materialize
 
-SMALL_GROUP = 32
 
+def _seats(memberships: DataFrame) -> DataFrame:
+    """Each membership of a shared group, with its `depth` in the member's order, its `home` and its `kind`."""
+    size = F.count("*").alias("size")
+    shared = with_group_totals(memberships, ["grp"], size, spread_by=["member"], having="size > 1")
+    order = Window.partitionBy("member").orderBy(F.desc("size"), "grp")
+    # A 128-bit digest of the groups so far names a kind, so that no member's groups are collected.
+    kind = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(seed), "grp")).over(order) for seed in (1, 2)))
+    return shared.withColumns({"depth": F.row_number().over(order), "home": F.first("grp").over(order), "kind": kind})
 
-def _meetings(guests: DataFrame, hosts: DataFrame, member: str) -> DataFrame:
-    """The distinct pairs of a guest and an `other` member that one of the guest's groups has among the hosts."""
-    others = hosts.selectExpr("grp", f"{member} AS other")
-    return guests.select(member, "grp").join(others, "grp").where(f"{member} != other").drop("grp").distinct()
 
+def kind_pairs(seats: DataFrame) -> DataFrame:
+    """Each two kinds in one group that come from different homes: the `near` one has fewer groups behind it."""
+    summed = seats.groupBy("grp", "home", "depth", "kind").agg(F.count("*").alias("members"), F.min("member"))
+    kinds = summed.toDF("grp", "home", "depth", "name", "members", "example")
+    kinds = materialize(kinds.selectExpr("grp", "home", "struct(depth, name, members, example) AS kind"))
+    homes = kinds.selectExpr("grp", "home AS other_home").distinct()
+    visits = lookup(kinds, homes, ["grp"], "inner").where("home < other_home")
+    pairs = lookup(visits, kinds.toDF("grp", "other_home", "other"), ["grp", "other_home"], "inner")
+    return pairs.selectExpr("least(kind, other) AS near", "greatest(kind, other) AS far")
 
-class _LargeGroups:
-    """Who meets whom in the large groups, worked out per class of members with the same such groups."""
 
-    def __init__(self, memberships: DataFrame):
-        # A 128-bit digest of the set of groups names a class, so that no member's groups are collected.
-        digest = "concat_ws(':', bit_xor(xxhash64(1, grp)), bit_xor(xxhash64(2, grp))) AS class"
-        self._class_of = materialize(memberships.groupBy("member").agg(F.expr(digest)))
-        classed = lookup(memberships, self._class_of, ["member"], "inner")
-        self._seats = materialize(classed.groupBy("class", "grp", "size").count())
-        # A class is at home in its largest group. Only in its other groups is it paired with other classes.
-        self._classes = self._seats.groupBy("class").agg(
-            F.max(F.struct("size", "grp")).alias("home"), F.max("count").alias("members")
-        )
-        away = lookup(self._seats, self._classes, ["class"], "inner").where("grp != home.grp")
-        self._met_only_away = materialize(self._not_met_at_home(_meetings(away, self._seats, "class")))
+def _strangers(pairs: DataFrame, seats: DataFrame) -> DataFrame:
+    """The pairs of kinds that have no earlier group in common."""
+    earlier = pairs.where("near.depth > 1").selectExpr(
+        "near", "far", "near.example AS member", "explode(sequence(1, near.depth - 1)) AS depth"
+    )
+    passed = lookup(earlier, seats.select("member", "depth", "grp"), ["member", "depth"], "inner")
+    met = lookup(passed.withColumn("member", F.col("far.example")), seats, ["member", "grp"], "semi")
+    return lookup(pairs, met.select("near", "far"), ["near", "far"], "anti")
 
-    def partners(self) -> DataFrame:
-        """`member` and the number of its `partners` in large groups."""
-        at_home = self._classes.selectExpr("class", "home.size - 1 AS partners")
-        others = self._classes.selectExpr("class AS other", "members AS partners")
-        away = lookup(self._met_only_away, others, ["other"], "inner").drop("other")
-        per_class = at_home.unionByName(away).groupBy("class").agg(F.sum("partners").alias("partners"))
-        return lookup(self._class_of, per_class, ["class"], "inner").drop("class")
 
-    def strangers_among(self, pairs: DataFrame) -> DataFrame:
-        """`member`, once for each of its pairs with an `other` with whom it shares no large group."""
-        classed = lookup(pairs.withColumnRenamed("other", "met"), self._class_of, ["member"])
-        classed = lookup(classed, self._class_of.selectExpr("member AS met", "class AS other"), ["met"])
-        return lookup(self._not_met_at_home(classed), self._met_only_away, ["class", "other"], "anti").select("member")
-
-    def _not_met_at_home(self, pairs: DataFrame) -> DataFrame:
-        """The pairs in which the `other` class has no seat in the home of the `class`."""
-        homed = lookup(pairs, self._classes.selectExpr("class", "home.grp AS grp"), ["class"])
-        return lookup(homed, self._seats.selectExpr("class AS other", "grp"), ["other", "grp"], "anti").drop("grp")
-
-
-def partner_counts(memberships: DataFrame, member: str, group: str, small_group: int = SMALL_GROUP) -> DataFrame:
+def partner_counts(memberships: DataFrame, member: str, group: str) -> DataFrame:
     """`member` and `partners`, for those who share a group with anyone. Memberships must be distinct, not null."""
-    pairs = memberships.selectExpr(f"{member} AS member", f"{group} AS grp")
-    shared = materialize(with_group_totals(pairs, ["grp"], F.count("*").alias("size")).where("size > 1"))
-    small, large = shared.where(f"size <= {small_group}"), shared.where(f"size > {small_group}")
-    met = _meetings(small, small, "member").withColumn("partners", F.lit(1))
-    if not large.isEmpty():
-        large_groups = _LargeGroups(large)
-        met = large_groups.strangers_among(met).withColumn("partners", F.lit(1)).unionByName(large_groups.partners())
-    return met.groupBy(F.col("member").alias(member)).agg(F.sum("partners").alias("partners"))
+    seats = materialize(_seats(memberships.selectExpr(f"{member} AS member", f"{group} AS grp")))
+    strangers = _strangers(materialize(kind_pairs(seats)), seats)
+    credits = strangers.selectExpr("stack(2, near.name, far.members, far.name, near.members) AS (kind, new)")
+    counted = lookup(seats, credits.groupBy("kind").agg(F.sum("new").alias("new")), ["kind"])
+    partners = F.expr("sum(IF(depth = 1, size - 1, new)) AS partners")
+    return counted.groupBy(F.col("member").alias(member)).agg(partners)

@@ -13,14 +13,15 @@ from forecourt.operators.best_row import commonest, newest_per_key, newest_row
 from forecourt.operators.components import connected_components
 from forecourt.operators.edit_distance import close_texts
 from forecourt.operators.kmeans import settled_centres
-from forecourt.operators.lookup import lookup, with_group_totals
+from forecourt.operators.lookup import lookup, salted_lookup, with_group_totals
 from forecourt.operators.medians import BUCKET_WIDTH, exact_medians
-from forecourt.operators.partners import partner_counts
+from forecourt.operators.partners import kind_pairs, partner_counts
 from forecourt.operators.ranking import numbered
 from forecourt.operators.sampling import stratified_sample
 from forecourt.operators.spreading import spread
 from tests import brute_force
 from tests.brute_force import frame
+from tests.comparing import assert_same_rows
 
 
 def test_newest_row_breaks_ties_by_the_smallest_row_with_nulls_last(spark):
@@ -117,18 +118,43 @@ def test_components_of_a_long_chain_a_star_and_a_tangle(spark, monkeypatch, broa
     assert all(dict(found)[component] == component for _, component in found)
 
 
-@pytest.mark.parametrize("small_group", [1, 4, 1000])
-def test_partner_counts_with_overlapping_large_groups(spark, small_group):
+def overlapping_groups() -> dict[str, set]:
     chance = random.Random(3)
     groups = {"hot": set(range(100)), "warm": set(range(60, 130)), "twin": set(range(60, 130)), "alone": {999}}
-    groups |= {f"g{at}": set(chance.sample(range(200), chance.randint(1, 7))) for at in range(80)}
-    met = defaultdict(set)
+    return groups | {f"g{at}": set(chance.sample(range(200), chance.randint(1, 7))) for at in range(80)}
+
+
+def crossed_groups(side: int = 33) -> dict[str, set]:
+    """Two large groups with nearly the same members, crossed by the rows and columns of a grid."""
+    groups = {"large": set(range(side * side - 1)), "other large": set(range(2, side * side))}
+    groups |= {f"row {at}": set(range(at * side, (at + 1) * side)) for at in range(side)}
+    return groups | {f"column {at}": set(range(at, side * side, side)) for at in range(side)}
+
+
+@pytest.mark.parametrize("groups", [overlapping_groups(), crossed_groups()], ids=["overlapping", "crossed"])
+def test_partner_counts_do_not_pair_up_large_groups(spark, monkeypatch, groups):
+    met, compared = defaultdict(set), []
     for members in groups.values():
         for member in members:
             met[str(member)] |= members - {member}
+
+    def counting(seats):
+        compared.append(kind_pairs(seats))
+        return compared[-1]
+
+    monkeypatch.setattr("forecourt.operators.partners.kind_pairs", counting)
     rows = frame(spark, [(str(m), name) for name, members in groups.items() for m in members], "m string, g string")
-    counts = partner_counts(rows, "m", "g", small_group).collect()
+    counts = partner_counts(rows, "m", "g").collect()
     assert sorted(map(tuple, counts)) == sorted((member, len(others)) for member, others in met.items() if others)
+    assert compared[0].count() < sum(map(len, groups.values()))
+
+
+def test_salted_joins_give_what_plain_ones_do(spark):
+    rows = spark.range(3000).selectExpr("id", "nullif(least(id % 9, 2), 0) AS key")
+    totals = rows.groupBy("key").count()
+    expected = rows.join(totals.toDF("other", "count"), F.expr("key <=> other")).drop("other").collect()
+    assert_same_rows(salted_lookup(rows, totals, ["key"], ["id"], nulls_match=True).collect(), expected)
+    assert_same_rows(with_group_totals(rows, ["key"], F.count("*"), spread_by=["id"]).collect(), expected)
 
 
 def test_close_texts_misses_nothing(spark):
