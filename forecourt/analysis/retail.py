@@ -6,21 +6,16 @@ from pyspark.sql import functions as F
 from forecourt import schema
 from forecourt.functions.decimals import ratio, total
 from forecourt.functions.text import folded, is_one_of
-from forecourt.operators.best_row import commonest, first_per_key
+from forecourt.operators.best_row import commonest
 from forecourt.operators.lookup import lookup, with_group_totals
 from forecourt.plans import updates
 from forecourt.plans.registries import Registries
+from forecourt.plans.star import code_holders
 from forecourt.sources.catalog import STATION_UPDATES
 from forecourt.storage.scratch import materialize
 from forecourt.vocabulary import NOT_REPORTED, UNBRANDED
 
 
-def code_holders(stations: DataFrame) -> DataFrame:
-    """Supplier and state per station code; of stations that share a code, the smallest company id holds it."""
-    holders = stations.select("codigo_isimp", "cnpj", "vinculacao_distribuidor_norm", "uf")
-    return first_per_key(holders, ["codigo_isimp"], ["cnpj"]).drop("cnpj")
-
-
 def supplier_capacity(product_fact: DataFrame, stations: DataFrame) -> DataFrame:
     """Stations, capacity and nozzles per supplier, state and fuel, with the share of that fuel in the state."""
     market = ("uf", "produto_norm")

@@ -15,10 +15,10 @@ from forecourt.jobs.extract import run_extract
 from forecourt.jobs.load import load_lake, open_warehouse
 from forecourt.jobs.refresh import LAYERS, Refresh
 from forecourt.jobs.transform import transform_lake
-from forecourt.plans.cleaning import SNAPSHOT_DATE_FORMATS
+from forecourt.plans.intake import DATE_FORMATS_SETTING, MODE_SETTING, VERIFY_IDS_SETTING
 from forecourt.quality.gate import Thresholds
-from forecourt.session import build_session
-from forecourt.sources.raw import MODES, TABLES
+from forecourt.session import build_session, session_settings
+from forecourt.sources.raw import MODES
 from forecourt.storage.database import URL_SETTING, DatabaseSettings
 
 SHOWN_ROWS = 40
@@ -26,8 +26,7 @@ SHOWN_ROWS = 40
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     gate = Thresholds() if args.gate else None
-    date_formats = args.date_format or SNAPSHOT_DATE_FORMATS
-    refresh = Refresh(spark, args.sources, args.lake, args.mode, date_formats, args.strict, gate)
+    refresh = Refresh(spark, args.sources, args.lake, args.strict, gate)
     if args.layer:
         return refresh.run_layer(args.layer)
     refresh.run()
@@ -35,7 +34,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return run_extract(spark, args.sources, args.lake, args.mode, args.date_format or SNAPSHOT_DATE_FORMATS)
+    return run_extract(spark, args.sources, args.lake)
 
 
 def _transform(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -62,14 +61,15 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     function = entry_points().get(args.name)
     if not function:
         raise SettingsError(f"There is no job or report {args.name!r}; 'forecourt list' names them all.")
-    options = {name: value for name, value in {"output": args.output, "mode": args.mode}.items() if value}
+    options = {name: value for name in ("output", "state", "suppliers") if (value := getattr(args, name))}
     for name in options.keys() - inspect.signature(function).parameters.keys():
-        raise SettingsError(f"{args.name} takes no --{name}.")
+        raise SettingsError(f"{args.name} takes no {name}.")
     return function(spark, args.folder, **options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forecourt", description=__doc__)
+    parser.set_defaults(mode=None, date_format=None, verify_ids=False)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name all jobs and reports")
 
@@ -85,9 +85,6 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--layer", choices=LAYERS, help="run this layer only")
     refresh.add_argument("--gate", action="store_true", help="stop before the load if a release check fails")
     extract = command("extract", _extract, "clean the sources into a lake's interim folders", "sources", "lake")
-    for sub in (refresh, extract):
-        sub.add_argument("--mode", choices=MODES, default=TABLES, help="raw Parquet tables, or landed files")
-        sub.add_argument("--date-format", action="append", help="pattern of snapshot days; repeat to try several")
     command("transform", _transform, "build dimensions and facts from a lake's interim folders", "lake")
     load = command("load", _load, "load the warehouse from a lake's processed folders", "lake")
     for sub in (refresh, load):
@@ -96,10 +93,25 @@ def _parser() -> argparse.ArgumentParser:
     command("sql", _sql, "query a lake's warehouse tables by name", "lake", "query")
     run = command("run", _run, "run one job or report on a folder of sources or on a lake", "name", "folder")
     run.add_argument("--output", help="where a job keeps its tables")
-    run.add_argument("--mode", choices=MODES, help="raw Parquet tables, or landed files")
+    run.add_argument("--state", help="the state that a map shows")
+    run.add_argument("--supplier", dest="suppliers", action="append", help="a supplier that a map shows; repeatable")
+    for sub in (refresh, extract, run):
+        sub.add_argument("--mode", choices=MODES, help="raw Parquet tables or landed files; by default, what is there")
+        sub.add_argument("--date-format", action="append", help="pattern of snapshot days; repeat to try several")
+        sub.add_argument("--verify-ids", action="store_true", help="take ids with wrong check digits as invalid")
     return parser
 
 
+def _source_settings(args: argparse.Namespace) -> dict[str, str]:
+    """As settings of the session, the options on how to read sources reach every job and report."""
+    given = {
+        MODE_SETTING: args.mode,
+        DATE_FORMATS_SETTING: ";".join(args.date_format or ()),
+        VERIFY_IDS_SETTING: "true" if args.verify_ids else None,
+    }
+    return {name: value for name, value in given.items() if value}
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
@@ -110,8 +122,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        result = args.action(build_session(), args)
+        with session_settings(spark, _source_settings(args)):
+            result = args.action(spark, args)
     except ForecourtError as error:
         print(f"forecourt: {error}", file=sys.stderr)
         return 1

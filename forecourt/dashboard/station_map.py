@@ -84,7 +84,7 @@ def map_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def map_points_filtered(
-    spark: SparkSession, folder: str, state: str | None = "SP", suppliers: Collection[str] = ("VELTRÔNIA", "QUARAVEL")
+    spark: SparkSession, folder: str, state: str | None = None, suppliers: Collection[str] = ()
 ) -> DataFrame:
     """The map points of one state and some suppliers; no state is the country, no suppliers is all of them."""
     return labelled_points(Registries(spark, folder)[schema.DIM_STATIONS], state, suppliers)

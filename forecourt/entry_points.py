@@ -12,7 +12,8 @@ PACKAGES = ("sources", "jobs", "dashboard", "quality", "analysis", "geo", "model
 
 def _takes_session_and_folder(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
-    return [each.name for each in parameters if each.default is each.empty] == ["spark", "folder"]
+    needed = [each.name for each in parameters if each.default is each.empty and each.kind is not each.VAR_KEYWORD]
+    return needed == ["spark", "folder"]
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:

@@ -39,6 +39,13 @@ def has_valid_check_digits(cnpj: str) -> str:
     return f"coalesce({matches(_FIRST_CHECK_WEIGHTS)} AND {matches(_SECOND_CHECK_WEIGHTS)}, false)"
 
 
+@ColumnFunction
+def verified_cnpj(text: str) -> str:
+    """The clean company id if its check digits are right, else null."""
+    # The lambda names the clean id, which the check would otherwise compute anew for each of its digits.
+    return f"transform(array({clean_cnpj.sql(text)}), id -> IF({has_valid_check_digits.sql('id')}, id, NULL))[0]"
+
+
 @ColumnFunction
 def is_scientific(text: str) -> str:
     """Whether a spreadsheet turned the id into something like 4.35e+13, losing its last digits."""

@@ -1,6 +1,6 @@
 """The extract layer: clean each source and store it as an entity in the lake.
 
-`mode` is 'tables' for raw Parquet tables or 'files' for a landing folder of CSV files.
+`options` are those of an Intake: the source `mode`, the `date_formats` of snapshots, and `verify_ids`.
 """
 
 from collections.abc import Sequence
@@ -10,13 +10,16 @@ from operator import call
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schema
+from forecourt.jobs.history import store_history
 from forecourt.jobs.tally import Tally, log, report
 from forecourt.operators.spreading import spread
 from forecourt.plans import cleaning
 from forecourt.plans.cleaning import Extraction
+from forecourt.plans.intake import Intake
+from forecourt.schema import Table
 from forecourt.session import concurrently
 from forecourt.sources.catalog import POPULATION_SHEET
-from forecourt.sources.raw import TABLES, read_source
+from forecourt.storage import files
 from forecourt.storage.lake import Lake, row_counts
 from forecourt.vocabulary import STATE_CODES
 
@@ -34,13 +37,15 @@ def store_entity(lake: Lake, extraction: Extraction, raw: DataFrame) -> DataFram
     if not extraction.key:
         # Nothing shuffles such an entity, so a single file would be cleaned and written by a single task.
         raw = spread(raw)
-    screened = Tally(extraction.screen(raw), extraction.drop_counts())
+    valid_ids = f"coalesce(sum(IF({extraction.faults['cnpj']}, 0, copies)), 0)"
+    screened = Tally(extraction.screen(raw), extraction.drop_counts() | {"valid_ids": valid_ids})
     entity = extraction.deduplicate(extraction.valid(screened.rows))
     kept = Tally(entity, {"final_rows": "count(*)", **_FIGURES.get(extraction.table, {})})
     stored = lake.write(extraction.table, kept.rows)
 
     before, after = screened.figures(), kept.figures()
     valid_rows = before["raw_rows"] - sum(before[f"bad_{check}"] for check in extraction.checks)
+    lake.write_figures(extraction.table, before)
     report(extraction.table.entity, {**before, "repeats": valid_rows - after["final_rows"], **after})
     return stored
 
@@ -56,60 +61,57 @@ def store_population(lake: Lake, sheet: DataFrame) -> DataFrame:
     return stored
 
 
-def _extract(spark: SparkSession, folder: str, output: str | None, mode: str, extraction: Extraction) -> DataFrame:
-    return store_entity(Lake.at(spark, output), extraction, read_source(spark, folder, extraction.source, mode))
+def extract_into(lake: Lake, intake: Intake, tables: Sequence[Table], with_history: bool = False) -> Lake:
+    """Replace the given entities. Every source is opened first, so a missing one fails before any is overwritten.
 
+    With the tanks, their history is rebuilt if it is asked for or the lake has one, so it is never the older.
+    """
+    jobs = []
+    # The tanks are by far the largest, so they start first.
+    for table in sorted(tables, key=lambda table: table is not schema.TANKS):
+        if extraction := intake.extractions.get(table):
+            jobs.append(partial(store_entity, lake, extraction, intake.raw(extraction.source)))
+        else:
+            jobs.append(partial(store_population, lake, intake.raw(POPULATION_SHEET)))
+    if schema.TANKS in tables and (with_history or files.exists(lake.spark, lake.path(schema.TANK_HISTORY.folder))):
+        jobs.insert(0, partial(store_history, lake, intake))
+    concurrently(lake.spark, call, jobs)
+    return lake
+
+
+def lake_with(spark: SparkSession, folder: str, output: str | None, *tables: Table, **options) -> Lake:
+    """The lake at `output`, or a new one, after these entities were extracted into it from `folder`."""
+    return extract_into(Lake.at(spark, output), Intake(spark, folder, **options), tables)
 
-def extract_stations(spark: SparkSession, folder: str, output: str | None = None, mode: str = TABLES) -> DataFrame:
+
+def extract_stations(spark: SparkSession, folder: str, output: str | None = None, **options) -> DataFrame:
     """Store the newest valid record of each company id in the station registry."""
-    return _extract(spark, folder, output, mode, cleaning.STATIONS)
+    return lake_with(spark, folder, output, schema.STATIONS, **options).read(schema.STATIONS)
 
 
-def extract_distributors(spark: SparkSession, folder: str, output: str | None = None, mode: str = TABLES) -> DataFrame:
+def extract_distributors(spark: SparkSession, folder: str, output: str | None = None, **options) -> DataFrame:
     """Store every distinct valid status record of the distributor registry."""
-    return _extract(spark, folder, output, mode, cleaning.DISTRIBUTORS)
+    return lake_with(spark, folder, output, schema.DISTRIBUTORS, **options).read(schema.DISTRIBUTORS)
 
 
-def extract_tanks(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    mode: str = TABLES,
-    date_formats: Sequence[str] = cleaning.SNAPSHOT_DATE_FORMATS,
-) -> DataFrame:
-    """Store the latest record of each physical tank. `date_formats` are tried in order on the snapshot day."""
-    return _extract(spark, folder, output, mode, cleaning.tank_extraction(date_formats))
+def extract_tanks(spark: SparkSession, folder: str, output: str | None = None, **options) -> DataFrame:
+    """Store the latest record of each physical tank."""
+    return lake_with(spark, folder, output, schema.TANKS, **options).read(schema.TANKS)
 
 
-def extract_station_products(
-    spark: SparkSession, folder: str, output: str | None = None, mode: str = TABLES
-) -> DataFrame:
+def extract_station_products(spark: SparkSession, folder: str, output: str | None = None, **options) -> DataFrame:
     """Store the product sheet with typed capacities, nozzles and coordinates."""
-    return _extract(spark, folder, output, mode, cleaning.PRODUCTS)
+    return lake_with(spark, folder, output, schema.PRODUCTS, **options).read(schema.PRODUCTS)
 
 
-def extract_population(spark: SparkSession, folder: str, output: str | None = None, mode: str = TABLES) -> DataFrame:
+def extract_population(spark: SparkSession, folder: str, output: str | None = None, **options) -> DataFrame:
     """Store the inhabitants of each state found in the population sheet."""
-    return store_population(Lake.at(spark, output), read_source(spark, folder, POPULATION_SHEET, mode))
-
+    return lake_with(spark, folder, output, schema.POPULATION, **options).read(schema.POPULATION)
 
-def run_extract(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    mode: str = TABLES,
-    date_formats: Sequence[str] = cleaning.SNAPSHOT_DATE_FORMATS,
-) -> DataFrame:
-    """Store all five entities and return the row count of each.
 
-    Every source is opened first, so a missing one fails the run before anything is overwritten.
-    """
-    lake = Lake.at(spark, output)
-    extractions = (cleaning.tank_extraction(date_formats), cleaning.PRODUCTS, cleaning.STATIONS, cleaning.DISTRIBUTORS)
-    jobs = [partial(store_entity, lake, each, read_source(spark, folder, each.source, mode)) for each in extractions]
-    jobs.append(partial(store_population, lake, read_source(spark, folder, POPULATION_SHEET, mode)))
-    concurrently(spark, call, jobs)
-    return extracted_counts(lake)
+def run_extract(spark: SparkSession, folder: str, output: str | None = None, **options) -> DataFrame:
+    """Store all five entities and return the row count of each."""
+    return extracted_counts(lake_with(spark, folder, output, *schema.EXTRACTED, **options))
 
 
 def extracted_counts(lake: Lake) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schema
+from forecourt.functions.parsing import ISO
 from forecourt.plans import history
 from forecourt.plans.history import MONTH
+from forecourt.plans.intake import Intake
 from forecourt.sources.catalog import TANK_SNAPSHOTS
-from forecourt.sources.raw import TABLES, read_source
 from forecourt.storage import files
 from forecourt.storage.lake import Lake
 from forecourt.storage.scratch import materialize
@@ -22,14 +23,26 @@ def _write(rows: DataFrame, path: str, replaced: str) -> None:
     writer.mode("overwrite").option("partitionOverwriteMode", replaced).parquet(path)
 
 
-def store_history(lake: Lake, raw: DataFrame, months: Collection[date] | None = None) -> DataFrame:
+def history_of_months(intake: Intake, months: Collection[date]) -> DataFrame:
+    """The history rows of the months that start on the given days.
+
+    If days are only written as ISO dates, their text gives the month away and the scan can skip the others.
+    The name of a row's file could not serve for that, because rows come late.
+    """
+    tanks = intake.extractions[schema.TANKS]
+    prefixes = " OR ".join(["false", *(f"startswith(data_ref, '{month.isoformat()[:8]}')" for month in months)])
+    raw = intake.raw(TANK_SNAPSHOTS, prefixes if tanks.date_formats == (ISO,) else "true")
+    return history.tank_history(raw, tanks).where(F.col(MONTH).isin(list(months)))
+
+
+def store_history(lake: Lake, intake: Intake, months: Collection[date] | None = None) -> DataFrame:
     """Replace the whole history, or only the chosen `months`, each given by any of its days."""
     path = lake.path(schema.TANK_HISTORY.folder)
     if months is None:
-        _write(history.tank_history(raw), path, "static")
+        _write(history.tank_history(intake.raw(TANK_SNAPSHOTS), intake.extractions[schema.TANKS]), path, "static")
     else:
         chosen = {day.replace(day=1) for day in months}
-        rows = materialize(history.tank_history(raw).where(F.col(MONTH).isin(list(chosen))))
+        rows = materialize(history_of_months(intake, chosen))
         _write(rows, path, "dynamic" if files.exists(lake.spark, path) else "static")
         # A dynamic overwrite leaves alone the months for which it has no rows.
         for month in chosen - {month for (month,) in rows.select(MONTH).distinct().collect()}:
@@ -38,11 +51,7 @@ def store_history(lake: Lake, raw: DataFrame, months: Collection[date] | None =
 
 
 def tank_history(
-    spark: SparkSession,
-    folder: str,
-    output: str | None = None,
-    mode: str = TABLES,
-    months: Collection[date] | None = None,
+    spark: SparkSession, folder: str, output: str | None = None, months: Collection[date] | None = None, **options
 ) -> DataFrame:
     """Store one fact row per tank and month in which it was listed; `months` limits a rebuild to those."""
-    return store_history(Lake.at(spark, output), read_source(spark, folder, TANK_SNAPSHOTS, mode), months)
+    return store_history(Lake.at(spark, output), Intake(spark, folder, **options), months)

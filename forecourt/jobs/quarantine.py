@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt import schema
 from forecourt.operators.stacking import stack_labelled
-from forecourt.plans import cleaning
 from forecourt.plans.cleaning import Extraction
+from forecourt.plans.intake import Intake
 from forecourt.session import concurrently
-from forecourt.sources.raw import TABLES, read_source
 from forecourt.storage.lake import Lake
 
 
@@ -15,15 +15,15 @@ def invalid_rows(extraction: Extraction, raw: DataFrame) -> DataFrame:
     return extraction.with_reason(extraction.prepare(raw)).where("reason IS NOT NULL").select(*raw.columns, "reason")
 
 
-def rejected_rows(spark: SparkSession, folder: str, output: str | None = None, mode: str = TABLES) -> DataFrame:
+def rejected_rows(spark: SparkSession, folder: str, output: str | None = None, **options) -> DataFrame:
     """Store one quarantine table per registry and list their rows by entity, reason and identifying fields."""
-    lake = Lake.at(spark, output)
-    raw = {each: read_source(spark, folder, each.source, mode) for each in cleaning.EXTRACTIONS}
+    lake, intake = Lake.at(spark, output), Intake(spark, folder, **options)
+    raw = {each: intake.raw(each.source) for each in intake.extractions.values()}
 
     def quarantine(extraction: Extraction) -> tuple[str, DataFrame]:
         entity = extraction.table.entity
         stored = lake.write_folder(f"quarantine/{entity}", invalid_rows(extraction, raw[extraction]))
-        is_tanks = extraction is cleaning.TANKS
+        is_tanks = extraction.table is schema.TANKS
         code, date = ("cod_instalacao", "data_ref") if is_tanks else ("codigo_isimp", "data_publicacao")
         listed = ("reason", f"{code} AS raw_code", f"{date} AS raw_date", "cnpj AS raw_cnpj", "uf AS raw_uf")
         return entity, stored.selectExpr(*listed)

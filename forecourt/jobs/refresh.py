@@ -1,94 +1,92 @@
 """The whole way from sources to warehouse as one run that can be stopped and continued."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schema
 from forecourt.errors import SettingsError
-from forecourt.jobs.extract import extracted_counts, run_extract
-from forecourt.jobs.load import load_lake, loaded_rows
+from forecourt.functions.decimals import total
+from forecourt.jobs.extract import extract_into, extracted_counts
+from forecourt.jobs.load import load_counts, load_lake, loaded_tables
 from forecourt.jobs.tally import log
 from forecourt.jobs.transform import transform_lake, transformed_counts
 from forecourt.operators.stacking import stack_labelled
-from forecourt.plans.cleaning import SNAPSHOT_DATE_FORMATS
-from forecourt.quality.gate import Thresholds, release_checks, require_release
-from forecourt.sources.catalog import REGISTRIES
-from forecourt.sources.raw import TABLES, read_source
+from forecourt.plans.intake import Intake
+from forecourt.quality.gate import Thresholds, quality_gate, require_release
+from forecourt.sources.raw import FILES
 from forecourt.storage.lake import Lake, row_counts
 from forecourt.storage.versioned import Journal
 
 LAYERS = ("extract", "transform", "load")
 
+# What is summed to show that the figures of each stored table are the expected ones.
+CONTROL_FIGURES = {**schema.MAIN_FIGURES, schema.DIM_STATIONS: "latitude", schema.DIM_DISTRIBUTORS: "int(is_ativa)"}
+
 
-@dataclass(frozen=True)
 class Refresh:
-    """A refresh of the lake at `output` from the sources in `folder`.
+    """A refresh of the lake at `output` from the sources in `folder`, read with the `options` of an Intake.
 
-    A layer is noted as finished only after all of its tables are written. A run that finds unfinished work
-    on the same sources continues it; otherwise it starts anew. With `gate`, data below those thresholds
-    stops the run before the load.
+    A layer is noted as finished only after all of its tables are written. A run continues unfinished work only
+    if that was done on the very same files with the same options; otherwise it starts anew. With `gate`, stored
+    data below those thresholds stops the run before the load. The lake also gets the monthly tank history,
+    unless `with_history` is false and it has none.
     """
 
-    spark: SparkSession
-    folder: str
-    output: str
-    mode: str = TABLES
-    date_formats: Sequence[str] = SNAPSHOT_DATE_FORMATS
-    strict: bool = False
-    gate: Thresholds | None = None
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        output: str,
+        strict: bool = False,
+        gate: Thresholds | None = None,
+        with_history: bool = True,
+        **options,
+    ):
+        self._spark, self._lake, self._intake = spark, Lake(spark, output), Intake(spark, folder, **options)
+        self._strict, self._gate, self._with_history = strict, gate, with_history
 
     def run(self, until: str = LAYERS[-1]) -> None:
         """Run the layers that are still due, up to and including `until`."""
-        finished = self._finished()
-        start = finished if finished < len(LAYERS) else 0
-        for layer in LAYERS[start : _position(until) + 1]:
-            self.run_layer(layer)
+        sources = self._intake.digest()
+        for layer in LAYERS[self._finished(sources) % len(LAYERS) : _position(until) + 1]:
+            self._run(layer, sources)
 
     def run_layer(self, layer: str) -> DataFrame:
         """Run one layer and return its row counts. It and the later ones count as unfinished from its start."""
-        position = _position(layer)
-        finished_before = min(self._finished(), position)
-        self._note(finished_before)
-        log.info("Starting the %s layer of %s.", layer, self.output)
+        return self._run(layer, self._intake.digest())
+
+    def stored_counts(self) -> DataFrame:
+        """layer, entity and row_count of everything that the three layers have stored."""
+        loaded = row_counts({table.name: rows for table, rows in loaded_tables(self._lake).items()}, "entity")
+        counts = extracted_counts(self._lake), transformed_counts(self._lake), loaded
+        return stack_labelled(dict(zip(LAYERS, counts)), "layer")
+
+    def _run(self, layer: str, sources: str) -> DataFrame:
+        position, root = _position(layer), self._lake.root
+        finished_before = min(self._finished(sources), position)
+        self._note(sources, finished_before)
+        log.info("Starting the %s layer of %s.", layer, root)
         if layer == "extract":
-            counts = run_extract(self.spark, self.folder, self.output, self.mode, self.date_formats)
+            extract_into(self._lake, self._intake, schema.EXTRACTED, self._with_history)
+            counts = extracted_counts(self._lake)
         elif layer == "transform":
-            counts = transform_lake(self.spark, self.output)
+            counts = transform_lake(self._spark, root)
         else:
-            self._pass_gate()
-            counts = load_lake(self.spark, self.output, self.strict)
+            if self._gate:
+                require_release(quality_gate(self._spark, root, self._gate))
+            counts = load_lake(self._spark, root, self._strict)
         if finished_before == position:
-            self._note(position + 1)
+            self._note(sources, position + 1)
         return counts
 
-    def stored_counts(self) -> DataFrame:
-        """layer, entity and row_count of everything that the three layers have stored."""
-        lake = Lake(self.spark, self.output)
-        loaded = row_counts({table.name: loaded_rows(lake, table) for table in schema.WAREHOUSE}, "entity")
-        return stack_labelled(dict(zip(LAYERS, (extracted_counts(lake), transformed_counts(lake), loaded))), "layer")
-
-    def _pass_gate(self) -> None:
-        if self.gate:
-            lake = Lake(self.spark, self.output)
-            raw = {source: read_source(self.spark, self.folder, source, self.mode) for source in REGISTRIES}
-            stations, population = lake.read(schema.DIM_STATIONS), lake.read(schema.POPULATION)
-            require_release(release_checks(raw, stations, population, self.gate))
-
-    @property
-    def _sources(self) -> dict[str, object]:
-        return {"folder": self.folder, "mode": self.mode, "date_formats": list(self.date_formats)}
-
     def _journal(self) -> Journal:
-        return Journal(self.spark, f"{self.output}/_progress")
+        return Journal(self._spark, self._lake.path("_progress"))
 
-    def _finished(self) -> int:
+    def _finished(self, sources: str) -> int:
         progress = self._journal().latest
-        return len(progress["finished"]) if progress.get("sources") == self._sources else 0
+        return len(progress["finished"]) if progress.get("sources") == sources else 0
 
-    def _note(self, finished: int) -> None:
-        self._journal().append({"sources": self._sources, "finished": LAYERS[:finished]})
+    def _note(self, sources: str, finished: int) -> None:
+        self._journal().append({"sources": sources, "finished": LAYERS[:finished]})
 
 
 def _position(layer: str) -> int:
@@ -97,13 +95,24 @@ def _position(layer: str) -> int:
     return LAYERS.index(layer)
 
 
-def full_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def full_refresh(spark: SparkSession, folder: str, output: str | None = None, **options) -> DataFrame:
     """Refresh everything in two sittings, stopping after the extract layer, and count what is stored.
 
     The second sitting knows of the first only through the lake, as it would after a crash.
     """
     root = Lake.at(spark, output).root
-    Refresh(spark, folder, root).run(until="extract")
-    resumed = Refresh(spark, folder, root)
+    Refresh(spark, folder, root, **options).run(until="extract")
+    resumed = Refresh(spark, folder, root, **options)
     resumed.run()
     return resumed.stored_counts()
+
+
+def landing_to_warehouse(spark: SparkSession, folder: str, output: str | None = None, **options) -> DataFrame:
+    """Replace the warehouse from the files now in a landing folder; count and sum what each table took."""
+    lake = Lake.at(spark, output)
+    Refresh(spark, folder, lake.root, **{"mode": FILES, **options}).run()
+    sums = {
+        table.name: rows.agg(total(CONTROL_FIGURES[table]).cast("double").alias("control_total"))
+        for table, rows in loaded_tables(lake).items()
+    }
+    return load_counts(lake).join(stack_labelled(sums, "table_name"), "table_name")

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from forecourt import schema
 from forecourt.jobs.tally import log
+from forecourt.operators.best_row import merged_by_key
 from forecourt.operators.lookup import broadcast_if_small, lookup
 from forecourt.plans import cleaning, star
+from forecourt.plans.cleaning import Extraction
+from forecourt.plans.intake import Intake
 from forecourt.session import concurrently
 from forecourt.sources.catalog import TANK_SNAPSHOTS
-from forecourt.sources.raw import TABLES, read_source
 from forecourt.storage.scratch import materialize
 from forecourt.storage.versioned import VersionedStore
 
@@ -20,7 +22,7 @@ RECORDS = "records"
 MERGED_FILES = "merged_files"
 
 
-def merge_snapshots(store: VersionedStore, raw: DataFrame) -> bool:
+def merge_snapshots(store: VersionedStore, raw: DataFrame, tanks: Extraction = cleaning.TANKS) -> bool:
     """Merge the rows of all files that were not merged before; False if there are none.
 
     The tank facts, their aggregate and the list of merged files change in one commit.
@@ -33,9 +35,9 @@ def merge_snapshots(store: VersionedStore, raw: DataFrame) -> bool:
         return False
 
     unseen = lookup(raw, broadcast_if_small(new_files, file_count), ["arquivo"], "semi")
-    offered = cleaning.TANKS.valid(cleaning.TANKS.screen(unseen), "arquivo")
-    candidates = draft.read(RECORDS, like=offered).unionByName(offered)
-    records = draft.replace(RECORDS, cleaning.TANKS.deduplicate(candidates))
+    offered = tanks.valid(tanks.screen(unseen), "arquivo")
+    merged = merged_by_key(draft.read(RECORDS, like=offered), offered, tanks.key, tanks.deduplicate)
+    records = draft.replace(RECORDS, merged)
     derived = {
         schema.TANK_FACT.name: schema.TANK_FACT.conform(star.classified_tanks(records), "arquivo"),
         schema.TANK_AGG.name: schema.TANK_AGG.conform(star.company_capacity(records)),
@@ -55,24 +57,24 @@ def yearly_deliveries(raw: DataFrame) -> dict[str, DataFrame]:
     return {name: raw.where(file.startswith(f"{name}/") if name else year == "") for name in names}
 
 
-def merge_deliveries(store: VersionedStore, deliveries: Iterable[tuple[str, DataFrame]]) -> None:
+def merge_deliveries(store: VersionedStore, deliveries: Iterable[tuple[str, DataFrame]], tanks: Extraction) -> None:
     """Merge named deliveries one after the other."""
     for name, rows in deliveries:
-        log.info("Delivery %r: %s.", name, "merged" if merge_snapshots(store, rows) else "merged before, skipped")
+        outcome = "merged" if merge_snapshots(store, rows, tanks) else "merged before, skipped"
+        log.info("Delivery %r: %s.", name, outcome)
 
 
-def tank_incremental_merge(
-    spark: SparkSession, folder: str, output: str | None = None, mode: str = TABLES
-) -> DataFrame:
+def tank_incremental_merge(spark: SparkSession, folder: str, output: str | None = None, **options) -> DataFrame:
     """Merge the snapshots year by year and return the stored tanks, each with the file of its record.
 
     The job ends after the first year; a second one opens the store afresh and is offered all years.
     """
-    raw = read_source(spark, folder, TANK_SNAPSHOTS, mode)
+    intake = Intake(spark, folder, **options)
+    raw, tanks = intake.raw(TANK_SNAPSHOTS), intake.extractions[schema.TANKS]
     deliveries = list(yearly_deliveries(raw).items()) or [("", raw)]
     first_run = VersionedStore.at(spark, output)
-    merge_deliveries(first_run, deliveries[:1])
+    merge_deliveries(first_run, deliveries[:1], tanks)
 
     restarted = VersionedStore(spark, first_run.root)
-    merge_deliveries(restarted, deliveries)
+    merge_deliveries(restarted, deliveries, tanks)
     return restarted.current.read(schema.TANK_FACT.name)

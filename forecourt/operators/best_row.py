@@ -4,11 +4,14 @@ Spark plans a row_number filter as a group limit on both sides of the shuffle: e
 at most one row per key, so a hot key or a mass of copies never gathers in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.lookup import broadcast_if_small, lookup
+from forecourt.storage.scratch import materialize
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
     """The first `count` rows of each key, ordered as in "size DESC". Null keys are equal, and nulls sort last."""
@@ -27,6 +30,19 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], *dates: str) -> DataFra
     return first_per_key(rows, keys, [*(f"{date} DESC" for date in dates), *others])
 
 
+def merged_by_key(
+    stored: DataFrame, offered: DataFrame, keys: Sequence[str], settle: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Let `settle` choose among the stored and offered rows of the offered keys, and keep the other stored rows.
+
+    If the offer is small, those pass without a shuffle. Null keys are equal.
+    """
+    offered = materialize(offered)
+    contested = broadcast_if_small(materialize(offered.select(*keys).distinct()))
+    rivals, others = (lookup(stored, contested, keys, how, nulls_match=True) for how in ("semi", "anti"))
+    return others.unionByName(settle(rivals.unionByName(offered)))
+
+
 def newest_row(columns: Sequence[str], date: str) -> Column:
     """Aggregate: the row that `newest_per_key` keeps, as a struct, for use beside other aggregates."""
     ranks = [f"-unix_date({date})", *(name for name in columns if name != date)]

@@ -1,14 +1,22 @@
 """From raw registry rows to typed, validated and deduplicated entities."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt import schema
-from forecourt.functions.identifiers import clean_cep, clean_cnpj, padded_cep, region_of, state_code, state_named
+from forecourt.functions.identifiers import (
+    clean_cep,
+    clean_cnpj,
+    padded_cep,
+    region_of,
+    state_code,
+    state_named,
+    verified_cnpj,
+)
 from forecourt.functions.parsing import ISO, coordinate, date_in_formats, day_first_date, number, whole_number
 from forecourt.functions.sql_text import ColumnFunction
 from forecourt.functions.text import folded, trimmed
@@ -22,13 +30,6 @@ SNAPSHOT_DATE_FORMATS = (ISO,)
 # What a snapshot row says about its tank, apart from the day.
 TANK_DETAILS = tuple(name for name in catalog.TANK_SNAPSHOTS.columns if name not in (*TANK_SORT_KEY, "data_ref"))
 
-# The checks that can drop a raw row, each as the condition under which it fails.
-FAULTS = {
-    "date": "data IS NULL",
-    "cnpj": f"{clean_cnpj.sql('cnpj')} IS NULL",
-    "uf": f"uf IS NOT NULL AND {state_code.sql('uf')} IS NULL",
-}
-
 
 def _each(rule: ColumnFunction, *names: str) -> dict[str, str]:
     return {name: rule.sql(name) for name in names}
@@ -74,7 +75,7 @@ _PRODUCT_RULES = {
 }
 
 
-def dated_snapshots(raw: DataFrame, date_formats: Sequence[str] = SNAPSHOT_DATE_FORMATS) -> DataFrame:
+def dated_snapshots(raw: DataFrame, date_formats: Sequence[str]) -> DataFrame:
     """Add `data`, the snapshot day under the first format that reads it."""
     return raw.withColumn("data", date_in_formats("data_ref", date_formats))
 
@@ -119,10 +120,24 @@ class Extraction:
     dated_by: str | None = None
     prepare: Callable[[DataFrame], DataFrame] = _unchanged
     condense: Callable[[DataFrame], DataFrame] = _single_copies
+    date_formats: tuple[str, ...] = ()
+
+    @property
+    def faults(self) -> dict[str, str]:
+        """The checks that can drop a raw row, each as the condition under which it fails."""
+        return {
+            "date": "data IS NULL",
+            "cnpj": f"{self.rules['cnpj']} IS NULL",
+            "uf": f"uf IS NOT NULL AND {self.rules['uf']} IS NULL",
+        }
+
+    def verifying_ids(self) -> "Extraction":
+        """The same extraction, but a company id with wrong check digits is invalid too."""
+        return replace(self, rules={**self.rules, **_each(verified_cnpj, "cnpj")})
 
     def with_reason(self, prepared: DataFrame) -> DataFrame:
         """Add `reason`, the first check that a row fails; null for a valid row."""
-        cases = " ".join(f"WHEN {FAULTS[check]} THEN '{check}'" for check in self.checks)
+        cases = " ".join(f"WHEN {self.faults[check]} THEN '{check}'" for check in self.checks)
         return prepared.selectExpr("*", f"CASE {cases} END AS reason")
 
     def screen(self, raw: DataFrame) -> DataFrame:
@@ -153,9 +168,9 @@ class Extraction:
 
         Where an invalid company id is no reason to drop a row, it is counted all the same.
         """
-        counted = {"raw_rows": "true"} | {f"bad_{check}": f"reason = '{check}'" for check in FAULTS}
+        counted = {"raw_rows": "true"} | {f"bad_{check}": f"reason = '{check}'" for check in self.faults}
         if "cnpj" not in self.checks:
-            counted["bad_cnpj"] = FAULTS["cnpj"]
+            counted["bad_cnpj"] = self.faults["cnpj"]
         return {name: f"coalesce(sum(IF({condition}, copies, 0)), 0)" for name, condition in counted.items()}
 
 
@@ -170,6 +185,7 @@ def tank_extraction(date_formats: Sequence[str] = SNAPSHOT_DATE_FORMATS) -> Extr
         dated_by="data",
         prepare=partial(dated_snapshots, date_formats=date_formats),
         condense=condense_snapshots,
+        date_formats=tuple(date_formats),
     )
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from forecourt import schema
 from forecourt.operators.best_row import newest_per_key
 from forecourt.operators.spreading import spread
-from forecourt.plans import cleaning, star
+from forecourt.plans import star
+from forecourt.plans.cleaning import Extraction
 from forecourt.schema import TANK_SORT_KEY
 
 MONTH = "snapshot_month"
@@ -22,10 +23,9 @@ def months_of_tank() -> WindowSpec:
     return Window.partitionBy(*TANK_SORT_KEY).orderBy(MONTH)
 
 
-def valid_snapshots(raw: DataFrame) -> DataFrame:
+def valid_snapshots(raw: DataFrame, tanks: Extraction) -> DataFrame:
     """Every valid snapshot row, cleaned, with its month."""
-    screened = cleaning.TANKS.with_reason(cleaning.dated_snapshots(raw))
-    return cleaning.TANKS.valid(screened, f"trunc(data, 'month') AS {MONTH}")
+    return tanks.valid(tanks.with_reason(tanks.prepare(raw)), f"trunc(data, 'month') AS {MONTH}")
 
 
 def monthly_records(snapshots: DataFrame) -> DataFrame:
@@ -39,6 +39,6 @@ def monthly_facts(records: DataFrame) -> DataFrame:
     return facts.select(MONTH, *schema.TANK_FACT.columns)
 
 
-def tank_history(raw: DataFrame) -> DataFrame:
+def tank_history(raw: DataFrame, tanks: Extraction) -> DataFrame:
     """One fact row per tank and month in which it was listed. Gaps are not filled."""
-    return monthly_facts(monthly_records(valid_snapshots(spread(raw))))
+    return monthly_facts(monthly_records(valid_snapshots(spread(raw), tanks)))

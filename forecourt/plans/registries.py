@@ -6,29 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schema
-from forecourt.plans import cleaning, history, star
+from forecourt.plans import cleaning, history, sales, star
+from forecourt.plans.intake import Intake
 from forecourt.schema import Table
 from forecourt.session import concurrently
 from forecourt.sources import catalog
 from forecourt.sources.catalog import Source
-from forecourt.sources.raw import detected_mode, read_source
 from forecourt.storage import files
 from forecourt.storage.lake import Lake
 from forecourt.storage.scratch import materialize
 
 # How each table is built from the sources or from other tables.
 LINEAGE: dict[Table, Callable[["Registries"], DataFrame]] = {
-    schema.STATIONS: lambda data: cleaning.STATIONS.entity(data[catalog.STATION_REGISTRY]),
-    schema.DISTRIBUTORS: lambda data: cleaning.DISTRIBUTORS.entity(data[catalog.DISTRIBUTOR_REGISTRY]),
-    schema.TANKS: lambda data: cleaning.TANKS.entity(data[catalog.TANK_SNAPSHOTS]),
-    schema.PRODUCTS: lambda data: cleaning.PRODUCTS.entity(data[catalog.STATION_PRODUCTS]),
+    schema.STATIONS: lambda data: data.intake.entity(schema.STATIONS),
+    schema.DISTRIBUTORS: lambda data: data.intake.entity(schema.DISTRIBUTORS),
+    schema.TANKS: lambda data: data.intake.entity(schema.TANKS),
+    schema.PRODUCTS: lambda data: data.intake.entity(schema.PRODUCTS),
     schema.POPULATION: lambda data: cleaning.state_population(data[catalog.POPULATION_SHEET]),
     schema.DIM_STATIONS: lambda data: star.with_sheet_fields(data[schema.STATIONS], data.first_sheet_rows()),
     schema.DIM_DISTRIBUTORS: lambda data: star.distributor_dimension(data[schema.DISTRIBUTORS]),
     schema.TANK_FACT: lambda data: star.classified_tanks(data[schema.TANKS]),
     schema.TANK_AGG: lambda data: star.company_capacity(data[schema.TANKS]),
     schema.PRODUCT_FACT: lambda data: star.station_product_totals(data[schema.PRODUCTS], data[schema.STATIONS]),
-    schema.TANK_HISTORY: lambda data: history.tank_history(data[catalog.TANK_SNAPSHOTS]),
+    schema.TANK_HISTORY: lambda data: history.tank_history(
+        data[catalog.TANK_SNAPSHOTS], data.intake.extractions[schema.TANKS]
+    ),
+    schema.SALES_FACT: lambda data: sales.monthly_sales(data[catalog.STATION_SALES], data[schema.DIM_STATIONS]),
 }
 
 
@@ -36,14 +39,17 @@ class Registries:
     """The data in a folder, by source or table: `Registries(spark, folder)[DIM_STATIONS]`.
 
     If the folder is a lake that a refresh has filled, tables are read as stored. If it holds raw tables
-    or landed files, they are lazy plans over those, and Spark computes only what a report asks for.
+    or landed files, they are lazy plans over those, and Spark computes only what a report asks for. They
+    are read with the `options` of an Intake, which default to the settings of the session.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, **options):
+        self.intake = Intake(spark, folder, **options)
         self._spark = spark
         self._folder = folder
-        self._is_lake = files.exists(spark, f"{folder}/interim")
+        self.is_lake = files.exists(spark, f"{folder}/interim")
         self._frames: dict[Source | Table, DataFrame] = {}
+        self._pinned: set[Table] = set()
 
     def __getitem__(self, item: Source | Table) -> DataFrame:
         if item not in self._frames:
@@ -52,9 +58,10 @@ class Registries:
 
     def pin(self, *tables: Table) -> "Registries":
         """Compute tables once, for repeated reading. Those of a lake are fixed to their files already."""
-        if not self._is_lake:
+        if not self.is_lake:
             computed = concurrently(self._spark, materialize, [self[table] for table in tables])
             self._frames.update(zip(tables, computed))
+            self._pinned.update(tables)
         return self
 
     def unrounded(self, table: Table) -> DataFrame:
@@ -63,12 +70,13 @@ class Registries:
 
     def first_sheet_rows(self) -> DataFrame:
         """The topmost product row of each station code."""
-        if self._is_lake:
+        if self.is_lake or schema.PRODUCTS in self._pinned:
             return star.first_sheet_rows(self[schema.PRODUCTS])
         # Only the code and the position decide which row is first, so the others need not be cleaned.
-        valid = cleaning.PRODUCTS.screen(self[catalog.STATION_PRODUCTS]).where("reason IS NULL")
-        coded = valid.withColumn("codigo_isimp", F.expr(cleaning.PRODUCTS.rules["codigo_isimp"]))
-        return cleaning.PRODUCTS.clean(star.first_sheet_rows(coded))
+        products = self.intake.extractions[schema.PRODUCTS]
+        valid = products.screen(self[catalog.STATION_PRODUCTS]).where("reason IS NULL")
+        coded = valid.withColumn("codigo_isimp", F.expr(products.rules["codigo_isimp"]))
+        return products.clean(star.first_sheet_rows(coded))
 
     def warehouse(self) -> dict[Table, DataFrame]:
         """The six tables of the star schema, before any load rejects."""
@@ -76,8 +84,8 @@ class Registries:
 
     def _open(self, item: Source | Table) -> DataFrame:
         if isinstance(item, Source):
-            return read_source(self._spark, self._folder, item, detected_mode(self._spark, self._folder, item))
-        if self._is_lake:
+            return self.intake.raw(item)
+        if self.is_lake:
             return Lake(self._spark, self._folder).read(item)
         rows = LINEAGE[item](self)
         return item.conform(rows) if item in schema.TRANSFORMED else rows

@@ -92,6 +92,12 @@ def station_codes(stations: DataFrame) -> DataFrame:
     return stations.select("codigo_isimp").distinct()
 
 
+def code_holders(stations: DataFrame) -> DataFrame:
+    """Owner, supplier and state per station code; of stations that share a code, the smallest company id holds it."""
+    holders = stations.select("codigo_isimp", "cnpj", "vinculacao_distribuidor_norm", "uf")
+    return first_per_key(holders, ["codigo_isimp"], ["cnpj"])
+
+
 def unregistered(products: DataFrame, stations: DataFrame) -> DataFrame:
     """The product rows that no fact is built from: their code is null or belongs to no station."""
     return lookup(products, station_codes(stations), ["codigo_isimp"], "anti")

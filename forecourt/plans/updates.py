@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt import schema
 from forecourt.operators.best_row import newest_per_key
 from forecourt.operators.lookup import lookup
-from forecourt.plans import cleaning
+from forecourt.plans.intake import configured_extractions
 
 
 def as_original(stations: DataFrame) -> DataFrame:
@@ -15,7 +15,8 @@ def as_original(stations: DataFrame) -> DataFrame:
 
 
 def _valid_updates(raw_updates: DataFrame) -> DataFrame:
-    return cleaning.STATIONS.valid(cleaning.STATIONS.screen(raw_updates), "recebido_em")
+    stations = configured_extractions(raw_updates.sparkSession)[schema.STATIONS]
+    return stations.valid(stations.screen(raw_updates), "recebido_em")
 
 
 def _winners(table: DataFrame, updates: DataFrame) -> DataFrame:

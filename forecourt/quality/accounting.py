@@ -9,7 +9,7 @@ from forecourt import schema
 from forecourt.operators.lookup import lookup
 from forecourt.operators.stacking import stack, stack_labelled
 from forecourt.plans import star
-from forecourt.plans.cleaning import EXTRACTIONS, Extraction
+from forecourt.plans.cleaning import Extraction
 from forecourt.plans.registries import Registries
 
 # The model's metrics: plain aggregates, and conditions whose rows are also given as a percentage.
@@ -77,9 +77,10 @@ def model_metrics(data: Registries) -> DataFrame:
 def extract_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Account for every raw row of the four registries: invalid, repeated or kept."""
     data = Registries(spark, folder)
-    return stack_labelled({each.table.entity: row_account(each, data[each.source]) for each in EXTRACTIONS}, "entity")
+    accounts = {table.entity: row_account(each, data[each.source]) for table, each in data.intake.extractions.items()}
+    return stack_labelled(accounts, "entity")
 
 
 def model_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage, counts and totals of the cleaned data and the star schema."""
-    return model_metrics(Registries(spark, folder))
+    return model_metrics(Registries(spark, folder).pin(*schema.EXTRACTED))

@@ -88,7 +88,8 @@ def audit_pk(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_fk(spark: SparkSession, folder: str) -> DataFrame:
     """Orphan counts for every enforced and every merely logical foreign key of the star schema."""
-    tables = Registries(spark, folder).warehouse()
+    data = Registries(spark, folder).pin(*schema.EXTRACTED)
+    tables = data.pin(schema.DIM_STATIONS, schema.DIM_DISTRIBUTORS).warehouse()
     findings = {
         table.name: stack(orphan_counts(key, rows, tables[key.parent]) for key in table.foreign_keys)
         for table, rows in tables.items()

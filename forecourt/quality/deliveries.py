@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from forecourt.functions.decimals import total
 from forecourt.functions.sql_text import quote_all
 from forecourt.operators.stacking import stack
-from forecourt.plans import cleaning
+from forecourt.plans.cleaning import Extraction
 from forecourt.plans.registries import Registries
-from forecourt.schema import TANK_SORT_KEY
+from forecourt.schema import TANK_SORT_KEY, TANKS
 from forecourt.sources import catalog
 from forecourt.sources.catalog import Source
 from forecourt.sources.landing import Landing
@@ -36,9 +36,9 @@ def header_findings(headers: DataFrame, source: Source) -> DataFrame:
     return headers.selectExpr("caminho", f"'{layout.folder}' AS folder", "size(header) AS column_count", *findings)
 
 
-def _listings(raw: DataFrame) -> DataFrame:
+def _listings(raw: DataFrame, tanks: Extraction) -> DataFrame:
     """The `count` of raw rows per tank, day and file, and whether they came late. An invalid row has no day."""
-    rows = cleaning.TANKS.clean(cleaning.TANKS.with_reason(cleaning.dated_snapshots(raw)), "arquivo", "reason")
+    rows = tanks.clean(tanks.with_reason(tanks.prepare(raw)), "arquivo", "reason")
     counted = rows.groupBy(*TANK_SORT_KEY, F.expr("IF(reason IS NULL, data, NULL) AS data"), "arquivo").count()
     # One row per day and file, so even a tank that fills a third of the table makes a small window.
     newest_first = Window.partitionBy(*TANK_SORT_KEY).orderBy(F.unix_date("data").desc())
@@ -46,11 +46,11 @@ def _listings(raw: DataFrame) -> DataFrame:
     return counted.withColumn("is_late", F.isnotnull("data") & (first_with_later_day < F.col("arquivo")))
 
 
-def file_contributions(raw: DataFrame) -> DataFrame:
+def file_contributions(raw: DataFrame, tanks: Extraction) -> DataFrame:
     """Per snapshot file: its raw, valid and late rows, its span of days, and the current tanks it supplied."""
-    current = cleaning.TANKS.deduplicate(cleaning.TANKS.valid(cleaning.TANKS.screen(raw), "arquivo"))
+    current = tanks.deduplicate(tanks.valid(tanks.screen(raw), "arquivo"))
     return (
-        stack([_listings(raw), current.selectExpr("arquivo", "true AS is_current")])
+        stack([_listings(raw, tanks), current.selectExpr("arquivo", "true AS is_current")])
         .groupBy("arquivo")
         .agg(
             total("count").alias("raw_rows"),
@@ -75,4 +75,5 @@ def snapshot_file_lineage(spark: SparkSession, folder: str) -> DataFrame:
 
     A row is late if an earlier file had already listed its tank for a later day.
     """
-    return file_contributions(Registries(spark, folder)[catalog.TANK_SNAPSHOTS])
+    data = Registries(spark, folder)
+    return file_contributions(data[catalog.TANK_SNAPSHOTS], data.intake.extractions[TANKS])

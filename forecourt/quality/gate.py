@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schema
 from forecourt.errors import QualityGateError
-from forecourt.functions.identifiers import clean_cnpj
 from forecourt.operators.stacking import stack
-from forecourt.plans.cleaning import EXTRACTIONS
 from forecourt.plans.registries import Registries
-from forecourt.sources.catalog import REGISTRIES, Source
+from forecourt.storage.lake import Lake
 from forecourt.vocabulary import STATE_CODES
 
 
@@ -34,12 +32,15 @@ def _share_check(name: str, rows: DataFrame, counted: str, threshold: float) ->
 
 
 def release_checks(
-    raw: Mapping[Source, DataFrame], stations: DataFrame, population: DataFrame, thresholds: Thresholds
+    id_counts: Mapping[str, DataFrame], stations: DataFrame, population: DataFrame, thresholds: Thresholds
 ) -> DataFrame:
-    """check_name, observed, threshold and passed of every check. A share of no rows is null and fails."""
+    """check_name, observed, threshold and passed of every check. A share of no rows is null and fails.
+
+    `id_counts` has one row for each registry entity, with its `raw_rows` and its `valid_ids`.
+    """
     checks = [
-        _share_check(f"cnpj_{each.table.entity}", raw[each.source], clean_cnpj.sql("cnpj"), thresholds.valid_cnpj)
-        for each in EXTRACTIONS
+        _check(f"cnpj_{entity}", counts, "try_divide(valid_ids, raw_rows)", thresholds.valid_cnpj)
+        for entity, counts in id_counts.items()
     ]
     checks += [
         _share_check("coordinates", stations, "latitude, longitude", thresholds.coordinates),
@@ -62,7 +63,16 @@ def require_release(checks: DataFrame) -> None:
 
 
 def quality_gate(spark: SparkSession, folder: str, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """The seven release checks, passed or not; `require_release` turns them into a verdict."""
-    data = Registries(spark, folder)
-    raw = {source: data[source] for source in REGISTRIES}
-    return release_checks(raw, data[schema.DIM_STATIONS], data[schema.POPULATION], thresholds)
+    """The seven release checks, passed or not; `require_release` turns them into a verdict.
+
+    A lake is judged by its own tables, and by what was counted when they were extracted.
+    """
+    data, id_counts = Registries(spark, folder), {}
+    for table, extraction in data.intake.extractions.items():
+        if data.is_lake:
+            figures = Lake(spark, folder).read_figures(table)
+            counts = spark.sql("SELECT :valid_ids, :raw_rows", figures)
+        else:
+            counts = data[extraction.source].selectExpr(f"count({extraction.rules['cnpj']})", "count(*)")
+        id_counts[table.entity] = counts.toDF("valid_ids", "raw_rows")
+    return release_checks(id_counts, data[schema.DIM_STATIONS], data[schema.POPULATION], thresholds)

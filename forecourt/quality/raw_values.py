@@ -1,14 +1,16 @@
 """What cleaning makes of the raw values: company ids, dates, numbers and coordinates."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt import schema
 from forecourt.functions.decimals import total
 from forecourt.functions.identifiers import clean_cnpj, formatted_cnpj, has_valid_check_digits, is_scientific
 from forecourt.functions.sql_text import quote_all
-from forecourt.functions.parsing import coordinate, day_first_date, iso_date, number
+from forecourt.functions.parsing import coordinate, date_in_formats, day_first_date, number
 from forecourt.operators.best_row import commonest
 from forecourt.operators.stacking import stack_labelled
 from forecourt.plans.registries import Registries
@@ -16,10 +18,11 @@ from forecourt.sources import catalog
 
 Parser = Callable[[str], Column]
 
+# Besides these, the day of a snapshot is typed, under the formats that are configured.
 TYPED_COLUMNS = {
     catalog.STATION_REGISTRY: {"data_publicacao": day_first_date, "data_vinculacao": day_first_date},
     catalog.DISTRIBUTOR_REGISTRY: {"inicio_situacao": day_first_date, "data_publicacao": day_first_date},
-    catalog.TANK_SNAPSHOTS: {"data_ref": iso_date, "tancagem_m3": number},
+    catalog.TANK_SNAPSHOTS: {"tancagem_m3": number},
     catalog.STATION_PRODUCTS: {
         "data_publicacao": day_first_date,
         "data_vinculacao_distribuidor": day_first_date,
@@ -77,5 +80,7 @@ def cnpj_audit(spark: SparkSession, folder: str) -> DataFrame:
 def field_parse_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many dates, numbers and coordinates silently become null when the raw text is typed."""
     data = Registries(spark, folder)
-    losses = {source.name: parse_losses(data[source], parsers) for source, parsers in TYPED_COLUMNS.items()}
+    snapshot_day = {"data_ref": partial(date_in_formats, formats=data.intake.extractions[schema.TANKS].date_formats)}
+    typed = {**TYPED_COLUMNS, catalog.TANK_SNAPSHOTS: snapshot_day | TYPED_COLUMNS[catalog.TANK_SNAPSHOTS]}
+    losses = {source.name: parse_losses(data[source], parsers) for source, parsers in typed.items()}
     return stack_labelled(losses, "source_table")

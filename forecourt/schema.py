@@ -27,13 +27,17 @@ class ForeignKey:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table; `folder` is its place in the lake, as layer/entity."""
+    """A stored table; `folder` is its place in the lake, as layer/entity.
+
+    In a database, each of the `indexed` columns gets an index of its own, for the dashboard's filters and joins.
+    """
 
     name: str
     folder: str
     fields: tuple[Field, ...]
     primary_key: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
+    indexed: tuple[str, ...] = ()
 
     @property
     def entity(self) -> str:
@@ -158,6 +162,7 @@ DIM_DISTRIBUTORS = Table(
     ),
     primary_key=("cnpj",),
     foreign_keys=(ForeignKey("uf", POPULATION, "uf"),),
+    indexed=("nome_reduzido_norm", "is_ativa", "uf"),
 )
 
 DIM_STATIONS = Table(
@@ -189,6 +194,7 @@ DIM_STATIONS = Table(
         # Unbranded stations name a supplier that is no distributor.
         ForeignKey("vinculacao_distribuidor_norm", DIM_DISTRIBUTORS, "nome_reduzido_norm", enforced=False),
     ),
+    indexed=("cnpj", "uf", "bandeira", "vinculacao_distribuidor_norm", "municipio_norm"),
 )
 
 TANK_KEY = ("cnpj", "cod_instalacao", "tag")
@@ -220,6 +226,7 @@ TANK_FACT = Table(
         # Refineries, terminals and mills own tanks without being distributors.
         ForeignKey("cnpj", DIM_DISTRIBUTORS, "cnpj", enforced=False),
     ),
+    indexed=("cnpj", "segmento", "uf", "is_distribuicao"),
 )
 
 TANK_AGG = Table(
@@ -240,6 +247,7 @@ TANK_AGG = Table(
     ),
     primary_key=("cnpj", "segmento", "grupo_produtos"),
     foreign_keys=(ForeignKey("cnpj", DIM_DISTRIBUTORS, "cnpj", enforced=False),),
+    indexed=("cnpj", "uf", "is_distribuicao"),
 )
 
 PRODUCT_FACT = Table(
@@ -254,6 +262,7 @@ PRODUCT_FACT = Table(
     ),
     primary_key=("codigo_isimp", "produto"),
     foreign_keys=(ForeignKey("codigo_isimp", DIM_STATIONS, "codigo_isimp"),),
+    indexed=("produto_norm",),
 )
 
 TANK_HISTORY = Table(
@@ -262,9 +271,31 @@ TANK_HISTORY = Table(
     (Field("snapshot_month", "date", required=True), *TANK_FACT.fields),
 )
 
+SALES_FACT = Table(
+    "fct_vendas_postos",
+    "processed/fct_vendas_postos",
+    (
+        *_texts("codigo_isimp", "produto_norm"),
+        Field("sales_month", "date"),
+        *_texts("cnpj", "uf", "regiao", "vinculacao_distribuidor_norm"),
+        Field("volume_m3", "decimal(14,3)"),
+        Field("data_declaracao", "date"),
+        Field("versions", "bigint"),
+    ),
+    primary_key=("codigo_isimp", "produto_norm", "sales_month"),
+)
+
 EXTRACTED = (STATIONS, DISTRIBUTORS, TANKS, PRODUCTS, POPULATION)
 TRANSFORMED = (DIM_STATIONS, DIM_DISTRIBUTORS, TANK_FACT, TANK_AGG, PRODUCT_FACT)
 
 # The star schema in load order; a table depends only on tables of earlier waves.
 LOAD_WAVES = ((POPULATION,), (DIM_DISTRIBUTORS, DIM_STATIONS), (TANK_FACT, TANK_AGG, PRODUCT_FACT))
 WAREHOUSE = tuple(table for wave in LOAD_WAVES for table in wave)
+
+# The column whose sum shows that a table's figures arrived intact.
+MAIN_FIGURES = {
+    POPULATION: "populacao_estimada",
+    TANK_FACT: "tancagem_m3",
+    TANK_AGG: "tancagem_total_m3",
+    PRODUCT_FACT: "tancagem_m3",
+}

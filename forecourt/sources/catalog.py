@@ -159,4 +159,6 @@ POPULATION_SHEET = Source(
     SHEET_ROW,
 )
 
+STATION_SALES = Source("station_sales", ("codigo_isimp", "produto", "data_ref", "volume_m3", "data_declaracao"))
+
 REGISTRIES = (STATION_REGISTRY, DISTRIBUTOR_REGISTRY, TANK_SNAPSHOTS, STATION_PRODUCTS)

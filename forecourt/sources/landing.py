@@ -5,9 +5,10 @@ but a single file must fit in a task's memory.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from forecourt.sources import catalog, delimited
 from forecourt.sources.catalog import CSV, XLSX, FileLayout, Source
 from forecourt.sources.workbook import sheet_records
 from forecourt.storage import files
+from forecourt.storage.scratch import scratch_folder
 
 ARCHIVE = "landed_files.parquet"
 
@@ -43,6 +45,7 @@ class Landing:
 
     spark: SparkSession
     root: str
+    _copies: dict[tuple[str, str], str | None] = field(default_factory=dict, compare=False, repr=False)
 
     def require_any(self, layouts: Sequence[FileLayout]) -> None:
         """Fail unless there is an archive, or a subfolder for one of the layouts."""
@@ -53,17 +56,16 @@ class Landing:
     def delivered(self, layout: FileLayout, suffix: str = CSV, with_empty: bool = False) -> DataFrame:
         """caminho and conteudo of every file with the suffix, at any depth below the layout's folder.
 
-        Spark lists files of no bytes but does not scan them; `with_empty` adds them from the listing.
+        Spark skips names that start with '_' or '.', so such files are read from copies under other names.
+        It lists files of no bytes but does not scan them; `with_empty` adds them from the listing.
         """
         folder, archive = f"{self.root}/{layout.folder}", f"{self.root}/{ARCHIVE}"
         if files.exists(self.spark, folder):
-            found = self.spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
-            if with_empty:
-                paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in found.inputFiles()]
-                listed = self.spark.createDataFrame(paths, "path string")
-                found = stack([found, listed.join(found, "path", "anti").selectExpr("path", "X'' AS content")])
-            start = len(files.qualified(self.spark, folder)) - len(layout.folder) + 1
-            return found.selectExpr(f"substr(path, {start}) AS caminho", "content AS conteudo")
+            found = self._scanned(folder, suffix, with_empty).where("NOT path RLIKE '/[_.]'")
+            if copies := self._visible_copies(folder, suffix):
+                copied = self._scanned(copies, suffix, with_empty)
+                found = found.union(copied.selectExpr("replace(path, '/x', '/')", "content"))
+            return found.selectExpr(f"'{layout.folder}' || path AS caminho", "content AS conteudo")
         if files.exists(self.spark, archive):
             packed = self.spark.read.schema("caminho string, conteudo binary").parquet(archive)
             return packed.where(f"startswith(caminho, '{layout.folder}/') AND endswith(caminho, '{suffix}')")
@@ -85,7 +87,7 @@ class Landing:
         """
         layout = source.layout
         readers = {CSV: self._csv_records, XLSX: self._workbook_records}
-        found = [readers[suffix](layout) for suffix in suffixes if not self.delivered(layout, suffix).isEmpty()]
+        found = [readers[suffix](source) for suffix in suffixes if not self.delivered(layout, suffix).isEmpty()]
         if not found:
             raise MissingInputError(f"There is no {' or '.join(suffixes)} file in {self.root}/{layout.folder}.")
         place = "places[{}]" if layout.headers else "{}"
@@ -94,7 +96,31 @@ class Landing:
         data = stack(found).where(f"position >= {int(layout.has_header)}")
         return data.selectExpr("caminho", "position", *values).selectExpr("caminho", "position", *present)
 
-    def _csv_records(self, layout: FileLayout) -> DataFrame:
+    def _scanned(self, folder: str, suffix: str, with_empty: bool) -> DataFrame:
+        """The `path` below the folder, from its first slash, and the `content` of the files that Spark sees."""
+        found = self.spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+        if with_empty:
+            paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in found.inputFiles()]
+            listed = self.spark.createDataFrame(paths, "path string")
+            found = stack([found, listed.join(found, "path", "anti").selectExpr("path", "X'' AS content")])
+        return found.selectExpr(f"substr(path, {len(files.qualified(self.spark, folder)) + 1}) AS path", "content")
+
+    def _visible_copies(self, folder: str, suffix: str) -> str | None:
+        """A shared folder with the files that Spark would skip, if any, and an x before each name on their way."""
+        if (folder, suffix) not in self._copies:
+            hidden = [path for path in files.hidden_files(self.spark, folder) if path.endswith(suffix)]
+            copies = scratch_folder(self.spark, "landed") if hidden else None
+            start = len(files.qualified(self.spark, folder))
+            for path in hidden:
+                try:
+                    files.copy(self.spark, path, copies + path[start:].replace("/", "/x"))
+                except Py4JJavaError as error:
+                    raise MissingInputError(f"{path} cannot be read: {error.java_exception.getMessage()}") from error
+            self._copies[folder, suffix] = copies
+        return self._copies[folder, suffix]
+
+    def _csv_records(self, source: Source) -> DataFrame:
+        layout = source.layout
         headers = self.headers(layout)
         if layout.headers and not layout.columns_optional:
             self._require_columns(headers, layout)
@@ -105,8 +131,9 @@ class Landing:
             .withColumn("fields", delimited.fields("record", layout))
         )
 
-    def _workbook_records(self, layout: FileLayout) -> DataFrame:
-        return sheet_records(self.delivered(layout, XLSX))
+    def _workbook_records(self, source: Source) -> DataFrame:
+        days = {at for at, name in enumerate(source.columns) if name.startswith("data_")}
+        return sheet_records(self.delivered(source.layout, XLSX), days)
 
     def _require_columns(self, headers: DataFrame, layout: FileLayout) -> None:
         lacking = f"IF(size(header) = 0, array(), array_except(array({quote_all(layout.headers)}), header))"

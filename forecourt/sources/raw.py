@@ -8,8 +8,8 @@ from forecourt.functions.text import missing_as_null
 from forecourt.operators.lookup import broadcast_if_small, lookup
 from forecourt.operators.ranking import numbered
 from forecourt.operators.stacking import stack
-from forecourt.sources.catalog import SHEET_ROW, SOURCE_FILE, Source
-from forecourt.sources.landing import Landing
+from forecourt.sources.catalog import POPULATION_SHEET, SHEET_ROW, SOURCE_FILE, Source
+from forecourt.sources.landing import ARCHIVE, Landing
 from forecourt.storage import files
 
 TABLES = "tables"
@@ -17,16 +17,26 @@ FILES = "files"
 MODES = (TABLES, FILES)
 
 
-def read_source(spark: SparkSession, folder: str, source: Source, mode: str = TABLES) -> DataFrame:
-    """The raw rows of a source, with missing-value tokens as null.
+def read_source(
+    spark: SparkSession, folder: str, source: Source, mode: str | None = None, where: str = "true"
+) -> DataFrame:
+    """The raw rows of a source that meet `where`, with missing-value tokens as null.
 
-    Mode 'tables' reads <folder>/<source>.parquet; mode 'files' reads the files landed in `folder`.
+    Mode 'tables' reads <folder>/<source>.parquet; mode 'files' reads the files landed in `folder`. Without a
+    mode, a source's subfolder comes first, then its table, then an archive of landed files.
     """
-    if mode == TABLES:
-        return without_tokens(spark.read.schema(source.ddl).parquet(table_path(spark, folder, source)), source)
-    if mode == FILES:
-        return _read_files(Landing(spark, folder), source)
-    raise SettingsError(f"Source mode {mode!r} is not supported; use one of {', '.join(MODES)}.")
+    if _resolved(spark, folder, source, mode) == FILES:
+        return _read_files(Landing(spark, folder), source).where(where)
+    table = spark.read.schema(source.ddl).parquet(table_path(spark, folder, source))
+    return without_tokens(table.where(where), source)
+
+
+def source_path(spark: SparkSession, folder: str, source: Source, mode: str | None = None) -> str:
+    """The file or folder that `read_source` reads."""
+    if _resolved(spark, folder, source, mode) == TABLES:
+        return f"{folder}/{source.name}.parquet"
+    landed = f"{folder}/{source.layout.folder}"
+    return landed if files.exists(spark, landed) else f"{folder}/{ARCHIVE}"
 
 
 def table_path(spark: SparkSession, folder: str, source: Source) -> str:
@@ -43,15 +53,21 @@ def without_tokens(rows: DataFrame, source: Source) -> DataFrame:
     return rows.selectExpr(*texts, *([source.origin[0]] if source.origin else []))
 
 
-def detected_mode(spark: SparkSession, folder: str, source: Source) -> str:
-    """'files' if the source has a subfolder of landed files in `folder`, else 'tables'."""
-    return FILES if source.layout and files.exists(spark, f"{folder}/{source.layout.folder}") else TABLES
+def _resolved(spark: SparkSession, folder: str, source: Source, mode: str | None) -> str:
+    """A source that is never delivered as files is a table in any mode, and the population sheet may be one."""
+    if mode not in (None, *MODES):
+        raise SettingsError(f"Source mode {mode!r} is not supported; use one of {', '.join(MODES)}.")
+    if mode == TABLES or source.layout is None:
+        return TABLES
+    if mode == FILES and source is not POPULATION_SHEET or files.exists(spark, f"{folder}/{source.layout.folder}"):
+        return FILES
+    if files.exists(spark, f"{folder}/{source.name}.parquet"):
+        return TABLES
+    return FILES if mode or files.exists(spark, f"{folder}/{ARCHIVE}") else TABLES
 
 
 def _read_files(landing: Landing, source: Source) -> DataFrame:
     layout = source.layout
-    if layout is None:
-        raise SettingsError(f"The source {source.name} is not delivered as files; use mode {TABLES!r}.")
     rows = landing.records(source, layout.suffixes)
     if source.origin == SOURCE_FILE:
         rows = rows.withColumn("arquivo", F.expr(f"substr(caminho, {len(layout.folder) + 2})"))

@@ -6,7 +6,9 @@ The format caps a sheet at about a million rows, which bounds a task's work per
 
 import io
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from contextlib import suppress
+from datetime import date, timedelta
 from itertools import batched
 from string import ascii_uppercase
 from xml.etree import ElementTree
@@ -15,12 +17,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 ROWS_PER_BATCH = 5_000
+# The day that has the number 0, in the usual date system and in that of 1904.
+DAY_ZERO, DAY_ZERO_1904 = date(1899, 12, 30), date(1904, 1, 1)
 
 
-def sheet_records(workbooks: DataFrame) -> DataFrame:
+def sheet_records(workbooks: DataFrame, day_columns: Collection[int] = ()) -> DataFrame:
     """caminho, `position` and `fields` of every row with a value, from caminho and conteudo of the workbooks.
 
-    A cell is given as the workbook stores it: a text as typed, a number in digits, a date as its day number.
+    A cell is given as the workbook stores it: a text as typed and a number in digits. In the columns at the
+    positions `day_columns`, a cell that is stored as a date or a day number is written out day first.
     """
 
     # The helpers are nested, so that they are shipped by value and executors need not have this package.
@@ -41,7 +46,13 @@ def sheet_records(workbooks: DataFrame) -> DataFrame:
         target = next(each.get("Target") for each in links if each.get("Id") == link)
         return target[1:] if target.startswith("/") else f"xl/{target}"
 
-    def fields_of(row: ElementTree.Element, shared: list[str]) -> list[str | None]:
+    def day_first(value: str, kind: str, day_zero: date) -> str:
+        with suppress(ValueError, OverflowError):
+            day = date.fromisoformat(value[:10]) if kind == "d" else day_zero + timedelta(float(value))
+            return f"{day:%d/%m/%Y}"
+        return value
+
+    def fields_of(row: ElementTree.Element, shared: list[str], day_zero: date) -> list[str | None]:
         fields: list[str | None] = []
         for cell in row.iterfind("{*}c"):
             letters = cell.get("r", "").rstrip("0123456789")
@@ -52,6 +63,8 @@ def sheet_records(workbooks: DataFrame) -> DataFrame:
                 value = text_of(inline)
             elif value and cell.get("t") == "s":
                 value = shared[int(value)]
+            elif value and len(fields) in day_columns and cell.get("t", "n") in ("n", "d"):
+                value = day_first(value, cell.get("t"), day_zero)
             fields.append(value)
         return fields
 
@@ -60,7 +73,10 @@ def sheet_records(workbooks: DataFrame) -> DataFrame:
             for path, content in zip(batch.caminho, batch.conteudo):
                 with zipfile.ZipFile(io.BytesIO(content)) as book:
                     shared = [text_of(item) for item in elements(book, "xl/sharedStrings.xml", "si")]
-                    rows = filter(any, (fields_of(row, shared) for row in elements(book, first_sheet(book), "row")))
+                    systems = {each.get("date1904") for each in elements(book, "xl/workbook.xml", "workbookPr")}
+                    day_zero = DAY_ZERO_1904 if systems & {"1", "true"} else DAY_ZERO
+                    stored = elements(book, first_sheet(book), "row")
+                    rows = filter(any, (fields_of(row, shared, day_zero) for row in stored))
                     for part in batched(enumerate(rows), ROWS_PER_BATCH):
                         yield pd.DataFrame(part, columns=["position", "fields"]).assign(caminho=path)
 

@@ -70,6 +70,10 @@ class Dialect:
         """The statement that creates a staging table, which has no keys."""
         return f"CREATE TABLE {name} ({', '.join(f'{f.name} {self.staging_type(f)}' for f in table.fields)})"
 
+    def drop(self, table: Table) -> str:
+        """The statement that removes a published table, together with the views that were built on it."""
+        return f"DROP TABLE {table.name} CASCADE"
+
     def recreate(self, table: Table, staging: str) -> list[str]:
         """Create a table and fill it from its staging table. Keys come last, so indexes are built in bulk."""
         derived = self.derived_key_columns(table)
@@ -83,6 +87,7 @@ class Dialect:
             f"CREATE TABLE {table.name} ({', '.join(columns)})",
             f"INSERT INTO {table.name} SELECT DISTINCT {', '.join(values)} FROM {staging}",
             *(f"ALTER TABLE {table.name} ADD {key}" for key in keys),
+            *(f"CREATE INDEX {table.name}_by_{name} ON {table.name} ({name})" for name in table.indexed),
         ]
 
 
@@ -106,6 +111,9 @@ class DerbyDialect(Dialect):
     def catalog_name(self, name: str) -> str:
         return name.upper()
 
+    def drop(self, table: Table) -> str:
+        return f"DROP TABLE {table.name}"
+
 
 class Database:
     """Replaces and queries tables. Rows travel between executors and the database, never through this process."""
@@ -141,7 +149,7 @@ class Database:
         self.execute(self._dialect.create_staging(table, name) for table, name in staging.items())
         try:
             concurrently(self._spark, lambda table: self._append(tables[table], staging[table]), tables)
-            drops = [f"DROP TABLE {table.name}" for table in reversed(list(tables)) if self._has(table)]
+            drops = [self._dialect.drop(table) for table in reversed(list(tables)) if self._has(table)]
             self.execute(drops + [sql for table in tables for sql in self._dialect.recreate(table, staging[table])])
         finally:
             self.execute(f"DROP TABLE {name}" for name in staging.values())

@@ -1,5 +1,6 @@
 """Small file operations on whichever Hadoop file system a path names."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,51 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of change of every file at or below `path`, whatever its name; none if it is absent."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return []
+    pending, found = [location], []
+    while pending:
+        for status in system.listStatus(pending.pop()):
+            if status.isDirectory():
+                pending.append(status.getPath())
+            else:
+                found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files below `folder` whose own name, or that of a subfolder on the way, starts with '_' or '.'.
+
+    Each depth is searched by one pattern, so the other files are never looked at one by one.
+    """
+    found, level = set(), as_pattern(folder)
+    while _matches(spark, f"{level}/*"):
+        for status in _matches(spark, f"{level}/[_.]*"):
+            found.update(path for path, _, _ in listing(spark, status.getPath().toString()))
+        level += "/*"
+    return sorted(found)
+
+
+def _matches(spark: SparkSession, pattern: str):
+    system, location = _resolve(spark, pattern)
+    return system.globStatus(location) or []
+
+
+def copy(spark: SparkSession, path: str, target: str) -> None:
+    """Copy one file to a path that is not taken."""
+    configuration = spark._jsc.hadoopConfiguration()
+    places = *_resolve(spark, path), *_resolve(spark, target)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, False, configuration)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _resolve(spark, path)

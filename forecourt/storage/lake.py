@@ -1,7 +1,9 @@
 """The Parquet folders through which one layer hands its tables to the next."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -12,6 +14,8 @@ from forecourt.schema import Table
 from forecourt.storage import files
 from forecourt.storage.scratch import scratch_folder
 
+_FIGURES = "_figures.json"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -48,6 +52,17 @@ class Lake:
         """Replace a table with `rows`, fitted to its declaration, and return it as stored."""
         return self.write_folder(table.folder, table.conform(rows))
 
+    def write_figures(self, table: Table, figures: Mapping[str, Any]) -> None:
+        """Keep figures on how a table was made inside its folder, so that they go when it is replaced."""
+        files.create_text(self.spark, self.path(table.folder), _FIGURES, json.dumps(figures))
+
+    def read_figures(self, table: Table) -> dict[str, Any]:
+        """The figures that were kept with a table."""
+        path = self.path(f"{table.folder}/{_FIGURES}")
+        if not files.exists(self.spark, path):
+            raise MissingInputError(f"{self.path(table.folder)} is absent or unfinished; run the job that stores it.")
+        return json.loads(files.read_text(self.spark, path))
+
 
 def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """One row per table: its name under `label`, and row_count."""

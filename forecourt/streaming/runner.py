@@ -1,6 +1,7 @@
 """Reading a source as a stream, and applying each batch to a store exactly once."""
 
 import math
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.sources.catalog import Source
 from forecourt.sources.raw import table_path, without_tokens
 from forecourt.storage import files
-from forecourt.storage.versioned import Draft, VersionedStore
+from forecourt.storage.versioned import Draft, Journal, VersionedStore
 
 REPLAY_BATCHES = 3
+SPLIT_BYTES = 128 << 20
 
 
 def read_stream(spark: SparkSession, inbox: str, source: Source, files_per_batch: int | None = None) -> DataFrame:
@@ -24,23 +26,29 @@ def read_stream(spark: SparkSession, inbox: str, source: Source, files_per_batch
 
 
 def replay(store: VersionedStore, folder: str, source: Source, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A source table as a stream of about `batches` batches.
+    """A source table as a stream, with about `batches` batches for what the table has gained since the last run.
 
-    A table of enough files is streamed where it lies. One of fewer is first split into files in delivery
-    order, once, beside the store, so that a restarted replay finds the same files.
+    The files that are new or changed are noted as a delivery, and then split into files in delivery order beside
+    the store. A split that was stopped is done again before the stream sees any of it.
     """
-    spark = store.spark
-    inbox = table_path(spark, folder, source)
-    table = spark.read.schema(source.ddl).parquet(inbox)
-    if len(table.inputFiles()) < batches:
-        inbox = f"{store.root}/inbox"
-        if not files.exists(spark, f"{inbox}/_SUCCESS"):
+    spark, journal = store.spark, Journal(store.spark, f"{store.root}/_deliveries")
+    deliveries = journal.latest.get("deliveries", [])
+    known = {tuple(file) for delivery in deliveries for file in delivery}
+    root = files.qualified(spark, table_path(spark, folder, source))
+    # Markers and a writer's unfinished files have hidden names.
+    listed = (file for file in files.listing(spark, root) if not re.search("/[_.]", file[0].removeprefix(root)))
+    if new := [file for file in listed if file not in known]:
+        journal.append({"deliveries": (deliveries := [*deliveries, new])})
+    parts = batches * spark.sparkContext.defaultParallelism
+    for number, delivery in enumerate(deliveries):
+        if not files.exists(spark, f"{store.root}/inbox/{number}/_SUCCESS"):
+            table = spark.read.schema(source.ddl).parquet(*(files.as_pattern(path) for path, _, _ in delivery))
+            pieces = max(parts, sum(size for _, size, _ in delivery) // SPLIT_BYTES)
             # The row's position lets a huge delivery, even one of identical rows, spread over several files.
-            parts = batches * spark.sparkContext.defaultParallelism
-            ranged = table.select("*", "_metadata.row_index").repartitionByRange(parts, source.origin[0], "row_index")
-            ranged.drop("row_index").write.mode("overwrite").parquet(inbox)
-        table = spark.read.schema(source.ddl).parquet(inbox)
-    return read_stream(spark, inbox, source, math.ceil(len(table.inputFiles()) / batches))
+            ranged = table.select("*", "_metadata.row_index").repartitionByRange(pieces, source.origin[0], "row_index")
+            ranged.drop("row_index").write.mode("overwrite").parquet(f"{store.root}/inbox/{number}")
+    newest = files.names_in(spark, f"{store.root}/inbox/{len(deliveries) - 1}")
+    return read_stream(spark, f"{store.root}/inbox/*", source, math.ceil((len(newest) - 1) / batches))
 
 
 def follow(

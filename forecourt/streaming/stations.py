@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt import schema
 from forecourt.functions.text import folded
 from forecourt.operators.lookup import lookup
-from forecourt.plans import cleaning
+from forecourt.plans.intake import configured_extractions
 from forecourt.plans.registries import Registries
 from forecourt.sources.catalog import STATION_UPDATES
 from forecourt.storage.scratch import materialize
@@ -17,6 +17,7 @@ from forecourt.streaming.runner import follow, replay
 DAILY_COUNTS = "daily_counts"
 SEEN_ROWS = "seen_rows"
 DAY = "received_on"
+_SEEN_PART = "coalesce(date(recebido_em), DATE '1970-01-01')"
 
 # What an incoming row counts towards.
 _COUNTED = {
@@ -34,7 +35,8 @@ def listed_brands(stations: DataFrame) -> DataFrame:
 
 def daily_counts(raw_updates: DataFrame, listed: DataFrame) -> DataFrame:
     """Per day of receipt and state: all rows, and the invalid, unlisted and rebranded ones."""
-    rows = cleaning.STATIONS.clean(cleaning.STATIONS.with_reason(raw_updates), "reason", "recebido_em")
+    stations = configured_extractions(raw_updates.sparkSession)[schema.STATIONS]
+    rows = stations.clean(stations.with_reason(raw_updates), "reason", "recebido_em")
     return (
         lookup(rows.withColumn("brand", folded("bandeira")), listed, ["cnpj"])
         .groupBy(F.to_date("recebido_em").alias(DAY), "uf")
@@ -42,15 +44,14 @@ def daily_counts(raw_updates: DataFrame, listed: DataFrame) -> DataFrame:
     )
 
 
-def _first_arrivals(draft: Draft, raw: DataFrame) -> DataFrame:
-    """The distinct rows of a batch that no earlier batch had; they are added to the rows seen.
+def _update_days(draft: Draft, raw: DataFrame) -> DataFrame:
+    """Add a batch to the distinct rows seen on its days of receipt, and return all rows of those days.
 
-    Unlike a streaming dropDuplicates, this merges copies before it shuffles them. A resent row keeps its
-    time of receipt, so Parquet statistics can skip what was seen before the batch's earliest time.
+    A resent row keeps its time of receipt, so no other day has to be read. Unlike a streaming dropDuplicates,
+    this merges copies before it shuffles them.
     """
-    earliest = raw.agg(F.min("recebido_em").cast("string")).first()[0]
-    seen = draft.read(SEEN_ROWS, like=raw).where(F.col("recebido_em") >= F.lit(earliest).cast("timestamp_ntz"))
-    return draft.append(SEEN_ROWS, lookup(raw.distinct(), seen, raw.columns, "anti", nulls_match=True))
+    seen = draft.read_parts_of(SEEN_ROWS, raw, _SEEN_PART).unionByName(raw).distinct()
+    return draft.replace_parts(SEEN_ROWS, seen, _SEEN_PART)
 
 
 def follow_station_updates(
@@ -59,12 +60,13 @@ def follow_station_updates(
     """Keep the daily counts in the store. A row that is sent again counts once."""
     listed = materialize(listed_brands(stations))
 
-    def add_counts(draft: Draft, raw: DataFrame) -> None:
-        added = daily_counts(_first_arrivals(draft, raw), listed)
-        both = draft.read(DAILY_COUNTS, like=added).unionByName(added).groupBy(DAY, "uf")
-        draft.replace(DAILY_COUNTS, both.agg(*(F.sum(name).alias(name) for name in _COUNTED)))
+    def update_counts(draft: Draft, raw: DataFrame) -> None:
+        counts = materialize(daily_counts(_update_days(draft, raw), listed))
+        days = counts.select(DAY).distinct()
+        untouched = lookup(draft.read(DAILY_COUNTS, like=counts), days, [DAY], "anti", nulls_match=True)
+        draft.replace(DAILY_COUNTS, untouched.unionByName(counts))
 
-    return follow(updates, store, add_counts, every)
+    return follow(updates, store, update_counts, every)
 
 
 def stream_station_updates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

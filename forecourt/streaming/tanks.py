@@ -1,10 +1,11 @@
 """Current tanks, monthly capacity and capacity alerts over a stream of snapshot rows.
 
 Each job keeps the winning record of its key, which depends neither on the order of the rows nor on how
-they are split into batches.
+they are split into batches. Date formats and the verification of ids follow the settings of the session.
 """
 
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt import schema
 from forecourt.functions.decimals import total
-from forecourt.operators.best_row import newest_row
-from forecourt.operators.lookup import lookup
-from forecourt.plans import cleaning, history
+from forecourt.operators.best_row import merged_by_key, newest_row
+from forecourt.operators.lookup import broadcast_if_small, lookup
+from forecourt.plans import history
+from forecourt.plans.cleaning import Extraction
 from forecourt.plans.history import MONTH
+from forecourt.plans.intake import configured_extractions
 from forecourt.schema import TANK_KEY
 from forecourt.sources.catalog import TANK_SNAPSHOTS
 from forecourt.storage.scratch import materialize
-from forecourt.storage.versioned import Draft, VersionedStore
+from forecourt.storage.versioned import Draft, VersionedStore, parts_of
 from forecourt.streaming.runner import follow, replay
 
 CURRENT_TANKS = "current_tanks"
@@ -30,6 +33,9 @@ ALERTS = "alerts"
 # A capacity that moves by more than this share of its earlier value raises an alert.
 JUMP = Decimal("0.25")
 
+# Alerts are stored in buckets of tanks, and the records behind them by year and bucket.
+BUCKETS = 8
+
 
 def monthly_totals(facts: DataFrame) -> DataFrame:
     """Tanks and capacity of the history per month, state and segment."""
@@ -49,15 +55,20 @@ def capacity_jumps(facts: DataFrame) -> DataFrame:
     )
 
 
+def _extraction(raw: DataFrame) -> Extraction:
+    return configured_extractions(raw.sparkSession)[schema.TANKS]
+
+
+def _latest_and_first_seen(records: DataFrame) -> DataFrame:
+    settled = newest_row(schema.TANKS.columns, "data").alias("record"), F.min("first_seen").alias("first_seen")
+    return records.groupBy(*schema.TANK_SORT_KEY).agg(*settled).select("record.*", "first_seen")
+
+
 def _update_current_tanks(draft: Draft, raw: DataFrame) -> None:
-    offered = cleaning.TANKS.valid(cleaning.TANKS.screen(raw), "first_seen")
-    tanks = (
-        draft.read(CURRENT_TANKS, like=offered)
-        .unionByName(offered)
-        .groupBy(*schema.TANK_SORT_KEY)
-        .agg(newest_row(schema.TANKS.columns, "data").alias("record"), F.min("first_seen").alias("first_seen"))
-    )
-    draft.replace(CURRENT_TANKS, tanks.select("record.*", "first_seen"))
+    tanks = _extraction(raw)
+    offered = tanks.valid(tanks.screen(raw), "first_seen")
+    stored = draft.read(CURRENT_TANKS, like=offered)
+    draft.replace(CURRENT_TANKS, merged_by_key(stored, offered, TANK_KEY, _latest_and_first_seen))
 
 
 def _update_months(draft: Draft, snapshots: DataFrame) -> DataFrame:
@@ -68,26 +79,34 @@ def _update_months(draft: Draft, snapshots: DataFrame) -> DataFrame:
 
 
 def _update_monthly_capacity(draft: Draft, raw: DataFrame) -> None:
-    records = _update_months(draft, history.valid_snapshots(raw))
+    records = _update_months(draft, history.valid_snapshots(raw, _extraction(raw)))
     totals = materialize(monthly_totals(history.monthly_facts(records)))
     untouched = lookup(draft.read(MONTHLY_CAPACITY, like=totals), totals.select(MONTH).distinct(), [MONTH], "anti")
     draft.replace(MONTHLY_CAPACITY, untouched.unionByName(totals))
 
 
-def _update_alerts(draft: Draft, raw: DataFrame) -> None:
-    snapshots = history.valid_snapshots(raw)
-    _update_months(draft, snapshots)
-    touched = materialize(snapshots.select(*TANK_KEY).distinct())
-    records = lookup(draft.read(MONTHLY_RECORDS), touched, TANK_KEY, "semi", nulls_match=True)
+def _update_alerts(draft: Draft, raw: DataFrame, buckets: int) -> None:
+    """Read the batch once, rewrite the parts that it falls into, and judge anew only the tanks that it lists."""
+    bucket = f"pmod(xxhash64({', '.join(TANK_KEY)}), {buckets})"
+    year_and_bucket = f"year({MONTH}) || '-' || {bucket}"
+    snapshots = materialize(history.valid_snapshots(raw, _extraction(raw)))
+    changed = parts_of(snapshots, year_and_bucket)
+    candidates = draft.read(MONTHLY_RECORDS, changed, like=snapshots).unionByName(snapshots)
+    draft.replace_parts(MONTHLY_RECORDS, history.monthly_records(candidates), year_and_bucket)
+
+    touched = {part.partition("-")[2] for part in changed}
+    years = [part for part in draft.parts(MONTHLY_RECORDS) if part.partition("-")[2] in touched]
+    listed = broadcast_if_small(materialize(snapshots.select(*TANK_KEY).distinct()))
+    records = lookup(draft.read(MONTHLY_RECORDS, years), listed, TANK_KEY, "semi", nulls_match=True)
     alerts = capacity_jumps(history.monthly_facts(records))
-    untouched = lookup(draft.read(ALERTS, like=alerts), touched, TANK_KEY, "anti", nulls_match=True)
-    draft.replace(ALERTS, untouched.unionByName(alerts))
+    standing = lookup(draft.read(ALERTS, touched, like=alerts), listed, TANK_KEY, "anti", nulls_match=True)
+    draft.replace_parts(ALERTS, standing.unionByName(alerts), bucket, emptied=touched)
 
 
 def follow_current_tanks(snapshots: DataFrame, store: VersionedStore, every: str | None = None) -> StreamingQuery:
     """Keep the latest record of every tank, and the day it was first seen, in the store.
 
-    A snapshot lists nearly all tanks, so each batch rewrites the table rather than patching it.
+    A snapshot lists nearly all tanks, so each batch rewrites the table; only the tanks that it lists are sorted.
     """
     return follow(snapshots, store, _update_current_tanks, every)
 
@@ -97,9 +116,16 @@ def follow_monthly_capacity(snapshots: DataFrame, store: VersionedStore, every:
     return follow(snapshots, store, _update_monthly_capacity, every)
 
 
-def follow_capacity_alerts(snapshots: DataFrame, store: VersionedStore, every: str | None = None) -> StreamingQuery:
-    """Keep the standing alerts in the store. A batch raises and withdraws those of the tanks it mentions."""
-    return follow(snapshots, store, _update_alerts, every)
+def follow_capacity_alerts(
+    snapshots: DataFrame, store: VersionedStore, every: str | None = None, buckets: int = BUCKETS
+) -> StreamingQuery:
+    """Keep the standing alerts in the store. A batch raises and withdraws those of the tanks it mentions.
+
+    More `buckets` make a small batch cheaper. A store keeps the number that it began with.
+    """
+    if "buckets" not in store.notes:
+        store.commit(store.draft(), buckets=buckets)
+    return follow(snapshots, store, partial(_update_alerts, buckets=store.notes["buckets"]), every)
 
 
 def stream_latest_tanks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -47,6 +48,15 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows against {len(expected)}"
 
 
+def assert_same_values(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
+    """The same rows in any order, whatever the types of their numbers."""
+
+    def plain(rows: Iterable[tuple]) -> list[list]:
+        return [[float(value) if type(value) in (int, Decimal) else value for value in row] for row in rows]
+
+    assert_same_rows(plain(actual), plain(expected))
+
+
 def assert_matches_statement(result: DataFrame, folder: str, name: str) -> None:
     """The result has the columns, types and rows of the named DuckDB statement."""
     with connect(folder) as connection:

@@ -2,11 +2,12 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from forecourt.session import build_session
+from forecourt.session import build_session, session_settings
 from tests import made_up
 
 # Thousands of tiny jobs make much generated code and much short-lived garbage.
@@ -31,34 +32,29 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""
-    before = {}
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(session_settings(spark, values))
 
-    def change(values: dict[str, str]) -> None:
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
 
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
 
 
 @pytest.fixture(scope="session")
 def small() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 from forecourt.sources import catalog
 from forecourt.sources.catalog import Source
 
-SOURCES = (*catalog.REGISTRIES, catalog.STATION_UPDATES, catalog.POPULATION_SHEET)
+SOURCES = (*catalog.REGISTRIES, catalog.STATION_UPDATES, catalog.STATION_SALES, catalog.POPULATION_SHEET)
 ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us")}
 
 # Values at the edges of their types, sprinkled over the awkward tables.
@@ -74,6 +74,11 @@ def tank(tag: str | None, day: str, m3: str | None, **changes) -> dict:
     return {**row, "tag": tag, "data_ref": day, "tancagem_m3": m3, "arquivo": f"{day[:4]}/{day[5:7]}.csv", **changes}
 
 
+def sale(number: int, day: str, m3: str | None, **changes) -> dict:
+    row = {"codigo_isimp": str(number), "produto": "GASOLINA", "data_ref": day, "volume_m3": m3}
+    return {**row, "data_declaracao": "01/02/2025", **changes}
+
+
 def state(name: str, inhabitants: str) -> dict:
     return {"nome_estado": name, "populacao_estimada": inhabitants}
 
@@ -158,6 +163,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def update_row() -> dict:
         return {**registry_row(150), "recebido_em": datetime(2026, 5, chance.randint(1, 3), chance.choice([0, 23]))}
 
+    def sale_row() -> dict:
+        return {**tank_row(), **product_row(), **company(40), "volume_m3": figure(), "data_declaracao": day()}
+
     def several(make, count: int) -> list[dict]:
         rows = [make() for _ in range(count)]
         for row in rows:
@@ -173,4 +181,5 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "distributor_registry": several(distributor_row, 90),
         "tank_snapshots": several(tank_row, 900),
         "population_sheet": [state(*row) for row in population],
+        "station_sales": several(sale_row, 900),
     }

@@ -7,7 +7,7 @@ import pytest
 
 from forecourt.errors import DatabaseError
 from forecourt.jobs.database import load_database, trial_database
-from forecourt.schema import POPULATION, TANK_FACT
+from forecourt.schema import POPULATION, TANK_FACT, WAREHOUSE
 from forecourt.storage.database import URL_SETTING, Database, Dialect
 from tests.comparing import assert_same_rows
 
@@ -65,9 +65,16 @@ def test_an_unreachable_database_fails_first_and_keeps_its_url_private(spark, se
 
 
 def test_standard_statements_have_the_declared_widths_and_only_enforced_keys():
-    create, _, *keys = Dialect().recreate(TANK_FACT, "staged")
+    create, _, *keys = (sql for sql in Dialect().recreate(TANK_FACT, "staged") if "INDEX" not in sql)
     assert "tag varchar(100) NOT NULL" in create and "tancagem_m3 decimal(14,2)," in create
     assert [key.partition(" ADD ")[2] for key in keys] == [
         "PRIMARY KEY (cnpj, cod_instalacao, tag)",
         "FOREIGN KEY (uf) REFERENCES dim_populacao_uf (uf)",
     ]
+
+
+def test_standard_statements_build_indexes_and_drop_dependent_views():
+    indexes = [sql for table in WAREHOUSE for sql in Dialect().recreate(table, "staged") if "INDEX" in sql]
+    assert len({sql.split()[2] for sql in indexes}) == 16
+    assert "CREATE INDEX dim_postos_by_bandeira ON dim_postos (bandeira)" in indexes
+    assert Dialect().drop(TANK_FACT) == "DROP TABLE fct_tancagem_tanques CASCADE"

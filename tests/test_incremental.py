@@ -2,7 +2,7 @@
 
 import os
 import random
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from functools import partial
 
@@ -13,12 +13,13 @@ from forecourt import schema
 from forecourt.jobs import station_merge, tank_merge
 from forecourt.jobs.history import tank_history
 from forecourt.plans.registries import Registries
-from forecourt.sources.catalog import STATION_UPDATES, TANK_SNAPSHOTS
-from forecourt.storage.versioned import VersionedStore
+from forecourt.session import concurrently
+from forecourt.sources.catalog import STATION_REGISTRY, STATION_UPDATES, TANK_SNAPSHOTS
+from forecourt.storage.versioned import Version, VersionedStore
 from forecourt.streaming import stations, tanks
 from forecourt.streaming.runner import read_stream
 from tests.comparing import assert_matches_statement
-from tests.made_up import awkward_tables, tank, write_rows
+from tests.made_up import awkward_tables, station, tank, write_rows
 
 LONG_AGO = 1_000_000_000
 
@@ -127,3 +128,42 @@ def test_a_late_row_withdraws_an_alert(spark, tmp_path):
 def test_a_replay_takes_several_batches(spark, small, tmp_path):
     tanks.stream_latest_tanks(spark, small, str(tmp_path))
     assert VersionedStore(spark, str(tmp_path)).notes["batch"] >= 2
+
+
+def test_every_stream_takes_in_a_source_that_grows_from_one_file_to_four(spark, awkward, tmp_path):
+    tables, folder = awkward_tables(seed=1), tmp_path / "sources"
+    write_rows(folder / "station_registry.parquet", STATION_REGISTRY, tables["station_registry"])
+    streams = tanks.stream_latest_tanks, tanks.stream_monthly_capacity, tanks.stream_capacity_alerts
+    streams += (stations.stream_station_updates,)
+    for arriving in ([0], [1], [2, 3]):
+        for source in (TANK_SNAPSHOTS, STATION_UPDATES):
+            for part in arriving:
+                write_rows(folder / f"{source.name}.parquet/{part}.parquet", source, tables[source.name][part::4])
+        results = concurrently(spark, lambda job: job(spark, str(folder), str(tmp_path / job.__name__)), streams)
+    for job, result in zip(streams, results):
+        assert_matches_statement(result, awkward, job.__name__)
+
+
+@pytest.mark.parametrize("source", [TANK_SNAPSHOTS, STATION_UPDATES], ids=["alerts", "station updates"])
+def test_a_batch_of_one_row_reads_and_rewrites_only_its_own_parts(spark, awkward, tmp_path, monkeypatch, source):
+    store, inbox, read = VersionedStore(spark, str(tmp_path / "store")), tmp_path / "inbox", set()
+    follow, table, row = tanks.follow_capacity_alerts, tanks.MONTHLY_RECORDS, tank("A", "2024-02-01", "1")
+    if source is STATION_UPDATES:
+        follow = partial(stations.follow_station_updates, stations=Registries(spark, awkward)[schema.STATIONS])
+        table, row = stations.SEEN_ROWS, station(1, recebido_em=datetime(2026, 5, 1))
+
+    def deliver(name: str, rows: list[dict]) -> dict[str, str]:
+        write_rows(inbox / name, source, rows)
+        follow(read_stream(spark, str(inbox), source), store=store).awaitTermination()
+        return store.current.parts(table)
+
+    def noting(version, name, parts=None, like=None, original=Version.read):
+        if name == table:
+            read.update(version.parts(name) if parts is None else parts)
+        return original(version, name, parts, like)
+
+    before = deliver("all.parquet", awkward_tables(seed=1)[source.name])
+    monkeypatch.setattr(Version, "read", noting)
+    ((rewritten, _),) = deliver("one.parquet", [row]).items() - before.items()
+    assert {part.partition("-")[2] for part in read} == {rewritten.partition("-")[2]}
+    assert len(read) <= len(before) / 3

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 import zipfile
 from pathlib import Path
 
@@ -10,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from forecourt.errors import LayoutError, MissingInputError
-from forecourt.jobs.extract import run_extract
+from forecourt.jobs.load import load_warehouse
+from forecourt.jobs.refresh import landing_to_warehouse
 from forecourt.quality.deliveries import header_drift
 from forecourt.schema import DISTRIBUTORS, POPULATION, PRODUCTS, STATIONS, TANKS
 from forecourt.sources import catalog, landing
@@ -19,6 +21,7 @@ from forecourt.sources.raw import read_source
 from forecourt.storage.lake import Lake
 from forecourt.vocabulary import MISSING_TOKENS
 from tests.comparing import assert_matches_statement, assert_same_rows, stated
+from tests.made_up import cnpj
 
 READERS = {
     landing.read_station_files: catalog.STATION_REGISTRY,
@@ -82,6 +85,8 @@ def tricky_files(source: Source) -> dict[str, bytes]:
         content = encode(layout, records, quoting=quoting, lineterminator=chance.choice(["\n", "\r\n"]))
         mark = b"\xef\xbb\xbf" if at % 3 == 0 and layout.encoding == catalog.UTF_8 else b""
         files[f"{layout.folder}/20{at % 2}/nested é%/part {at}.csv"] = mark + content
+    for name in ("_b.csv", "20/.c.csv", "_late/d.csv", "_k=v/_e.csv", ".x/xx/f.csv", "_metadata.csv"):
+        files[f"{layout.folder}/{name}"] = content
     without_rows = {"void.csv": b"", "old.csv.bak": b"x\nx", "notes.txt": b"x\nx"}
     return files | {f"{layout.folder}/{name}": content for name, content in without_rows.items()}
 
@@ -128,7 +133,7 @@ def test_a_sheet_continues_from_a_workbook_into_a_csv_file(spark, tmp_path):
         "<si><r><t>GÁS </t></r><r><t>&amp; CIA</t></r></si></sst>",
         "s/2.xml": """<worksheet xmlns="m"><sheetData>
             <row><c r="A1" t="s"><v>0</v></c></row>
-            <row><c r="C2"><v>1007</v></c><c t="s"><v>1</v></c><c r="W2"><v>-23.5</v></c>
+            <row><c r="B2"><v>45351.5</v></c><c r="C2"><v>1007</v></c><c t="s"><v>1</v></c><c r="W2"><v>-23.5</v></c>
                  <c r="AA2" t="inlineStr"><is><t>COLETA</t></is></c></row>
             <row><c r="A3"/></row>
             <row><c r="C4" t="str"><v>N/A</v></c></row></sheetData></worksheet>""",
@@ -139,10 +144,10 @@ def test_a_sheet_continues_from_a_workbook_into_a_csv_file(spark, tmp_path):
             archive.writestr(f"xl/{name}", text)
     folder = land(tmp_path, {"simp/a.xlsx": workbook.getvalue(), "simp/b.csv": b"header\n,,1008\n"})
     rows = read_source(spark, folder, catalog.STATION_PRODUCTS, "files").orderBy("linha")
-    assert rows.select("codigo_isimp", "razao_social", "latitude", "origem").collect() == [
-        ("1007", "GÁS & CIA", "-23.5", "COLETA"),
-        (None, None, None, None),
-        ("1008", None, None, None),
+    assert rows.select("data_publicacao", "codigo_isimp", "razao_social", "latitude", "origem").collect() == [
+        ("29/02/2024", "1007", "GÁS & CIA", "-23.5", "COLETA"),
+        (None, None, None, None, None),
+        (None, "1008", None, None, None),
     ]
 
 
@@ -154,6 +159,7 @@ def test_a_wrong_folder_is_not_reported_as_free_of_drift(spark, tmp_path):
 def test_header_drift(spark, medium, tmp_path):
     files = archived(medium) | {"postos/blank.csv": b"\n", "postos/void.csv": b"", "simp/short.csv": b"a,b\n"}
     files |= {"distribuidores/cut.csv": b"only\ntwo lines\n", "other/a.csv": b"a\n"}
+    files |= {"tancagem/_b.csv": b"Tag\n", "tancagem/.c.csv": b"", "tancagem/_late/d.csv": b"Uf\n"}
     expected = []
     for source in catalog.REGISTRIES:
         wanted = source.layout.headers
@@ -168,7 +174,7 @@ def test_header_drift(spark, medium, tmp_path):
     assert_same_rows(header_drift(spark, land(tmp_path, files)).collect(), expected)
 
 
-def test_extracting_from_files_equals_extracting_from_tables(spark, small, sources, tmp_path):
+def test_loading_from_files_equals_loading_from_tables(spark, small, sources, tmp_path):
     tables, files = {}, {}
     for source in (*catalog.REGISTRIES, catalog.POPULATION_SHEET):
         layout = source.layout
@@ -181,10 +187,30 @@ def test_extracting_from_files_equals_extracting_from_tables(spark, small, sourc
             records = [[row[name] for name in source.columns] for row in rows[start : start + 300]]
             files[f"{layout.folder}/{part:03d}.csv"] = encode(layout, header + records)
     folder, lake = sources(**tables), Lake(spark, str(tmp_path / "lake"))
-    run_extract(spark, land(tmp_path / "landing", files), lake.root, mode="files")
+    loaded = load_warehouse(spark, land(tmp_path / "landing", files), lake.root, mode="files")
+    assert_matches_statement(loaded, folder, "load_warehouse")
 
     results = {STATIONS: "stations", DISTRIBUTORS: "distributors", TANKS: "tanks", POPULATION: "population"}
     for table, name in results.items():
         assert_matches_statement(lake.read(table), folder, f"extract_{name}")
     in_sheet_order = sorted(tuple(row.values()) for row in stated(folder, "extract_station_products"))
     assert [row[1:] for row in sorted(lake.read(PRODUCTS).collect())] == [row[1:] for row in in_sheet_order]
+
+
+def verified(written: str | None) -> str | None:
+    digits = re.sub("[^0-9]", "", written or "").zfill(14)
+    return written if digits == cnpj(int(digits[:8]), int(digits[8:12])) else None
+
+
+def test_a_landing_archive_becomes_the_warehouse_of_its_verified_rows(spark, small, sources):
+    files = dict(sorted(archived(small).items()))
+    tables = {"population_sheet": pq.read_table(f"{small}/population_sheet.parquet").to_pylist()}
+    for source in catalog.REGISTRIES:
+        rows = (dict(zip(source.columns, row)) for row in expected_rows(files, source, source.columns))
+        tables[source.name] = [row | {"cnpj": verified(row["cnpj"]), "arquivo": ""} for row in rows]
+    folder, result = sources(**tables), landing_to_warehouse(spark, small, verify_ids=True)
+    assert_matches_statement(result.drop("control_total"), folder, "load_warehouse")
+
+    totals = {row["table_name"]: row["control_total"] for row in stated(folder, "load_database")}
+    found = {row.table_name: row.control_total for row in result.collect() if totals[row.table_name] is not None}
+    assert len(found) == 4 and found == pytest.approx({name: totals[name] for name in found})

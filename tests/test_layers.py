@@ -6,20 +6,25 @@ from datetime import date
 import pytest
 
 from forecourt import schema
+from forecourt.analysis.trends import capacity_monthly_series
 from forecourt.cli import main
 from forecourt.dashboard.overview import kpis
 from forecourt.errors import ConstraintError, MissingInputError, QualityGateError, SettingsError
 from forecourt.jobs import extract, load, refresh, transform
 from forecourt.jobs.dashboard import dashboard_refresh
+from forecourt.jobs.history import tank_history
 from forecourt.jobs.quarantine import rejected_rows
 from forecourt.jobs.refresh import Refresh
+from forecourt.jobs.tank_merge import tank_incremental_merge
+from forecourt.plans.intake import DATE_FORMATS_SETTING
 from forecourt.quality.audits import audit_width
 from forecourt.quality.gate import Thresholds, failed_checks, quality_gate
 from forecourt.sources.catalog import STATION_REGISTRY
 from forecourt.storage.lake import Lake
-from forecourt.storage.versioned import VersionedStore
+from forecourt.storage.versioned import Draft, VersionedStore
+from forecourt.streaming.tanks import stream_latest_tanks
 from tests.comparing import assert_matches_statement
-from tests.made_up import distributor, product, state, station, tank, write_rows, write_sources
+from tests.made_up import cnpj, distributor, product, state, station, tank, write_rows, write_sources
 
 SOUND = {
     "station_registry": [station(1)],
@@ -126,6 +131,31 @@ def test_further_date_formats_admit_further_snapshots(spark, flawed):
     assert [(row.data, row.tancagem_m3) for row in tanks.collect()] == [(date(2024, 3, 15), 99)]
 
 
+def test_date_formats_hold_for_every_job_and_report(spark, flawed, settings):
+    formats, march = ["yyyy-MM-dd", "d/M/yyyy"], (date(2024, 3, 15), 99)
+    results = [job(spark, flawed, date_formats=formats) for job in (transform.tank_fact, tank_history)]
+    assert rejected_rows(spark, flawed, date_formats=formats).where("reason = 'date'").count() == 1
+    settings({DATE_FORMATS_SETTING: ";".join(formats)})
+    for rows in [*results, tank_incremental_merge(spark, flawed), stream_latest_tanks(spark, flawed)]:
+        assert max(rows.where("tag = 'A'").select("data", "tancagem_m3").collect()) == march
+    assert capacity_monthly_series(spark, flawed).where("month(snapshot_month) = 3").first().capacity_m3 == 99
+
+
+def test_verifying_ids_drops_rows_except_from_the_sheet(spark, sources, tmp_path):
+    wrong = {"cnpj": cnpj(2)[:-1] + str((int(cnpj(2)[-1]) + 1) % 10)}
+    folder = sources(**{name: [*rows, *(row | wrong for row in rows)] for name, rows in SOUND.items()})
+    assert main(["extract", folder, str(tmp_path), "--verify-ids"]) == 0
+    ids = [{row.cnpj for row in Lake(spark, str(tmp_path)).read(table).collect()} for table in schema.EXTRACTED[:4]]
+    assert ids == [{cnpj(1)}, {cnpj(900)}, {cnpj(900)}, {cnpj(1), None}]
+    assert extract.extract_stations(spark, folder).count() == 2
+
+
+def test_the_map_is_filtered_from_the_command_line(spark, flawed_lake, capsys):
+    for choice, shown in [([], True), (["--state", "RJ"], False), (["--supplier", "X", "--supplier", "AURORA"], True)]:
+        assert main(["run", "map_points_filtered", flawed_lake.root, *choice]) == 0
+        assert ("Vila Alta" in capsys.readouterr().out) == shown
+
+
 def test_rejected_rows_are_stored_with_all_their_reasons(flawed_lake):
     def reasons(table):
         return sorted(row.reasons for row in load.rejected_by_load(flawed_lake, table).collect())
@@ -142,7 +172,7 @@ def test_rejected_rows_are_stored_with_all_their_reasons(flawed_lake):
 
 def test_warehouse_files_have_the_declared_types(spark, flawed_lake):
     for table in schema.WAREHOUSE:
-        stored = spark.read.parquet(flawed_lake.path(f"warehouse/{table.name}"))
+        stored = spark.read.parquet(flawed_lake.path(f"warehouse/{table.name}-*"))
         assert stored.dtypes == [(field.name, field.type) for field in table.fields]
 
 
@@ -198,6 +228,37 @@ def test_the_gate_takes_thresholds_and_blocks_the_load(spark, sound, tmp_path):
     assert not (tmp_path / "warehouse").exists()
 
 
+def test_a_refresh_that_the_gate_stopped_starts_anew_once_the_source_is_corrected(spark, tmp_path):
+    tanks = [tank(str(at), "2024-01-01", "10") for at in range(10)]
+    mangled = [tanks[0], *(row | {"cnpj": "lost"} for row in tanks[1:])]
+    folder, lake = write_sources(tmp_path / "sources", **SOUND | {"tank_snapshots": mangled}), str(tmp_path / "lake")
+    job = Refresh(spark, folder, lake, gate=Thresholds(states=1))
+    with pytest.raises(QualityGateError, match="cnpj_tancagem is 0.1"):
+        job.run()
+
+    write_sources(tmp_path / "sources", **SOUND | {"tank_snapshots": tanks})
+    with pytest.raises(QualityGateError, match="cnpj_tancagem is 0.1"):
+        job.run_layer("load")
+    job.run()
+    assert load.loaded_tables(Lake(spark, lake))[schema.TANK_FACT].count() == 10
+    assert capacity_monthly_series(spark, lake).select("tanks", "capacity_m3").collect() == [(10, 100)]
+
+
+def test_a_load_that_stops_before_the_facts_leaves_all_six_old_tables(spark, sound, sources, tmp_path, monkeypatch):
+    def stop_at_facts(draft, name, rows, replace=Draft.replace):
+        if name.startswith("fct_"):
+            raise RuntimeError("stopped")
+        return replace(draft, name, rows)
+
+    load.load_warehouse(spark, sound, str(tmp_path))
+    moved = sources(**SOUND | {"station_registry": [station(2)], "station_products": [product(2)]})
+    monkeypatch.setattr(Draft, "replace", stop_at_facts)
+    with pytest.raises(RuntimeError):
+        load.load_warehouse(spark, moved, str(tmp_path))
+    load.open_warehouse(spark, str(tmp_path))
+    assert [spark.table(name).first().codigo_isimp for name in ("dim_postos", "fct_simp_postos")] == ["1", "1"]
+
+
 def test_quarantine_keeps_whole_raw_rows(spark, flawed, tmp_path):
     rejected_rows(spark, flawed, str(tmp_path))
     stored = spark.read.parquet(str(tmp_path / "quarantine/postos"))

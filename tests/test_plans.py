@@ -1,6 +1,7 @@
 """Properties of the physical plans that results do not show but large data would."""
 
 import re
+from datetime import date
 
 import pytest
 
@@ -8,13 +9,19 @@ from forecourt import schema
 from forecourt.dashboard.market import infra_market
 from forecourt.dashboard.overview import density_per_capita
 from forecourt.dashboard.station_map import map_points_filtered
+from forecourt.jobs.history import history_of_months
 from forecourt.jobs.tally import Tally
 from forecourt.jobs.transform import dim_stations
 from forecourt.operators.edit_distance import close_texts
 from forecourt.operators.lookup import BROADCAST_ROWS, broadcast_if_small, lookup
+from forecourt.plans import registries
 from forecourt.plans.cleaning import EXTRACTIONS
+from forecourt.plans.intake import Intake
 from forecourt.plans.registries import Registries
+from forecourt.quality.accounting import model_quality_report
+from forecourt.quality.audits import audit_fk
 from forecourt.sources.landing import read_tank_files
+from forecourt.storage.scratch import materialize
 
 # The JVM interprets a method with more bytes than this for ever.
 LARGEST_COMPILED_METHOD = 8000
@@ -48,8 +55,18 @@ def test_the_station_dimension_reads_seven_of_the_sheets_columns(spark, small, e
 
 def test_filters_reach_the_scan(spark, small, explain, tmp_path):
     dim_stations(spark, small, str(tmp_path))
-    assert "EqualTo(uf,SP)" in explain(map_points_filtered(spark, str(tmp_path)))
+    assert "EqualTo(uf,SP)" in explain(map_points_filtered(spark, str(tmp_path), "SP"))
     assert "StringStartsWith(caminho,tancagem/)" in explain(read_tank_files(spark, small))
+    assert "StringStartsWith(data_ref,2024-02-)" in explain(history_of_months(Intake(spark, small), [date(2024, 2, 1)]))
+
+
+@pytest.mark.parametrize("report", [audit_fk, model_quality_report])
+def test_a_report_over_the_whole_model_scans_each_raw_table_once(spark, small, monkeypatch, report):
+    computed = []
+    monkeypatch.setattr(registries, "materialize", lambda rows: computed.append(rows) or materialize(rows))
+    result = report(spark, small)
+    plans = "".join(rows._jdf.queryExecution().optimizedPlan().toString() for rows in [*computed, result])
+    assert plans.count("] parquet") == 5
 
 
 def test_a_broadcast_is_asked_for_only_up_to_its_bound(spark, explain, settings):

@@ -9,6 +9,8 @@ from forecourt.entry_points import entry_points
 from tests.comparing import assert_matches_statement
 
 STATED = {name: function for name, function in entry_points().items() if name in crosscheck.stated_results()}
+# The choices that a statement spells out.
+ARGUMENTS = {"map_points_filtered": {"state": "SP", "suppliers": ["VELTRÔNIA", "QUARAVEL"]}}
 
 
 @pytest.fixture(scope="module")
@@ -16,7 +18,7 @@ def comparisons(request, spark):
     """The selected comparisons, started together because each leaves most cores idle."""
 
     def compare(folder: str, name: str) -> None:
-        assert_matches_statement(STATED[name](spark, folder), folder, name)
+        assert_matches_statement(STATED[name](spark, folder, **ARGUMENTS.get(name, {})), folder, name)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
