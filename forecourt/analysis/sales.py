@@ -1,53 +1,88 @@
-"""Market shares and seasonality from volumes sold.
+"""Market shares, seasons and stock cover, from the volumes that stations declare to have sold."""
 
-The registries hold capacities, not sales. These functions take a `sales` table from elsewhere, with the
-columns codigo_isimp, produto, data (a date) and volume_m3 (a double).
-"""
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.analysis.retail import code_holders
-from forecourt.functions.decimals import ratio, total
-from forecourt.functions.identifiers import region_of
-from forecourt.functions.text import folded, trimmed
-from forecourt.operators.lookup import lookup
+from forecourt import schema
+from forecourt.functions.decimals import ratio
+from forecourt.operators.lookup import lookup, salted_lookup
+from forecourt.operators.medians import exact_medians
+from forecourt.plans.registries import Registries
+from forecourt.plans.sales import SERIES
 from forecourt.storage.scratch import materialize
-from forecourt.vocabulary import NOT_REPORTED
+from forecourt.vocabulary import NO_BRAND, NOT_REPORTED
+
+MARKET = ("regiao", "produto_norm", "sales_month")
+# The width, in days, of the buckets in which the median cover is looked for.
+COVER_BUCKET_DAYS = 1 / 1024
 
 
-def market_shares(sales: DataFrame, stations: DataFrame) -> DataFrame:
-    """Volume per region, fuel, month and supplier, with the supplier's share and the month's seasonal index.
+def market_shares(sales: DataFrame, distributors: DataFrame) -> DataFrame:
+    """Volume per region, fuel, month and distributor, with its share and the month's seasonal index.
 
-    `seasonal_index` is the region's mean demand for the fuel in that month of the year over its mean monthly
-    demand. Sales of unknown stations are kept, under a null region and an unreported supplier.
+    `supplier_kind` is 'distributor' if the station's supplier is in the distributor registry by its folded name.
+    All other volume counts towards the market without a `distribuidora`: as 'unbranded', as 'unreported', or as
+    'unmatched' if a supplier is named but not registered. `seasonal_index` is what a declaring station of the
+    region sells of the fuel in that month of the year, over what it sells in an average month.
     """
-    market = ["regiao", "produto_norm", "month"]
-    station, month = trimmed("codigo_isimp").alias("codigo_isimp"), F.trunc("data", "month").alias("month")
-    monthly = sales.groupBy(station, "produto", month).agg(total("volume_m3").alias("m3"))
-    # Summed once more before the names are folded, so that folding does not run for every station.
-    summed = (
-        lookup(monthly, code_holders(stations), ["codigo_isimp"])
-        .groupBy("uf", "produto", "month", "vinculacao_distribuidor_norm")
-        .agg(F.sum("m3").alias("m3"))
+    brands = distributors.groupBy(F.col("nome_reduzido_norm").alias("brand")).agg(F.max("is_ativa").alias("is_ativa"))
+    supplied = sales.groupBy(*MARKET, F.col("vinculacao_distribuidor_norm").alias("brand")).agg(
+        F.count("*").alias("stations"), F.sum("volume_m3").alias("m3")
     )
+    kind = f"""
+        CASE WHEN brand = '{NO_BRAND}' THEN 'unbranded'
+             WHEN coalesce(brand, '') IN ('', '{NOT_REPORTED}') THEN 'unreported'
+             WHEN is_ativa IS NULL THEN 'unmatched'
+             ELSE 'distributor'
+        END"""
+    named = {"distribuidora": "brand", "is_ativa": "is_ativa"}
+    supplier = (F.expr(f"IF(supplier_kind = 'distributor', {value}, NULL) AS {name}") for name, value in named.items())
     volumes = materialize(
-        summed.groupBy(
-            region_of("uf").alias("regiao"),
-            folded("produto").alias("produto_norm"),
-            "month",
-            F.coalesce("vinculacao_distribuidor_norm", F.lit(NOT_REPORTED)).alias("distribuidora"),
-        ).agg(F.sum("m3").alias("volume_m3"))
+        lookup(supplied, brands, ["brand"])
+        .withColumn("supplier_kind", F.expr(kind))
+        .groupBy(*MARKET, "supplier_kind", *supplier)
+        .agg(F.sum("stations").alias("stations"), F.sum("m3").alias("m3"))
     )
     # One row per month in each series, so the calendar bounds these windows.
-    usual = F.avg("demand_m3").over(Window.partitionBy("regiao", "produto_norm"))
-    seasonal = F.avg("demand_m3").over(Window.partitionBy("regiao", "produto_norm", F.month("month")))
-    demand = volumes.groupBy(*market).agg(F.sum("volume_m3").alias("demand_m3"))
-    demand = demand.withColumn("seasonal_index", F.try_divide(seasonal, usual))
-    return lookup(volumes, demand, market, nulls_match=True).select(
-        *market,
-        "distribuidora",
-        "volume_m3",
-        ratio("volume_m3", "demand_m3").alias("market_share"),
+    series, season = Window.partitionBy(*MARKET[:2]), Window.partitionBy(*MARKET[:2], F.month("sales_month"))
+    demand = volumes.groupBy(*MARKET).agg(F.sum("m3").alias("demand"), ratio("sum(m3)", "sum(stations)").alias("mean"))
+    demand = demand.withColumn("weight", 1 / F.count("*").over(season))
+    usual = F.sum(F.col("mean") * F.col("weight")).over(series) / F.sum("weight").over(series)
+    demand = demand.withColumn("seasonal_index", F.try_divide(F.avg("mean").over(season), usual))
+    return lookup(volumes, demand, MARKET, nulls_match=True).select(
+        *volumes.drop("m3").columns,
+        F.expr("double(m3) AS volume_m3"),
+        ratio("m3", "demand").alias("market_share"),
         "seasonal_index",
     )
+
+
+def days_of_cover(sales: DataFrame, product_fact: DataFrame) -> DataFrame:
+    """Per station and fuel: how long full tanks last at the usual and at the peak rate, and the state's median."""
+    days = F.day(F.last_day("sales_month"))
+    demand = sales.groupBy(*SERIES, "uf").agg(
+        F.count("*").alias("months"),
+        (F.sum("volume_m3").cast("double") / F.sum(days)).alias("daily_m3"),
+        F.max(F.col("volume_m3").cast("double") / days).alias("peak_daily_m3"),
+    )
+    capacity = product_fact.groupBy(*SERIES).agg(F.sum("tancagem_m3").cast("double").alias("capacity_m3"))
+    covers = (
+        f"IF(capacity_m3 > 0, try_divide(capacity_m3, {peak}daily_m3), NULL) AS {peak}cover_days"
+        for peak in ("", "peak_")
+    )
+    covered, market = materialize(lookup(demand, capacity, SERIES).selectExpr("*", *covers)), ["uf", "produto_norm"]
+    medians = exact_medians(covered, market, ["cover_days"], COVER_BUCKET_DAYS, nulls_match=True)
+    medians = medians.selectExpr(*market, "cover_days AS state_cover_days")
+    return salted_lookup(covered, medians, market, ["codigo_isimp"], nulls_match=True)
+
+
+def sold_volume_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distributor's share of the fuel sold in each region and month, and the seasons of that demand."""
+    data = Registries(spark, folder)
+    return market_shares(data[schema.SALES_FACT], data[schema.DIM_DISTRIBUTORS])
+
+
+def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days each station's full tanks last for each fuel, against the median of its state."""
+    data = Registries(spark, folder)
+    return days_of_cover(data[schema.SALES_FACT], data[schema.PRODUCT_FACT])

@@ -16,8 +16,8 @@ _RULES = {
     "present": "CASE WHEN $ IN (" + ", ".join(f"'{token}'" for token in MISSING_TOKENS) + ") THEN NULL ELSE $ END",
     "trim": r"regexp_replace($, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+\z', '', 'g')",
     "fold": (
-        "{trim upper(replace(replace(replace(translate(lower(strip_accents($)), "
-        "'ºª–‘’“”' || chr(160), 'oa-''''\"\" '), 'ß', 'ss'), 'æ', 'ae'), 'œ', 'oe'))}"
+        "{trim upper(replace(replace(replace(replace(translate(lower(strip_accents($)), "
+        "'ºª–‘’“”' || chr(160), 'oa-''''\"\" '), 'ß', 'ss'), 'æ', 'ae'), 'œ', 'oe'), '—', '--'))}"
     ),
     "digits": "regexp_replace($, '[^0-9]', '', 'g')",
     "cnpj": (

@@ -16,8 +16,8 @@ WHITE_SPACE = (
 
 # Ordinal marks, dashes, curly quotes and the no-break space, with their ASCII forms.
 _SIGNS = {"º": "O", "ª": "A", "–": "-", "‘": "'", "’": "'", "“": '"', "”": '"', "\xa0": " "}
-# Letters that fold to two, and the other forms of these letters.
-_LIGATURES = {"ß": "SS", "Æ": "AE", "Œ": "OE"}
+# Characters that fold to two, and the other forms of these letters.
+_LIGATURES = {"ß": "SS", "Æ": "AE", "Œ": "OE", "—": "--"}
 _LIGATURE_FORMS = {"ẞ": "ß", "æ": "Æ", "Ǣ": "Æ", "ǣ": "Æ", "Ǽ": "Æ", "ǽ": "Æ", "œ": "Œ"}
 _COMBINING_ACCENTS = "".join(map(chr, range(0x300, 0x370)))
 # ASCII without small letters and without padding: most values, and nothing to do for them.

@@ -1,6 +1,7 @@
 """Street-level positions from addresses, with the located stations as the gazetteer.
 
-No outside service is called, so only streets and postcodes that already have a located station can be found.
+A position that the sheet states for the station anywhere comes first. No outside service is called, so beyond
+that only streets and postcodes that already have a located station can be found.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 from forecourt import schema
 from forecourt.functions.identifiers import clean_cep
 from forecourt.functions.sql_text import quote, quote_map
-from forecourt.functions.sphere import to_degrees
+from forecourt.functions.sphere import MICRODEGREES, distance_km, to_degrees
 from forecourt.functions.text import folded
+from forecourt.geo.coordinates import overlooked_positions
 from forecourt.geo.positions import TOWN, centres, positions
 from forecourt.operators.lookup import lookup
 from forecourt.operators.stacking import stack
 from forecourt.plans.registries import Registries
+from forecourt.sources.catalog import STATION_PRODUCTS
+from forecourt.storage.scratch import materialize
 
 STREET = (*TOWN, "street")
 HOUSE = (*STREET, "number")
@@ -33,8 +37,8 @@ STREET_KINDS = {
 
 # A folded address is a street, then either a comma or, at the very end, a house number or "S/N" (no number).
 _NUMBER_SIGN = r"(?:N[O°]?\.? *)?"
-_AFTER_COMMA = rf"[,;] *{_NUMBER_SIGN}(\d{{1,5}}\b)?"
-_AT_END = rf" {_NUMBER_SIGN}(?:(\d{{1,5}})|S/N)(?:;| - |\z)"
+_AFTER_COMMA = rf"[,;] *{_NUMBER_SIGN}(\d+\b)?"
+_AT_END = rf" {_NUMBER_SIGN}(?:(\d+)|S/N)(?:;| - |\z)"
 _ADDRESS = quote(rf"\A([^,;]*?) *(?:{_AFTER_COMMA}|{_AT_END}|\z)")
 
 
@@ -45,7 +49,7 @@ def with_address_parts(stations: DataFrame) -> DataFrame:
     spelt_out = f"coalesce(concat({kind}, regexp_replace(street, '^[A-Z]+[. ]+', ' ')), nullif(street, ''))"
     return (
         stations.withColumns({"address": folded("endereco"), "cep": clean_cep("cep")})
-        .withColumns({"street": F.expr(street), "number": F.expr(f"try_cast({after_comma} || {at_end} AS int)")})
+        .withColumns({"street": F.expr(street), "number": F.expr(f"try_cast({after_comma} || {at_end} AS bigint)")})
         .withColumn("street", F.expr(spelt_out))
     )
 
@@ -64,23 +68,43 @@ def _house_positions(addresses: DataFrame) -> DataFrame:
     position = (f"below.{c} + {along} * (above.{c} - below.{c}) AS {c}" for c in ("centre_lat", "centre_lon"))
     offer = f"""struct({", ".join(position)},
                        IF(below.number = number, 'address', 'interpolated') AS matched_on,
-                       below.members + IF(below.number = number, 0, above.members) AS members)"""
+                       below.members + IF(below.number = number, 0, above.members) AS members,
+                       error_km)"""
     between = stack([known, wanted]).withColumns(neighbours).where("known IS NULL").dropna(subset=list(neighbours))
-    return between.selectExpr(*HOUSE, f"{offer} AS from_house")
+    gap = distance_km("below.centre_lat", "below.centre_lon", "above.centre_lat", "above.centre_lon")
+    return between.withColumn("error_km", gap / 2).selectExpr(*HOUSE, f"{offer} AS from_house")
 
 
-def geocoded(stations: DataFrame) -> DataFrame:
-    """For each station that is not located, the best position that its address gives.
+def _area_positions(addresses: DataFrame, name: str, keys: tuple[str, ...]) -> DataFrame:
+    """The centre of each area, and the typical distance from it: a geometric mean, which outliers hardly move."""
+    middles = materialize(centres(addresses, keys))
+    metres = 1000 * distance_km("lat", "lon", "centre_lat", "centre_lon")
+    typical = F.exp(F.avg(F.ln(metres))) / 1000
+    areas = lookup(addresses.where("located"), middles, keys, "inner").groupBy(middles.columns)
+    offer = f"struct(centre_lat, centre_lon, '{name}' AS matched_on, members, error_km) AS from_{name}"
+    return areas.agg(typical.alias("error_km")).selectExpr(*keys, offer)
 
-    `matched_on` is 'address', 'interpolated' between two house numbers, the centre of the 'street' or of the
-    'postcode', or 'none'; `donors` counts the located stations behind the position.
+
+def geocoded(stations: DataFrame, stated: DataFrame | None = None) -> DataFrame:
+    """For each station that is not located, the best position that is `stated` for it or that its address gives.
+
+    `matched_on` is 'stated', 'address', 'interpolated' between two house numbers, the centre of the 'street', of
+    the 'postcode' or of the 'town', or 'none'. `donors` counts the located stations behind the position.
+    `error_km` is how far off it may typically be: half the gap between the two houses, or how far the donors lie
+    from their centre. Where they all lie in one spot, it is the town's figure, and null if that has none either.
     """
     addresses = positions(with_address_parts(stations), "cnpj", *HOUSE, "cep")
     wanting = lookup(addresses.where("NOT located"), _house_positions(addresses), HOUSE)
-    for name, keys in {"street": STREET, "postcode": POSTCODE}.items():
-        offer = f"struct(centre_lat, centre_lon, '{name}' AS matched_on, members) AS from_{name}"
-        wanting = lookup(wanting, centres(addresses, keys).selectExpr(*keys, offer), keys)
-    return wanting.withColumn("best", F.coalesce("from_house", "from_street", "from_postcode")).select(
+    offers = ["from_house"]
+    for name, keys in {"street": STREET, "postcode": POSTCODE, "town": TOWN}.items():
+        wanting = lookup(wanting, _area_positions(addresses, name, keys), keys)
+        offers.append(f"from_{name}")
+    if stated is not None:
+        offer = f"""struct(latitude * {MICRODEGREES} AS centre_lat, longitude * {MICRODEGREES} AS centre_lon,
+                           'stated' AS matched_on, 0L AS members, 0D AS error_km) AS from_sheet"""
+        wanting = lookup(wanting, stated.selectExpr("cnpj", offer), ["cnpj"])
+        offers.insert(0, "from_sheet")
+    return wanting.withColumn("best", F.coalesce(*offers)).select(
         "cnpj",
         "street",
         "number",
@@ -88,9 +112,15 @@ def geocoded(stations: DataFrame) -> DataFrame:
         to_degrees("best.centre_lon").alias("longitude"),
         F.expr("coalesce(best.matched_on, 'none') AS matched_on"),
         F.expr("coalesce(best.members, 0) AS donors"),
+        F.expr("round(coalesce(best.error_km, from_town.error_km), 3) AS error_km"),
     )
 
 
 def geocode_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    """Street-level coordinates from the addresses of the stations that have none."""
-    return geocoded(Registries(spark, folder)[schema.DIM_STATIONS])
+    """Coordinates, with their likely error, for the stations that have none: as stated elsewhere, or by address.
+
+    A lake has no raw sheet, so there the addresses alone are used.
+    """
+    data = Registries(spark, folder).pin(schema.DIM_STATIONS)
+    stations = data[schema.DIM_STATIONS]
+    return geocoded(stations, None if data.is_lake else overlooked_positions(stations, data[STATION_PRODUCTS]))

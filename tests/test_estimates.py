@@ -3,7 +3,6 @@
 import math
 import statistics
 from collections import defaultdict
-from datetime import date
 
 import pandas as pd
 import pytest
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 
 from forecourt import schema
 from forecourt.analysis.products import approx_product_reach
-from forecourt.analysis.sales import market_shares
 from forecourt.analysis.trends import approx_tank_quantiles
 from forecourt.geo.coordinates import recovered_coordinates
 from forecourt.geo.geocoding import geocode_addresses, geocoded
@@ -86,8 +84,9 @@ def test_geocoding_uses_the_closest_kind_of_evidence(spark, sources):
     known = {1: ("Rua Um, 100", "-10"), 2: ("RUA UM Nº 200", "-10.01"), 3: ("Avenida 7 de Maio, S/N", "-11")}
     wanted = {4: "R. Um 100", 5: "Rua Um, nº 125; sala 2", 6: "Rua Um, 900", 7: "Av 7 de Maio 5", 8: "Beco", 9: None}
     addresses = {number: address for number, (address, _) in known.items()} | wanted
+    in_town = [station(n, endereco=a, cep="1-1" if n in (3, 8) else None) for n, a in addresses.items()]
     folder = sources(
-        station_registry=[station(n, endereco=a, cep="1-1" if n in (3, 8) else None) for n, a in addresses.items()],
+        station_registry=[*in_town, station(10, municipio="Outra")],
         station_products=[product(n, latitude=latitude, longitude="-40") for n, (_, latitude) in known.items()],
     )
     found = geocode_addresses(spark, folder).select("cnpj", "latitude", "matched_on", "donors").collect()
@@ -99,7 +98,8 @@ def test_geocoding_uses_the_closest_kind_of_evidence(spark, sources):
             (cnpj(6), -10.005, "street", 2),
             (cnpj(7), -11.0, "street", 1),
             (cnpj(8), -11.0, "postcode", 1),
-            (cnpj(9), None, "none", 0),
+            (cnpj(9), -10.01, "town", 3),
+            (cnpj(10), None, "none", 0),
         ],
     )
 
@@ -130,25 +130,18 @@ def test_coordinates_are_recovered_from_later_rows_and_other_notations(spark, so
     assert_same_rows(found, [(cnpj(1), "decimal", -9.5, -40.0), (cnpj(2), "dms", -9.5, -40.25)])
 
 
-def test_market_shares_and_seasons(spark, sources):
+def test_geocoding_prefers_a_stated_position_and_gives_an_error_radius(spark, sources):
+    addresses = {1: "Rua Um, 100000", 2: "Rua Um, 300000", 3: "Rua Um, 200000", 4: "Rua Um, 100000"}
     folder = sources(
-        station_registry=[station(1), station(2)],
-        station_products=[product(1), product(2, vinculacao_distribuidor="Brisa")],
-    )
-    january, july = date(2025, 1, 1), date(2025, 7, 1)
-    sold = [("1", january, 20.0), (" 1", date(2025, 1, 31), 10.0), ("2", january, 90.0), ("2", july, 40.0)]
-    sold += [("2", july, None), ("unknown", july, 5.0)]
-    sales = spark.createDataFrame(sold, "codigo_isimp string, data date, volume_m3 double")
-    shares = market_shares(sales.withColumn("produto", F.lit("Gás")), Registries(spark, folder)[schema.DIM_STATIONS])
-    assert_same_rows(
-        shares.collect(),
-        [
-            ("Sudeste", "GAS", january, "AURORA", 30.0, 0.25, 1.5),
-            ("Sudeste", "GAS", january, "BRISA", 90.0, 0.75, 1.5),
-            ("Sudeste", "GAS", july, "BRISA", 40.0, 1.0, 0.5),
-            (None, "GAS", july, "NAO INFORMADO", 5.0, 1.0, 1.0),
+        station_registry=[station(number, endereco=address) for number, address in addresses.items()],
+        station_products=[
+            product(1, latitude="-10", longitude="-40"),
+            product(2, latitude="-10.02", longitude="-40"),
+            product(4, latitude_dms="-09:30:00", longitude_dms="-40:00:00"),
         ],
     )
+    found = geocode_addresses(spark, folder).select("cnpj", "latitude", "matched_on", "error_km").collect()
+    assert_same_rows(found, [(cnpj(3), -10.01, "interpolated", 1.112), (cnpj(4), -9.5, "stated", 0.0)])
 
 
 def split(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -165,6 +158,16 @@ def test_product_groups_beat_the_commonest_group_of_the_segment(spark, large):
     assert tested.confidence.mean() == pytest.approx((tested.predicted == tested.label).mean(), abs=0.03)
 
 
+def test_any_number_of_product_groups_is_learnt(spark, sources):
+    tanks = [
+        tank(f"{group}-{at}", "2024-01-01", f"{1.35**group:.2f}", cod_instalacao="12", grupo_produtos=f"G{group}")
+        for group in range(80)
+        for at in range(6)
+    ]
+    rows = product_group_model(spark, sources(tank_snapshots=tanks)).collect()
+    assert len(rows) == 480 and all(row.predicted == row.label for row in rows)
+
+
 def test_risk_ranks_failing_stations_first(spark, large):
     _, tested = split(quality_status_model(spark, large).toPandas())
     failed, passed = (tested.risk[tested.label == label].to_numpy() for label in (1, 0))

@@ -11,8 +11,10 @@ from forecourt.analysis import licences, products, retail, trends
 from forecourt.dashboard import market, overview, station_map
 from forecourt.models.forecast import trend_forecast
 from forecourt.plans import star
+from forecourt.quality.folding import folding_audit
 from tests.brute_force import frame
 from tests.comparing import assert_same_rows
+from tests.made_up import station
 
 
 @pytest.fixture
@@ -41,6 +43,28 @@ def test_company_capacity_is_summed_before_it_is_rounded(table):
     )
 
 
+@pytest.mark.parametrize("cancelling", [(1.5e20, -7.5e19, -7.5e19), (1e300, -1e300, 0.0), (1.2e16, -6e15, -6e15)])
+def test_huge_capacities_that_cancel_leave_the_small_ones(table, cancelling):
+    tanks = table(schema.TANKS, *({"cnpj": "c", "tancagem_m3": m3} for m3 in (*cancelling, 5.0)))
+    companies = schema.TANK_AGG.conform(star.company_capacity(tanks))
+    assert companies.select("tancagem_total_m3", "tancagem_media_m3").collect() == [(5, 1.25)]
+
+
+def test_the_folding_audit_shows_what_becomes_of_each_character(spark, sources):
+    names = ["São—João", "São—João", "Sa\u0303o\xa0😀", "Sã", "plain", None]
+    audit = folding_audit(spark, sources(station_registry=[station(1, municipio=name) for name in names]))
+    assert_same_rows(
+        audit.drop("source_table", "column_name").collect(),
+        [
+            (0xE3, 3, 2, "Sã", "A", False),
+            (0x2014, 2, 1, names[0], "--", False),
+            (0x303, 1, 1, names[2], "", False),
+            (0xA0, 1, 1, names[2], " ", False),
+            (0x1F600, 1, 1, names[2], "😀", True),
+        ],
+    )
+
+
 def test_a_station_takes_its_first_sheet_row_even_where_that_is_blank(table):
     stations = table(schema.STATIONS, {"cnpj": "a", "codigo_isimp": "1"}, {"cnpj": "b"})
     sheet = table(
