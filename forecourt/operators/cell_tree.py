@@ -79,8 +79,12 @@ class CellTree:
 
         routed = points.withColumn("path", _path(side_km, self._splits))
         sizes = materialize(self._cell_sizes(routed, leaf_points))
-        size, depth = sizes.selectExpr("sum(IF(depth = 0, count, 0))", "max(IF(crowded, depth + 1, 0))").first()
-        self._size, self._depth = size or 0, depth or 0
+        counted = F.sum("count").alias("points"), F.count("*").alias("cells"), F.count_if("crowded").alias("crowded")
+        levels = sorted(sizes.groupBy("depth").agg(*counted).collect())
+        self._size, tops = (levels[0].points, levels[0].cells) if levels else (0, 0)
+        # Few cells make hot keys. So each level has a bound of its own, and the upper ones are always broadcast.
+        self._most_cells = [tops, *(level.crowded * SPLIT ** len(AXES) for level in levels if level.crowded)]
+        self._depth = len(self._most_cells) - 1
 
         placed = self._placed(routed, sizes.where("crowded").select("cell", "crowded"))
         self.leaves = placed.where("crowded IS NULL").select(*points.columns, "cell")
@@ -123,7 +127,7 @@ class CellTree:
     def _cell_sizes(self, routed: DataFrame, leaf_points: int) -> DataFrame:
         """The `count` of points in all top cells and in the `crowded` cells below them."""
         tops = routed.selectExpr("path", f"left(path, length(path) - {self._splits}) AS top")
-        tops = with_group_totals(tops, ["top"], F.count("*").alias("in_top"))
+        tops = with_group_totals(tops, ["top"], F.count("*").alias("in_top"), spread_by=["path"])
         counted = self._nested(tops, f"IF(in_top > {leaf_points}, {self._splits}, 0)").groupBy("cell", "depth").count()
         flagged = counted.selectExpr("*", f"count > {leaf_points} AND depth < {self._splits} AS crowded")
         return flagged.where("depth = 0 OR crowded")
@@ -137,7 +141,8 @@ class CellTree:
         return materialize(lookup(reached, self._hinted(crowded), ["cell"]))
 
     def _level(self, depth: int) -> DataFrame:
-        return self._hinted(self._cells.where(f"depth = {depth}").select("parent", "child"))
+        cells = self._cells.where(f"depth = {depth}").select("parent", "child")
+        return broadcast_if_small(cells, min(self._size, self._most_cells[depth]))
 
     def _hinted(self, rows: DataFrame) -> DataFrame:
         """No level of the tree has more rows than there are points."""

@@ -21,6 +21,7 @@ from forecourt.plans.history import MONTH
 from forecourt.plans.intake import configured_extractions
 from forecourt.schema import TANK_KEY
 from forecourt.sources.catalog import TANK_SNAPSHOTS
+from forecourt.storage import files
 from forecourt.storage.scratch import materialize
 from forecourt.storage.versioned import Draft, VersionedStore, parts_of
 from forecourt.streaming.runner import follow, replay
@@ -123,9 +124,9 @@ def follow_capacity_alerts(
 
     More `buckets` make a small batch cheaper. A store keeps the number that it began with.
     """
-    if "buckets" not in store.notes:
-        store.commit(store.draft(), buckets=buckets)
-    return follow(snapshots, store, partial(_update_alerts, buckets=store.notes["buckets"]), every)
+    if not files.create_text(store.spark, store.root, "_buckets", str(buckets)):
+        buckets = int(files.read_text(store.spark, f"{store.root}/_buckets"))
+    return follow(snapshots, store, partial(_update_alerts, buckets=buckets), every)
 
 
 def stream_latest_tanks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
