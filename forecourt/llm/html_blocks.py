@@ -50,8 +50,8 @@ class Element:
     """An element, which names its parent by number. Parents come before their children."""
 
     tag: str
+    attributes: str
     parent: int
-    depth: int
     box: int  # the nearest block element, itself included
     linked: bool
     unseen: bool
@@ -61,7 +61,7 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """A run of text with single spaces, the number of its block element, and how much of it is links."""
+    """A paragraph or line with single spaces, the number of its block element, and how much of it is links."""
 
     text: str
     element: int
@@ -85,7 +85,7 @@ def _traits(tag: str, attributes: str) -> tuple[bool, bool, bool]:
 
 def parse(page: str) -> tuple[list[Element], list[Block]]:
     """The elements of a page, below one root, and its blocks of text in page order."""
-    elements, blocks = [Element("", 0, 0, 0, False, False, False, False)], []
+    elements, blocks = [Element("", "", 0, 0, False, False, False, False)], []
     current, open_tags, pieces, linked = 0, {}, [], 0
 
     def end_block() -> None:
@@ -104,25 +104,24 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
         current = closed.parent
         return closed.tag
 
-    parts = [None, None, None, *_MARKUP.split(page.removeprefix("﻿"))]
+    parts = [None, None, None, *_MARKUP.split(page.removeprefix("\ufeff"))]
     for tag, attributes, text in zip(parts[1::4], parts[2::4], parts[3::4]):
         tag = tag and tag.lower()
-        if tag == "br":
-            pieces.append(" ")
-        elif tag and tag[0] == "/":
+        if tag and tag[0] == "/":
             while open_tags.get(tag[1:]) and close() != tag[1:]:
                 pass
         elif tag:
             is_block = tag in BLOCK_TAGS
             if is_block and not (elements[current].unseen and not elements[elements[current].box].unseen):
-                while (box := elements[elements[current].box].tag) == "p" or box in ENDED_BY.get(tag, ()):
+                while elements[elements[current].box].tag in ("p", *ENDED_BY.get(tag, ())):
                     close()
-                if pieces:
-                    end_block()
+                end_block()
+            elif tag == "br":
+                end_block()
             if tag not in VOID_TAGS and (is_block or tag == "a" or not attributes.endswith("/")):
                 parent, (unseen, *says) = elements[current], _traits(tag, attributes)
-                place = current, parent.depth + 1, len(elements) if is_block else parent.box
-                elements.append(Element(tag, *place, parent.linked or tag == "a", parent.unseen or unseen, *says))
+                box, in_link = len(elements) if is_block else parent.box, parent.linked or tag == "a"
+                elements.append(Element(tag, attributes, current, box, in_link, parent.unseen or unseen, *says))
                 current = len(elements) - 1
                 open_tags[tag] = open_tags.get(tag, 0) + 1
         if text and not elements[current].unseen:

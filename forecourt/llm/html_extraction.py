@@ -2,7 +2,7 @@
 
 A logistic classifier gives each block of text its log-odds of being content, which become its capacity from the
 source or to the sink. Edges join blocks that follow each other, the more strongly the closer they are in the
-element tree, and blocks that share a parent. Max-flow then finds the labelling of least cost, in which a short
+element tree, and siblings of the same tag. Max-flow then finds the labelling of least cost, in which a short
 line or a link inside an article stays and a long sentence among menus goes.
 
 The classifier needs no labelled pages. It learns from those that mark their own content with <article> or <main>,
@@ -10,6 +10,7 @@ and sees each of them a second time with all such hints hidden, so that it also
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,16 +26,16 @@ from forecourt.llm.words import chunks, readable
 
 # The features of a block, with the log-odds that each is given before any page is seen.
 PRIOR = {
-    "always": -3.0,
-    "in_frame": -12.0,
-    "in_announced_content": 2.0,
+    "always": -3.5,
+    "in_frame": -14.0,
+    "in_announced_content": 2.5,
     "outside_announced_content": -2.0,
-    "in_main_container": 3.0,
-    "link_share": -3.5,
+    "in_main_container": 4.5,
+    "link_share": -4.0,
     "log_words": 0.3,
     "ends_a_sentence": 0.3,
     "paragraph": 0.5,
-    "headline": 2.5,
+    "headline": 3.0,
 }
 # The weight of the prior against that of the whole training sample.
 PRIOR_STRENGTH = 0.1
@@ -46,6 +47,8 @@ SIBLING_CAPACITY = 60
 
 # Elements that only arrange text within its container.
 ARRANGING_TAGS = frozenset("blockquote dl ol table tbody tr ul".split())
+OUTER_SHARE = 0.6
+HEADLINE_FACTOR = 6
 
 
 def _regions(elements: list[Element], blocks: list[Block]) -> tuple[list[bool], list[bool]]:
@@ -77,21 +80,34 @@ def _regions(elements: list[Element], blocks: list[Block]) -> tuple[list[bool],
 
 
 def _main_container(elements: list[Element], blocks: list[Block]) -> list[bool]:
-    """Per element, whether it lies in the one that most directly holds most of the running text of these blocks."""
-    credit = [0.0] * len(elements)
+    """Per element, whether it lies in the one that most directly holds most of the running text of these blocks.
+
+    Text counts in full for its container, in part for the container around that, and several times over where
+    it stands under a headline.
+    """
+    around = [0] * len(elements)
+    for number, element in enumerate(elements):
+        around[number] = around[element.parent] if elements[element.parent].tag in ARRANGING_TAGS else element.parent
+    credit, headed, lines = [0.0] * len(elements), set(), Counter(block.element for block in blocks)
     for block in blocks:
-        own = elements[block.element]
-        holder, amount = own.parent, len(block.text) * (1 - block.link_share)
-        while elements[holder].tag in ARRANGING_TAGS and elements[holder].depth > own.depth - 4:
-            holder = elements[holder].parent
-        credit[holder] += amount
-        credit[elements[holder].parent] += amount * 0.6 if holder else 0
+        tag, amount = elements[block.element].tag, len(block.text) * (1 - block.link_share)
+        holder = block.element if tag == "td" or tag != "p" and lines[block.element] > 1 else around[block.element]
+        if tag == "h1":
+            headed.add(holder)
+        for container, share in {around[holder]: OUTER_SHARE, holder: 1}.items():
+            credit[container] += amount * share * (HEADLINE_FACTOR if container in headed else 1)
     best, inside = credit.index(max(credit)), [False] * len(elements)
     for number, element in enumerate(elements):
-        inside[number] = number == best or inside[element.parent]
+        inside[number] = number == best or inside[element.parent] or _continues(element, elements[best])
     return inside
 
 
+def _continues(element: Element, container: Element) -> bool:
+    """Whether an element is a sibling of the container and dressed the same, as the parts of one article are."""
+    same = (element.parent, element.tag, element.attributes) == (container.parent, container.tag, container.attributes)
+    return same and (element.tag == "section" or "class" in element.attributes)
+
+
 def block_features(elements: list[Element], blocks: list[Block], hints: bool = True) -> np.ndarray:
     """One row of the features in PRIOR per block; without `hints`, as if no element announced anything."""
     framed, announced = _regions(elements, blocks) if hints else ([False] * len(elements),) * 2
@@ -118,17 +134,18 @@ def block_features(elements: list[Element], blocks: list[Block], hints: bool = T
 
 def smoothness_edges(elements: list[Element], blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
     """What it costs to label two blocks differently."""
-    last_child: dict[int, int] = {}
+    last_alike: dict[tuple[int, str], int] = {}
     for number, block in enumerate(blocks):
+        own = elements[block.element]
         if number:
-            a, b, steps = blocks[number - 1].element, block.element, 0
+            a, b = blocks[number - 1].element, block.element
+            steps = int(elements[a].tag != own.tag)
             while a != b:
                 a, b, steps = min(a, b), elements[max(a, b)].parent, steps + 1
             yield number - 1, number, NEIGHBOUR_CAPACITY // max(steps - 1, 1)
-        parent = elements[block.element].parent
-        if parent in last_child:
-            yield last_child[parent], number, SIBLING_CAPACITY
-        last_child[parent] = number
+        if (own.parent, own.tag) in last_alike:
+            yield last_alike[own.parent, own.tag], number, SIBLING_CAPACITY
+        last_alike[own.parent, own.tag] = number
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -38,7 +38,8 @@ def _constant(value: object, ddl: str) -> Column:
 
 def _labelled(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFrame:
     rows = [{"label": CLASSES.index(family), "paragraph": text} for family, text in texts]
-    return spark.range(1, numPartitions=1).select(F.inline(_constant(rows, "array<struct<label:int,paragraph:string>>")))
+    listed = _constant(rows, "array<struct<label:int,paragraph:string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
 def _words(paragraph: str) -> Column:
@@ -81,7 +82,8 @@ def _calibration(held_out: DataFrame) -> tuple[float, float]:
     grid = grid.withColumn("offset", F.explode(F.lit(list(UNKNOWN_OFFSETS))))
     grid = grid.withColumn("logits", F.expr("transform(logits, (x, at) -> (x + IF(at = 0, offset, 0)) / temperature)"))
     loss = -F.sum(F.log(_softmax(F.col("logits"))[F.col("label")]))
-    best = grid.groupBy("temperature", "offset").agg(loss.alias("loss")).orderBy("loss", "temperature", "offset").first()
+    losses = grid.groupBy("temperature", "offset").agg(loss.alias("loss"))
+    best = losses.orderBy("loss", "temperature", "offset").first()
     return best.temperature, best.offset
 
 

@@ -201,7 +201,7 @@ class PieceCodec:
         def piece_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
                 joined = join(batch).to_pylist()
-                texts = (None if each is None else each.removeprefix(prefix).decode(errors="replace") for each in joined)
+                texts = (None if raw is None else raw.removeprefix(prefix).decode(errors="replace") for raw in joined)
                 yield pa.array(texts, pa.string())
 
         return piece_text(ids)

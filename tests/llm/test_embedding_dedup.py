@@ -54,8 +54,8 @@ def test_links_and_components_match_all_pairs(spark, tmp_path, dimensions, cell_
     labels = np.where(np.arange(len(vectors)) < 300, np.arange(len(vectors)) % 3, 0)
     directions = unit(vectors.astype(np.float64))
     linked = (directions @ directions.T >= 0.93) & (labels[:, None] == labels)
-    smallest = {at: min(group) for group in brute_force.components(zip(*np.nonzero(linked))) for at in group}
-    expected = [(at, int(linked[at].sum()) - 1, int(smallest[at]), at == int(smallest[at])) for at in range(len(labels))]
+    smallest = {at: int(min(group)) for group in brute_force.components(zip(*np.nonzero(linked))) for at in group}
+    expected = [(at, int(linked[at].sum()) - 1, smallest[at], at == smallest[at]) for at in range(len(labels))]
 
     rows = frame(spark, zip(range(len(labels)), vectors.tolist(), labels.tolist()), EMBEDDINGS)
     assert_same_rows(embedding_classes(rows, 0.93, cell_rows, block_rows).collect(), expected)

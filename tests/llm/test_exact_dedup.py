@@ -30,7 +30,8 @@ def test_the_sample_table_matches_its_statement(spark, medium):
 
 
 def test_the_longest_text_stays_and_only_ascii_white_space_is_ignored(spark, tmp_path):
-    rows = [(1, "a b"), (2, "a\t\x0b\x0c\r\nb"), (3, " a    b"), (4, "a\xa0b"), (5, "A b"), (6, None), (7, " "), (8, "")]
+    rows = [(1, "a b"), (2, "a\t\x0b\x0c\r\nb"), (3, " a    b"), (4, "a\xa0b"), (5, "A b")]
+    rows += [(6, None), (7, " "), (8, "")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     found = {row.doc_id: row for row in queries.exact_duplicates(spark, str(tmp_path)).collect()}
     assert [found[at].keep_id for at in range(1, 9)] == [2, 2, 2, 4, 5, 7, 7, 7]

@@ -30,6 +30,12 @@ LAYOUTS = {
     "no hints": "<div>{menu}</div><div class=k1><div>{0}</div><div>{1}</div><div>{2}</div><div>{3}</div></div>"
     "<div class=k2><div>Copyright by someone.</div>{menu}</div>",
     "table": "<table><tr><td>{menu}<td><h1>{0}</h1><p>{1}<p>{2}<p>{3}<td>Buy this now</table>",
+    "lines in a cell": "<table><tr><td>{menu}<td>{0}<br>{1}<br><br>{2}<br>{3}<td>Buy this now, it is good.</table>",
+    "unnamed comments": "<div class=k0>{x}</div><div class=k1><h1>{0}</h1><p>{1}<div><a href=/z>Buy now</a></div>"
+    "<p>{2}<p>{3}</div><div class=k2><h3>Readers say</h3><p>{x}<p>{x}<p>{x}<p>{x}<p>{x}</div>",
+    "in parts": "<div>{menu}</div><div class=k1><h1>{0}</h1><p>{1}</div><div class=k2>{x}</div>"
+    "<div class=k1><p>{2}<p>{3}</div>",
+    "wrapped paragraphs": "<div>{x}</div><div><h1>{0}</h1><div><p>{1}</div><div><p>{2}</div><div><p>{3}</div></div>",
     "all in a form": "<form><nav>{menu}</nav><div><h1>{0}</h1><p>{1}<p>{2}<p>{3}</div><footer>Imprint</footer></form>",
 }
 
@@ -55,7 +61,7 @@ def test_the_cut_is_the_cheapest_labelling():
     ("page", "blocks"),
     [
         ("<title>t</title><script>a='</p><p>'</script><STYLE>p{}</style><p>one<!-- <p>x -->", ["one"]),
-        ("<p><b>un</b>clos<i>ed<br>line<p a='>' b=c>next\n\t one", ["unclosed line", "next one"]),
+        ("<p><b>un</b>clos<i>ed<br>line<p a='>' b=c>next\n\t one", ["unclosed", "line", "next one"]),
         ("1 < 2 &amp;amp; &#233;&#x41;&nbsp;&lt;p&gt; &am", ["1 < 2 &amp; éA <p> &am"]),
         ("<p>a<span hidden>x</span><button>x</button>b</p><div style='display: none'><p>x</div></i>c", ["ab", "c"]),
         ("<p>a<svg/>b<script src='x'/><img src=y>c<a href='cut", ["abc"]),

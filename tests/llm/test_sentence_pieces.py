@@ -61,7 +61,8 @@ def test_odd_rows_come_back_exactly(spark, library, monkeypatch):
     monkeypatch.setattr("forecourt.llm.sentence_pieces.TRIE_BYTES", 1000)
     texts, codec = [*corpus.ODD_TEXTS, "<s> </s>", " " * 70, "  a  b \r\n"] * 2, PieceCodec()
     given_rows = corpus.with_clashing_columns(documents(spark, [(None, text) for text in texts])).coalesce(1)
-    rows = given_rows.select("text", codec.encode("text").alias("ids")).withColumn("back", codec.decode("ids")).collect()
+    encoded = given_rows.select("text", codec.encode("text").alias("ids"))
+    rows = encoded.withColumn("back", codec.decode("ids")).collect()
     assert len(rows) == len(texts)
     assert all(row.ids == library.encode(row.text or "") and row.back == (row.text or "") for row in rows)
     assert given_rows.where("doc_id = 1").select(codec.encode("text")).collect() == []
