@@ -30,13 +30,14 @@ def dashboard_results(star: Mapping[Table, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def dashboard_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, folder: str, output: str | None = None, **options) -> DataFrame:
     """Replace the ten stored results in one commit and return the row count of each.
 
     The star schema is frozen first, so all results show the same state of the data. Its six tables stay
     queryable by name in the session.
     """
-    data = Registries(spark, folder).pin(schema.TANKS, schema.STATIONS, schema.POPULATION, schema.DIM_DISTRIBUTORS)
+    data = Registries(spark, folder, **options)
+    data.pin(schema.TANKS, schema.STATIONS, schema.POPULATION, schema.DIM_DISTRIBUTORS)
     frozen = data.pin(schema.DIM_STATIONS, schema.TANK_AGG, schema.PRODUCT_FACT).warehouse()
     for table, rows in frozen.items():
         rows.createOrReplaceTempView(table.name)

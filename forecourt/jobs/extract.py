@@ -19,7 +19,6 @@ from forecourt.plans.intake import Intake
 from forecourt.schema import Table
 from forecourt.session import concurrently
 from forecourt.sources.catalog import POPULATION_SHEET
-from forecourt.storage import files
 from forecourt.storage.lake import Lake, row_counts
 from forecourt.vocabulary import STATE_CODES
 
@@ -73,7 +72,7 @@ def extract_into(lake: Lake, intake: Intake, tables: Sequence[Table], with_histo
             jobs.append(partial(store_entity, lake, extraction, intake.raw(extraction.source)))
         else:
             jobs.append(partial(store_population, lake, intake.raw(POPULATION_SHEET)))
-    if schema.TANKS in tables and (with_history or files.exists(lake.spark, lake.path(schema.TANK_HISTORY.folder))):
+    if schema.TANKS in tables and (with_history or lake.has(schema.TANK_HISTORY)):
         jobs.insert(0, partial(store_history, lake, intake))
     concurrently(lake.spark, call, jobs)
     return lake

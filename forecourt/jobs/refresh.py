@@ -7,11 +7,13 @@ from forecourt.errors import SettingsError
 from forecourt.functions.decimals import total
 from forecourt.jobs.extract import extract_into, extracted_counts
 from forecourt.jobs.load import load_counts, load_lake, loaded_tables
+from forecourt.jobs.sales import store_sales
 from forecourt.jobs.tally import log
 from forecourt.jobs.transform import transform_lake, transformed_counts
 from forecourt.operators.stacking import stack_labelled
 from forecourt.plans.intake import Intake
 from forecourt.quality.gate import Thresholds, quality_gate, require_release
+from forecourt.sources.catalog import STATION_SALES
 from forecourt.sources.raw import FILES
 from forecourt.storage.lake import Lake, row_counts
 from forecourt.storage.versioned import Journal
@@ -28,7 +30,7 @@ class Refresh:
     A layer is noted as finished only after all of its tables are written. A run continues unfinished work only
     if that was done on the very same files with the same options; otherwise it starts anew. With `gate`, stored
     data below those thresholds stops the run before the load. The lake also gets the monthly tank history,
-    unless `with_history` is false and it has none.
+    unless `with_history` is false and it has none. If it has a sales fact, that is rebuilt too.
     """
 
     def __init__(
@@ -70,6 +72,8 @@ class Refresh:
             counts = extracted_counts(self._lake)
         elif layer == "transform":
             counts = transform_lake(self._spark, root)
+            if self._lake.has(schema.SALES_FACT):
+                store_sales(self._lake, self._intake.raw(STATION_SALES), self._lake.read(schema.DIM_STATIONS))
         else:
             if self._gate:
                 require_release(quality_gate(self._spark, root, self._gate))

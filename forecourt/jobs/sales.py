@@ -15,12 +15,16 @@ from forecourt.storage.lake import Lake
 QUARANTINE = "quarantine/vendas"
 
 
-def station_sales_fact(spark: SparkSession, folder: str, output: str | None = None, **options) -> DataFrame:
-    """Store what each station sold of each fuel per month, corrections applied, and quarantine unusable rows."""
-    lake, data = Lake.at(spark, output), Registries(spark, folder, **options)
-    raw, stations = data[STATION_SALES], data.pin(schema.DIM_STATIONS)[schema.DIM_STATIONS]
+def store_sales(lake: Lake, raw: DataFrame, stations: DataFrame) -> DataFrame:
+    """Replace the sales fact and the quarantined declarations, and return the fact as stored."""
     writes = (
         partial(lake.write, schema.SALES_FACT, sales.monthly_sales(raw, stations)),
         partial(lake.write_folder, QUARANTINE, sales.unusable_declarations(raw, stations)),
     )
-    return concurrently(spark, call, writes)[0]
+    return concurrently(lake.spark, call, writes)[0]
+
+
+def station_sales_fact(spark: SparkSession, folder: str, output: str | None = None, **options) -> DataFrame:
+    """Store what each station sold of each fuel per month, corrections applied, and quarantine unusable rows."""
+    data = Registries(spark, folder, **options).pin(schema.DIM_STATIONS)
+    return store_sales(Lake.at(spark, output), data[STATION_SALES], data[schema.DIM_STATIONS])

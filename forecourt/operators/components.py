@@ -22,8 +22,7 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
         return f"xxhash64({step}, {node})" if step else "0"
 
     offers = edges.selectExpr("explode(array(a, b)) AS node", f"IF({rank('a')} <= {rank('b')}, a, b) AS leader")
-    leaders = offers.groupBy("node").agg(F.expr(f"min_by(leader, struct({rank('leader')}, leader)) AS leader"))
-    return broadcast_if_small(materialize(leaders))
+    return offers.groupBy("node").agg(F.expr(f"min_by(leader, struct({rank('leader')}, leader)) AS leader"))
 
 
 def _merged(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -42,18 +41,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _distinct_edges(edges)
     steps: list[DataFrame] = []
     while edges.count():
-        steps.append(_leaders(edges, len(steps)))
-        edges = _distinct_edges(_merged(edges, steps[-1]))
+        steps.append(materialize(_leaders(edges, len(steps))))
+        edges = _distinct_edges(_merged(edges, broadcast_if_small(steps[-1])))
     components = (steps.pop() if steps else edges).toDF("node", "component")
     for leaders in reversed(steps):
-        led = lookup(leaders, components.withColumnRenamed("node", "leader"), ["leader"])
-        components = broadcast_if_small(materialize(led.selectExpr("node", "coalesce(component, leader) AS component")))
+        led = lookup(leaders, broadcast_if_small(components).withColumnRenamed("node", "leader"), ["leader"])
+        components = materialize(led.selectExpr("node", "coalesce(component, leader) AS component"))
     return components
 
 
 def with_component(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add the `component` of each row's `node` in the graph of `edges`."""
-    labelled = lookup(rows, connected_components(edges).withColumnRenamed("node", node), [node])
+    labelled = lookup(rows, broadcast_if_small(connected_components(edges)).withColumnRenamed("node", node), [node])
     return labelled.withColumn("component", F.coalesce("component", node))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.plans import cleaning
 from forecourt.plans.cleaning import Extraction
 from forecourt.schema import Table
-from forecourt.sources.catalog import POPULATION_SHEET, REGISTRIES, Source
+from forecourt.sources.catalog import POPULATION_SHEET, REGISTRIES, STATION_SALES, Source
 from forecourt.sources.raw import read_source, source_path
 from forecourt.storage import files
 
@@ -60,7 +60,7 @@ class Intake:
 
     def digest(self) -> str:
         """A text that changes with the options, and with the name, size or time of any source file."""
-        sources = (*REGISTRIES, POPULATION_SHEET)
+        sources = (*REGISTRIES, POPULATION_SHEET, STATION_SALES)
         paths = sorted({source_path(self.spark, self.folder, source, self.mode) for source in sources})
         options = [(each.date_formats, each.rules["cnpj"]) for each in self.extractions.values()]
         return hashlib.sha256(repr((options, [files.listing(self.spark, path) for path in paths])).encode()).hexdigest()

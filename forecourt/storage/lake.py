@@ -44,6 +44,10 @@ class Lake:
         rows.write.mode("overwrite").parquet(self.path(folder))
         return self.read_folder(folder, rows.schema)
 
+    def has(self, table: Table) -> bool:
+        """Whether the lake keeps a table, finished or not."""
+        return files.exists(self.spark, self.path(table.folder))
+
     def read(self, table: Table) -> DataFrame:
         """A stored table with its declared columns."""
         return self.read_folder(table.folder, table.ddl).selectExpr(*table.columns)

@@ -1,9 +1,10 @@
 """Current tanks, monthly capacity and capacity alerts over a stream of snapshot rows.
 
 Each job keeps the winning record of its key, which depends neither on the order of the rows nor on how
-they are split into batches. Date formats and the verification of ids follow the settings of the session.
+they are split into batches. `options` are the `date_formats` and `verify_ids` of an Intake.
 """
 
+from collections.abc import Callable
 from decimal import Decimal
 from functools import partial
 
@@ -56,17 +57,12 @@ def capacity_jumps(facts: DataFrame) -> DataFrame:
     )
 
 
-def _extraction(raw: DataFrame) -> Extraction:
-    return configured_extractions(raw.sparkSession)[schema.TANKS]
-
-
 def _latest_and_first_seen(records: DataFrame) -> DataFrame:
     settled = newest_row(schema.TANKS.columns, "data").alias("record"), F.min("first_seen").alias("first_seen")
     return records.groupBy(*schema.TANK_SORT_KEY).agg(*settled).select("record.*", "first_seen")
 
 
-def _update_current_tanks(draft: Draft, raw: DataFrame) -> None:
-    tanks = _extraction(raw)
+def _update_current_tanks(draft: Draft, raw: DataFrame, tanks: Extraction) -> None:
     offered = tanks.valid(tanks.screen(raw), "first_seen")
     stored = draft.read(CURRENT_TANKS, like=offered)
     draft.replace(CURRENT_TANKS, merged_by_key(stored, offered, TANK_KEY, _latest_and_first_seen))
@@ -79,18 +75,18 @@ def _update_months(draft: Draft, snapshots: DataFrame) -> DataFrame:
     return draft.replace_parts(MONTHLY_RECORDS, history.monthly_records(candidates), MONTH)
 
 
-def _update_monthly_capacity(draft: Draft, raw: DataFrame) -> None:
-    records = _update_months(draft, history.valid_snapshots(raw, _extraction(raw)))
+def _update_monthly_capacity(draft: Draft, raw: DataFrame, tanks: Extraction) -> None:
+    records = _update_months(draft, history.valid_snapshots(raw, tanks))
     totals = materialize(monthly_totals(history.monthly_facts(records)))
     untouched = lookup(draft.read(MONTHLY_CAPACITY, like=totals), totals.select(MONTH).distinct(), [MONTH], "anti")
     draft.replace(MONTHLY_CAPACITY, untouched.unionByName(totals))
 
 
-def _update_alerts(draft: Draft, raw: DataFrame, buckets: int) -> None:
+def _update_alerts(draft: Draft, raw: DataFrame, tanks: Extraction, buckets: int) -> None:
     """Read the batch once, rewrite the parts that it falls into, and judge anew only the tanks that it lists."""
     bucket = f"pmod(xxhash64({', '.join(TANK_KEY)}), {buckets})"
     year_and_bucket = f"year({MONTH}) || '-' || {bucket}"
-    snapshots = materialize(history.valid_snapshots(raw, _extraction(raw)))
+    snapshots = materialize(history.valid_snapshots(raw, tanks))
     changed = parts_of(snapshots, year_and_bucket)
     candidates = draft.read(MONTHLY_RECORDS, changed, like=snapshots).unionByName(snapshots)
     draft.replace_parts(MONTHLY_RECORDS, history.monthly_records(candidates), year_and_bucket)
@@ -104,21 +100,29 @@ def _update_alerts(draft: Draft, raw: DataFrame, buckets: int) -> None:
     draft.replace_parts(ALERTS, standing.unionByName(alerts), bucket, emptied=touched)
 
 
-def follow_current_tanks(snapshots: DataFrame, store: VersionedStore, every: str | None = None) -> StreamingQuery:
+def _configured(update: Callable[..., None], store: VersionedStore, **options) -> Callable[..., None]:
+    return partial(update, tanks=configured_extractions(store.spark, **options)[schema.TANKS])
+
+
+def follow_current_tanks(
+    snapshots: DataFrame, store: VersionedStore, every: str | None = None, **options
+) -> StreamingQuery:
     """Keep the latest record of every tank, and the day it was first seen, in the store.
 
     A snapshot lists nearly all tanks, so each batch rewrites the table; only the tanks that it lists are sorted.
     """
-    return follow(snapshots, store, _update_current_tanks, every)
+    return follow(snapshots, store, _configured(_update_current_tanks, store, **options), every)
 
 
-def follow_monthly_capacity(snapshots: DataFrame, store: VersionedStore, every: str | None = None) -> StreamingQuery:
+def follow_monthly_capacity(
+    snapshots: DataFrame, store: VersionedStore, every: str | None = None, **options
+) -> StreamingQuery:
     """Keep the capacity per month, state and segment in the store. A batch rewrites only its own months."""
-    return follow(snapshots, store, _update_monthly_capacity, every)
+    return follow(snapshots, store, _configured(_update_monthly_capacity, store, **options), every)
 
 
 def follow_capacity_alerts(
-    snapshots: DataFrame, store: VersionedStore, every: str | None = None, buckets: int = BUCKETS
+    snapshots: DataFrame, store: VersionedStore, every: str | None = None, buckets: int = BUCKETS, **options
 ) -> StreamingQuery:
     """Keep the standing alerts in the store. A batch raises and withdraws those of the tanks it mentions.
 
@@ -126,25 +130,25 @@ def follow_capacity_alerts(
     """
     if not files.create_text(store.spark, store.root, "_buckets", str(buckets)):
         buckets = int(files.read_text(store.spark, f"{store.root}/_buckets"))
-    return follow(snapshots, store, partial(_update_alerts, buckets=buckets), every)
+    return follow(snapshots, store, _configured(partial(_update_alerts, buckets=buckets), store, **options), every)
 
 
-def stream_latest_tanks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_latest_tanks(spark: SparkSession, folder: str, output: str | None = None, **options) -> DataFrame:
     """Stream the snapshots and return the current state of every tank."""
     store = VersionedStore.at(spark, output)
-    follow_current_tanks(replay(store, folder, TANK_SNAPSHOTS), store).awaitTermination()
+    follow_current_tanks(replay(store, folder, TANK_SNAPSHOTS), store, **options).awaitTermination()
     return store.current.read(CURRENT_TANKS)
 
 
-def stream_monthly_capacity(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_monthly_capacity(spark: SparkSession, folder: str, output: str | None = None, **options) -> DataFrame:
     """Stream the snapshots and return the monthly capacity per state and segment, corrections included."""
     store = VersionedStore.at(spark, output)
-    follow_monthly_capacity(replay(store, folder, TANK_SNAPSHOTS), store).awaitTermination()
+    follow_monthly_capacity(replay(store, folder, TANK_SNAPSHOTS), store, **options).awaitTermination()
     return store.current.read(MONTHLY_CAPACITY)
 
 
-def stream_capacity_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_capacity_alerts(spark: SparkSession, folder: str, output: str | None = None, **options) -> DataFrame:
     """Stream the snapshots and return the capacity jumps that no late row has disproved."""
     store = VersionedStore.at(spark, output)
-    follow_capacity_alerts(replay(store, folder, TANK_SNAPSHOTS), store).awaitTermination()
+    follow_capacity_alerts(replay(store, folder, TANK_SNAPSHOTS), store, **options).awaitTermination()
     return store.current.read(ALERTS)

@@ -133,10 +133,11 @@ def test_further_date_formats_admit_further_snapshots(spark, flawed):
 
 def test_date_formats_hold_for_every_job_and_report(spark, flawed, settings):
     formats, march = ["yyyy-MM-dd", "d/M/yyyy"], (date(2024, 3, 15), 99)
-    results = [job(spark, flawed, date_formats=formats) for job in (transform.tank_fact, tank_history)]
+    jobs = transform.tank_fact, tank_history, stream_latest_tanks
+    results = [job(spark, flawed, date_formats=formats) for job in jobs]
     assert rejected_rows(spark, flawed, date_formats=formats).where("reason = 'date'").count() == 1
     settings({DATE_FORMATS_SETTING: ";".join(formats)})
-    for rows in [*results, tank_incremental_merge(spark, flawed), stream_latest_tanks(spark, flawed)]:
+    for rows in [*results, tank_incremental_merge(spark, flawed)]:
         assert max(rows.where("tag = 'A'").select("data", "tancagem_m3").collect()) == march
     assert capacity_monthly_series(spark, flawed).where("month(snapshot_month) = 3").first().capacity_m3 == 99
 

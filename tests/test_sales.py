@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt import schema
 from forecourt.analysis.sales import sold_volume_share, stock_cover
+from forecourt.jobs.refresh import Refresh
 from forecourt.jobs.sales import QUARANTINE, station_sales_fact
 from forecourt.models.demand import demand_forecasts, station_demand_forecast
 from forecourt.plans.registries import Registries
@@ -44,6 +45,13 @@ def test_a_correction_replaces_a_declaration_and_unusable_rows_are_kept_apart(sp
     assert quarantined == {reason: {**row, "reason": reason} for reason, row in unusable.items()}
 
 
+def test_a_refresh_keeps_the_sales_fact_of_a_lake_up_to_date(spark, sources, tmp_path):
+    station_sales_fact(spark, sources(), str(tmp_path))
+    folder = sources(station_registry=[station(1, uf="RJ")], station_sales=[sale(1, "2025-01-01", "31")])
+    Refresh(spark, folder, str(tmp_path), with_history=False).run(until="transform")
+    assert stock_cover(spark, str(tmp_path)).select("uf", "daily_m3").collect() == [("RJ", 1)]
+
+
 def test_unbranded_and_unmatched_volume_is_kept_apart_from_distributors(spark, sources):
     suppliers = {1: "Aurora ", 2: "BANDEIRA BRANCA", 3: "Brisa", 4: "Cedro", 5: None}
     sold = [sale(number, "2025-01-01", m3) for number, m3 in zip(suppliers, ("30", "50", "5", "5", "10"))]
