@@ -38,6 +38,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Otherwise the store of every partition reserves four megabytes of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # Batches are large and rare, so no store stays open, and holds memory, between them.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 Digest = Callable[[Column], Column]

@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 from forecourt.errors import SettingsError
-from forecourt.llm.words import chunks, readable
+from forecourt.llm.words import CHUNK_BYTES, chunks, readable
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -123,24 +124,31 @@ class PieceSearch:
         for text in texts:
             marked = self._library.normalize(text).encode().replace(mark, _BREAK + mark).replace(mark + _BREAK, mark)
             cut.append(marked.replace(b"\n", _BREAK + b"\n") if self._splits_lines else marked)
-        return pc.split_pattern(pa.array(cut, pa.large_binary()), _BREAK)
-
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        """The ids of each text."""
-        words = self._marked_words(texts)
-        occurrences = words.values.dictionary_encode()
-        order = pc.sort_indices(occurrences.dictionary).to_numpy()
-        distinct = occurrences.dictionary.take(order).cast(pa.large_string())
-        encoded = [pa.array(self.paths(part), pa.list_(pa.int32())) for part in chunks(distinct)]
-        ids = pa.concat_arrays(encoded).take(np.argsort(order)[occurrences.indices.to_numpy()])
-        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+        return pc.split_pattern(pa.array(cut, pa.binary()), _BREAK)
+
+    def encode(self, parts: Iterable[list[str]]) -> Iterator[pa.ListArray]:
+        """The ids of the texts in each of one or more parts, whose words all go into one trie."""
+        texts, occurrences = [], []
+        for words in map(self._marked_words, parts):
+            texts.append(words.offsets)
+            occurrences.append(words.values.dictionary_encode())
+        occurrences = pa.chunked_array(occurrences).unify_dictionaries().chunks
+        order = pc.sort_indices(occurrences[0].dictionary).to_numpy()
+        distinct = chunks(occurrences[0].dictionary.take(order).cast(pa.string()))
+        encoded = pa.concat_arrays([pa.array(self.paths(words), pa.list_(pa.int32())) for words in distinct])
+        encoded = encoded.take(np.argsort(order))
+        for firsts, words in zip(texts, occurrences):
+            ids = encoded.take(words.indices)
+            yield pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
 
 
 def _encoded(model: bytes, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    search = None
-    for batch in batches:
+    search, parts = None, (texts for batch in batches for texts in chunks(batch))
+    for first in parts:
         search = search or PieceSearch(model)
-        yield from map(search.encode, chunks(batch, TRIE_BYTES))
+        yield from search.encode(chain([first], islice(parts, TRIE_BYTES // CHUNK_BYTES)))
+        # A worker outlives its task, and would go on holding what this trie needed.
+        pa.default_memory_pool().release_unused()
 
 
 def _decoded(surfaces: pa.Array, ids: pa.ListArray) -> pa.Array:

@@ -5,6 +5,7 @@ import random
 from itertools import product
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -47,14 +48,15 @@ def hand_made_model(algorithm: int, *extra: str) -> bytes:
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text(" ▁\n\r\tthein.);{é日") | st.text(), min_size=1, max_size=8))
 def test_any_text_gets_the_ids_of_the_library(search, library, texts):
-    assert search.encode(texts).to_pylist() == library.encode(texts, num_threads=1)
+    assert next(search.encode([texts])).to_pylist() == library.encode(texts, num_threads=1)
 
 
 @pytest.mark.parametrize("algorithm", [model_format.TrainerSpec.UNIGRAM, model_format.TrainerSpec.BPE])
 def test_both_kinds_of_model_with_unknown_characters(algorithm):
     chance, model = random.Random(2), hand_made_model(algorithm)
     texts = ["".join(chance.choices("aaabbbccc  ?\n", k=chance.randint(0, 40))) for _ in range(500)]
-    assert PieceSearch(model).encode(texts).to_pylist() == SentencePieceProcessor(model_proto=model).encode(texts)
+    encoded = pa.chunked_array(PieceSearch(model).encode([texts[:200], texts[200:]]))
+    assert encoded.to_pylist() == SentencePieceProcessor(model_proto=model).encode(texts)
 
 
 def test_odd_rows_come_back_exactly(spark, library, monkeypatch):
