@@ -14,6 +14,12 @@ ROW_BYTES = 32
 SALTS = 64
 
 
+def measured_bytes(table: DataFrame) -> int:
+    """About how much memory a broadcast of a table of texts and numbers would take."""
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    return table.agg(F.sum(sum(texts, F.lit(ROW_BYTES + 8 * len(table.columns))))).first()[0] or 0
+
+
 def broadcast_if_small(table: DataFrame, most_rows: int | None = None) -> DataFrame:
     """Ask for a broadcast of a materialized table, whose size Spark does not know, if it is small.
 
@@ -22,9 +28,7 @@ def broadcast_if_small(table: DataFrame, most_rows: int | None = None) -> DataFr
     """
     if most_rows is not None:
         return F.broadcast(table) if most_rows <= BROADCAST_ROWS else table
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
-    size = table.agg(F.sum(sum(texts, F.lit(ROW_BYTES + 8 * len(table.columns))))).first()[0]
-    return F.broadcast(table) if (size or 0) <= BROADCAST_BYTES else table
+    return F.broadcast(table) if measured_bytes(table) <= BROADCAST_BYTES else table
 
 
 def lookup(
