@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.operators.lookup import SALTS, broadcast_if_small, lookup, with_group_totals
+from forecourt.operators.key_set import KeySet
+from forecourt.operators.lookup import SALTS, lookup, with_group_totals
 from forecourt.session import session_settings
 from forecourt.storage import files
 from forecourt.storage.scratch import materialize, scratch_folder
@@ -115,9 +116,9 @@ class CopyLedger:
 
     def survivors(self) -> DataFrame:
         """The source without the rows that `decisions` drops, with all its columns."""
-        dropped = broadcast_if_small(materialize(self.decisions().where("NOT kept").select(*LOCATOR)))
+        dropped = KeySet(self.decisions().where("NOT kept").select(*LOCATOR))
         rows = _located(self._spark.read.parquet(self._source), F.struct("*").alias("whole"))
-        return lookup(rows, dropped, LOCATOR, "anti").select("whole.*")
+        return dropped.others(rows).select("whole.*")
 
     def _stream(self, path: str, schema: StructType) -> DataFrame:
         # By default Spark ignores a file that is dated a week before the newest one.
@@ -130,10 +131,10 @@ class CopyLedger:
 
     def _contents(self, locators: DataFrame) -> DataFrame:
         """The texts at the locators, without white space. Only the files that hold one are read."""
-        locators = materialize(locators.distinct())
-        paths = [row.file for row in locators.select("file").distinct().collect()]
+        places = KeySet(locators)
+        paths = [row.file for row in places.keys.select("file").distinct().collect()]
         rows = _located(self._spark.read.schema(self._schema).parquet(self._source), "text")
-        wanted = lookup(rows.where(F.col("file").isin(paths)), broadcast_if_small(locators), LOCATOR, "semi")
+        wanted = places.matching(rows.where(F.col("file").isin(paths)))
         return materialize(wanted.select(*LOCATOR, _content().alias("content"))).hint("merge")
 
     def _verify(self, batch: DataFrame, number: int) -> None:

@@ -26,6 +26,7 @@ from forecourt.llm.bag_minhash import bag_digest, band_keys, counted, signatures
 from forecourt.llm.tiles import TILE, join_roots, tiled
 from forecourt.llm.words import chunks, readable
 from forecourt.operators.components import with_component
+from forecourt.operators.key_set import KeySet
 from forecourt.operators.lookup import broadcast_if_small, lookup, with_group_totals
 from forecourt.storage.scratch import materialize
 
@@ -102,11 +103,6 @@ def _neighbourhoods(nodes: DataFrame, block_shingles: int) -> DataFrame:
     return materialize(with_group_totals(members, ["hub"], blocks, spread_by=["text_key"]))
 
 
-def _among(rows: DataFrame, members: DataFrame) -> DataFrame:
-    keys = broadcast_if_small(materialize(members.select("text_key").distinct()))
-    return lookup(rows, keys, ["text_key"], "semi")
-
-
 def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The keys of the texts that have too many shingles which none of the other texts has."""
     shares = texts.mapInArrow(partial(_shares, similarity.width), "text_key long, shingle long, share double")
@@ -117,7 +113,7 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _links_across_blocks(crowded: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    texts = materialize(_among(texts, crowded))
+    texts = materialize(KeySet(crowded.select("text_key")).matching(texts))
     hopeful = lookup(crowded, _loners(texts, similarity), ["text_key"], "anti")
     hopeful = materialize(lookup(hopeful, nodes.select("text_key", "component"), ["text_key"], "inner"))
     sizes = hopeful.groupBy("hub", "component").count()
@@ -137,13 +133,14 @@ def _decisions(documents: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = materialize(sketches.groupBy("bag").agg(example).select("bag", "example.*"))
 
     members = _neighbourhoods(nodes, similarity.block_shingles)
-    texts = materialize(_among(keyed.drop("doc_id"), members).distinct())
+    candidates = KeySet(members.select("text_key"))
+    texts = materialize(candidates.matching(keyed.drop("doc_id")).distinct())
     # The hub is in all blocks of its neighbourhood, and so ties together those that resemble it.
     block = "explode(IF(text_key = hub, sequence(0, blocks - 1), array(pmod(xxhash64(hub, text_key), blocks))))"
     edges = _links(members.selectExpr("hub", f"{block} AS block", "text_key"), texts, similarity)
     crowded = members.where("blocks > 1")
     if crowded.count():
-        nodes = materialize(with_component(_among(nodes.select("bag", "text_key"), members), "bag", edges))
+        nodes = materialize(with_component(candidates.matching(nodes.select("bag", "text_key")), "bag", edges))
         stars = nodes.selectExpr("component AS a", "bag AS b")
         edges = stars.union(_links_across_blocks(crowded, nodes, texts, similarity))
 
@@ -175,8 +172,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     verdicts = _decisions(documents, similarity).where("class_size > 1").groupBy(*identity, "kept").count()
     contested = materialize(verdicts.where("NOT kept OR count > 1").drop("count"))
     rows = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct("*").alias("whole"))
-    staying = lookup(rows, broadcast_if_small(contested), identity, "anti", nulls_match=True)
+    staying = KeySet(contested.select(*identity)).others(rows)
     if contested.where("kept").count():
-        repeated = lookup(rows, broadcast_if_small(contested.where("kept")), identity, "semi", nulls_match=True)
+        repeated = KeySet(contested.where("kept").select(*identity)).matching(rows)
         staying = staying.union(repeated.groupBy(*identity).agg(F.min_by("whole", F.xxhash64(F.to_json("whole")))))
     return staying.select("whole.*")

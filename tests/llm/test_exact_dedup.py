@@ -60,7 +60,9 @@ def test_colliding_digests_stay_apart_across_batches_and_a_stop(spark, tmp_path,
     assert [spark.conf.get(name, None) for name in STATE_SETTINGS] == before
 
 
-def test_one_row_of_each_group_of_odd_rows_stays_whole(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_one_row_of_each_group_of_odd_rows_stays_whole(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("forecourt.operators.key_set.BROADCAST_BYTES", broadcast_bytes)
     rows = [*enumerate(corpus.ODD_TEXTS), *[(20, "same")] * 200, (None, "same"), (None, "own", None, None)]
     given = corpus.with_clashing_columns(documents(spark, rows))
     kept = drop_copies(given).collect()

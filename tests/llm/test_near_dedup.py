@@ -70,7 +70,9 @@ def test_classes_match_all_pairs_whatever_the_size_of_a_block(spark, block_shing
     assert_same_rows(found.collect(), expected_classes(texts))
 
 
-def test_one_row_of_each_class_of_odd_rows_stays_whole(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_one_row_of_each_class_of_odd_rows_stays_whole(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("forecourt.operators.key_set.BROADCAST_BYTES", broadcast_bytes)
     text = prose(random.Random(1), 80)
     rows = [*enumerate(corpus.ODD_TEXTS), *[(20, text)] * 3, (20, f"{text} more"), (None, text.upper()), (None, "own")]
     given = corpus.with_clashing_columns(documents(spark, rows))
