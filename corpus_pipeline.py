@@ -7,6 +7,7 @@ the last return the columns of `documents`; other columns are left behind, and n
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.llm.batches import limit_batches
 from forecourt.llm.exact_dedup import drop_copies
 from forecourt.llm.mixing import mix_sources
 from forecourt.llm.near_dedup import drop_near_duplicates
@@ -32,6 +33,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each class of near duplicates keep one row, with the smallest id. Null and blank texts are one class."""
+    limit_batches(spark)
     return drop_near_duplicates(docs.select(COLUMNS))
 
 
@@ -42,6 +44,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per input row, with `token_ids` and `n_tokens` in place of the text. A null text has no tokens."""
+    limit_batches(spark)
     encoded = docs.select("doc_id", "lang", "source", PieceCodec().encode("text").alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids"))
 

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.llm.batches import limit_batches
 from forecourt.llm.embedding_dedup import embedding_classes
 from forecourt.llm.exact_dedup import CopyLedger
 from forecourt.llm.html_extraction import BlockModel
@@ -50,7 +51,8 @@ TRAINING_MIX = Mixture(
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the folder's corpus tables."""
+    """One of the folder's corpus tables, in a session that is prepared for long texts."""
+    limit_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

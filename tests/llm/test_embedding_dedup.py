@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from forecourt.llm import queries
+from forecourt.llm.batches import BATCH_SETTING
 from forecourt.llm.embedding_dedup import embedding_classes, placements
 from forecourt.llm.tiles import tiled
 from tests import brute_force
@@ -46,7 +47,9 @@ def test_hosts_meet_everyone_once_in_tiles_of_bounded_size(spark):
 
 
 @pytest.mark.parametrize(("dimensions", "cell_rows", "block_rows"), [(4, 16, 24), (48, 2048, 4096)])
-def test_links_and_components_match_all_pairs(spark, tmp_path, dimensions, cell_rows, block_rows):
+def test_links_and_components_match_all_pairs(spark, settings, tmp_path, dimensions, cell_rows, block_rows):
+    # So small that a tile arrives in several batches.
+    settings({BATCH_SETTING: "2000"})
     random = np.random.default_rng(dimensions)
     scattered = random.normal(size=(300, dimensions))
     crowd = scattered[0] + random.normal(size=(150, dimensions)) * np.linalg.norm(scattered[0]) * 0.27 / dimensions**0.5
