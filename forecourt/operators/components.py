@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.lookup import broadcast_if_small, lookup, with_group_totals
-from forecourt.storage.scratch import materialize
+from forecourt.storage.scratch import materialize, without_estimate
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return without_estimate(materialize(ordered.distinct()))
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:

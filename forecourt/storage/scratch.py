@@ -44,3 +44,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, and continue from there without their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def without_estimate(rows: DataFrame) -> DataFrame:
+    """Materialized `rows` as a table of unknown size, for a loop that joins its own results.
+
+    A checkpoint keeps the size that Spark estimated for its plan, and a join multiplies the estimates of its sides.
+    In a loop that number soon has millions of digits, and planning a step takes far longer than running it.
+    """
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)

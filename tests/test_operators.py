@@ -118,6 +118,12 @@ def test_components_of_a_long_chain_a_star_and_a_tangle(spark, monkeypatch, broa
     assert all(dict(found)[component] == component for _, component in found)
 
 
+def test_size_estimates_do_not_multiply_from_one_step_of_components_to_the_next(spark):
+    found = connected_components(spark.range(40).selectExpr("id AS a", "id + 1 AS b"))
+    assert found.groupBy("component").count().first()["count"] == 41
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 1000
+
+
 def overlapping_groups() -> dict[str, set]:
     chance = random.Random(3)
     groups = {"hot": set(range(100)), "warm": set(range(60, 130)), "twin": set(range(60, 130)), "alone": {999}}
