@@ -11,6 +11,7 @@ from forecourt.operators.stacking import stack
 from forecourt.sources.catalog import POPULATION_SHEET, SHEET_ROW, SOURCE_FILE, Source
 from forecourt.sources.landing import ARCHIVE, Landing
 from forecourt.storage import files
+from forecourt.storage.splits import is_large, read_parquet
 
 TABLES = "tables"
 FILES = "files"
@@ -27,10 +28,15 @@ def read_source(
     """
     if _resolved(spark, folder, source, mode) == FILES:
         return _read_files(Landing(spark, folder), source).where(where)
-    table = spark.read.schema(source.ddl).parquet(table_path(spark, folder, source))
+    table = read_parquet(spark, source.ddl, table_path(spark, folder, source))
     return without_tokens(table.where(where), source)
 
 
+def is_large_table(spark: SparkSession, folder: str, source: Source, mode: str | None = None) -> bool:
+    """Whether a source is a Parquet table of several splits, which costs less to read again than to shuffle."""
+    return _resolved(spark, folder, source, mode) == TABLES and is_large(spark, table_path(spark, folder, source))
+
+
 def source_path(spark: SparkSession, folder: str, source: Source, mode: str | None = None) -> str:
     """The file or folder that `read_source` reads."""
     if _resolved(spark, folder, source, mode) == TABLES:

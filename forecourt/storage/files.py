@@ -46,6 +46,12 @@ def listing(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return sorted(found)
 
 
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes of all files at or below the paths that match a glob pattern."""
+    system, _ = _resolve(spark, pattern)
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in _matches(spark, pattern))
+
+
 def as_pattern(path: str) -> str:
     """The glob pattern that matches just this path."""
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

@@ -13,6 +13,7 @@ from forecourt.operators.stacking import stack
 from forecourt.schema import Table
 from forecourt.storage import files
 from forecourt.storage.scratch import scratch_folder
+from forecourt.storage.splits import read_parquet
 
 _FIGURES = "_figures.json"
 
@@ -37,7 +38,7 @@ class Lake:
         """A stored folder. One without Spark's success marker was left half-written and is refused."""
         if not files.exists(self.spark, self.path(f"{folder}/_SUCCESS")):
             raise MissingInputError(f"{self.path(folder)} is absent or unfinished; run the job that stores it.")
-        return self.spark.read.schema(schema).parquet(self.path(folder))
+        return read_parquet(self.spark, schema, self.path(folder))
 
     def write_folder(self, folder: str, rows: DataFrame) -> DataFrame:
         """Replace the content of a folder and return it as stored."""
