@@ -17,9 +17,9 @@ from forecourt.storage.lake import Lake
 from forecourt.storage.scratch import materialize
 
 
-def _write(rows: DataFrame, path: str, replaced: str) -> None:
-    # Rebalancing gathers each month into few files, yet splits a large month over several tasks.
-    writer = rows.hint("rebalance", MONTH).write.partitionBy(MONTH)
+def _write(rows: DataFrame, path: str, replaced: str, bulk: bool) -> None:
+    # Rebalancing gathers each month into few files. In bulk, each task has rows enough for files of its own.
+    writer = (rows if bulk else rows.hint("rebalance", MONTH)).write.partitionBy(MONTH)
     writer.mode("overwrite").option("partitionOverwriteMode", replaced).parquet(path)
 
 
@@ -32,18 +32,19 @@ def history_of_months(intake: Intake, months: Collection[date]) -> DataFrame:
     tanks = intake.extractions[schema.TANKS]
     prefixes = " OR ".join(["false", *(f"startswith(data_ref, '{month.isoformat()[:8]}')" for month in months)])
     raw = intake.raw(TANK_SNAPSHOTS, prefixes if tanks.date_formats == (ISO,) else "true")
-    return history.tank_history(raw, tanks).where(F.col(MONTH).isin(list(months)))
+    return history.tank_history(raw, tanks, intake.is_bulk(TANK_SNAPSHOTS)).where(F.col(MONTH).isin(list(months)))
 
 
 def store_history(lake: Lake, intake: Intake, months: Collection[date] | None = None) -> DataFrame:
     """Replace the whole history, or only the chosen `months`, each given by any of its days."""
-    path = lake.path(schema.TANK_HISTORY.folder)
+    path, bulk = lake.path(schema.TANK_HISTORY.folder), intake.is_bulk(TANK_SNAPSHOTS)
     if months is None:
-        _write(history.tank_history(intake.raw(TANK_SNAPSHOTS), intake.extractions[schema.TANKS]), path, "static")
+        rows = history.tank_history(intake.raw(TANK_SNAPSHOTS), intake.extractions[schema.TANKS], bulk)
+        _write(rows, path, "static", bulk)
     else:
         chosen = {day.replace(day=1) for day in months}
         rows = materialize(history_of_months(intake, chosen))
-        _write(rows, path, "dynamic" if files.exists(lake.spark, path) else "static")
+        _write(rows, path, "dynamic" if files.exists(lake.spark, path) else "static", bulk)
         # A dynamic overwrite leaves alone the months for which it has no rows.
         for month in chosen - {month for (month,) in rows.select(MONTH).distinct().collect()}:
             rows.drop(MONTH).limit(0).write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")

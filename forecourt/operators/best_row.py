@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.key_set import KeySet
 from forecourt.operators.lookup import broadcast_if_small, lookup
 from forecourt.storage.scratch import materialize
 
@@ -30,6 +31,23 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], *dates: str) -> DataFra
     return first_per_key(rows, keys, [*(f"{date} DESC" for date in dates), *others])
 
 
+def _with_digest(rows: DataFrame, digest: Column) -> DataFrame:
+    # Behind a generator, the cleaning of the hashed columns is not repeated in every condition on the digest.
+    return rows.withColumn("_digest", F.explode(F.array(digest)))
+
+
+def settled_in_place(rows: DataFrame, keys: Sequence[str], settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let `settle` choose among the rows of the keys that repeat, and pass the other rows on without a shuffle.
+
+    For wide rows with mostly unique keys: they are read three times, but only a digest of each key is shuffled to
+    find the repeats. Keys that merely share a digest go to `settle` too, which tells them apart.
+    """
+    digested = _with_digest(rows, F.xxhash64(*keys))
+    repeated = KeySet(digested.groupBy("_digest").count().where("count > 1").select("_digest"))
+    rivals, alone = (side(digested).drop("_digest") for side in (repeated.candidates, repeated.ruled_out))
+    return alone.unionByName(settle(rivals))
+
+
 def merged_by_key(
     stored: DataFrame, offered: DataFrame, keys: Sequence[str], settle: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -41,9 +41,20 @@ class KeySet:
         unmatched = self._joined(rows, "anti")
         return unmatched if self._bitmaps is None else self._sifted(rows, passing=False).union(unmatched)
 
-    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """Without any shuffle: the rows with one of the keys and, behind a filter, all rows of a few more keys."""
+        return self._joined(rows, "semi") if self._bitmaps is None else self._sifted(rows, passing=True)
+
+    def ruled_out(self, rows: DataFrame) -> DataFrame:
+        """Without any shuffle: the rows that are no `candidates`."""
+        return self._joined(rows, "anti") if self._bitmaps is None else self._sifted(rows, passing=False)
+
+    def _require_key_types(self, rows: DataFrame) -> None:
         if (found := rows.select(self.keys.columns).dtypes) != self.keys.dtypes:
             raise TypeError(f"The keys are {self.keys.dtypes}, but the rows have {found}.")
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        self._require_key_types(rows)
         if self._bitmaps is None:
             return lookup(rows, F.broadcast(self.keys), self.keys.columns, how, nulls_match=True)
         return lookup(self._sifted(rows, passing=True), self.keys, self.keys.columns, how, nulls_match=True)
@@ -56,6 +67,7 @@ class KeySet:
         return [F.pmod(draw, F.lit(BITMAP_BYTES * 8)) for draw in draws]
 
     def _sifted(self, rows: DataFrame, passing: bool) -> DataFrame:
+        self._require_key_types(rows)
         holds = self._bitmap_number() == F.col("_number")
         for bit in self._bits():
             byte = F.conv(F.hex(F.substring("_bitmap", F.shiftright(bit, 3).cast("int") + 1, 1)), 16, 10)

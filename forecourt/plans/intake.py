@@ -9,7 +9,7 @@ from forecourt.plans import cleaning
 from forecourt.plans.cleaning import Extraction
 from forecourt.schema import Table
 from forecourt.sources.catalog import POPULATION_SHEET, REGISTRIES, STATION_SALES, Source
-from forecourt.sources.raw import read_source, source_path
+from forecourt.sources.raw import is_large_table, read_source, source_path
 from forecourt.storage import files
 
 MODE_SETTING = "spark.forecourt.source.mode"
@@ -53,6 +53,10 @@ class Intake:
         """The raw rows of a source, with missing-value tokens as null."""
         return read_source(self.spark, self.folder, source, self.mode, where)
 
+    def is_bulk(self, source: Source) -> bool:
+        """Whether it pays to read a source more than once so as to shuffle less of it."""
+        return is_large_table(self.spark, self.folder, source, self.mode)
+
     def entity(self, table: Table) -> DataFrame:
         """One of the four registries, cleaned."""
         extraction = self.extractions[table]

@@ -29,7 +29,7 @@ LINEAGE: dict[Table, Callable[["Registries"], DataFrame]] = {
     schema.TANK_AGG: lambda data: star.company_capacity(data[schema.TANKS]),
     schema.PRODUCT_FACT: lambda data: star.station_product_totals(data[schema.PRODUCTS], data[schema.STATIONS]),
     schema.TANK_HISTORY: lambda data: history.tank_history(
-        data[catalog.TANK_SNAPSHOTS], data.intake.extractions[schema.TANKS]
+        data[catalog.TANK_SNAPSHOTS], data.intake.extractions[schema.TANKS], data.intake.is_bulk(catalog.TANK_SNAPSHOTS)
     ),
     schema.SALES_FACT: lambda data: sales.monthly_sales(data[catalog.STATION_SALES], data[schema.DIM_STATIONS]),
 }

@@ -36,6 +36,27 @@ def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
         yield lambda values: changes.enter_context(session_settings(spark, values))
 
 
+@pytest.fixture
+def shuffled_bytes(spark) -> Callable[[Callable[[], object]], int]:
+    """Run a job and tell how many bytes its tasks wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def jobs():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None)
+
+    def measure(job: Callable[[], object]) -> int:
+        spark.range(1).count()
+        before, stages = jobs().head().jobId(), set()
+        job()
+        for number in range(before + 1, jobs().head().jobId() + 1):
+            stages.update(spark.sparkContext.statusTracker().getJobInfo(number).stageIds)
+        known = (stage for stage in stages if spark.sparkContext.statusTracker().getStageInfo(stage))
+        return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+
+    return measure
+
+
 def _sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
