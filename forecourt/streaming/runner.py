@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt.sources.catalog import Source
 from forecourt.sources.raw import table_path, without_tokens
 from forecourt.storage import files
+from forecourt.storage.splits import is_large, read_parquet, with_small_splits
 from forecourt.storage.versioned import Draft, Journal, VersionedStore
 
 REPLAY_BATCHES = 3
-SPLIT_BYTES = 128 << 20
 
 
 def read_stream(spark: SparkSession, inbox: str, source: Source, files_per_batch: int | None = None) -> DataFrame:
@@ -25,11 +25,23 @@ def read_stream(spark: SparkSession, inbox: str, source: Source, files_per_batch
     return without_tokens(reader.parquet(inbox), source)
 
 
+def _split_delivery(spark: SparkSession, paths: list[str], source: Source, pieces: int, target: str) -> None:
+    """Copy the rows of some files into about `pieces` files or more. Only a small delivery is shuffled for that."""
+    table = read_parquet(spark, source.ddl, *map(files.as_pattern, paths))
+    if is_large(spark, *map(files.as_pattern, paths)):
+        writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / pieces))
+    else:
+        # The row's position lets even identical rows spread over several files.
+        ranged = table.select("*", "_metadata.row_index").repartitionByRange(pieces, source.origin[0], "row_index")
+        writer = ranged.drop("row_index").write
+    writer.mode("overwrite").parquet(target, compression="zstd")
+
+
 def replay(store: VersionedStore, folder: str, source: Source, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A source table as a stream, with about `batches` batches for what the table has gained since the last run.
 
-    The files that are new or changed are noted as a delivery, and then split into files in delivery order beside
-    the store. A split that was stopped is done again before the stream sees any of it.
+    The files that are new or changed are noted as a delivery, and then split into files beside the store.
+    A split that was stopped is done again before the stream sees any of it.
     """
     spark, journal = store.spark, Journal(store.spark, f"{store.root}/_deliveries")
     deliveries = journal.latest.get("deliveries", [])
@@ -42,13 +54,11 @@ def replay(store: VersionedStore, folder: str, source: Source, batches: int = RE
     parts = batches * spark.sparkContext.defaultParallelism
     for number, delivery in enumerate(deliveries):
         if not files.exists(spark, f"{store.root}/inbox/{number}/_SUCCESS"):
-            table = spark.read.schema(source.ddl).parquet(*(files.as_pattern(path) for path, _, _ in delivery))
-            pieces = max(parts, sum(size for _, size, _ in delivery) // SPLIT_BYTES)
-            # The row's position lets a huge delivery, even one of identical rows, spread over several files.
-            ranged = table.select("*", "_metadata.row_index").repartitionByRange(pieces, source.origin[0], "row_index")
-            ranged.drop("row_index").write.mode("overwrite").parquet(f"{store.root}/inbox/{number}")
+            _split_delivery(spark, [path for path, _, _ in delivery], source, parts, f"{store.root}/inbox/{number}")
     newest = files.names_in(spark, f"{store.root}/inbox/{len(deliveries) - 1}")
-    return read_stream(spark, f"{store.root}/inbox/*", source, math.ceil((len(newest) - 1) / batches))
+    inbox = f"{store.root}/inbox/*"
+    reader = with_small_splits(spark) if is_large(spark, inbox) else spark
+    return read_stream(reader, inbox, source, math.ceil((len(newest) - 1) / batches))
 
 
 def follow(

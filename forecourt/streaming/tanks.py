@@ -4,7 +4,7 @@ Each job keeps the winning record of its key, which depends neither on the order
 they are split into batches. `options` are the `date_formats` and `verify_ids` of an Intake.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from decimal import Decimal
 from functools import partial
 
@@ -38,6 +38,9 @@ JUMP = Decimal("0.25")
 # Alerts are stored in buckets of tanks, and the records behind them by year and bucket.
 BUCKETS = 8
 
+# Beyond so many rows, offered and stored, a batch is merged in bulk: it is read more often and shuffled far less.
+BULK_ROWS = 1_000_000
+
 
 def monthly_totals(facts: DataFrame) -> DataFrame:
     """Tanks and capacity of the history per month, state and segment."""
@@ -68,11 +71,18 @@ def _update_current_tanks(draft: Draft, raw: DataFrame, tanks: Extraction) -> No
     draft.replace(CURRENT_TANKS, merged_by_key(stored, offered, TANK_KEY, _latest_and_first_seen))
 
 
+def _update_records(draft: Draft, snapshots: DataFrame, by: str, offered: Mapping[str, int]) -> DataFrame:
+    """Merge snapshots into the stored parts to which they have `offered` rows, and return those parts' records."""
+    stored = draft.read(MONTHLY_RECORDS, offered, like=snapshots)
+    bulk = sum(offered.values()) + stored.count() > BULK_ROWS
+    records = history.monthly_records(stored.unionByName(snapshots), bulk)
+    return draft.replace_parts(MONTHLY_RECORDS, records, by, bulk=bulk)
+
+
 def _update_months(draft: Draft, snapshots: DataFrame) -> DataFrame:
     """Merge snapshots into the stored months that they touch, and return those months' records."""
     # Finding the months takes a second, narrow pass, which costs less than storing the cleaned batch.
-    candidates = draft.read_parts_of(MONTHLY_RECORDS, snapshots, MONTH).unionByName(snapshots)
-    return draft.replace_parts(MONTHLY_RECORDS, history.monthly_records(candidates), MONTH)
+    return _update_records(draft, snapshots, MONTH, parts_of(snapshots, MONTH))
 
 
 def _update_monthly_capacity(draft: Draft, raw: DataFrame, tanks: Extraction) -> None:
