@@ -15,7 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from forecourt import schema
 from forecourt.functions.decimals import total
 from forecourt.operators.best_row import merged_by_key, newest_row
-from forecourt.operators.lookup import broadcast_if_small, lookup
+from forecourt.operators.key_set import KeySet
+from forecourt.operators.lookup import BROADCAST_ROWS, broadcast_if_small, lookup
 from forecourt.plans import history
 from forecourt.plans.cleaning import Extraction
 from forecourt.plans.history import MONTH
@@ -60,6 +61,15 @@ def capacity_jumps(facts: DataFrame) -> DataFrame:
     )
 
 
+def _unsteady_tanks(facts: DataFrame) -> DataFrame:
+    """All facts of the tanks whose positive capacities lie far enough apart for a jump, and of a few other tanks."""
+    digested = facts.withColumn("_tank", F.xxhash64(*TANK_KEY))
+    extremes = F.min("tancagem_m3").alias("least"), F.max("tancagem_m3").alias("most")
+    ranges = digested.where("tancagem_m3 > 0").groupBy("_tank").agg(*extremes)
+    unsteady = KeySet(ranges.where(f"most - least > {JUMP} * least").select("_tank"))
+    return unsteady.candidates(digested).drop("_tank")
+
+
 def _latest_and_first_seen(records: DataFrame) -> DataFrame:
     settled = newest_row(schema.TANKS.columns, "data").alias("record"), F.min("first_seen").alias("first_seen")
     return records.groupBy(*schema.TANK_SORT_KEY).agg(*settled).select("record.*", "first_seen")
@@ -93,21 +103,27 @@ def _update_monthly_capacity(draft: Draft, raw: DataFrame, tanks: Extraction) ->
 
 
 def _update_alerts(draft: Draft, raw: DataFrame, tanks: Extraction, buckets: int) -> None:
-    """Read the batch once, rewrite the parts that it falls into, and judge anew only the tanks that it lists."""
+    """Rewrite the parts that a batch falls into, and judge anew the tanks that it lists.
+
+    A large batch lists too many tanks to broadcast them, so all tanks of its buckets are judged.
+    """
     bucket = f"pmod(xxhash64({', '.join(TANK_KEY)}), {buckets})"
     year_and_bucket = f"year({MONTH}) || '-' || {bucket}"
-    snapshots = materialize(history.valid_snapshots(raw, tanks))
+    snapshots = history.valid_snapshots(raw, tanks)
     changed = parts_of(snapshots, year_and_bucket)
-    candidates = draft.read(MONTHLY_RECORDS, changed, like=snapshots).unionByName(snapshots)
-    draft.replace_parts(MONTHLY_RECORDS, history.monthly_records(candidates), year_and_bucket)
+    _update_records(draft, snapshots, year_and_bucket, changed)
 
     touched = {part.partition("-")[2] for part in changed}
     years = [part for part in draft.parts(MONTHLY_RECORDS) if part.partition("-")[2] in touched]
-    listed = broadcast_if_small(materialize(snapshots.select(*TANK_KEY).distinct()))
-    records = lookup(draft.read(MONTHLY_RECORDS, years), listed, TANK_KEY, "semi", nulls_match=True)
-    alerts = capacity_jumps(history.monthly_facts(records))
-    standing = lookup(draft.read(ALERTS, touched, like=alerts), listed, TANK_KEY, "anti", nulls_match=True)
-    draft.replace_parts(ALERTS, standing.unionByName(alerts), bucket, emptied=touched)
+    facts = history.monthly_facts(draft.read(MONTHLY_RECORDS, years))
+    if sum(changed.values()) > BROADCAST_ROWS:
+        alerts = capacity_jumps(_unsteady_tanks(facts))
+    else:
+        listed = broadcast_if_small(materialize(snapshots.select(*TANK_KEY).distinct()))
+        raised = capacity_jumps(lookup(facts, listed, TANK_KEY, "semi", nulls_match=True))
+        standing = lookup(draft.read(ALERTS, touched, like=raised), listed, TANK_KEY, "anti", nulls_match=True)
+        alerts = standing.unionByName(raised)
+    draft.replace_parts(ALERTS, alerts, bucket, emptied=touched)
 
 
 def _configured(update: Callable[..., None], store: VersionedStore, **options) -> Callable[..., None]:

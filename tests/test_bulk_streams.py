@@ -25,3 +25,9 @@ def test_monthly_capacity_merged_in_bulk_equals_its_statement(spark, awkward, tm
 def test_monthly_capacity_does_not_shuffle_whole_snapshots(spark, medium, shuffled_bytes):
     rows = spark.read.parquet(f"{medium}/tank_snapshots.parquet").count()
     assert 0 < shuffled_bytes(lambda: tanks.stream_monthly_capacity(spark, medium)) < SHUFFLED_ROW_BYTES * rows
+
+
+def test_alerts_judged_in_bulk_equal_their_statement(spark, awkward, monkeypatch):
+    monkeypatch.setattr(tanks, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(tanks, "materialize", lambda _: pytest.fail("A large batch must not be stored again."))
+    assert_matches_statement(tanks.stream_capacity_alerts(spark, awkward), awkward, "stream_capacity_alerts")
