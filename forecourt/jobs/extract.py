@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt import schema
 from forecourt.jobs.history import store_history
 from forecourt.jobs.tally import Tally, log, report
+from forecourt.operators.best_row import without_outdated
 from forecourt.operators.spreading import spread
 from forecourt.plans import cleaning
 from forecourt.plans.cleaning import Extraction
@@ -31,14 +32,22 @@ _FIGURES = {
 }
 
 
-def store_entity(lake: Lake, extraction: Extraction, raw: DataFrame) -> DataFrame:
-    """Replace an entity with the cleaned `raw` rows and report what was dropped, all in one pass."""
+def store_entity(lake: Lake, extraction: Extraction, raw: DataFrame, bulk: bool = False) -> DataFrame:
+    """Replace an entity with the cleaned `raw` rows and report what was dropped, all in one pass.
+
+    For a `bulk` of mostly outdated rows, a narrow pass comes first, so that only the newest of a key are shuffled.
+    """
+    if bulk:
+        extraction = extraction.uncondensed()
     if not extraction.key:
         # Nothing shuffles such an entity, so a single file would be cleaned and written by a single task.
         raw = spread(raw)
     valid_ids = f"coalesce(sum(IF({extraction.faults['cnpj']}, 0, copies)), 0)"
     screened = Tally(extraction.screen(raw), extraction.drop_counts() | {"valid_ids": valid_ids})
-    entity = extraction.deduplicate(extraction.valid(screened.rows))
+    valid = extraction.valid(screened.rows)
+    if bulk:
+        valid = without_outdated(valid, extraction.valid(extraction.screen(raw)), extraction.key, extraction.dated_by)
+    entity = extraction.deduplicate(valid)
     kept = Tally(entity, {"final_rows": "count(*)", **_FIGURES.get(extraction.table, {})})
     stored = lake.write(extraction.table, kept.rows)
 
@@ -69,7 +78,8 @@ def extract_into(lake: Lake, intake: Intake, tables: Sequence[Table], with_histo
     # The tanks are by far the largest, so they start first.
     for table in sorted(tables, key=lambda table: table is not schema.TANKS):
         if extraction := intake.extractions.get(table):
-            jobs.append(partial(store_entity, lake, extraction, intake.raw(extraction.source)))
+            bulk = table is schema.TANKS and intake.is_bulk(extraction.source)
+            jobs.append(partial(store_entity, lake, extraction, intake.raw(extraction.source), bulk))
         else:
             jobs.append(partial(store_population, lake, intake.raw(POPULATION_SHEET)))
     if schema.TANKS in tables and (with_history or lake.has(schema.TANK_HISTORY)):

@@ -135,6 +135,10 @@ class Extraction:
         """The same extraction, but a company id with wrong check digits is invalid too."""
         return replace(self, rules={**self.rules, **_each(verified_cnpj, "cnpj")})
 
+    def uncondensed(self) -> "Extraction":
+        """The same extraction, but raw rows are screened one by one, which takes no shuffle."""
+        return replace(self, condense=_single_copies)
+
     def with_reason(self, prepared: DataFrame) -> DataFrame:
         """Add `reason`, the first check that a row fails; null for a valid row."""
         cases = " ".join(f"WHEN {self.faults[check]} THEN '{check}'" for check in self.checks)
