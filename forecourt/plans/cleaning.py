@@ -20,7 +20,7 @@ from forecourt.functions.identifiers import (
 from forecourt.functions.parsing import ISO, coordinate, date_in_formats, day_first_date, number, whole_number
 from forecourt.functions.sql_text import ColumnFunction
 from forecourt.functions.text import folded, trimmed
-from forecourt.operators.best_row import first_per_key, newest_per_key
+from forecourt.operators.best_row import first_per_key, newest_per_key, without_outdated
 from forecourt.schema import TANK_SORT_KEY, Table
 from forecourt.sources import catalog
 from forecourt.sources.catalog import Source
@@ -163,9 +163,12 @@ class Extraction:
             return newest_per_key(rows, self.key, self.dated_by)
         return rows.dropDuplicates(list(self.key)) if self.key else rows
 
-    def entity(self, raw: DataFrame) -> DataFrame:
-        """The finished entity."""
-        return self.deduplicate(self.valid(self.screen(raw)))
+    def entity(self, raw: DataFrame, bulk: bool = False) -> DataFrame:
+        """The finished entity. Of a `bulk` of mostly outdated rows, only the newest of a key are shuffled."""
+        if not bulk:
+            return self.deduplicate(self.valid(self.screen(raw)))
+        valid = self.valid(self.uncondensed().screen(raw))
+        return self.deduplicate(without_outdated(valid, valid, self.key, self.dated_by))
 
     def drop_counts(self) -> dict[str, str]:
         """SQL aggregates over screened rows: all raw rows, and those with each kind of fault.

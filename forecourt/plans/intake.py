@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans import cleaning
 from forecourt.plans.cleaning import Extraction
-from forecourt.schema import Table
+from forecourt.schema import TANKS, Table
 from forecourt.sources.catalog import POPULATION_SHEET, REGISTRIES, STATION_SALES, Source
 from forecourt.sources.raw import is_large_table, read_source, source_path
 from forecourt.storage import files
@@ -60,7 +60,7 @@ class Intake:
     def entity(self, table: Table) -> DataFrame:
         """One of the four registries, cleaned."""
         extraction = self.extractions[table]
-        return extraction.entity(self.raw(extraction.source))
+        return extraction.entity(self.raw(extraction.source), table is TANKS and self.is_bulk(extraction.source))
 
     def digest(self) -> str:
         """A text that changes with the options, and with the name, size or time of any source file."""

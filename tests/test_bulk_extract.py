@@ -26,3 +26,13 @@ def test_tanks_extracted_in_bulk_have_the_same_rows_and_figures(spark, awkward,
     monkeypatch.setattr("forecourt.operators.key_set.BROADCAST_BYTES", broadcast_bytes)
     assert_matches_statement(extract_tanks(spark, awkward, lake.root), awkward, "extract_tanks")
     assert lake.read_figures(schema.TANKS) == figures
+
+
+def test_reports_on_a_large_source_shuffle_only_the_newest_rows(spark, awkward, medium, monkeypatch, shuffled_bytes):
+    def shuffled() -> int:
+        return shuffled_bytes(Intake(spark, medium).entity(schema.TANKS).collect)
+
+    whole = shuffled()
+    monkeypatch.setattr(Intake, "is_bulk", lambda *_: True)
+    assert 0 < shuffled() < whole / 3
+    assert_matches_statement(Intake(spark, awkward).entity(schema.TANKS), awkward, "extract_tanks")
