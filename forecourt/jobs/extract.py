@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt import schema
 from forecourt.jobs.history import store_history
 from forecourt.jobs.tally import Tally, log, report
-from forecourt.operators.best_row import without_outdated
 from forecourt.operators.spreading import spread
 from forecourt.plans import cleaning
 from forecourt.plans.cleaning import Extraction
@@ -44,9 +43,7 @@ def store_entity(lake: Lake, extraction: Extraction, raw: DataFrame, bulk: bool
         raw = spread(raw)
     valid_ids = f"coalesce(sum(IF({extraction.faults['cnpj']}, 0, copies)), 0)"
     screened = Tally(extraction.screen(raw), extraction.drop_counts() | {"valid_ids": valid_ids})
-    valid = extraction.valid(screened.rows)
-    if bulk:
-        valid = without_outdated(valid, extraction.valid(extraction.screen(raw)), extraction.key, extraction.dated_by)
+    valid = extraction.newest_valid(screened.rows, raw) if bulk else extraction.valid(screened.rows)
     entity = extraction.deduplicate(valid)
     kept = Tally(entity, {"final_rows": "count(*)", **_FIGURES.get(extraction.table, {})})
     stored = lake.write(extraction.table, kept.rows)

@@ -39,14 +39,15 @@ def _with_digest(rows: DataFrame, digest: Column) -> DataFrame:
 def without_outdated(rows: DataFrame, dated: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
     """The `rows` that have the latest `date` of their key, and a few older ones, without shuffling any of them.
 
-    `dated` has the keys and the non-null dates of the same rows. Of those, a 128-bit digest and the date are shuffled.
+    The keys and the non-null date are SQL expressions. `dated` holds the same rows for a first, narrow pass, which
+    shuffles only the date and a 128-bit digest of the key.
     """
     # A hash skips nulls, so their places are hashed as well.
-    hashed = [*keys, *map(F.isnull, keys)]
+    hashed = [*map(F.expr, keys), *(F.expr(key).isNull() for key in keys)]
     halves = {"_high": F.xxhash64(F.lit(1), *hashed), "_low": F.xxhash64(F.lit(2), *hashed)}
-    last_days = dated.withColumns(halves).groupBy(*halves).agg(F.max(date).alias(date))
-    latest = KeySet(last_days.select(F.xxhash64(*halves, date).alias("_digest")))
-    return latest.candidates(_with_digest(rows, F.xxhash64(*halves.values(), date))).drop("_digest")
+    last_days = dated.withColumns(halves).groupBy(*halves).agg(F.max(F.expr(date)).alias("_last"))
+    latest = KeySet(last_days.select(F.xxhash64(*halves, "_last").alias("_digest")))
+    return latest.candidates(_with_digest(rows, F.xxhash64(*halves.values(), F.expr(date)))).drop("_digest")
 
 
 def settled_in_place(rows: DataFrame, keys: Sequence[str], settle: Callable[[DataFrame], DataFrame]) -> DataFrame:

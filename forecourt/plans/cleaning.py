@@ -157,6 +157,12 @@ class Extraction:
         """The rows without a reason, cleaned."""
         return self.clean(screened.where("reason IS NULL"), *extra)
 
+    def newest_valid(self, screened: DataFrame, raw: DataFrame) -> DataFrame:
+        """`valid` without most of the rows that a newer one of `raw` outdates; those are not even cleaned."""
+        rows, dated = (each.where("reason IS NULL") for each in (screened, self.uncondensed().screen(raw)))
+        *key, date = (self.rules.get(name, name) for name in (*self.key, self.dated_by))
+        return self.clean(without_outdated(rows, dated, key, date))
+
     def deduplicate(self, rows: DataFrame) -> DataFrame:
         """One cleaned row per key. Columns after the entity's own break the last ties."""
         if self.dated_by:
@@ -165,10 +171,8 @@ class Extraction:
 
     def entity(self, raw: DataFrame, bulk: bool = False) -> DataFrame:
         """The finished entity. Of a `bulk` of mostly outdated rows, only the newest of a key are shuffled."""
-        if not bulk:
-            return self.deduplicate(self.valid(self.screen(raw)))
-        valid = self.valid(self.uncondensed().screen(raw))
-        return self.deduplicate(without_outdated(valid, valid, self.key, self.dated_by))
+        valid = self.newest_valid(self.uncondensed().screen(raw), raw) if bulk else self.valid(self.screen(raw))
+        return self.deduplicate(valid)
 
     def drop_counts(self) -> dict[str, str]:
         """SQL aggregates over screened rows: all raw rows, and those with each kind of fault.
