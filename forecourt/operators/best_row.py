@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.operators.key_set import KeySet
 from forecourt.operators.lookup import broadcast_if_small, lookup
 from forecourt.storage.scratch import materialize
+from forecourt.storage.splits import shuffle_width, with_small_shuffles
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
@@ -57,7 +58,8 @@ def settled_in_place(rows: DataFrame, keys: Sequence[str], settle: Callable[[Dat
     find the repeats. Keys that merely share a digest go to `settle` too, which tells them apart.
     """
     digested = _with_digest(rows, F.xxhash64(*keys))
-    repeated = KeySet(digested.groupBy("_digest").count().where("count > 1").select("_digest"))
+    digests = with_small_shuffles(digested.select("_digest"), shuffle_width(rows))
+    repeated = KeySet(digests.groupBy("_digest").count().where("count > 1").select("_digest"))
     rivals, alone = (side(digested).drop("_digest") for side in (repeated.candidates, repeated.ruled_out))
     return alone.unionByName(settle(rivals))
 

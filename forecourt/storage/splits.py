@@ -2,6 +2,7 @@
 
 Spark gives a task up to 128 MB of files. Registry text takes some thirty times its stored size in memory, so a task
 that sorts or groups so much of it needs gigabytes. With a lower bound, more input makes more tasks, not larger ones.
+That holds behind a shuffle too, if it has as many partitions as the splits call for.
 """
 
 import re
@@ -13,6 +14,11 @@ from forecourt.storage import files
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 SPLIT_BYTES = 16 << 20
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+PARTITIONS_PER_SPLIT = 2
+# Adaptive execution merges small partitions up to this many bytes, which it counts compressed.
+MERGE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+MERGE_BYTES = 8 << 20
 
 
 def _in_bytes(size: str) -> int:
@@ -20,6 +26,18 @@ def _in_bytes(size: str) -> int:
     return int(number) << 10 * ("", *"kmgtp").index(unit)
 
 
+def _twin(spark: SparkSession, changes: dict[str, str]) -> SparkSession:
+    twin = spark.newSession()
+    for name, value in (spark.conf.getAll | changes).items() - twin.conf.getAll.items():
+        twin.conf.set(name, value)
+    return twin
+
+
+def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    # Files are split by the session that opened them; a union runs in the session of its left side.
+    return spark.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
 def is_large(spark: SparkSession, *paths: str) -> bool:
     """Whether the files at and below `paths` are more than one task should read."""
     return sum(files.size(spark, path) for path in paths) > SPLIT_BYTES
@@ -29,17 +47,30 @@ def with_small_splits(spark: SparkSession) -> SparkSession:
     """A session like `spark` whose tasks read at most SPLIT_BYTES. The settings of `spark` stay as they are."""
     if _in_bytes(spark.conf.get(SPLIT_SETTING)) <= SPLIT_BYTES:
         return spark
-    twin = spark.newSession()
-    wanted = spark.conf.getAll | {SPLIT_SETTING: str(SPLIT_BYTES)}
-    for name, value in wanted.items() - twin.conf.getAll.items():
-        twin.conf.set(name, value)
-    return twin
+    return _twin(spark, {SPLIT_SETTING: str(SPLIT_BYTES)})
 
 
 def read_parquet(spark: SparkSession, schema: StructType | str, *paths: str, **options) -> DataFrame:
     """Parquet files as a frame of `spark`, of which no task reads more than SPLIT_BYTES or one row group."""
     if not is_large(spark, *paths):
         return spark.read.schema(schema).parquet(*paths, **options)
-    rows = with_small_splits(spark).read.schema(schema).parquet(*paths, **options)
-    # Files are split by the session that opened them; a union runs in the session of its left side.
-    return spark.createDataFrame([], rows.schema).limit(0).union(rows)
+    return _in_session(spark, with_small_splits(spark).read.schema(schema).parquet(*paths, **options))
+
+
+def shuffle_width(scanned: DataFrame) -> int:
+    """How many partitions a shuffle of a scanned or materialized frame needs, for each to be less than a split."""
+    return PARTITIONS_PER_SPLIT * scanned.rdd.getNumPartitions()
+
+
+def with_small_shuffles(rows: DataFrame, width: int) -> DataFrame:
+    """`rows` in a session whose shuffles have at least `width` partitions, for a step that is computed at once.
+
+    Unlike behind `repartition`, rows are still combined before they are shuffled, so a hot key gathers in no task.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get(PARTITIONS_SETTING))
+    if width <= min(partitions, spark.sparkContext.defaultParallelism):
+        return rows
+    merged = min(_in_bytes(spark.conf.get(MERGE_SETTING, str(MERGE_BYTES))), MERGE_BYTES)
+    changes = {PARTITIONS_SETTING: str(max(partitions, width)), MERGE_SETTING: str(merged)}
+    return _in_session(_twin(spark, changes), rows)

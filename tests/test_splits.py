@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.operators import best_row
+from forecourt.operators.key_set import KeySet
 from forecourt.sources.catalog import TANK_SNAPSHOTS
 from forecourt.sources.raw import read_source
 from forecourt.storage import splits
@@ -40,3 +42,19 @@ def test_a_reader_keeps_the_settings_of_its_session_and_any_lower_bound(spark, s
     assert reader.get(splits.SPLIT_SETTING) == str(splits.SPLIT_BYTES)
     settings({splits.SPLIT_SETTING: "2MB"})
     assert splits.with_small_splits(spark) is spark
+
+
+@pytest.mark.parametrize("splits_per_core", [2, 6])
+def test_the_keys_that_a_task_counts_do_not_grow_with_the_table(spark, settings, monkeypatch, splits_per_core):
+    # At Spark's usual sizes, so few rows would be merged into one partition.
+    sizes = ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")
+    settings({f"spark.sql.adaptive.{size}": "1" for size in sizes})
+    counted, before = [], spark.conf.getAll
+    monkeypatch.setattr(best_row, "KeySet", lambda keys: counted.append(keys) or KeySet(keys))
+    split_count = splits_per_core * spark.sparkContext.defaultParallelism
+    twice = spark.range(2 * split_count * FILE_ROWS, numPartitions=split_count).selectExpr("id DIV 2 AS key")
+
+    settled = best_row.settled_in_place(twice, ["key"], lambda rows: rows.distinct())
+    assert sorted(key for (key,) in settled.collect()) == list(range(split_count * FILE_ROWS))
+    assert largest_task(*counted) <= FILE_ROWS
+    assert settled.sparkSession is spark and spark.conf.getAll == before
