@@ -119,7 +119,7 @@ def size_quantiles(history: DataFrame) -> DataFrame:
 
 def tank_versions(spark: SparkSession, folder: str) -> DataFrame:
     """The tank history compressed into versions, each valid from one day until just before another."""
-    return version_periods(Registries(spark, folder)[schema.TANK_HISTORY])
+    return version_periods(Registries(spark, folder).history_by_tank())
 
 
 def capacity_monthly_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ from forecourt.sources.catalog import Source
 from forecourt.storage import files
 from forecourt.storage.lake import Lake
 from forecourt.storage.scratch import materialize
+from forecourt.storage.splits import shuffle_width
 
 # How each table is built from the sources or from other tables.
 LINEAGE: dict[Table, Callable[["Registries"], DataFrame]] = {
@@ -78,6 +79,14 @@ class Registries:
         coded = valid.withColumn("codigo_isimp", F.expr(products.rules["codigo_isimp"]))
         return products.clean(star.first_sheet_rows(coded))
 
+    def history_by_tank(self) -> DataFrame:
+        """The tank history, for windows over each tank's months. A longer one has more partitions, not larger ones."""
+        rows = self[schema.TANK_HISTORY]
+        width = shuffle_width(rows if self.is_lake else self[catalog.TANK_SNAPSHOTS])
+        if width <= self._spark.sparkContext.defaultParallelism:
+            return rows
+        return rows.repartition(width, *schema.TANK_SORT_KEY)
+
     def warehouse(self) -> dict[Table, DataFrame]:
         """The six tables of the star schema, before any load rejects."""
         return {table: self[table] for table in schema.WAREHOUSE}
