@@ -130,7 +130,7 @@ def capacity_monthly_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def capacity_bridge(spark: SparkSession, folder: str) -> DataFrame:
     """Each change in national capacity, explained by tanks that appeared, disappeared or changed size."""
-    return monthly_bridge(Registries(spark, folder)[schema.TANK_HISTORY])
+    return monthly_bridge(Registries(spark, folder).history_by_tank())
 
 
 def approx_tank_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,3 +37,9 @@ def test_no_task_sorts_more_than_a_split_for_the_versions(spark, many_splits, mo
     given = histories_given_to("version_periods", monkeypatch)
     assert_matches_statement(trends.tank_versions(spark, many_splits), many_splits, "tank_versions")
     assert most_tanks_sorted_by_a_task(*given) <= FILE_TANKS
+
+
+def test_no_task_sorts_more_than_a_split_for_the_bridge(spark, many_splits, monkeypatch):
+    given = histories_given_to("monthly_bridge", monkeypatch)
+    assert_matches_statement(trends.capacity_bridge(spark, many_splits), many_splits, "capacity_bridge")
+    assert most_tanks_sorted_by_a_task(*given) <= FILE_TANKS
