@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from forecourt.analysis.storage import capacity_rollup
-from forecourt.dashboard.market import infra_market
+from forecourt.dashboard.market import distributor_table, infra_market
 from tests.comparing import assert_matches_statement
 from tests.made_up import distributor, product, state, station, tank, write_sources
 
@@ -34,7 +34,7 @@ def long_history(tmp_path_factory) -> str:
     )
 
 
-@pytest.mark.parametrize("report", [capacity_rollup, infra_market])
+@pytest.mark.parametrize("report", [capacity_rollup, infra_market, distributor_table])
 def test_a_report_is_right_without_shuffling_the_outdated_snapshots(spark, long_history, shuffled_bytes, report):
     def run() -> None:
         assert_matches_statement(report(spark, long_history), long_history, report.__name__)
