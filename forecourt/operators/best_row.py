stream_capacity_alerts: merge a large batch in two passes, not four

Symptom: The stream read 63.2 million rows for a table of 4.3 million snapshots.
Evidence: Each large batch read the stored records to count them, to find repeated keys, to fetch the repeats and to write the rest; fetching some 72,000 repeats alone read 9.1 million rows and cleaned the batch a second time.
Fix: The pass that writes the unique rows also sets the repeats aside, and only those are read again. Stored records are not counted when the batch alone is large.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3537 -> 2644 s, shuffle 2.57 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 7.47 -> 6.00 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 18419 -> 14454 s, shuffle 15.68 -> 15.64 GB, spill 0.00 -> 0.00 GB, read 43.69 -> 35.16 GB, longest task 33 -> 24 s, peak JVM execution memory of a task 373 -> 374 MB; with hot keys, at 1 GB of input CPU 3432 -> 2868 s, shuffle 2.69 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 6.00 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -14,6 +14,9 @@ from forecourt.operators.lookup import broadcast_if_small, lookup
 from forecourt.storage.scratch import materialize
 from forecourt.storage.splits import shuffle_width, with_small_shuffles
 
+# Takes rows and the name of a flag among their columns, stores the rows without the flag and returns the others.
+SetAside = Callable[[DataFrame, str], DataFrame]
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
     """The first `count` rows of each key, ordered as in "size DESC". Null keys are equal, and nulls sort last."""
@@ -51,15 +54,22 @@ def without_outdated(rows: DataFrame, dated: DataFrame, keys: Sequence[str], dat
     return latest.candidates(_with_digest(rows, F.xxhash64(*halves.values(), F.expr(date)))).drop("_digest")
 
 
-def settled_in_place(rows: DataFrame, keys: Sequence[str], settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def settled_in_place(
+    rows: DataFrame, keys: Sequence[str], settle: Callable[[DataFrame], DataFrame], set_aside: SetAside | None = None
+) -> DataFrame:
     """Let `settle` choose among the rows of the keys that repeat, and pass the other rows on without a shuffle.
 
     For wide rows with mostly unique keys: they are read three times, but only a digest of each key is shuffled to
     find the repeats. Keys that merely share a digest go to `settle` too, which tells them apart.
+
+    A caller that stores the result saves one read with `set_aside`. That gets all rows with the repeats flagged and
+    stores the others at once, so only what `settle` chose is left to return.
     """
     digested = _with_digest(rows, F.xxhash64(*keys))
     digests = with_small_shuffles(digested.select("_digest"), shuffle_width(rows))
     repeated = KeySet(digests.groupBy("_digest").count().where("count > 1").select("_digest"))
+    if set_aside:
+        return settle(set_aside(repeated.marked(digested, "_repeated").drop("_digest"), "_repeated"))
     rivals, alone = (side(digested).drop("_digest") for side in (repeated.candidates, repeated.ruled_out))
     return alone.unionByName(settle(rivals))
 

@@ -49,6 +49,16 @@ class KeySet:
         """Without any shuffle: the rows that are no `candidates`."""
         return self._joined(rows, "anti") if self._bitmaps is None else self._sifted(rows, passing=False)
 
+    def marked(self, rows: DataFrame, name: str) -> DataFrame:
+        """Without any shuffle: all rows, with a column `name` that tells the `candidates` from the `ruled_out`."""
+        self._require_key_types(rows)
+        if self._bitmaps is None:
+            keys = F.broadcast(self.keys.withColumn(name, F.lit(True)))
+            joined = lookup(rows, keys, self.keys.columns, nulls_match=True)
+        else:
+            joined = rows.join(F.broadcast(self._bitmaps.withColumn(name, F.lit(True))), self._passes(), "left")
+        return joined.select(*rows.columns, F.isnotnull(name).alias(name))
+
     def _require_key_types(self, rows: DataFrame) -> None:
         if (found := rows.select(self.keys.columns).dtypes) != self.keys.dtypes:
             raise TypeError(f"The keys are {self.keys.dtypes}, but the rows have {found}.")
@@ -66,10 +76,13 @@ class KeySet:
         draws = (F.xxhash64(F.lit(draw), *self.keys.columns) for draw in range(BITS_SET_PER_KEY))
         return [F.pmod(draw, F.lit(BITMAP_BYTES * 8)) for draw in draws]
 
-    def _sifted(self, rows: DataFrame, passing: bool) -> DataFrame:
-        self._require_key_types(rows)
+    def _passes(self) -> Column:
         holds = self._bitmap_number() == F.col("_number")
         for bit in self._bits():
             byte = F.conv(F.hex(F.substring("_bitmap", F.shiftright(bit, 3).cast("int") + 1, 1)), 16, 10)
             holds &= F.getbit(byte.cast("int"), (bit % 8).cast("int")) == 1
-        return rows.join(F.broadcast(self._bitmaps), holds, "semi" if passing else "anti")
+        return holds
+
+    def _sifted(self, rows: DataFrame, passing: bool) -> DataFrame:
+        self._require_key_types(rows)
+        return rows.join(F.broadcast(self._bitmaps), self._passes(), "semi" if passing else "anti")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from forecourt import schema
-from forecourt.operators.best_row import newest_per_key, settled_in_place
+from forecourt.operators.best_row import SetAside, newest_per_key, settled_in_place
 from forecourt.operators.spreading import spread
 from forecourt.plans import star
 from forecourt.plans.cleaning import Extraction
@@ -28,13 +28,16 @@ def valid_snapshots(raw: DataFrame, tanks: Extraction) -> DataFrame:
     return tanks.valid(tanks.with_reason(tanks.prepare(raw)), f"trunc(data, 'month') AS {MONTH}")
 
 
-def monthly_records(snapshots: DataFrame, bulk: bool = False) -> DataFrame:
+def monthly_records(snapshots: DataFrame, bulk: bool = False, set_aside: SetAside | None = None) -> DataFrame:
     """The record that stands for each tank in each month: the newest, then the smallest.
 
-    Most tanks are listed once a month. In `bulk`, only the rows of the others are shuffled.
+    Most tanks are listed once a month. In `bulk`, only the rows of the others are shuffled, and the records that
+    `set_aside` has stored already are not returned.
     """
     key = [*TANK_SORT_KEY, MONTH]
-    return settled_in_place(snapshots, key, monthly_records) if bulk else newest_per_key(snapshots, key, "data")
+    if bulk:
+        return settled_in_place(snapshots, key, monthly_records, set_aside)
+    return newest_per_key(snapshots, key, "data")
 
 
 def monthly_facts(records: DataFrame) -> DataFrame:

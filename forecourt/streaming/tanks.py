@@ -84,9 +84,12 @@ def _update_current_tanks(draft: Draft, raw: DataFrame, tanks: Extraction) -> No
 def _update_records(draft: Draft, snapshots: DataFrame, by: str, offered: Mapping[str, int]) -> DataFrame:
     """Merge snapshots into the stored parts to which they have `offered` rows, and return those parts' records."""
     stored = draft.read(MONTHLY_RECORDS, offered, like=snapshots)
-    bulk = sum(offered.values()) + stored.count() > BULK_ROWS
-    records = history.monthly_records(stored.unionByName(snapshots), bulk)
-    return draft.replace_parts(MONTHLY_RECORDS, records, by, bulk=bulk)
+    room = BULK_ROWS - sum(offered.values())
+    bulk = room < 0 or stored.count() > room
+    path = draft.new_folder(MONTHLY_RECORDS)
+    set_aside = partial(draft.begin_parts, by=by, path=path)
+    records = history.monthly_records(stored.unionByName(snapshots), bulk, set_aside)
+    return draft.replace_parts(MONTHLY_RECORDS, records, by, bulk=bulk, path=path)
 
 
 def _update_months(draft: Draft, snapshots: DataFrame) -> DataFrame:

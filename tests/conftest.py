@@ -36,9 +36,7 @@ def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
         yield lambda values: changes.enter_context(session_settings(spark, values))
 
 
-@pytest.fixture
-def shuffled_bytes(spark) -> Callable[[Callable[[], object]], int]:
-    """Run a job and tell how many bytes its tasks wrote to shuffles."""
+def _stage_total(spark: SparkSession, metric: str) -> Callable[[Callable[[], object]], int]:
     context = spark.sparkContext._jsc.sc()
 
     def jobs():
@@ -52,11 +50,23 @@ def shuffled_bytes(spark) -> Callable[[Callable[[], object]], int]:
         for number in range(before + 1, jobs().head().jobId() + 1):
             stages.update(spark.sparkContext.statusTracker().getJobInfo(number).stageIds)
         known = (stage for stage in stages if spark.sparkContext.statusTracker().getStageInfo(stage))
-        return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
+        return sum(getattr(context.statusStore().lastStageAttempt(stage), metric)() for stage in known)
 
     return measure
 
 
+@pytest.fixture
+def shuffled_bytes(spark) -> Callable[[Callable[[], object]], int]:
+    """Run a job and tell how many bytes its tasks wrote to shuffles."""
+    return _stage_total(spark, "shuffleWriteBytes")
+
+
+@pytest.fixture
+def rows_read(spark) -> Callable[[Callable[[], object]], int]:
+    """Run a job and tell how many rows its tasks read from files."""
+    return _stage_total(spark, "inputRecords")
+
+
 def _sample_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)

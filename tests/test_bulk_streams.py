@@ -1,10 +1,16 @@
 """Large deliveries and batches give the results of small ones, and shuffle far less."""
 
+from functools import partial
+
 import pytest
 
+from forecourt.plans.history import monthly_facts
+from forecourt.sources.catalog import TANK_SNAPSHOTS
 from forecourt.storage.versioned import VersionedStore
 from forecourt.streaming import tanks
+from forecourt.streaming.runner import read_stream
 from tests.comparing import assert_matches_statement
+from tests.made_up import awkward_tables, tank, write_rows
 
 # What one shuffle of the cleaned snapshots takes at the least, per row.
 SHUFFLED_ROW_BYTES = 60
@@ -16,6 +22,19 @@ def in_bulk(monkeypatch):
     monkeypatch.setattr(tanks, "BULK_ROWS", 0)
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Let a job take some rows as its next batch, and return the state of its store."""
+    store, inbox = VersionedStore(spark, str(tmp_path / "store")), tmp_path / "inbox"
+
+    def run(follow, rows):
+        write_rows(inbox / f"{store.notes.get('batch', -1) + 1}.parquet", TANK_SNAPSHOTS, rows)
+        follow(read_stream(spark, str(inbox), TANK_SNAPSHOTS), store).awaitTermination()
+        return store.current
+
+    return run
+
+
 def test_monthly_capacity_merged_in_bulk_equals_its_statement(spark, awkward, tmp_path):
     totals = tanks.stream_monthly_capacity(spark, awkward, str(tmp_path))
     assert_matches_statement(totals, awkward, "stream_monthly_capacity")
@@ -31,3 +50,25 @@ def test_alerts_judged_in_bulk_equal_their_statement(spark, awkward, monkeypatch
     monkeypatch.setattr(tanks, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(tanks, "materialize", lambda _: pytest.fail("A large batch must not be stored again."))
     assert_matches_statement(tanks.stream_capacity_alerts(spark, awkward), awkward, "stream_capacity_alerts")
+
+
+def test_a_bulk_merge_for_alerts_reads_its_rows_twice(deliver, rows_read, monkeypatch):
+    monkeypatch.setattr(tanks, "BROADCAST_ROWS", 0)
+    stored = [tank(f"T{number}", "2024-01-01", "100") for number in range(1000)]
+    follow = partial(tanks.follow_capacity_alerts, buckets=1)
+    deliver(follow, stored)
+    read = rows_read(lambda: deliver(follow, [tank("T1", "2024-01-02", "200"), tank("T2", "2024-02-01", "200")]))
+    # Judging the tanks takes two more passes.
+    assert round(read / len(stored)) == 4
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0], ids=["keys", "filter"])
+def test_bulk_merges_of_empty_awkward_and_repeated_batches_keep_one_record_each(
+    deliver, awkward, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("forecourt.operators.key_set.BROADCAST_BYTES", broadcast_bytes)
+    rows = awkward_tables(seed=1)[TANK_SNAPSHOTS.name]
+    for batch in ([], rows[::2], rows + rows[1::2]):
+        state = deliver(tanks.follow_capacity_alerts, batch)
+    assert_matches_statement(monthly_facts(state.read(tanks.MONTHLY_RECORDS)), awkward, "tank_history")
+    assert_matches_statement(state.read(tanks.ALERTS), awkward, "stream_capacity_alerts")
