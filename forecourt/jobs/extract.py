@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt import schema
 from forecourt.jobs.history import store_history
 from forecourt.jobs.tally import Tally, log, report
+from forecourt.operators.best_row import Repeats, repeated_keys
 from forecourt.operators.spreading import spread
-from forecourt.plans import cleaning
+from forecourt.plans import cleaning, history
 from forecourt.plans.cleaning import Extraction
 from forecourt.plans.intake import Intake
 from forecourt.schema import Table
 from forecourt.session import concurrently
-from forecourt.sources.catalog import POPULATION_SHEET
+from forecourt.sources.catalog import POPULATION_SHEET, TANK_SNAPSHOTS
+from forecourt.storage.files import OwnFolders
 from forecourt.storage.lake import Lake, row_counts
+from forecourt.storage.scratch import shared_folder
 from forecourt.vocabulary import STATE_CODES
 
 # Reported for an entity besides its row counts.
@@ -41,9 +44,17 @@ def store_entity(lake: Lake, extraction: Extraction, raw: DataFrame, bulk: bool
     if not extraction.key:
         # Nothing shuffles such an entity, so a single file would be cleaned and written by a single task.
         raw = spread(raw)
-    valid_ids = f"coalesce(sum(IF({extraction.faults['cnpj']}, 0, copies)), 0)"
-    screened = Tally(extraction.screen(raw), extraction.drop_counts() | {"valid_ids": valid_ids})
+    screened = _screen(extraction, raw)
     valid = extraction.newest_valid(screened.rows, raw) if bulk else extraction.valid(screened.rows)
+    return _store_valid(lake, extraction, screened, valid)
+
+
+def _screen(extraction: Extraction, raw: DataFrame) -> Tally:
+    valid_ids = f"coalesce(sum(IF({extraction.faults['cnpj']}, 0, copies)), 0)"
+    return Tally(extraction.screen(raw), extraction.drop_counts() | {"valid_ids": valid_ids})
+
+
+def _store_valid(lake: Lake, extraction: Extraction, screened: Tally, valid: DataFrame) -> DataFrame:
     entity = extraction.deduplicate(valid)
     kept = Tally(entity, {"final_rows": "count(*)", **_FIGURES.get(extraction.table, {})})
     stored = lake.write(extraction.table, kept.rows)
@@ -55,6 +66,18 @@ def store_entity(lake: Lake, extraction: Extraction, raw: DataFrame, bulk: bool
     return stored
 
 
+def _store_tanks_and_history(lake: Lake, intake: Intake, raw: DataFrame) -> None:
+    """Replace both tables from a bulk of snapshots. One pass fetches the rows among which either has to choose."""
+    tanks, own = intake.extractions[schema.TANKS].uncondensed(), OwnFolders(lake.spark)
+    scratch = Lake(lake.spark, own.new(shared_folder(lake.spark), "snapshots"))
+    repeated = repeated_keys(history.valid_snapshots(raw, tanks), history.RECORD_KEY)
+    screened = _screen(tanks, raw)
+    competing = scratch.write_folder("competing", history.competing_snapshots(screened.rows, raw, tanks, repeated))
+    store_history(lake, intake, repeats=Repeats(repeated, competing))
+    _store_valid(lake, tanks, screened, competing.drop(history.MONTH))
+    own.remove_all_but(set())
+
+
 def store_population(lake: Lake, sheet: DataFrame) -> DataFrame:
     """Replace the population per state, with a warning if the sheet does not give all 27."""
     states = Tally(cleaning.state_population(sheet), _FIGURES[schema.POPULATION])
@@ -72,6 +95,12 @@ def extract_into(lake: Lake, intake: Intake, tables: Sequence[Table], with_histo
     With the tanks, their history is rebuilt if it is asked for or the lake has one, so it is never the older.
     """
     jobs = []
+    with_history = schema.TANKS in tables and (with_history or lake.has(schema.TANK_HISTORY))
+    if with_history and intake.is_bulk(TANK_SNAPSHOTS):
+        jobs.append(partial(_store_tanks_and_history, lake, intake, intake.raw(TANK_SNAPSHOTS)))
+        tables = [table for table in tables if table is not schema.TANKS]
+    elif with_history:
+        jobs.append(partial(store_history, lake, intake))
     # The tanks are by far the largest, so they start first.
     for table in sorted(tables, key=lambda table: table is not schema.TANKS):
         if extraction := intake.extractions.get(table):
@@ -79,8 +108,6 @@ def extract_into(lake: Lake, intake: Intake, tables: Sequence[Table], with_histo
             jobs.append(partial(store_entity, lake, extraction, intake.raw(extraction.source), bulk))
         else:
             jobs.append(partial(store_population, lake, intake.raw(POPULATION_SHEET)))
-    if schema.TANKS in tables and (with_history or lake.has(schema.TANK_HISTORY)):
-        jobs.insert(0, partial(store_history, lake, intake))
     concurrently(lake.spark, call, jobs)
     return lake
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt import schema
 from forecourt.functions.parsing import ISO
+from forecourt.operators.best_row import Repeats
 from forecourt.plans import history
 from forecourt.plans.history import MONTH
 from forecourt.plans.intake import Intake
@@ -35,11 +36,16 @@ def history_of_months(intake: Intake, months: Collection[date]) -> DataFrame:
     return history.tank_history(raw, tanks, intake.is_bulk(TANK_SNAPSHOTS)).where(F.col(MONTH).isin(list(months)))
 
 
-def store_history(lake: Lake, intake: Intake, months: Collection[date] | None = None) -> DataFrame:
-    """Replace the whole history, or only the chosen `months`, each given by any of its days."""
+def store_history(
+    lake: Lake, intake: Intake, months: Collection[date] | None = None, repeats: Repeats | None = None
+) -> DataFrame:
+    """Replace the whole history, or only the chosen `months`, each given by any of its days.
+
+    For the whole history of a large source, `repeats` that are known already are not searched for again.
+    """
     path, bulk = lake.path(schema.TANK_HISTORY.folder), intake.is_bulk(TANK_SNAPSHOTS)
     if months is None:
-        rows = history.tank_history(intake.raw(TANK_SNAPSHOTS), intake.extractions[schema.TANKS], bulk)
+        rows = history.tank_history(intake.raw(TANK_SNAPSHOTS), intake.extractions[schema.TANKS], bulk, repeats)
         _write(rows, path, "static", bulk)
     else:
         chosen = {day.replace(day=1) for day in months}

@@ -5,6 +5,7 @@ at most one row per key, so a hot key or a mass of copies never gathers in one t
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,19 @@ from forecourt.operators.lookup import broadcast_if_small, lookup
 from forecourt.storage.scratch import materialize
 from forecourt.storage.splits import shuffle_width, with_small_shuffles
 
+REPEATED = "_repeated"
+
 # Takes rows and the name of a flag among their columns, stores the rows without the flag and returns the others.
 SetAside = Callable[[DataFrame, str], DataFrame]
 
 
+class Repeats(NamedTuple):
+    """The `repeated_keys` of a table, and a smaller table that holds at least the rows that `flag_repeats` flags."""
+
+    keys: KeySet
+    rows: DataFrame
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
     """The first `count` rows of each key, ordered as in "size DESC". Null keys are equal, and nulls sort last."""
     ordering = ", ".join(f"{term} NULLS LAST" for term in order)
@@ -40,22 +50,46 @@ def _with_digest(rows: DataFrame, digest: Column) -> DataFrame:
     return rows.withColumn("_digest", F.explode(F.array(digest)))
 
 
-def without_outdated(rows: DataFrame, dated: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
+def without_outdated(
+    rows: DataFrame, dated: DataFrame, keys: Sequence[str], date: str, spared: str | None = None
+) -> DataFrame:
     """The `rows` that have the latest `date` of their key, and a few older ones, without shuffling any of them.
 
     The keys and the non-null date are SQL expressions. `dated` holds the same rows for a first, narrow pass, which
-    shuffles only the date and a 128-bit digest of the key.
+    shuffles only the date and a 128-bit digest of the key. Rows that meet the condition `spared` stay at any age.
     """
     # A hash skips nulls, so their places are hashed as well.
     hashed = [*map(F.expr, keys), *(F.expr(key).isNull() for key in keys)]
     halves = {"_high": F.xxhash64(F.lit(1), *hashed), "_low": F.xxhash64(F.lit(2), *hashed)}
     last_days = dated.withColumns(halves).groupBy(*halves).agg(F.max(F.expr(date)).alias("_last"))
     latest = KeySet(last_days.select(F.xxhash64(*halves, "_last").alias("_digest")))
-    return latest.candidates(_with_digest(rows, F.xxhash64(*halves.values(), F.expr(date)))).drop("_digest")
+    digested = _with_digest(rows, F.xxhash64(*halves.values(), F.expr(date)))
+    if spared:
+        return latest.marked(digested, "_latest").where(f"_latest OR {spared}").drop("_digest", "_latest")
+    return latest.candidates(digested).drop("_digest")
+
+
+def _with_key_digest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _with_digest(rows, F.xxhash64(*map(F.expr, keys)))
+
+
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> KeySet:
+    """The digests of the keys that occur more than once. Nothing but digests is shuffled."""
+    digests = with_small_shuffles(_with_key_digest(rows, keys).select("_digest"), shuffle_width(rows))
+    return KeySet(digests.groupBy("_digest").count().where("count > 1").select("_digest"))
+
+
+def flag_repeats(rows: DataFrame, keys: Sequence[str], repeated: KeySet) -> DataFrame:
+    """Add the column REPEATED, true for the `repeated` keys and a few more. The keys are SQL expressions."""
+    return repeated.marked(_with_key_digest(rows, keys), REPEATED).drop("_digest")
 
 
 def settled_in_place(
-    rows: DataFrame, keys: Sequence[str], settle: Callable[[DataFrame], DataFrame], set_aside: SetAside | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    settle: Callable[[DataFrame], DataFrame],
+    set_aside: SetAside | None = None,
+    repeats: Repeats | None = None,
 ) -> DataFrame:
     """Let `settle` choose among the rows of the keys that repeat, and pass the other rows on without a shuffle.
 
@@ -63,14 +97,14 @@ def settled_in_place(
     find the repeats. Keys that merely share a digest go to `settle` too, which tells them apart.
 
     A caller that stores the result saves one read with `set_aside`. That gets all rows with the repeats flagged and
-    stores the others at once, so only what `settle` chose is left to return.
+    stores the others at once, so only what `settle` chose is left to return. A caller that has the `repeats` from
+    a pass of its own leaves only one read to do.
     """
-    digested = _with_digest(rows, F.xxhash64(*keys))
-    digests = with_small_shuffles(digested.select("_digest"), shuffle_width(rows))
-    repeated = KeySet(digests.groupBy("_digest").count().where("count > 1").select("_digest"))
+    repeated, among = repeats or (repeated_keys(rows, keys), rows)
     if set_aside:
-        return settle(set_aside(repeated.marked(digested, "_repeated").drop("_digest"), "_repeated"))
-    rivals, alone = (side(digested).drop("_digest") for side in (repeated.candidates, repeated.ruled_out))
+        return settle(set_aside(flag_repeats(rows, keys, repeated), REPEATED))
+    rivals = repeated.candidates(_with_key_digest(among, keys)).drop("_digest")
+    alone = repeated.ruled_out(_with_key_digest(rows, keys)).drop("_digest")
     return alone.unionByName(settle(rivals))
 
 

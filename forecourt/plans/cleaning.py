@@ -157,11 +157,14 @@ class Extraction:
         """The rows without a reason, cleaned."""
         return self.clean(screened.where("reason IS NULL"), *extra)
 
-    def newest_valid(self, screened: DataFrame, raw: DataFrame) -> DataFrame:
-        """`valid` without most of the rows that a newer one of `raw` outdates; those are not even cleaned."""
+    def newest_valid(self, screened: DataFrame, raw: DataFrame, spared: str | None = None) -> DataFrame:
+        """`valid` without most of the rows that a newer one of `raw` outdates; those are not even cleaned.
+
+        Valid rows that meet the condition `spared` stay at any age.
+        """
         rows, dated = (each.where("reason IS NULL") for each in (screened, self.uncondensed().screen(raw)))
         *key, date = (self.rules.get(name, name) for name in (*self.key, self.dated_by))
-        return self.clean(without_outdated(rows, dated, key, date))
+        return self.clean(without_outdated(rows, dated, key, date, spared))
 
     def deduplicate(self, rows: DataFrame) -> DataFrame:
         """One cleaned row per key. Columns after the entity's own break the last ties."""
