stream_monthly_capacity: take the stored record count from the totals

Symptom: The stream read 2.66 million rows for 0.43 million snapshots, and 39.9 million for 4.3 million.
Evidence: To choose how to merge, a batch scanned the stored records of its months only to count them, although the stored totals hold that number.
Fix: Sum the tanks in the totals instead, and run no job when none of the months is stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2960 -> 2302 s, shuffle 1.07 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 3.21 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 15672 -> 12112 s, shuffle 6.86 -> 6.83 GB, spill 0.00 -> 0.00 GB, read 25.72 -> 19.47 GB, longest task 25 -> 26 s, peak JVM execution memory of a task 374 -> 374 MB; with hot keys, at 1 GB of input CPU 3186 -> 2292 s, shuffle 1.10 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 3.38 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -4,7 +4,7 @@ Each job keeps the winning record of its key, which depends neither on the order
 they are split into batches. `options` are the `date_formats` and `verify_ids` of an Intake.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from decimal import Decimal
 from functools import partial
 
@@ -81,21 +81,39 @@ def _update_current_tanks(draft: Draft, raw: DataFrame, tanks: Extraction) -> No
     draft.replace(CURRENT_TANKS, merged_by_key(stored, offered, TANK_KEY, _latest_and_first_seen))
 
 
-def _update_records(draft: Draft, snapshots: DataFrame, by: str, offered: Mapping[str, int]) -> DataFrame:
-    """Merge snapshots into the stored parts to which they have `offered` rows, and return those parts' records."""
+def _update_records(
+    draft: Draft,
+    snapshots: DataFrame,
+    by: str,
+    offered: Mapping[str, int],
+    count_stored: Callable[[], int] | None = None,
+) -> DataFrame:
+    """Merge snapshots into the stored parts to which they have `offered` rows, and return those parts' records.
+
+    `count_stored` tells how many records these parts hold, for a caller that knows it without reading them.
+    """
     stored = draft.read(MONTHLY_RECORDS, offered, like=snapshots)
     room = BULK_ROWS - sum(offered.values())
-    bulk = room < 0 or stored.count() > room
+    bulk = room < 0 or (count_stored or stored.count)() > room
     path = draft.new_folder(MONTHLY_RECORDS)
     set_aside = partial(draft.begin_parts, by=by, path=path)
     records = history.monthly_records(stored.unionByName(snapshots), bulk, set_aside)
     return draft.replace_parts(MONTHLY_RECORDS, records, by, bulk=bulk, path=path)
 
 
+def _records_in(draft: Draft, months: Collection[str]) -> int:
+    """How many records are stored for these months. The totals count each of them once."""
+    stored = [month for month in months if month in draft.parts(MONTHLY_RECORDS)]
+    if not stored:
+        return 0
+    return draft.read(MONTHLY_CAPACITY).where(F.col(MONTH).cast("string").isin(stored)).agg(total("tanks")).first()[0]
+
+
 def _update_months(draft: Draft, snapshots: DataFrame) -> DataFrame:
     """Merge snapshots into the stored months that they touch, and return those months' records."""
     # Finding the months takes a second, narrow pass, which costs less than storing the cleaned batch.
-    return _update_records(draft, snapshots, MONTH, parts_of(snapshots, MONTH))
+    months = parts_of(snapshots, MONTH)
+    return _update_records(draft, snapshots, MONTH, months, partial(_records_in, draft, months))
 
 
 def _update_monthly_capacity(draft: Draft, raw: DataFrame, tanks: Extraction) -> None:

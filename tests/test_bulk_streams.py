@@ -9,7 +9,7 @@ from forecourt.sources.catalog import TANK_SNAPSHOTS
 from forecourt.storage.versioned import VersionedStore
 from forecourt.streaming import tanks
 from forecourt.streaming.runner import read_stream
-from tests.comparing import assert_matches_statement
+from tests.comparing import assert_matches_statement, assert_same_rows
 from tests.made_up import awkward_tables, tank, write_rows
 
 # What one shuffle of the cleaned snapshots takes at the least, per row.
@@ -72,3 +72,19 @@ def test_bulk_merges_of_empty_awkward_and_repeated_batches_keep_one_record_each(
         state = deliver(tanks.follow_capacity_alerts, batch)
     assert_matches_statement(monthly_facts(state.read(tanks.MONTHLY_RECORDS)), awkward, "tank_history")
     assert_matches_statement(state.read(tanks.ALERTS), awkward, "stream_capacity_alerts")
+
+
+@pytest.mark.parametrize(("bulk_rows", "passes"), [(1001, 2), (1000, 3)], ids=["at the bound", "beyond it"])
+def test_monthly_records_are_not_read_just_to_be_counted(deliver, rows_read, monkeypatch, bulk_rows, passes):
+    monkeypatch.setattr(tanks, "BULK_ROWS", bulk_rows)
+    tags = [None, *(f"T{number}" for number in range(999))]
+    stored = [tank(tag, day, "1", uf=None, segmento=None) for tag in tags for day in ("2024-01-01", "2024-02-01")]
+    deliver(tanks.follow_monthly_capacity, stored * 2)
+    read = rows_read(lambda: deliver(tanks.follow_monthly_capacity, [tank(None, "2024-01-02", None)]))
+    # The merge takes one pass, or two in bulk, and the totals another.
+    assert round(read / len(tags)) == passes
+    totals = deliver(tanks.follow_monthly_capacity, []).read(tanks.MONTHLY_CAPACITY)
+    assert_same_rows(
+        totals.selectExpr("month(snapshot_month)", "uf", "segmento", "tanks", "capacity_m3").collect(),
+        [(1, None, None, 999, 999), (1, "SP", "TERMINAL", 1, 0), (2, None, None, 1000, 1000)],
+    )
